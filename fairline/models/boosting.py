@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline import defaults
-from fairline.models.examples import CLASSIFIER_COLUMNS, Task, training_examples
+from fairline.models.examples import Task, on_own_columns, training_examples
 from fairline.sources.scratch import shared_folder
 
 MAX_BINS = 255
@@ -61,9 +61,7 @@ def fit_rounds(
         seed=boosting.seed,
         **params,
     )
-    for name, column in CLASSIFIER_COLUMNS.items():
-        estimator.set(estimator.getParam(name), column)
-    return estimator.fit(examples)
+    return on_own_columns(estimator).fit(examples)
 
 
 def fit_until_plateau(
@@ -129,13 +127,6 @@ def first_trees(
     spark: SparkSession, model: GBTClassificationModel, count: int
 ) -> GBTClassificationModel:
     """The model cut after ``count`` rounds, built with a constructor that PySpark does not wrap."""
-    jvm, whole = spark._jvm, model._java_obj
-    prefix = jvm.java.util.Arrays.copyOf
-    cut = GBTClassificationModel(
-        jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-            model.uid, prefix(whole.trees(), count), prefix(whole.treeWeights(), count)
-        )
-    )
-    for name, column in CLASSIFIER_COLUMNS.items():
-        cut.set(cut.getParam(name), column)
-    return cut
+    construct = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
+    return on_own_columns(GBTClassificationModel(construct(model.uid, trees[:count], weights[:count])))

@@ -14,14 +14,6 @@ from fairline.functions.thresholds import DECIMALS
 FEATURES = "_features"
 LABEL = "_label"
 PROBABILITY = "_probability"
-# Every classifier reads and writes these columns, and none that could clash with the caller's.
-CLASSIFIER_COLUMNS = {
-    "featuresCol": FEATURES,
-    "labelCol": LABEL,
-    "probabilityCol": PROBABILITY,
-    "rawPredictionCol": "",
-    "predictionCol": "",
-}
 ROWS_PER_PARTITION = 50_000
 
 
@@ -70,6 +62,13 @@ def training_examples(rows: DataFrame, task: Task, also: Sequence[str] = ()) ->
         examples.unpersist()
 
 
+def on_own_columns(classifier):
+    """Point a classifier or its model at columns that cannot clash with those of the caller."""
+    classifier.set(classifier.labelCol, LABEL)
+    classifier.setFeaturesCol(FEATURES).setProbabilityCol(PROBABILITY)
+    return classifier.setRawPredictionCol("").setPredictionCol("")
+
+
 def with_probability(rows: DataFrame, classifier: Transformer, name: str) -> DataFrame:
     """Add the classifier's probability of class 1 to rows that have the feature vector."""
     scored = classifier.transform(rows)

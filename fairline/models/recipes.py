@@ -16,7 +16,7 @@ from fairline.concurrency import run_together
 from fairline.functions.betting import AWAY, HOME, won
 from fairline.models.boosting import Boosting, fit_boosted, fit_rounds, fit_until_plateau
 from fairline.models.calibration import fit_isotonic, fit_sigmoid
-from fairline.models.examples import CLASSIFIER_COLUMNS, Task, training_examples
+from fairline.models.examples import Task, on_own_columns, training_examples
 from fairline.models.splits import (
     HOLDOUT,
     TRAIN,
@@ -105,7 +105,7 @@ def fit_matchup_model(form: DataFrame) -> Trained:
     complete = form.dropna(subset=list(task.inputs))
     rows = materialize(stratified_holdout(complete, [task.label], task.keys))
     with training_examples(_part(rows, TRAIN), task) as examples:
-        classifier = LogisticRegression(**CLASSIFIER_COLUMNS).fit(examples)
+        classifier = on_own_columns(LogisticRegression()).fit(examples)
     return Trained(_calibrated_on_holdout(classifier, rows, task), rows)
 
 

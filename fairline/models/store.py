@@ -33,15 +33,23 @@ class ModelStore:
         return folder
 
     def load(self, league: str, name: str) -> WinModel:
-        for version in reversed(self._versions(league, name)):
-            if files.exists(self.spark, f"{version.path}/{MANIFEST}"):
-                return WinModel.load(self.spark, version.path)
-        raise MissingModelError(f"League {league} has no {name} model in {self.root}; train one.")
+        folder = self._current(league, name)
+        if folder is None:
+            raise MissingModelError(f"League {league} has no {name} model in {self.root}.")
+        return WinModel.load(self.spark, folder)
+
+    def leagues_with(self, name: str) -> list[str]:
+        leagues = [entry.name for entry in files.list_folder(self.spark, self.root)]
+        return [league for league in leagues if self._current(league, name)]
 
     def next_folder(self, league: str, name: str) -> str:
         newest = max((int(version.name) for version in self._versions(league, name)), default=0)
         return f"{self.root}/{league}/{name}/{newest + 1:06d}"
 
+    def _current(self, league: str, name: str) -> str | None:
+        folders = (version.path for version in reversed(self._versions(league, name)))
+        return next((one for one in folders if files.exists(self.spark, f"{one}/{MANIFEST}")), None)
+
     def _versions(self, league: str, name: str) -> list[files.FileInfo]:
         entries = files.list_folder(self.spark, f"{self.root}/{league}/{name}")
         return [entry for entry in entries if entry.name.isdigit()]

@@ -1,14 +1,13 @@
 """Checks on feeds and feature tables, to be run before anything is trained on them."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from fairline.functions.betting import AWAY, HOME
 from fairline.functions.times import seconds_between
-from fairline.operators.keyed import GAME
+from fairline.operators.keyed import GAME, stack
 from fairline.operators.series import with_lookback
 from fairline.operators.ticks import usable_ticks
 from fairline.sources.scratch import materialize
@@ -88,11 +87,11 @@ def game_coverage(
         snapshots.groupBy(*GAME).agg(F.count("*").alias("n_snapshots")),
         results.select(*GAME, F.lit(1).alias("n_results")),
     ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), evidence)
     counts = ("n_starts", "n_ticks", "n_runners")
     has_result = F.count("n_results") > 0
     return (
-        stacked.where(F.col("game_id") != "")
+        stack(evidence)
+        .where(F.col("game_id") != "")
         .groupBy(*GAME)
         .agg(
             *[F.coalesce(F.max(name), F.lit(0)).alias(name) for name in counts],

@@ -1,6 +1,7 @@
 """Joining and picking rows by key, in ways that hold up when one key has most of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,11 @@ def join_lookup(
     return rows.withColumn("_spread", spread).join(tagged, [*keys, "_spread"], how).drop("_spread")
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, matched by column name, with null where a table lacks a column."""
+    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)
+
+
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's row that comes first in ``order``, reduced on the map side."""
     return _pick(rows, keys, F.min_by(_other_columns(rows, keys), F.struct(*order)))

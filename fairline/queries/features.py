@@ -71,7 +71,8 @@ def labels_at_offsets_sql(offsets: list[int]) -> str:
     FROM (SELECT *, unnest({offsets}) AS offset_min FROM ({SNAPSHOT_FEATURES_SQL}))
     JOIN ({FINAL_RESULTS_SQL}) USING (league, game_id)
     QUALIFY row_number() OVER (PARTITION BY league, game_id, runner, offset_min
-                               ORDER BY source DESC, abs(mins_to_start - offset_min)) = 1
+                               ORDER BY mins_to_start < offset_min,
+                                        abs(mins_to_start - offset_min)) = 1
     """
 
 

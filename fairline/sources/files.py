@@ -1,6 +1,8 @@
 """Listings and small marker files, on any file system that Spark itself can reach."""
 
+import re
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,11 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(paths: Iterable[str]) -> list[str]:
+    """The paths in the form that Spark's readers need, which would take ``[2]`` for a pattern."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, location = _locate(spark, path)
     return system.exists(location)
