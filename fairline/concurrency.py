@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -17,5 +18,7 @@ def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list
     cluster at little cost. The jobs inherit the caller's job group and can be cancelled with it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        pending = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs
+        ]
         return [job.result() for job in pending]

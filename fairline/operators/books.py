@@ -9,9 +9,9 @@ from fairline.functions.odds import implied_probability, vig_spread
 from fairline.functions.thresholds import above, at_least, below
 from fairline.functions.times import utc_date, utc_year
 from fairline.operators.games import with_minutes_to_start
-from fairline.operators.keyed import GAME, last_per_key
+from fairline.operators.keyed import GAME
 from fairline.operators.series import SEGMENT, cut_series, with_lookback
-from fairline.operators.ticks import TICK_KEY, usable_ticks
+from fairline.operators.ticks import QUOTE_KEY, TICK_KEY, usable_ticks
 
 LINE = (*GAME, "book", "runner")
 # 2^14 registers give a standard error of 0.8%.
@@ -23,7 +23,7 @@ def book_margins(ticks: DataFrame, max_vig: float = defaults.MAX_VIG) -> DataFra
     home, away = (F.max(_for_runner(runner, F.col("price_decimal"))) for runner in (HOME, AWAY))
     quotes = (
         usable_ticks(ticks)
-        .groupBy(*GAME, "ts_utc", "book")
+        .groupBy(*QUOTE_KEY)
         .agg(_vig_of_prices(home, away).alias("vig"))
         .dropna(subset=["vig"])
     )
@@ -67,17 +67,18 @@ def best_price_timeline(ticks: DataFrame) -> DataFrame:
     """
     segments = cut_series(_usable_prices(ticks), GAME, ["ts_utc"])
     prices = segments.rows
-    if segments.continued is not None:
-        prices = prices.unionByName(_inherited_prices(segments.continued), allowMissingColumns=True)
+    if segments.long_rows is not None:
+        prices = prices.unionByName(_inherited_prices(segments.long_rows), allowMissingColumns=True)
 
-    segment = [*GAME, SEGMENT]
+    segment = [SEGMENT, *GAME]
     moment = F.col("moment")
-    numbered = prices.withColumn("moment", F.dense_rank().over(segments.window)).withColumn(
-        "last_moment", F.max(moment).over(Window.partitionBy(*segment))
-    )
-    replaced_at = F.lead(moment).over(Window.partitionBy(*LINE, SEGMENT).orderBy(moment))
-    standing = numbered.withColumn("until", F.coalesce(replaced_at - 1, "last_moment")).withColumn(
-        "at", F.explode(F.sequence(moment, "until"))
+    # Moments count down to 1, so a price stands from its own down to just above its successor's.
+    latest_first = Window.partitionBy(*segment).orderBy(F.desc("ts_utc"))
+    replaced_at = F.lag(moment, default=0).over(Window.partitionBy(SEGMENT, *LINE).orderBy(moment))
+    standing = (
+        prices.withColumn("moment", F.dense_rank().over(latest_first))
+        .withColumn("until", replaced_at + 1)
+        .withColumn("at", F.explode(F.sequence("until", moment)))
     )
 
     offer = F.struct((-F.col("price_decimal")).alias("cost"), "book")
@@ -126,13 +127,16 @@ def approx_book_coverage(ticks: DataFrame) -> DataFrame:
     )
 
 
-def _inherited_prices(continued: DataFrame) -> DataFrame:
-    """The prices standing when each later segment begins. They have no time, so they sort first."""
-    closing = last_per_key(continued, [*LINE, SEGMENT], ["ts_utc"]).drop("ts_utc")
+def _inherited_prices(long_games: DataFrame) -> DataFrame:
+    """The prices standing when each later segment begins. Having no time, they count as oldest."""
+    closing = long_games.groupBy(*LINE, SEGMENT).agg(
+        F.max_by("price_decimal", "ts_utc").alias("price_decimal")
+    )
     quoted_again = F.lead(SEGMENT).over(Window.partitionBy(*LINE).orderBy(SEGMENT))
-    final_segment = F.max(SEGMENT).over(Window.partitionBy(*GAME)) + 1
+    final_segment = F.max(SEGMENT).over(Window.partitionBy(*GAME))
     return (
         closing.withColumn("until", F.coalesce(quoted_again, final_segment))
+        .where(F.col(SEGMENT) < F.col("until"))
         .withColumn(SEGMENT, F.explode(F.sequence(F.col(SEGMENT) + 1, "until")))
         .drop("until")
     )

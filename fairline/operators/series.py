@@ -12,7 +12,7 @@ The input is read up to four times, so it should be a stored or materialized tab
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -33,35 +33,34 @@ _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone":
 class Segments:
     """Series cut into segments.
 
-    ``rows`` is the input with a ``SEGMENT`` number that rises by one at each cut of a series.
-    ``window`` runs over one segment in order. ``continued`` holds the rows of those segments
-    whose series goes on in the next one, and is None if no series was long enough to be cut.
+    ``rows`` is the input with a ``SEGMENT`` number that rises by one at each cut of a series, and
+    ``window`` runs over one segment in order. ``long_rows`` is the part of ``rows`` whose series
+    were cut, or None if no series was long enough.
     """
 
     rows: DataFrame
     window: WindowSpec
-    continued: DataFrame | None
+    long_rows: DataFrame | None
 
 
 def cut_series(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
 ) -> Segments:
     """Cut the long series, leaving at least ``min_rows`` rows in each segment but their last."""
-    window = Window.partitionBy(*keys, SEGMENT).orderBy(*order)
-    position = F.struct(*keys, *order)
+    # Each series numbers its segments from a hash. Leading a sort, that settles most comparisons.
+    first_number = F.hash(*keys, F.lit(0)).cast("long")
+    window = Window.partitionBy(SEGMENT, *keys).orderBy(*order)
     points = _cut_points(rows, keys, order, min_rows)
     if not points:
-        return Segments(rows.withColumn(SEGMENT, F.lit(0)), window, None)
+        return Segments(rows.withColumn(SEGMENT, first_number), window, None)
 
+    position = F.struct(*keys, *order)
+    as_json = f"[{','.join(sorted({point['_json'] for point in points}))}]"
     point_type = rows.select(position).schema[0].dataType
-    parsed = F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(point_type), _EXACT_JSON)
-    cuts = F.sort_array(parsed)
-    rows = rows.withColumn(SEGMENT, _count_below(cuts, len(points), position))
-    next_cut = F.get(cuts, F.col(SEGMENT))
-    goes_on = next_cut.isNotNull()
-    for key in keys:
-        goes_on &= next_cut[key].eqNullSafe(F.col(key))
-    return Segments(rows, window, rows.where(goes_on))
+    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(point_type), _EXACT_JSON))
+    numbered = _count_below(rows, position, cuts, len(points), SEGMENT)
+    numbered = numbered.withColumn(SEGMENT, first_number + F.col(SEGMENT))
+    return Segments(numbered, window, numbered.where(_in_series_of(points, keys)))
 
 
 def with_lookback(
@@ -77,8 +76,8 @@ def with_lookback(
     """
     segments = cut_series(rows, keys, order, min_rows=lookback)
     padded = segments.rows.withColumn("_borrowed", F.lit(False))
-    if segments.continued is not None:
-        lent = last_rows(segments.continued, [*keys, SEGMENT], order, lookback)
+    if segments.long_rows is not None:
+        lent = last_rows(segments.long_rows, [SEGMENT, *keys], order, lookback)
         borrowed = lent.withColumns({SEGMENT: F.col(SEGMENT) + 1, "_borrowed": F.lit(True)})
         padded = padded.unionByName(borrowed)
     computed = add_columns(padded, segments.window)
@@ -123,22 +122,22 @@ def _accumulate(
     local = segments.rows.withColumns(
         {name: aggregate(value).over(earlier) for name, value in values.items()}
     )
-    if segments.continued is None:
+    if segments.long_rows is None:
         alone = {name: combine(F.col(name), F.lit(None)) for name in values}
         return local.withColumns(alone).drop(SEGMENT)
 
-    totals = segments.continued.groupBy(*keys, SEGMENT).agg(
+    totals = segments.long_rows.groupBy(SEGMENT, *keys).agg(
         *[aggregate(value).alias(name) for name, value in values.items()]
     )
     so_far = Window.partitionBy(*keys).orderBy(SEGMENT)
-    one_per_cut = totals.select(
+    one_per_segment = totals.select(
         F.struct(*keys, (F.col(SEGMENT) + 1).alias(SEGMENT)).alias("_heir"),
         F.struct(*[aggregate(F.col(name)).over(so_far).alias(name) for name in values]).alias(
             "_carried"
         ),
     )
     return (
-        local.join(F.broadcast(one_per_cut), F.struct(*keys, SEGMENT) == F.col("_heir"), "left")
+        local.join(F.broadcast(one_per_segment), F.struct(*keys, SEGMENT) == F.col("_heir"), "left")
         .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
         .drop(SEGMENT, "_heir", "_carried")
     )
@@ -146,8 +145,8 @@ def _accumulate(
 
 def _cut_points(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
-) -> list[str]:
-    """Every so-manyth sampled position of each series, as JSON. Short series have none."""
+) -> list[Row]:
+    """Evenly spaced positions from a sample of each series. Short series yield none."""
     settings = rows.sparkSession.conf
     most_segments = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     shortest = int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
@@ -159,15 +158,31 @@ def _cut_points(
     sample = rows.select(*keys, *order).sample(stride / segment_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     points = sample.withColumn("_place", place).where(F.col("_place") % stride == 0)
-    as_json = points.select(F.to_json(F.struct(*keys, *order), _EXACT_JSON))
-    return sorted({point for (point,) in as_json.collect()})
+    as_json = F.to_json(F.struct(*keys, *order), _EXACT_JSON).alias("_json")
+    return points.select(*keys, as_json, F.xxhash64(*keys, F.lit(0)).alias("_hash")).collect()
 
 
-def _count_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search: how many elements of the sorted array are less than the value."""
-    steps = F.lit([2**bit for bit in reversed(range(length.bit_length()))])
+def _in_series_of(points: list[Row], keys: Sequence[str]) -> Column:
+    """Whether a row's series has a cut. The tests on single keys are there for scans to prune by."""
+    found = F.xxhash64(*keys, F.lit(0)).isin({point["_hash"] for point in points})
+    for key in keys:
+        values = {point[key] for point in points}
+        if None not in values:
+            found &= F.col(key).isin(values)
+    return found
 
-    def advance(count: Column, step: Column) -> Column:
-        return F.when(F.get(ascending, count + step - 1) < value, count + step).otherwise(count)
 
-    return F.aggregate(steps, F.lit(0), advance)
+def _count_below(
+    rows: DataFrame, value: Column, ascending: Column, length: int, name: str
+) -> DataFrame:
+    """Add how many elements of a sorted array are less than the value.
+
+    It is a binary search with one projection per step. Written as a loop inside one expression,
+    it would be interpreted instead of compiled, and take ten times as long.
+    """
+    count = F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for bit in reversed(range(length.bit_length())):
+        beyond = F.get(ascending, count + (2**bit - 1)) < value
+        rows = rows.withColumn(name, F.when(beyond, count + 2**bit).otherwise(count))
+    return rows

@@ -17,9 +17,12 @@ from fairline.functions.times import parse_timestamp, utc_midnight
 from fairline.operators.keyed import RUNNER
 
 MONEYLINE = "moneyline"
-TICK_KEY = ("league", "game_id", "ts_utc", "book", "runner")
+QUOTE_KEY = ("league", "game_id", "ts_utc", "book")
+TICK_KEY = (*QUOTE_KEY, "runner")
 LOW_MARGIN_BOOK = "pelvane"
 
+_MERGED_BY_MAX = ("price_decimal", "landed_at")
+
 
 def normalize_ticks(lines: DataFrame) -> DataFrame:
     """Bring lines of every vendor layout to one form, dropping none.
@@ -51,14 +54,18 @@ def filter_moneyline(ticks: DataFrame) -> DataFrame:
 
 
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
-    """One row per moneyline tick, with the highest price reported and its latest arrival."""
-    merged = ticks.groupBy(*TICK_KEY).agg(
-        F.max("price_decimal").alias("price_decimal"), F.max("landed_at").alias("landed_at")
-    )
-    market = F.lit(MONEYLINE).alias("market")
-    return merged.select(
-        "league", "game_id", "ts_utc", "book", market, "runner", "price_decimal", "landed_at"
-    )
+    """One row per moneyline tick, with the highest price reported and its latest arrival.
+
+    Books quote both sides at once, so the two travel as one row, which halves the shuffle.
+    """
+    sides = []
+    for runner in (HOME, AWAY):
+        own = F.col("runner") == runner
+        figures = [F.max(F.when(own, F.col(name))).alias(name) for name in _MERGED_BY_MAX]
+        sides.append(F.struct(F.lit(runner).alias("runner"), F.max(own).alias("quoted"), *figures))
+    quotes = ticks.groupBy(*QUOTE_KEY).agg(F.array(*sides).alias("sides"))
+    unfolded = quotes.select(*QUOTE_KEY, F.lit(MONEYLINE).alias("market"), F.inline("sides"))
+    return unfolded.where("quoted").drop("quoted")
 
 
 def clean_ticks(lines: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from fairline.operators.keyed import RUNNER
 from fairline.operators.market import consensus_figures
 from fairline.operators.ticks import TICK_KEY, clean_ticks, dedupe_ticks
 from fairline.sources import tables
-from fairline.sources.scratch import materialize
+from fairline.sources.scratch import materialize, scratch_scope
 
 
 def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
@@ -21,6 +21,7 @@ def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
     return delivered
 
 
+@scratch_scope()
 def merge_delivery(desk: Desk, lines: DataFrame) -> None:
     """Merge a delivery into the ticks, and refresh the consensus of the runners it touches.
 

@@ -94,8 +94,15 @@ class Inputs:
         return team_stats.current_stats(both, team_stats.ALL_STATS)
 
     def desk_with(self, stored: dict[Table, DataFrame], keep: bool = False) -> Desk:
-        """A temporary desk whose warehouse holds the given tables."""
+        """A temporary desk whose warehouse holds the given tables.
+
+        They will be read whole and never updated, so they are neither sorted nor cut into periods.
+        """
         desk = Desk.temporary(self.spark, keep)
-        store = partial(desk.warehouse.replace, league=self.league)
-        run_together(self.spark, [partial(store, table, rows) for table, rows in stored.items()])
+
+        def store(table: Table) -> None:
+            as_it_comes = Table(table.name, table.schema)
+            desk.warehouse.replace(as_it_comes, stored[table], self.league)
+
+        run_together(self.spark, [partial(store, table) for table in stored])
         return desk

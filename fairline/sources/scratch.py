@@ -1,12 +1,20 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fairline.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# A row group is the least that a task can read. Odds compress so well that one of the default
+# size in bytes would hold tens of millions of rows.
+PARQUET_OPTIONS = {"parquet.block.row.count.limit": "250000"}
+
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -22,13 +30,29 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str, keep: bool = False) -> str:
-    """A new shared folder. Unless kept, it is removed when the application ends."""
+    """A new shared folder. Unless kept, it goes with its ``scratch_scope``, or the application."""
     folder = OwnFolder(spark, shared_folder(spark), f"fairline-{label}")
-    if not keep:
+    scope = _scoped_folders.get()
+    if not keep and scope is not None:
+        scope.append(folder)
+    elif not keep:
         folder.remove_at_exit()
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long-lived job piles none up."""
+    folders: list[OwnFolder] = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and return them as a Parquet scan, cutting their lineage.
 
@@ -37,5 +61,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

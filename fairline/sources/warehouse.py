@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fairline.functions.times import utc_date
 from fairline.sources import files
+from fairline.sources.scratch import PARQUET_OPTIONS
 from fairline.sources.tables import Table
 
 UNDATED = "undated"
@@ -110,7 +111,7 @@ class Warehouse:
             merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
 
         stage = files.OwnFolder(self.spark, f"{self.path(table)}/_staged", "change")
-        self._arrange(table, merged).write.parquet(f"{stage.path}/rows")
+        merged.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
         plan = {"change_id": change_id, "folders": folders}
         files.write_line(self.spark, f"{stage.path}/plan.json", json.dumps(plan))
         files.write_line(self.spark, f"{stage.path}/_READY")
@@ -132,9 +133,8 @@ class Warehouse:
         plan = json.loads(files.first_line(self.spark, f"{stage}/plan.json"))
         receipt = self._receipt(table, plan["change_id"])
         if not files.exists(self.spark, receipt):
-            rows = self.spark.read.schema(_stored_schema(table)).parquet(f"{stage}/rows")
-            in_order = rows.sortWithinPartitions(*table.partitions, *table.order)
-            self._overwrite(table, in_order, plan["folders"])
+            rows = self.spark.read.schema(table.schema).parquet(f"{stage}/rows")
+            self._overwrite(table, self._arrange(table, rows), plan["folders"])
             files.write_line(self.spark, receipt)
 
     def _receipt(self, table: Table, change_id: str) -> str:
@@ -154,7 +154,7 @@ class Warehouse:
     def _overwrite(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
         """Write the rows' partitions, and empty those under ``folders`` that got no new rows."""
         old_files = set(self._scan(table, folders).inputFiles())
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partitions)
         if old_files:
             leftovers = old_files.intersection(self._scan(table, folders).inputFiles())

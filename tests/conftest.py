@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests run many tiny jobs, which only the quick JIT compiler pays off for.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
