@@ -20,6 +20,7 @@ from fairline.plans import backtest, deliveries, features, full_run, ingest, sco
 from fairline.session import build_session
 from fairline.sources import landing, tables, vendor
 from fairline.sources.reports import read_reports
+from fairline.sources.warehouse import PERIODS, Warehouse
 from fairline.streaming import inplay, labels, odds, ticks
 
 TRAINERS = {
@@ -287,6 +288,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--root", required=True, help="the desk's folder")
         for folder in FOLDERS:
             sub.add_argument(f"--{folder}", help=f"default: ROOT/{folder}")
+        sub.add_argument("--period", choices=PERIODS, default=Warehouse.period)
         for option in options:
             sub.add_argument(f"--{option}", **OPTIONS[option])
     return parser
@@ -297,7 +299,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fairline").setLevel(logging.INFO)
     folders = {folder: getattr(args, folder) for folder in FOLDERS}
-    result = args.handler(Desk.at(spark or build_session(), args.root, **folders), args)
+    desk = Desk.at(spark or build_session(), args.root, **folders, period=args.period)
+    result = args.handler(desk, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif result is not None and args.out:

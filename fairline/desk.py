@@ -30,11 +30,12 @@ class Desk:
         warehouse: str | None = None,
         models: str | None = None,
         reports: str | None = None,
+        period: str = Warehouse.period,
     ) -> "Desk":
         """A desk whose folders lie under ``root``, except for those given."""
         return cls(
             vendors or f"{root}/vendors",
-            Warehouse(spark, warehouse or f"{root}/warehouse"),
+            Warehouse(spark, warehouse or f"{root}/warehouse", period),
             ModelStore(spark, models or f"{root}/models"),
             reports or f"{root}/reports",
         )

@@ -18,7 +18,11 @@ VALIDATION_ONE_IN = 5
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model. ``max_rounds`` is a ceiling; validation decides below it."""
+    """Settings of a boosted model. ``max_rounds`` is a ceiling; validation decides below it.
+
+    A model for use stops at the first round that cuts the validation loss by less than the share
+    ``min_gain``; None makes it run all rounds. Cross-validation goes by ``patience`` instead.
+    """
 
     max_rounds: int
     learning_rate: float
@@ -26,6 +30,7 @@ class Boosting:
     min_leaf_rows: int = 1
     input_share: float = 1.0
     row_share: float = 1.0
+    min_gain: float | None = 1e-4
     patience: int = 30
     seed: int = defaults.SEED
 
@@ -68,8 +73,10 @@ def fit_until_plateau(
     examples: DataFrame, is_validation: Column, boosting: Boosting
 ) -> GBTClassificationModel:
     """Add trees fitted on the other rows for as long as each lowers the validation rows' loss."""
+    if boosting.min_gain is None:
+        return fit_rounds(examples.where(~is_validation), boosting, boosting.max_rounds)
     marked = examples.withColumn("_is_validation", is_validation)
-    validation = {"validationIndicatorCol": "_is_validation", "validationTol": 0.0}
+    validation = {"validationIndicatorCol": "_is_validation", "validationTol": boosting.min_gain}
     return fit_rounds(marked, boosting, boosting.max_rounds, **validation)
 
 
@@ -81,8 +88,11 @@ def fit_boosted(rows: DataFrame, task: Task, boosting: Boosting) -> GBTClassific
     draw = F.xxhash64(task.keys[0], F.lit(boosting.seed))
     is_validation = F.pmod(draw, F.lit(VALIDATION_ONE_IN)) == 0
     with training_examples(rows, task) as examples:
-        rounds = 1
-        if examples.select(is_validation).distinct().count() == 2:
+        if boosting.min_gain is None:
+            rounds = boosting.max_rounds
+        elif examples.select(is_validation).distinct().count() < 2:
+            rounds = 1
+        else:
             rounds = fit_until_plateau(examples, is_validation, boosting).getNumTrees
         return fit_rounds(examples, boosting, rounds)
 

@@ -14,7 +14,7 @@ from fairline.functions.thresholds import DECIMALS
 FEATURES = "_features"
 LABEL = "_label"
 PROBABILITY = "_probability"
-ROWS_PER_PARTITION = 50_000
+ROWS_PER_PARTITION = 25_000
 
 
 @dataclass(frozen=True)

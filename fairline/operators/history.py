@@ -19,6 +19,11 @@ TEAM_PAIR = ("home_team_id", "away_team_id")
 _LOG_TEXT = ("game_date", "season_id", "game_id", "team_abbreviation", "team_name", "matchup", "wl")
 _LOG_RATES = ("fg_pct", "fg3_pct", "ft_pct")
 _GAME_STATS = ("pts_home", "pts_away", "fg_pct_home", "fg_pct_away")
+_REPEATS = {
+    "multiply": lambda side: side,
+    "distinct": lambda side: side.distinct(),
+    "unambiguous": lambda side: unambiguous_rows(side, ["game_id"]),
+}
 
 
 def clean_game_logs(logs: DataFrame, min_season_id: int = defaults.MIN_SEASON_ID) -> DataFrame:
@@ -36,11 +41,12 @@ def clean_game_logs(logs: DataFrame, min_season_id: int = defaults.MIN_SEASON_ID
     )
 
 
-def pair_game_logs(logs: DataFrame, unambiguous: bool = False) -> DataFrame:
+def pair_game_logs(logs: DataFrame, repeats: str = "multiply") -> DataFrame:
     """Join each cleaned home log to its game's away log, giving history rows.
 
-    Repeated logs multiply. With ``unambiguous``, each side is first reduced to one row and games
-    with conflicting logs are left out, which gives ``played_games`` without forming those pairs.
+    ``repeats`` says what becomes of a side that is logged more than once. By default its logs
+    'multiply'. The other choices act before the join, so a much-repeated game forms no pairs:
+    'distinct' counts equal logs once, and 'unambiguous' also drops games whose logs conflict.
     """
     home = logs.where(F.col("matchup").like("%vs_%")).select(
         "game_id",
@@ -50,9 +56,8 @@ def pair_game_logs(logs: DataFrame, unambiguous: bool = False) -> DataFrame:
         *_side_columns("home"),
     )
     away = logs.where(F.col("matchup").contains("@")).select("game_id", *_side_columns("away"))
-    if unambiguous:
-        home, away = (unambiguous_rows(side, ["game_id"]) for side in (home, away))
-    return _as_history(home.join(away, "game_id"), MODERN)
+    thin_out = _REPEATS[repeats]
+    return _as_history(thin_out(home).join(thin_out(away), "game_id"), MODERN)
 
 
 def conform_legacy_games(games: DataFrame) -> DataFrame:
@@ -72,16 +77,18 @@ def conform_legacy_games(games: DataFrame) -> DataFrame:
     return _as_history(conformed, LEGACY)
 
 
-def game_history(legacy_games: DataFrame | None, game_logs: DataFrame | None) -> DataFrame:
+def game_history(
+    legacy_games: DataFrame | None, game_logs: DataFrame | None, repeats: str = "multiply"
+) -> DataFrame:
     """Stack both eras' raw inputs as one table of games. Either may be absent, but not both.
 
-    The eras overlap by a few months, and nothing is deduplicated.
+    A game that both eras record appears twice. ``repeats`` is as in ``pair_game_logs``.
     """
     eras = []
     if legacy_games is not None:
         eras.append(conform_legacy_games(legacy_games))
     if game_logs is not None:
-        eras.append(pair_game_logs(clean_game_logs(game_logs)))
+        eras.append(pair_game_logs(clean_game_logs(game_logs), repeats))
     if not eras:
         raise ValueError("A game history needs legacy games, team game logs or both.")
     return reduce(DataFrame.unionByName, eras)

@@ -134,7 +134,7 @@ def head_to_head_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priced game's record of earlier meetings between the same home and away teams."""
     inputs = Inputs(spark, data_dir)
     games = inputs.unambiguous_history().join(inputs.pregame_features(), "game_id", "left_semi")
-    return history.head_to_head(materialize(games), inputs.history())
+    return history.head_to_head(materialize(games), inputs.history("distinct"))
 
 
 HEAD_TO_HEAD_FEATURES_SQL = f"""
@@ -182,4 +182,4 @@ WHERE h.side = 'home' AND a.side = 'away'
 
 def team_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season's teams rated by point margin, adjusted for opponents and home advantage."""
-    return ratings.team_ratings(Inputs(spark, data_dir).history())
+    return ratings.team_ratings(Inputs(spark, data_dir).history("distinct"))

@@ -44,7 +44,7 @@ class Inputs:
         return clean_ticks(self.raw(landing.VENDOR_ODDS))
 
     def snapshots(self, ticks: DataFrame | None = None) -> DataFrame:
-        return market.snapshot_features(ticks or self.ticks(), self.schedule())
+        return market.snapshot_features(self.ticks() if ticks is None else ticks, self.schedule())
 
     def labels(self, ticks: DataFrame | None = None) -> DataFrame:
         return labels.decision_labels(self.snapshots(ticks), self.results())
@@ -58,13 +58,13 @@ class Inputs:
         ticks, labelled = self.ticks_and_labels()
         return with_best_price_as_of(labelled, ticks)
 
-    def history(self) -> DataFrame:
-        return history.game_history(self.raw(landing.LEGACY_GAMES), self.raw(landing.TEAM_GAME_LOGS))
+    def history(self, repeats: str = "multiply") -> DataFrame:
+        eras = self.raw(landing.LEGACY_GAMES), self.raw(landing.TEAM_GAME_LOGS)
+        return history.game_history(*eras, repeats)
 
     def unambiguous_history(self) -> DataFrame:
         """The modern games with one version of events, which is all that features are made of."""
-        logs = history.clean_game_logs(self.raw(landing.TEAM_GAME_LOGS))
-        return history.pair_game_logs(logs, unambiguous=True)
+        return history.game_history(None, self.raw(landing.TEAM_GAME_LOGS), "unambiguous")
 
     def pregame_features(self) -> DataFrame:
         ticks = Inputs(self.spark, self.data_dir, BASKETBALL).ticks()

@@ -33,6 +33,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[FileInfo]:
     """The folder's direct entries by name; none if the folder does not exist."""
     system, location = _locate(spark, folder)

@@ -20,6 +20,7 @@ from fairline.sources import files
 from fairline.sources.scratch import PARQUET_OPTIONS
 from fairline.sources.tables import Table
 
+PERIODS = ("week", "month", "quarter", "year")
 UNDATED = "undated"
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -34,13 +35,17 @@ class Warehouse:
     """The tables under ``root``.
 
     ``period`` (week, month, quarter or year) is the time span of one partition in tables that
-    take upserts. Match it to how often data arrives, and keep it for the life of the warehouse.
+    take upserts. Match it to how often data arrives. A table keeps the period it was made with.
     """
 
     spark: SparkSession
     root: str
     period: str = "quarter"
 
+    def __post_init__(self):
+        if self.period not in PERIODS:
+            raise ValueError(f"The period must be one of {', '.join(PERIODS)}, not {self.period}.")
+
     def path(self, table: Table, league: str | None = None) -> str:
         folder = f"{self.root}/{table.name}"
         if league is None:
@@ -53,8 +58,8 @@ class Warehouse:
 
     def create(self, table: Table) -> None:
         """Declare that the table exists, even if it has no rows yet."""
-        if not self.has(table):
-            files.write_line(self.spark, f"{self.path(table)}/_CREATED")
+        self._check_period(table)
+        files.make_folder(self.spark, f"{self.path(table)}/_CREATED/{self.period}")
 
     def read(self, table: Table, league: str | None = None) -> DataFrame:
         """One league's rows, or every league's. Only that league's folder is listed."""
@@ -125,10 +130,18 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Finish any upsert that was staged in full but stopped before it had taken effect."""
+        self._check_period(table)
         for stage in files.list_folder(self.spark, f"{self.path(table)}/_staged"):
             if files.exists(self.spark, f"{stage.path}/_READY"):
                 self._publish(table, stage.path)
 
+    def _check_period(self, table: Table) -> None:
+        """An upsert by another period would look in the wrong partitions, and double rows."""
+        if table.time_column:
+            for marker in files.list_folder(self.spark, f"{self.path(table)}/_CREATED"):
+                if marker.name != self.period:
+                    raise ValueError(f"The {table.name} table is partitioned by {marker.name}.")
+
     def _publish(self, table: Table, stage: str) -> None:
         plan = json.loads(files.first_line(self.spark, f"{stage}/plan.json"))
         receipt = self._receipt(table, plan["change_id"])
@@ -181,6 +194,9 @@ class Warehouse:
             raise MissingTableError(
                 f"The {table.name} table{owner} is not in {self.root}; run the job that writes it."
             )
+        if league and files.exists(self.spark, f"{self.path(table)}/_spark_metadata"):
+            # A streaming sink lists its committed files at the root; folders may hold others too.
+            return self._scan(table, [self.path(table)]).where(F.col("league") == league)
         return self._scan(table, [self.path(table, league)])
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:

@@ -15,6 +15,8 @@ from fairline.sources.landing import MAX_FILES_PER_BATCH
 from fairline.streaming.runner import for_each_batch
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# By default Spark skips files stamped a week before the newest, such as a copied-in backlog.
+_ANY_AGE = "36500d"
 # The league is the folder that holds the odds file, or that holds the folder of its parts.
 _LEAGUE_OF_PATH = r"([^/]+)/odds[^/]*\.csv(?:/[^/]+)?\z"
 
@@ -33,7 +35,7 @@ def stream_ticks(
         format="binaryFile",
         schema=_FILE_SCHEMA,
         maxFilesPerTrigger=max_files,
-        maxFileAge="36500d",
+        maxFileAge=_ANY_AGE,
     ).select(F.regexp_extract("path", _LEAGUE_OF_PATH, 1).alias("league"), "path", "length")
 
     def process(batch: DataFrame, batch_id: str) -> None:

@@ -2,12 +2,14 @@ import random
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from fairline.sources.scratch import materialize, shared_folder
+from fairline.concurrency import run_together
+from fairline.sources.scratch import materialize, scratch_scope, shared_folder
 from fairline.sources.tables import Table
 from fairline.sources.warehouse import MissingTableError, Warehouse
 from tests.helpers import at, tuples
@@ -102,6 +104,22 @@ def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, ro
     assert tuples(warehouse.read(TIMED), "key", "n") == [("x", 111), ("y", 5)]
 
 
+def test_a_table_refuses_a_writer_with_another_period(warehouse, rows):
+    warehouse.replace(TIMED, rows(("A", "x", SPRING, 1)))
+    with pytest.raises(ValueError, match="partitioned by quarter"):
+        Warehouse(warehouse.spark, warehouse.root, "week").upsert(TIMED, rows(), KEY)
+
+
+def test_a_scratch_scope_removes_its_own_tables_only(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        [inside] = run_together(spark, [lambda: materialize(outside)])
+        folder = Path(urlparse(inside.inputFiles()[0]).path).parent
+        assert folder.exists()
+    assert not folder.exists()
+    assert outside.count() == 3
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert tuples(stored) == [(0,), (1,), (2,)]
