@@ -97,7 +97,9 @@ def fit_boosted(rows: DataFrame, task: Task, boosting: Boosting) -> GBTClassific
         return fit_rounds(examples, boosting, rounds)
 
 
-def fit_with_patience(train: DataFrame, valid: DataFrame, task: Task, boosting: Boosting) -> Stopped:
+def fit_with_patience(
+    train: DataFrame, valid: DataFrame, task: Task, boosting: Boosting
+) -> Stopped:
     """Boost until ``patience`` rounds have passed without a lower validation log loss.
 
     MLlib cannot resume a fit, so one that ends too early is repeated at twice the length.
@@ -139,4 +141,6 @@ def first_trees(
     """The model cut after ``count`` rounds, built with a constructor that PySpark does not wrap."""
     construct = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
     trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
-    return on_own_columns(GBTClassificationModel(construct(model.uid, trees[:count], weights[:count])))
+    return on_own_columns(
+        GBTClassificationModel(construct(model.uid, trees[:count], weights[:count]))
+    )

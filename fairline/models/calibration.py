@@ -79,7 +79,9 @@ def fit_isotonic(rows: DataFrame, p: str, y: str) -> IsotonicRegressionModel:
     ).fit(rates)
 
 
-def apply_isotonic(rows: DataFrame, fitted: IsotonicRegressionModel, p: str, name: str) -> DataFrame:
+def apply_isotonic(
+    rows: DataFrame, fitted: IsotonicRegressionModel, p: str, name: str
+) -> DataFrame:
     """Add the fitted value at ``p``: linear between fitted points, level beyond the ends."""
     mapped = fitted.transform(rows.withColumn("_score", F.col(p).cast("double")))
     return mapped.withColumn(name, F.col("_rate")).drop("_score", "_rate")

@@ -18,13 +18,11 @@ def probability_metrics(rows: DataFrame, p: str, y: str, by: Sequence[str] = ())
 
     Tied scores count half towards the AUC, which is null unless both classes occur.
     """
-    scores = materialize(_class_counts(rows.dropna(subset=[p, y]), F.col(p), y, by))
-    ranked = with_sums_before(scores, by, ["score"], {"negatives_below": F.col("negatives")})
+    ranked = _ranked_scores(rows.dropna(subset=[p, y]), p, y, by)
 
     def mean(loss) -> Column:
-        score = F.col("score")
-        total = F.col("positives") * loss(score, F.lit(1)) + F.col("negatives") * loss(score, F.lit(0))
-        return F.sum(total) / _n_rows()
+        if_lost, if_won = (loss(F.col("score"), F.lit(outcome)) for outcome in (0, 1))
+        return F.sum(F.col("negatives") * if_lost + F.col("positives") * if_won) / _n_rows()
 
     return ranked.groupBy(*by).agg(
         _n_rows().alias("n_rows"),
@@ -48,7 +46,11 @@ def approx_auc(
     its own worst error. Should the scores crowd together beyond that, they are ranked exactly.
     """
     labelled = rows.dropna(subset=[p, y])
-    figures = [_n_rows().alias("n_rows"), F.sum("positives").alias("n_positive"), _auc().alias("auc")]
+    figures = [
+        _n_rows().alias("n_rows"),
+        F.sum("positives").alias("n_positive"),
+        _auc().alias("auc"),
+    ]
     is_mixed = (F.min(p) < F.max(p)).alias("is_mixed")
     histogram = _class_counts(labelled, F.floor(F.col(p) * bins), y, by, is_mixed)
     lower_bins = Window.partitionBy(*by).orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
@@ -62,9 +64,13 @@ def approx_auc(
     )
     if estimate.where(F.col("worst_error") > tolerance).isEmpty():
         return estimate.drop("worst_error")
-    scores = materialize(_class_counts(labelled, F.col(p), y, by))
-    ranked = with_sums_before(scores, by, ["score"], {"negatives_below": F.col("negatives")})
-    return ranked.groupBy(*by).agg(*figures)
+    return _ranked_scores(labelled, p, y, by).groupBy(*by).agg(*figures)
+
+
+def _ranked_scores(rows: DataFrame, p: str, y: str, by: Sequence[str]) -> DataFrame:
+    """The class counts of each distinct score, with the number of negatives that score lower."""
+    scores = materialize(_class_counts(rows, F.col(p), y, by))
+    return with_sums_before(scores, by, ["score"], {"negatives_below": F.col("negatives")})
 
 
 def _class_counts(

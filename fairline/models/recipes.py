@@ -88,7 +88,7 @@ def fit_market_model(features: DataFrame, boosting: Boosting = MARKET_BOOSTING)
 
 
 def fit_team_model(teams: DataFrame, boosting: Boosting = TEAM_BOOSTING) -> Trained:
-    """Boosted trees that tell a winning record from efficiency, calibrated on a held-out quarter."""
+    """Boosted trees that tell a winning record from efficiency, calibrated on a holdout."""
     task = TEAM_TASK
     labelled = teams.where(F.col(task.label).isin(0, 1))
     rows = materialize(stratified_holdout(labelled, [task.label], task.keys, seed=boosting.seed))

@@ -26,8 +26,10 @@ class CrossValidation(NamedTuple):
     models: dict[int, WinModel]
 
 
-def cross_validate(rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2) -> CrossValidation:
-    """Score each stratified fold, uncalibrated, with a model fitted and stopped early without it."""
+def cross_validate(
+    rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2
+) -> CrossValidation:
+    """Score each stratified fold, uncalibrated, with a model fitted on the others."""
     folded = materialize(stratified_folds(rows, [task.label], task.keys, folds, boosting.seed))
     numbers = range(1, folds + 1)
     jobs = [partial(validate_on_fold, folded, fold, task, boosting) for fold in numbers]

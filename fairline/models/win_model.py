@@ -76,7 +76,9 @@ class WinModel:
         parts = {"model": self.classifier}
         for i, fold in enumerate(self.folds):
             parts |= dict(zip(_fold_paths(i), fold))
-        run_together(spark, [partial(part.save, f"{folder}/{path}") for path, part in parts.items()])
+        run_together(
+            spark, [partial(part.save, f"{folder}/{path}") for path, part in parts.items()]
+        )
         manifest = {
             "inputs": self.inputs,
             "parts": {path: type(part).__name__ for path, part in parts.items()},

@@ -24,7 +24,9 @@ def audit_time_order(
     """Per key, how often and how far time runs backwards from one arrival to the next."""
 
     def add_setback(rows: DataFrame, by_arrival: WindowSpec) -> DataFrame:
-        return rows.withColumn("setback", seconds_between(F.col(time), F.lag(time).over(by_arrival)))
+        return rows.withColumn(
+            "setback", seconds_between(F.col(time), F.lag(time).over(by_arrival))
+        )
 
     steps = with_lookback(ticks.select(*keys, arrival, time), keys, [arrival], 1, add_setback)
     n_backward = F.count_if(F.col("setback") > 0)

@@ -17,7 +17,8 @@ GAME_SCHEMA = """
     >>
 """
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-QUOTE_COLUMNS = ("payload_id", "game_pos", "book_pos", "league", "fetched_at", *TEAM_COLUMNS, "book")
+ENTRY_KEY = ("payload_id", "game_pos", "book_pos")
+QUOTE_COLUMNS = (*ENTRY_KEY, "league", "fetched_at", *TEAM_COLUMNS, "book")
 
 
 def payload_games(body: Column) -> Column:
@@ -37,7 +38,9 @@ def successful_fetches(payloads: DataFrame) -> DataFrame:
     return payloads.where(payload_games(F.col("payload_json")).isNotNull())
 
 
-def flatten_bookmakers(payloads: DataFrame, books: Sequence[str] = defaults.LIVE_BOOKS) -> DataFrame:
+def flatten_bookmakers(
+    payloads: DataFrame, books: Sequence[str] = defaults.LIVE_BOOKS
+) -> DataFrame:
     """One row per game and chosen book whose first market has exactly two ``outcomes``.
 
     ``game_pos`` and ``book_pos`` are places in the response as it came. Games are parsed one by

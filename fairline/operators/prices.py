@@ -38,7 +38,8 @@ def with_best_price_ever(
     labels: DataFrame, ticks: DataFrame, books: Sequence[str] | None = defaults.BACKTEST_BOOKS
 ) -> DataFrame:
     """Add ``price_best`` in hindsight: the highest price at any time, even after the decision."""
-    best = filter_books(ticks, books).groupBy(*RUNNER).agg(F.max("price_decimal").alias("price_best"))
+    highest = F.max("price_decimal").alias("price_best")
+    best = filter_books(ticks, books).groupBy(*RUNNER).agg(highest)
     return labels.join(best, list(RUNNER), "left")
 
 

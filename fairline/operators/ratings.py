@@ -94,7 +94,9 @@ def _solve_directly(teams: DataFrame, meetings: DataFrame, penalty: float) -> Da
 
 def _solve_iteratively(teams: DataFrame, meetings: DataFrame, penalty: float) -> DataFrame:
     """Conjugate gradients for all seasons at once, with every vector held as a table."""
-    rating, residual, direction, product = map(F.col, ("rating", "residual", "direction", "product"))
+    rating, residual, direction, product = map(
+        F.col, ("rating", "residual", "direction", "product")
+    )
     state = teams.select(
         *TEAM,
         "n_games",

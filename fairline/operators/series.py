@@ -163,7 +163,7 @@ def _cut_points(
 
 
 def _in_series_of(points: list[Row], keys: Sequence[str]) -> Column:
-    """Whether a row's series has a cut. The tests on single keys are there for scans to prune by."""
+    """Whether a row's series has a cut. The tests on single keys let scans skip data."""
     found = F.xxhash64(*keys, F.lit(0)).isin({point["_hash"] for point in points})
     for key in keys:
         values = {point[key] for point in points}

@@ -26,7 +26,9 @@ def canonicalize_teams(
     renames = aliases.join(canonical, "alias_name", "left_anti")
     mapped = rows
     for column in columns:
-        lookup = renames.select(F.col("alias_name").alias(column), F.col("team_name").alias("_name"))
+        lookup = renames.select(
+            F.col("alias_name").alias(column), F.col("team_name").alias("_name")
+        )
         mapped = mapped.join(lookup, column, "left")
         mapped = mapped.withColumn(column, F.coalesce("_name", column)).drop("_name")
     return mapped.select(*rows.columns)

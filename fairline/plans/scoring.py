@@ -31,7 +31,9 @@ def evaluate_quotes(desk: Desk, league: str, quotes: DataFrame) -> DataFrame:
     return value.evaluate_quotes(quotes.where(F.col("league") == league), model.score)
 
 
-def predict_matchups(desk: Desk, league: str, requests: DataFrame, responses: DataFrame) -> DataFrame:
+def predict_matchups(
+    desk: Desk, league: str, requests: DataFrame, responses: DataFrame
+) -> DataFrame:
     """Answer a basketball league's typed requests from its stored teams, quotes and model.
 
     The landed ``responses`` tell which fetch was current, as an empty one leaves no stored quote.

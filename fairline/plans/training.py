@@ -76,7 +76,9 @@ def trace_market_boosting(
     return loss_curve(desk.spark, fit)
 
 
-def train_team_model(desk: Desk, league: str, boosting: Boosting = recipes.TEAM_BOOSTING) -> DataFrame:
+def train_team_model(
+    desk: Desk, league: str, boosting: Boosting = recipes.TEAM_BOOSTING
+) -> DataFrame:
     """Fit and save a football league's team model. Returns its rows, each with its ``split``."""
     trained = recipes.fit_team_model(desk.warehouse.read(tables.GRID_TEAMS, league), boosting)
     desk.models.save(trained.model, league, store.TEAM)

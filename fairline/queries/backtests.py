@@ -234,7 +234,9 @@ FROM ({labels_at_offsets_sql([0, 15, 30, 60, 240, 1440])}) GROUP BY ALL
 
 def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Brier score, log loss and exact AUC of the no-vig market at decision time."""
-    scored = Inputs(spark, data_dir).labels().withColumn("p", F.round(CONSENSUS_PROBABILITY, DECIMALS))
+    scored = Inputs(spark, data_dir).labels().withColumn(
+        "p", F.round(CONSENSUS_PROBABILITY, DECIMALS)
+    )
     return metrics.probability_metrics(scored, "p", "y", by=["league", "source"])
 
 

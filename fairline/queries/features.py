@@ -129,7 +129,7 @@ FROM (
 
 
 def audit_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the in-play features and of the scored labels, flagged if it is an outcome."""
+    """Every column of the in-play features and the scored labels, flagged if it is an outcome."""
     inputs = Inputs(spark, data_dir)
     scores = inputs.results().select(*GAME, *SCORES)
     with_scores = inputs.labels().drop("result_id").join(scores, list(GAME))

@@ -55,7 +55,8 @@ def _canonical_sql(rows: str) -> str:
         SELECT r.* REPLACE (coalesce(h.team_name, home_team) AS home_team,
                             coalesce(a.team_name, away_team) AS away_team)
         FROM {rows} r
-        LEFT JOIN renames h ON h.alias_name = home_team LEFT JOIN renames a ON a.alias_name = away_team
+        LEFT JOIN renames h ON h.alias_name = home_team
+        LEFT JOIN renames a ON a.alias_name = away_team
     )
     SELECT m.*, h.team_name IS NOT NULL AND a.team_name IS NOT NULL AS in_roster
     FROM mapped m

@@ -16,7 +16,8 @@ WITH cells AS (
                 WHEN a >= 0 THEN 1 + a / 100 ELSE 1 - 100 / a END AS price,
            regexp_extract(
                ts_utc,
-               '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)(?:Z|([+-])(\d\d):(\d\d))?$',
+               '^(\d{4}-\d\d-\d\d[ T](?:[01]\d|2[0-3]):\d\d:\d\d(?:\.\d+)?)'
+                   || '(?:Z|([+-])(\d\d):(\d\d))?$',
                ['clock', 'sign', 'hours', 'minutes']) AS t
     FROM vendor_odds
 )

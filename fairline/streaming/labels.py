@@ -25,7 +25,9 @@ def stream_labels(
     greatest ``result_id`` wins, so neither a repeated batch nor a stale report undoes a correction.
     """
     warehouse = desk.warehouse
-    decisions = materialize(decision_snapshots(warehouse.read(tables.SNAPSHOT_FEATURES), offset_min))
+    decisions = materialize(
+        decision_snapshots(warehouse.read(tables.SNAPSHOT_FEATURES), offset_min)
+    )
     warehouse.create(tables.LABELS)
 
     def newest_result_wins(labels: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""An invented in-play feed with every kind of flaw, and plain loops that say what it should give."""
+"""An in-play feed made up to have every flaw, and plain loops that say what it should give."""
 
 import math
 import random

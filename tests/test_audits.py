@@ -37,7 +37,9 @@ def test_unlabelled_rows_are_profiled_but_are_not_a_class(frame):
 
 
 def test_a_game_is_settled_only_with_a_start_both_sides_and_a_result(frame):
-    starts = [("full", START), ("full", at(days=1)), ("full", START), ("lopsided", START), ("", START)]
+    starts = [
+        ("full", START), ("full", at(days=1)), ("full", START), ("lopsided", START), ("", START)
+    ]
     schedule = frame(STARTS, [("L", *start) for start in starts])
     sides = [("full", "HOME"), ("full", "AWAY"), ("lopsided", "HOME")]
     ticks = frame(TICKS, [("L", game, START, "b", runner, 2.0) for game, runner in sides])
@@ -52,7 +54,9 @@ def test_a_game_is_settled_only_with_a_start_both_sides_and_a_result(frame):
 
 def test_bin_bounds_are_real_values_at_nearly_the_right_ranks(spark):
     spiky = F.when(F.col("id") % 3 == 0, 0.5).otherwise(F.rand(1))
-    table = spark.range(0, 60_000, numPartitions=4).select(F.lit("L").alias("league"), spiky.alias("x"))
+    table = spark.range(0, 60_000, numPartitions=4).select(
+        F.lit("L").alias("league"), spiky.alias("x")
+    )
     values = np.sort(table.toArrow()["x"].to_numpy())
     bins = tuples(audits.approx_feature_bins(table, ["x"], ["league"]), "bin_no", "upper_bound")
     assert [bin_no for bin_no, _ in bins] == list(range(1, 255))

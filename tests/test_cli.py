@@ -83,7 +83,9 @@ def test_a_failed_run_resumes_at_the_stage_that_failed(stages, desk):
     [summary] = records(full_run.summarize_run(desk, "HOOP"))
     assert summary["n_signals"] == summary["n_labels"] >= summary["n_bets"] > 0
     [report] = Path(desk.reports).glob("backtest/league=HOOP/*.json")
-    assert json.loads(report.read_text())["roi"] == pytest.approx(summary["final_bankroll"] / 1000 - 1)
+    assert json.loads(report.read_text())["roi"] == pytest.approx(
+        summary["final_bankroll"] / 1000 - 1
+    )
     assert tuples(desk.warehouse.read(tables.TRAINING_RUNS), "run_no") == [(1,)]
 
 
@@ -107,7 +109,9 @@ def test_the_trained_model_ranks_edges_and_judges_quotes(stages, run, spark, tmp
 def test_the_audit_flags_the_scores_in_the_results_table(stages, run, capsys):
     run("audit", "--table", "results")
     flagged = [line for line in capsys.readouterr().out.splitlines() if "|true" in line]
-    assert [line.split("|")[2].strip() for line in flagged] == ["final_home_score", "final_away_score"]
+    assert [line.split("|")[2].strip() for line in flagged] == [
+        "final_home_score", "final_away_score"
+    ]
 
 
 def test_the_streamed_football_board_is_the_batch_board_of_its_payload(run, desk, tmp_path):

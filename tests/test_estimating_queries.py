@@ -193,7 +193,9 @@ def test_walking_forward_covers_all_years_but_the_first(result):
 
 
 def test_both_calibrations_are_at_their_optimum(result):
-    isotonic, sigmoid = result(backtests.isotonic_calibration), result(backtests.sigmoid_calibration)
+    isotonic, sigmoid = result(backtests.isotonic_calibration), result(
+        backtests.sigmoid_calibration
+    )
     for league, labels in sql(features.DECISION_LABELS_SQL).dropna().groupby("league"):
         mapped = isotonic[isotonic.league == league]
         exact = brute_force.isotonic(labels.imp_prob_vigadj.round(9), labels.y, at=mapped.p_raw)
@@ -210,17 +212,19 @@ def test_estimated_aucs_are_close_to_exact_ones(result):
     )
     names = np.array(["in_play", "late", "same_day", "early"])
     horizons = rows.groupby(["league", names[np.digitize(rows.mins_to_start, [0, 30, 1440])]])
-    exact = [
-        (*key, len(part), part.y.sum(), approx(brute_force.auc(part.imp_prob_vigadj, part.y), abs=0.001))
-        for key, part in horizons
-    ]
+    exact = []
+    for key, part in horizons:
+        auc = brute_force.auc(part.imp_prob_vigadj, part.y)
+        exact.append((*key, len(part), part.y.sum(), approx(auc, abs=0.001)))
     estimated = result(backtests.approx_auc)
     assert keys(estimated, list(estimated.columns)) == exact
 
 
 def test_feature_bins_sit_at_their_quantiles(result):
     snapshots = sql(features.SNAPSHOT_FEATURES_SQL)
-    for (league, feature), bins in result(features.approx_feature_bins).groupby(["league", "feature"]):
+    for (league, feature), bins in result(features.approx_feature_bins).groupby(
+        ["league", "feature"]
+    ):
         values = np.sort(snapshots[snapshots.league == league][feature])
         assert set(bins.n_rows) == {len(values)} and len(bins) == 254
         below, up_to = (values.searchsorted(bins.upper_bound + slack) for slack in (-1e-12, 1e-12))
@@ -255,7 +259,9 @@ def test_each_rating_equals_the_sum_of_its_teams_residuals(result):
         f"""SELECT DISTINCT * FROM ({history.GAME_HISTORY_SQL})
         WHERE season IS NOT NULL AND margin IS NOT NULL AND home_team_id <> away_team_id"""
     )
-    home, away = (rated.loc[list(zip(games.season, games[f"{s}_team_id"]))] for s in ("home", "away"))
+    home, away = (
+        rated.loc[list(zip(games.season, games[f"{s}_team_id"]))] for s in ("home", "away")
+    )
     residual = games.margin.values - home.home_edge.values - home.rating.values + away.rating.values
     sides = pd.concat([pd.Series(residual, home.index), pd.Series(-residual, away.index)])
     by_team = sides.groupby(level=[0, 1])
@@ -266,7 +272,9 @@ def test_each_rating_equals_the_sum_of_its_teams_residuals(result):
 
 def test_every_typed_name_gets_one_row_and_roster_names_match_themselves(result):
     rows = result(live.fuzzy_team_names)
-    typed = sql("SELECT DISTINCT league, unnest([home_team, away_team]) AS name FROM matchup_requests")
+    typed = sql(
+        "SELECT DISTINCT league, unnest([home_team, away_team]) AS name FROM matchup_requests"
+    )
     assert keys(rows, ["league", "typed_name"]) == keys(typed.dropna(), ["league", "name"])
     rostered = rows.merge(sql("SELECT league, team_name AS typed_name FROM team_roster"))
     assert (rostered.team_name == rostered.typed_name).all()

@@ -31,14 +31,15 @@ LEGACY_GAMES = """\
 GAME_DATE_EST,SEASON,TEAM_ID_home,TEAM_ID_away,PTS_home,PTS_away,HOME_TEAM_WINS
 2010-01-05,unknown,1,2,98.0,98,0
 """
+SCORES_HEADER = "result_id,game_id,final_home_score,final_away_score"
 LEAGUE_TABLES = (tables.SCHEDULE, tables.RESULTS, tables.TICKS)
 
 
 def deliver(desk, league):
     files = {
         "schedule.csv": SCHEDULE,
-        "results.csv": "result_id,game_id,final_home_score,final_away_score,winner\n1,G1,9,8,HOME\n",
-        "results_late.csv": "result_id,game_id,final_home_score,final_away_score\n2,G1,9,9\n",
+        "results.csv": f"{SCORES_HEADER},winner\n1,G1,9,8,HOME\n",
+        "results_late.csv": f"{SCORES_HEADER}\n2,G1,9,9\n",
         "odds_a.csv": DECIMAL_ODDS,
         "odds_b.csv": AMERICAN_ODDS,
     }

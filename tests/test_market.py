@@ -30,7 +30,9 @@ def results(frame):
 
 def test_market_features_match_values_worked_out_by_hand(snapshots):
     rows = by_key(snapshots(quote("g", 1.85, 2.10) + quote("g", 1.88, 2.05, book="c")), "runner")
-    home, away = ([rows[runner][name] for name in market.SNAPSHOT_VALUES] for runner in ("HOME", "AWAY"))
+    home, away = (
+        [rows[runner][name] for name in market.SNAPSHOT_VALUES] for runner in ("HOME", "AWAY")
+    )
     assert home == approx([0.536227717, 0.526629684, 0.018225394, 0.112510999, 60], abs=1e-9)
     assert away == approx([0.481997677, 0.473370316, 0.018225394, 0.112510999, 60], abs=1e-9)
 
@@ -117,4 +119,6 @@ def test_the_price_on_offer_is_neither_a_replaced_nor_a_later_one(frame):
         ("AWAY", None, None, None),
         ("HOME", 2.1, "a", at(minutes=-800)),
     ]
-    assert tuples(with_best_price_ever(labels, ticks, ["a", "b"]), "price_best") == [(None,), (6.0,)]
+    assert tuples(with_best_price_ever(labels, ticks, ["a", "b"]), "price_best") == [
+        (None,), (6.0,)
+    ]

@@ -65,7 +65,9 @@ def test_a_game_spelt_by_alias_throughout_is_kept_under_its_real_name(landed, fr
 
 
 def test_the_preferred_book_wins_whatever_its_price(landed):
-    listed = [("A", 9.0, "fenwyx"), ("A", 2.0, "dunlark"), ("A", 3.0, "dunlark"), ("C", 4.0, "fenwyx")]
+    listed = [
+        ("A", 9.0, "fenwyx"), ("A", 2.0, "dunlark"), ("A", 3.0, "dunlark"), ("C", 4.0, "fenwyx")
+    ]
     games = [quoted_game(home, "B", price, book) for home, price, book in listed]
     quotes = live_quotes(landed(payload(1, games)))
     assert tuples(preferred_quotes(quotes), "home_odds") == [(2.0,), (4.0,)]

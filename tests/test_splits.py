@@ -39,10 +39,14 @@ def test_folds_depend_on_the_seed_but_not_on_the_layout_of_the_rows(runners):
 def test_a_quarter_of_each_stratum_is_held_out_even_of_a_null_one(runners, short_segments):
     home = runners.where("runner = 'HOME'").withColumn("label", F.nullif("label", F.lit(0)))
     split = Counter(tuples(stratified_holdout(home, ["label"], KEYS), "label", "split"))
-    assert split == {(1, "holdout"): 50, (1, "train"): 150, (None, "holdout"): 25, (None, "train"): 76}
+    assert split == {
+        (1, "holdout"): 50, (1, "train"): 150, (None, "holdout"): 25, (None, "train"): 76
+    }
 
 
 def test_no_group_is_divided(runners):
-    split = tuples(group_holdout(runners, ["home_won"], ["game_id"]), "game_id", "home_won", "split")
+    split = tuples(
+        group_holdout(runners, ["home_won"], ["game_id"]), "game_id", "home_won", "split"
+    )
     assert (len(split), len(set(split))) == (602, 301)
     assert Counter(won for _, won, side in set(split) if side == "holdout") == {True: 50, False: 25}

@@ -47,7 +47,9 @@ def forget_last_commit(desk):
 
 
 def test_every_payload_is_appended_once(desk, deliver, naming):
-    land = partial(deliver, landing.ODDS_PAYLOADS, partial(odds.stream_quote_history, desk, **naming))
+    land = partial(
+        deliver, landing.ODDS_PAYLOADS, partial(odds.stream_quote_history, desk, **naming)
+    )
     body = [quoted_game("Ays", "B")]
     land([payload(1, body, minute=9), payload(2, "[{")])
     forget_last_commit(desk)
@@ -58,7 +60,9 @@ def test_every_payload_is_appended_once(desk, deliver, naming):
 
 def test_only_a_newer_successful_fetch_replaces_a_leagues_quotes(desk, deliver, naming):
     def shown_after(*payloads):
-        deliver(landing.ODDS_PAYLOADS, partial(odds.stream_current_quotes, desk, **naming), payloads)
+        deliver(
+            landing.ODDS_PAYLOADS, partial(odds.stream_current_quotes, desk, **naming), payloads
+        )
         return tuples(desk.warehouse.read(tables.CURRENT_QUOTES), "league", "payload_id")
 
     body, other = [quoted_game("A", "B")], [quoted_game("C", "D")]
@@ -75,7 +79,9 @@ def test_the_board_is_replaced_whole_and_can_use_a_model(desk, deliver, naming,
         [(league, team, 0, 1.0) for league, team in ("LA", "LB", "MC", "MD")],
     )
     scorers = {"M": lambda rows: rows.withColumn("p_hat", F.lit(0.75))}
-    start = partial(odds.stream_value_board, desk, teams=teams, scorers=scorers, every=None, **naming)
+    start = partial(
+        odds.stream_value_board, desk, teams=teams, scorers=scorers, every=None, **naming
+    )
     both_ways = [quoted_game("A", "B"), quoted_game("B", "A")]
     first = [payload(1, both_ways), payload(2, [quoted_game("C", "D")], league="M")]
     deliver(landing.ODDS_PAYLOADS, start, first)
@@ -86,8 +92,8 @@ def test_the_board_is_replaced_whole_and_can_use_a_model(desk, deliver, naming,
 
 
 def test_odds_files_of_any_layout_are_upserted_as_they_land(desk):
-    decimal = "ts_utc,game_id,book,runner,price_decimal\n2024-03-01 23:00:00,g,b,HOME,2\n,g,b,HOME,3\n"
-    write_file(desk.vendor_folder("L"), "odds 1.csv", decimal)
+    decimal = "ts_utc,game_id,book,runner,price_decimal\n2024-03-01 23:00:00,g,b,HOME,2\n"
+    write_file(desk.vendor_folder("L"), "odds 1.csv", f"{decimal},g,b,HOME,3\n")
     write_file(desk.vendor_folder("L"), "schedule.csv", "game_id,runner\ng,HOME\n")
     ticks.stream_ticks(desk).awaitTermination()
     forget_last_commit(desk)
@@ -101,7 +107,9 @@ def test_odds_files_of_any_layout_are_upserted_as_they_land(desk):
 
 def test_a_correction_relabels_its_game_and_a_stale_report_does_not(desk, deliver, frame):
     snapshots = [("L", game, START, "HOME", 0.5, 0.5, 0.0, 0.0, 60.0) for game in "abc"]
-    desk.warehouse.replace(tables.SNAPSHOT_FEATURES, frame(tables.SNAPSHOT_FEATURES.schema, snapshots))
+    desk.warehouse.replace(
+        tables.SNAPSHOT_FEATURES, frame(tables.SNAPSHOT_FEATURES.schema, snapshots)
+    )
 
     def labels_after(*reports):
         deliver(landing.GAME_RESULTS, partial(labels.stream_labels, desk), reports)

@@ -69,7 +69,9 @@ def test_a_team_missing_from_the_newest_download_is_not_filled_in(frame):
 
 
 def test_incomplete_football_lines_are_dropped(frame):
-    lines = [(1, " A", 6.0, 5.5, 3.0, 1), (2, "", 6.0, 5.5, 3.0, 1), (3, "C", NAN, 5.5, 3.0, 1), (4,)]
+    lines = [
+        (1, " A", 6.0, 5.5, 3.0, 1), (2, "", 6.0, 5.5, 3.0, 1), (3, "C", NAN, 5.5, 3.0, 1), (4,)
+    ]
     teams = team_stats.team_efficiency(frame(landing.GRID_TEAM_STATS.schema, lines))
     assert tuples(teams) == [(1, " A", 6.0, 5.5, 3.0, 1, 0.5)]
 

@@ -58,7 +58,9 @@ def test_replacing_a_league_leaves_none_of_its_rows_and_all_of_the_others(wareho
 
 def test_a_failed_job_leaves_the_table_as_it_was(warehouse, rows, spark):
     warehouse.replace(PLAIN, rows(("A", "x", None, 1)), "A")
-    failing = spark.range(2).selectExpr("'x' key", "now() ts", "if(id = 1, raise_error('no'), id) n")
+    failing = spark.range(2).selectExpr(
+        "'x' key", "now() ts", "if(id = 1, raise_error('no'), id) n"
+    )
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         warehouse.replace(PLAIN, failing, "A")
     assert tuples(warehouse.read(PLAIN)) == [("A", "x", None, 1)]
@@ -88,7 +90,9 @@ def test_an_upsert_follows_keys_across_partitions_and_rewrites_no_others(warehou
 
 
 def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, rows, monkeypatch):
-    warehouse.upsert(TIMED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first")
+    warehouse.upsert(
+        TIMED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first"
+    )
 
     def die_after_removing_the_old_partition(self, table, *_):
         shutil.rmtree(self.path(table, "A"))
