@@ -16,6 +16,7 @@ from fairline.operators.audits import audit_leakage
 from fairline.operators.backtest import Staking
 from fairline.operators.keyed import stack
 from fairline.operators.prices import PRICE_MODES
+from fairline.operators.team_names import TEAM_COLUMNS
 from fairline.plans import backtest, deliveries, features, full_run, ingest, scoring, training
 from fairline.session import build_session
 from fairline.sources import landing, tables, vendor
@@ -59,6 +60,9 @@ OPTIONS = {
     "sport": {"choices": BOARDS, "default": "basketball"},
     "match-by": {"choices": PRICING, "default": "name"},
     "any-team": {"action": "store_true", "help": "apply neither the roster nor the aliases"},
+    "json": {"action": "store_true", "help": "read VENDORS/<league>/responses/<number>.json"},
+    "teams": {"nargs": 2, "metavar": ("HOME", "AWAY"), "help": "answer just this one, as of now"},
+    "prices": {"nargs": 2, "type": float, "required": True, "metavar": ("HOME", "AWAY")},
     "table": {"required": True, "help": "name of a warehouse table"},
     "keep": {"choices": QUOTE_STREAMS, "default": "history"},
     "output": {"choices": INPLAY_STREAMS, "default": "features"},
@@ -124,10 +128,10 @@ def _grid_teams(desk: Desk, args: Args) -> None:
     ingest.ingest_team_efficiency(desk, args.league)
 
 
-@command("live-odds", "league", "landed", "match-by", "any-team")
+@command("live-odds", "league", "landed", "json", "match-by", "any-team")
 def _live_odds(desk: Desk, args: Args) -> None:
     """Store the quotes in a league's landed odds responses."""
-    responses = landing.ODDS_PAYLOADS.read(desk.spark, args.landed)
+    responses = _responses(desk, args)
     naming = {} if args.any_team else _naming(desk, args)
     ingest.ingest_live_odds(desk, args.league, responses, pricing=PRICING[args.match_by], **naming)
 
@@ -204,11 +208,14 @@ def _board(desk: Desk, args: Args) -> DataFrame:
     return board.orderBy(F.desc("payload_id"), "edge_rank")
 
 
-@command("predict", "league", "landed", "out")
+@command("predict", "league", "landed", "json", "teams", "out")
 def _predict(desk: Desk, args: Args) -> DataFrame:
     """Answer basketball matchup requests with quote, probability and edge."""
-    requests = landing.MATCHUP_REQUESTS.read(desk.spark, args.landed)
-    responses = landing.ODDS_PAYLOADS.read(desk.spark, args.landed)
+    if args.teams:
+        requests = _one_request(desk, args.league, dict(zip(TEAM_COLUMNS, args.teams)))
+    else:
+        requests = landing.MATCHUP_REQUESTS.read(desk.spark, args.landed)
+    responses = _responses(desk, args)
     return scoring.predict_matchups(desk, args.league, requests, responses)
 
 
@@ -219,6 +226,13 @@ def _evaluate(desk: Desk, args: Args) -> DataFrame:
     return scoring.evaluate_quotes(desk, args.league, requests)
 
 
+@command("quote", "league", "prices")
+def _quote(desk: Desk, args: Args) -> DataFrame:
+    """Judge one pair of decimal prices."""
+    request = _one_request(desk, args.league, dict(zip(("home_price", "away_price"), args.prices)))
+    return scoring.evaluate_quotes(desk, args.league, request).drop("request_id", "requested_at")
+
+
 @command("stream-ticks", *TRIGGER)
 def _stream_ticks(desk: Desk, args: Args) -> StreamingQuery:
     """Upsert ticks as odds files land in the vendor folders."""
@@ -232,14 +246,14 @@ def _stream_labels(desk: Desk, args: Args) -> StreamingQuery:
     return labels.stream_labels(desk, reports, args.offset_min, args.every)
 
 
-@command("stream-quotes", "landed", "keep", *TRIGGER)
+@command("stream-quotes", "landed", "json", "keep", *TRIGGER)
 def _stream_quotes(desk: Desk, args: Args) -> StreamingQuery:
     """Keep the history of all quotes, or each league's current ones, as responses land."""
-    responses = landing.ODDS_PAYLOADS.stream(desk.spark, args.landed)
+    responses = _responses(desk, args, streaming=True)
     return QUOTE_STREAMS[args.keep](desk, responses, **_naming(desk, args), every=args.every)
 
 
-@command("stream-board", "landed", *TRIGGER)
+@command("stream-board", "landed", "json", *TRIGGER)
 def _stream_board(desk: Desk, args: Args) -> StreamingQuery:
     """Refresh every league's value board, with its saved model where it has one."""
     sports = {
@@ -255,7 +269,7 @@ def _stream_board(desk: Desk, args: Args) -> StreamingQuery:
         for league in desk.models.leagues_with(model)
     }
     teams = stack(stored.values())
-    responses = landing.ODDS_PAYLOADS.stream(desk.spark, args.landed)
+    responses = _responses(desk, args, streaming=True)
     return odds.stream_value_board(
         desk, responses, teams, **_naming(desk, args), scorers=scorers, every=args.every
     )
@@ -272,6 +286,21 @@ def _staking(args: Args) -> Staking:
     return Staking(args.ev_threshold, args.kelly_fraction, args.bankroll)
 
 
+def _one_request(desk: Desk, league: str, fields: dict) -> DataFrame:
+    return desk.spark.range(1).select(
+        F.col("id").alias("request_id"),
+        F.current_timestamp().alias("requested_at"),
+        *[F.lit(value).alias(name) for name, value in {"league": league, **fields}.items()],
+    )
+
+
+def _responses(desk: Desk, args: Args, streaming: bool = False) -> DataFrame:
+    if args.json:
+        return vendor.read_responses(desk.spark, desk.vendors, streaming)
+    read = landing.ODDS_PAYLOADS.stream if streaming else landing.ODDS_PAYLOADS.read
+    return read(desk.spark, args.landed)
+
+
 def _naming(desk: Desk, args: Args) -> dict[str, DataFrame]:
     return {
         "roster": landing.TEAM_ROSTER.read(desk.spark, args.landed),

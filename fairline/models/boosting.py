@@ -1,5 +1,6 @@
 """Gradient-boosted trees, and deciding when to stop adding them."""
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -105,7 +106,7 @@ def fit_with_patience(
     MLlib cannot resume a fit, so one that ends too early is repeated at twice the length.
     """
     with training_examples(train, task) as fitted, training_examples(valid, task) as held_out:
-        rounds = min(boosting.max_rounds, 2 * boosting.patience)
+        rounds = min(boosting.max_rounds, likely_best_round(fitted.count()) + boosting.patience)
         while True:
             model = fit_rounds(fitted, boosting, rounds)
             valid_losses = log_loss_by_round(model, held_out)
@@ -119,6 +120,11 @@ def fit_with_patience(
     return Stopped(best_model, best, train_losses[:end], valid_losses[:end])
 
 
+def likely_best_round(n_rows: int) -> int:
+    """A generous guess, as more rows bear more trees. It affects a fit's cost, not its result."""
+    return 1 + math.isqrt(n_rows) // 3
+
+
 def best_round(losses: list[float], patience: int) -> int:
     """The earliest round, from 1, with the lowest loss reached before patience runs out."""
     best = 1

@@ -116,10 +116,11 @@ def fit_inplay_model(
     task = INPLAY_TASK
     winners = results.where(F.col("winner").isin(HOME, AWAY)).select("game_id", "winner")
     complete = features.dropna(subset=list(task.inputs)).where(F.col("runner").isin(HOME, AWAY))
+    outcome = won(F.col("runner"), F.col("winner")).alias(task.label)
     labelled = join_lookup(complete, winners, ["game_id"]).select(
-        *task.keys, "runner", *task.inputs, won(F.col("runner"), F.col("winner")).alias(task.label)
+        "league", *task.keys, "runner", *task.inputs, outcome
     )
-    rows = materialize(group_holdout(labelled, [], ["game_id"], seed=boosting.seed))
+    rows = materialize(group_holdout(labelled, ["league"], ["game_id"], seed=boosting.seed))
     return Trained(WinModel(task.inputs, fit_boosted(_part(rows, TRAIN), task, boosting)), rows)
 
 

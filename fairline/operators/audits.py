@@ -19,7 +19,10 @@ QUANTILE_ACCURACY = 5_000
 
 
 def audit_time_order(
-    ticks: DataFrame, keys: Sequence[str] = ("game_id",), time: str = "ts", arrival: str = "tick_seq"
+    ticks: DataFrame,
+    keys: Sequence[str] = ("game_id",),
+    time: str = "ts",
+    arrival: str = "tick_seq",
 ) -> DataFrame:
     """Per key, how often and how far time runs backwards from one arrival to the next."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fairline import defaults
 from fairline.functions.betting import AWAY, HOME
-from fairline.functions.odds import implied_probability, vig_spread
+from fairline.functions.odds import implied_probability, no_vig_probability, vig_spread
 from fairline.functions.thresholds import above, at_least, below
 from fairline.functions.times import utc_date, utc_year
 from fairline.operators.games import with_minutes_to_start
@@ -18,15 +18,27 @@ LINE = (*GAME, "book", "runner")
 SKETCH_PRECISION = 14
 
 
+def two_way_quotes(ticks: DataFrame) -> DataFrame:
+    """The ``home`` and ``away`` price of each moment at which a book quoted both sides."""
+    prices = [
+        F.max(_for_runner(runner, F.col("price_decimal"))).alias(runner.lower())
+        for runner in (HOME, AWAY)
+    ]
+    return usable_ticks(ticks).groupBy(*QUOTE_KEY).agg(*prices).dropna(subset=["home", "away"])
+
+
+def closing_forecasts(ticks: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Each book's own no-vig chance for the home side, ``p_home``, in its last pregame quote."""
+    quotes = with_minutes_to_start(two_way_quotes(ticks), schedule)
+    p_home = no_vig_probability(1 / F.col("home"), 1 / F.col("away"))
+    pregame_time = F.when(F.col("mins_to_start") >= 0, F.col("ts_utc"))
+    closes = quotes.groupBy(*GAME, "book").agg(F.max_by(p_home, pregame_time).alias("p_home"))
+    return closes.dropna(subset=["p_home"])
+
+
 def book_margins(ticks: DataFrame, max_vig: float = defaults.MAX_VIG) -> DataFrame:
     """Each book's vig by month, from the moments at which it quoted both sides."""
-    home, away = (F.max(_for_runner(runner, F.col("price_decimal"))) for runner in (HOME, AWAY))
-    quotes = (
-        usable_ticks(ticks)
-        .groupBy(*QUOTE_KEY)
-        .agg(_vig_of_prices(home, away).alias("vig"))
-        .dropna(subset=["vig"])
-    )
+    quotes = two_way_quotes(ticks).withColumn("vig", _vig_of_prices(F.col("home"), F.col("away")))
     vig = F.col("vig")
     month = F.trunc(utc_date(F.col("ts_utc")), "month").alias("month_start")
     return quotes.groupBy("league", "book", month).agg(

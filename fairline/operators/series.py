@@ -12,9 +12,9 @@ The input is read up to four times, so it should be a stored or materialized tab
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 SEGMENT = "_segment"
 
@@ -26,8 +26,6 @@ MIN_SEGMENT_ROWS = 20_000
 SEGMENTS_PER_PARTITION = 4
 SAMPLES_PER_SEGMENT = 64
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 @dataclass(frozen=True)
 class Segments:
@@ -50,17 +48,21 @@ def cut_series(
     # Each series numbers its segments from a hash. Leading a sort, that settles most comparisons.
     first_number = F.hash(*keys, F.lit(0)).cast("long")
     window = Window.partitionBy(SEGMENT, *keys).orderBy(*order)
-    points = _cut_points(rows, keys, order, min_rows)
-    if not points:
+    cuts = _sample_cuts(rows, keys, order, min_rows)
+    if not cuts:
         return Segments(rows.withColumn(SEGMENT, first_number), window, None)
 
-    position = F.struct(*keys, *order)
-    as_json = f"[{','.join(sorted({point['_json'] for point in points}))}]"
-    point_type = rows.select(position).schema[0].dataType
-    cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(point_type), _EXACT_JSON))
-    numbered = _count_below(rows, position, cuts, len(points), SEGMENT)
-    numbered = numbered.withColumn(SEGMENT, first_number + F.col(SEGMENT))
-    return Segments(numbered, window, numbered.where(_in_series_of(points, keys)))
+    lookup = rows.sparkSession.createDataFrame(cuts)
+    most_cuts = max(len(positions) for positions in cuts["_cuts"])
+    numbered = _count_below(
+        _join_small(rows, lookup, keys), F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT
+    ).withColumn(SEGMENT, first_number + F.col(SEGMENT))
+    is_long = F.col("_cuts").isNotNull()
+    for key in keys:
+        # This follows from the join, but stated outright it lets the scan skip other series.
+        if not cuts[key].null_count:
+            is_long &= F.col(key).isin(cuts[key].unique().to_pylist())
+    return Segments(numbered.drop("_cuts"), window, numbered.where(is_long).drop("_cuts"))
 
 
 def with_lookback(
@@ -130,55 +132,52 @@ def _accumulate(
         *[aggregate(value).alias(name) for name, value in values.items()]
     )
     so_far = Window.partitionBy(*keys).orderBy(SEGMENT)
-    one_per_segment = totals.select(
-        F.struct(*keys, (F.col(SEGMENT) + 1).alias(SEGMENT)).alias("_heir"),
-        F.struct(*[aggregate(F.col(name)).over(so_far).alias(name) for name in values]).alias(
-            "_carried"
-        ),
-    )
+    carried = F.struct(*[aggregate(F.col(name)).over(so_far).alias(name) for name in values])
+    inherited = totals.select((F.col(SEGMENT) + 1).alias(SEGMENT), *keys, carried.alias("_carried"))
     return (
-        local.join(F.broadcast(one_per_segment), F.struct(*keys, SEGMENT) == F.col("_heir"), "left")
+        _join_small(local, inherited, [SEGMENT, *keys])
         .withColumns({name: combine(F.col(name), F.col("_carried")[name]) for name in values})
-        .drop(SEGMENT, "_heir", "_carried")
+        .drop(SEGMENT, "_carried")
     )
 
 
-def _cut_points(
+def _join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left join, null keys included, to a table of at most one row per segment of a long series."""
+    renamed = {key: f"_same_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    small = F.broadcast(lookup.withColumnsRenamed(renamed))
+    return rows.join(small, same or F.lit(True), "left").drop(*renamed.values())
+
+
+def _sample_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
-) -> list[Row]:
-    """Evenly spaced positions from a sample of each series. Short series yield none."""
+) -> pa.Table | None:
+    """A row per long series, with evenly spaced positions from a sample of it in ``_cuts``.
+
+    The result is collected, so that every later pass over the rows sees the same cuts.
+    """
     settings = rows.sparkSession.conf
     most_segments = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     shortest = int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
     n_rows = rows.count()
     segment_rows = max(shortest, min_rows, n_rows // most_segments + 1)
     if n_rows <= segment_rows:
-        return []
+        return None
     stride = max(min_rows, min(SAMPLES_PER_SEGMENT, segment_rows))
     sample = rows.select(*keys, *order).sample(stride / segment_rows, seed=0)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     points = sample.withColumn("_place", place).where(F.col("_place") % stride == 0)
-    as_json = F.to_json(F.struct(*keys, *order), _EXACT_JSON).alias("_json")
-    return points.select(*keys, as_json, F.xxhash64(*keys, F.lit(0)).alias("_hash")).collect()
-
-
-def _in_series_of(points: list[Row], keys: Sequence[str]) -> Column:
-    """Whether a row's series has a cut. The tests on single keys let scans skip data."""
-    found = F.xxhash64(*keys, F.lit(0)).isin({point["_hash"] for point in points})
-    for key in keys:
-        values = {point[key] for point in points}
-        if None not in values:
-            found &= F.col(key).isin(values)
-    return found
+    positions = F.sort_array(F.collect_set(F.struct(*order))).alias("_cuts")
+    return points.groupBy(*keys).agg(positions).where(F.size("_cuts") > 0).toArrow()
 
 
 def _count_below(
     rows: DataFrame, value: Column, ascending: Column, length: int, name: str
 ) -> DataFrame:
-    """Add how many elements of a sorted array are less than the value.
+    """Add how many elements of a sorted array, at most ``length`` long, are less than the value.
 
     It is a binary search with one projection per step. Written as a loop inside one expression,
-    it would be interpreted instead of compiled, and take ten times as long.
+    it would be interpreted instead of compiled. A null array has no elements below anything.
     """
     count = F.col(name)
     rows = rows.withColumn(name, F.lit(0))

@@ -5,21 +5,22 @@ from pyspark.sql import functions as F
 
 from fairline import defaults
 from fairline.desk import Desk
-from fairline.functions.betting import won
+from fairline.functions.betting import HOME, won
 from fairline.functions.thresholds import DECIMALS
 from fairline.models import calibration, metrics
-from fairline.operators import backtest, labels
+from fairline.operators import backtest, books, labels
 from fairline.operators.keyed import GAME, RUNNER, join_lookup
 from fairline.operators.market import SNAPSHOT
 from fairline.operators.prices import with_best_price_as_of
 from fairline.plans.backtest import CONSENSUS_PROBABILITY, report_backtest, store_signals
 from fairline.queries.features import (
     DECISION_LABELS_SQL,
+    FINAL_RESULTS_SQL,
     SNAPSHOT_FEATURES_SQL,
     labels_at_offsets_sql,
 )
 from fairline.queries.inputs import Inputs
-from fairline.queries.ticks import TICKS_SQL, USABLE_TICKS_SQL
+from fairline.queries.ticks import STARTS_SQL, TICKS_SQL, USABLE_TICKS_SQL
 from fairline.sources.reports import read_reports
 from fairline.sources.scratch import materialize
 
@@ -240,22 +241,49 @@ def probability_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.probability_metrics(scored, "p", "y", by=["league", "source"])
 
 
-PROBABILITY_METRICS_SQL = f"""
-WITH scored AS (
-    SELECT league, source, y, round(imp_prob_vigadj, 9) AS p,
-           least(greatest(p, 2 ** -52), 1 - 2 ** -52) AS clipped
-    FROM ({DECISION_LABELS_SQL}) WHERE y IS NOT NULL
-), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY league, source ORDER BY p)
-              + (count(*) OVER (PARTITION BY league, source, p) - 1) / 2 AS mid_rank
-    FROM scored
-)
-SELECT league, source, count(*) AS n_rows, avg((p - y) ** 2) AS brier,
-       avg(-ln(if(y = 1, clipped, 1 - clipped))) AS log_loss,
-       (sum(y * mid_rank) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS auc
-FROM ranked GROUP BY ALL
+def _metrics_sql(rows: str, p: str, by: str) -> str:
+    return f"""
+    WITH scored AS (
+        SELECT {by}, y, round({p}, 9) AS score,
+               least(greatest(score, 2 ** -52), 1 - 2 ** -52) AS safe
+        FROM ({rows}) WHERE y IS NOT NULL
+    ), ranked AS (
+        SELECT *, rank() OVER (PARTITION BY {by} ORDER BY score)
+                  + (count(*) OVER (PARTITION BY {by}, score) - 1) / 2 AS mid_rank
+        FROM scored
+    )
+    SELECT {by}, count(*) AS n_rows, avg((score - y) ** 2) AS brier,
+           avg(-ln(if(y = 1, safe, 1 - safe))) AS log_loss,
+           (sum(y * mid_rank) - sum(y) * (sum(y) + 1) / 2) / nullif(sum(y) * sum(1 - y), 0) AS auc
+    FROM ranked GROUP BY ALL
+    """
+
+
+PROBABILITY_METRICS_SQL = _metrics_sql(DECISION_LABELS_SQL, "imp_prob_vigadj", "league, source")
+
+
+def book_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which book to believe: Brier score, log loss and AUC of each one's closing home chance."""
+    inputs = Inputs(spark, data_dir)
+    closes = books.closing_forecasts(inputs.ticks(), inputs.schedule())
+    scored = closes.join(inputs.results(), list(GAME)).withColumns(
+        {"p": F.round("p_home", DECIMALS), "y": won(F.lit(HOME), F.col("winner"))}
+    )
+    return metrics.probability_metrics(scored, "p", "y", by=["league", "book"])
+
+
+_CLOSING_FORECASTS_SQL = f"""
+WITH ticks AS ({USABLE_TICKS_SQL})
+SELECT league, book, a.price_decimal / (h.price_decimal + a.price_decimal) AS p_home,
+       (winner = 'HOME')::INT AS y
+FROM ticks h JOIN ticks a USING (league, game_id, ts_utc, book)
+JOIN ({STARTS_SQL}) USING (league, game_id) JOIN ({FINAL_RESULTS_SQL}) USING (league, game_id)
+WHERE h.runner = 'HOME' AND a.runner = 'AWAY' AND ts_utc <= start_time
+QUALIFY ts_utc = max(ts_utc) OVER (PARTITION BY league, game_id, book)
 """
 
+BOOK_ACCURACY_SQL = _metrics_sql(_CLOSING_FORECASTS_SQL, "p_home", "league, book")
+
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how well prices tell winners from losers at each distance from the start."""

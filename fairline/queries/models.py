@@ -1,21 +1,27 @@
 """Queries that train a model, save it, load it again and put it to use."""
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairline.concurrency import run_together
 from fairline.defaults import BASKETBALL, FOOTBALL
 from fairline.desk import Desk
 from fairline.models import store, validation
 from fairline.models.recipes import MARKET_BOOSTING, MARKET_TASK, MATCHUP_TASK, TEAM_TASK
+from fairline.operators.backtest import compare_forecasts
 from fairline.operators.inplay import inplay_features
 from fairline.operators.keyed import RUNNER
 from fairline.operators.quotes import QUOTED_MATCHUP
 from fairline.plans import backtest, scoring, training
+from fairline.plans.features import build_pregame_features
 from fairline.queries.inputs import Inputs
 from fairline.sources import landing, tables
 
+DECISION_TASK = replace(MARKET_TASK, label="y")
 SMALLER_TREES = replace(MARKET_BOOSTING, max_leaves=31, min_leaf_rows=10)
 BOARD_COLUMNS = (
     *QUOTED_MATCHUP,
@@ -65,7 +71,7 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basketball market snapshot, scored by the saved market model."""
     inputs = Inputs(spark, data_dir, BASKETBALL)
-    desk = _desk_with_market_model(inputs, {tables.SNAPSHOT_FEATURES: inputs.snapshots()})
+    desk = _desk_with_market_model_and(inputs, tables.SNAPSHOT_FEATURES, inputs.snapshots)
     return scoring.score_snapshots(desk, BASKETBALL).select(
         "game_id", "ts_utc", "runner", *MARKET_TASK.inputs, "p_raw", "p_hat"
     )
@@ -74,8 +80,8 @@ def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of quarter-Kelly bets on the saved market model's scores."""
     inputs = Inputs(spark, data_dir, BASKETBALL)
-    stored = {tables.TICKS: inputs.ticks(), tables.LABELS: inputs.labels()}
-    signals = backtest.backtest_model(_desk_with_market_model(inputs, stored), BASKETBALL)
+    desk = _desk_with_market_model_and(inputs, tables.LABELS, inputs.labels)
+    signals = backtest.backtest_model(desk, BASKETBALL)
     bet = ("game_id", "runner", "row_no", "decision_ts", "y", "price_best")
     return signals.select(*bet, F.col("p").alias("p_hat"), "ev", "stake", "pnl", "bankroll")
 
@@ -100,11 +106,23 @@ def rank_historical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def walk_forward_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's labelled runners, scored by a market model that saw only earlier years."""
-    task = replace(MARKET_TASK, label="y")
-    scored = validation.walk_forward_scores(Inputs(spark, data_dir).labels(), task, MARKET_BOOSTING)
+    labelled = Inputs(spark, data_dir).labels()
+    scored = validation.walk_forward_scores(labelled, DECISION_TASK, MARKET_BOOSTING)
     return scored.select(*RUNNER, "test_year", "n_train", "y", "imp_prob_vigadj", "p_hat")
 
 
+def walk_forward_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market model earns its keep, free of the hindsight in ``model_backtest``.
+
+    Each league's years are backtested twice at the prices then on offer: on a model that saw only
+    earlier years, and on the no-vig consensus that the model has to beat.
+    """
+    priced = Inputs(spark, data_dir).priced_labels()
+    scored = validation.walk_forward_scores(priced, DECISION_TASK, MARKET_BOOSTING)
+    forecasts = {"model": "p_hat", "consensus": backtest.CONSENSUS_PROBABILITY}
+    return compare_forecasts(scored, forecasts, by=["league", "test_year"])
+
+
 def train_team_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The football team lines, scored for a winning record by the model trained on them."""
     inputs = Inputs(spark, data_dir, FOOTBALL)
@@ -161,17 +179,32 @@ def desk_with_inplay_model(spark: SparkSession, data_dir: str) -> tuple[Desk, Da
     return desk, training.train_inplay_model(desk, BASKETBALL)
 
 
-def _desk_with_features(inputs: Inputs, also: dict | None = None, keep: bool = False) -> Desk:
-    stored = {tables.PREGAME_FEATURES: inputs.pregame_features(), **(also or {})}
-    return inputs.desk_with(stored, keep)
+def _desk_with_features(inputs: Inputs, keep: bool = False) -> Desk:
+    return inputs.desk_with({tables.PREGAME_FEATURES: inputs.pregame_features()}, keep)
 
 
-def _desk_with_market_model(inputs: Inputs, also: dict | None = None) -> Desk:
-    desk = _desk_with_features(inputs, also)
+def _desk_with_market_model(inputs: Inputs) -> Desk:
+    desk = _desk_with_features(inputs)
     training.train_market_model(desk, BASKETBALL, validate=False)
     return desk
 
 
+def _desk_with_market_model_and(
+    inputs: Inputs, table: tables.Table, from_ticks: Callable[[DataFrame], DataFrame]
+) -> Desk:
+    """The ticks are stored once, and a further table is built from them while the model trains."""
+    history = inputs.unambiguous_history()
+    desk = inputs.desk_with({tables.TICKS: inputs.ticks(), tables.HISTORY: history})
+
+    def train() -> None:
+        build_pregame_features(desk, BASKETBALL)
+        training.train_market_model(desk, BASKETBALL, validate=False)
+
+    rows = from_ticks(desk.warehouse.read(tables.TICKS, BASKETBALL))
+    run_together(inputs.spark, [train, partial(desk.warehouse.replace, table, rows, BASKETBALL)])
+    return desk
+
+
 def _desk_with_matchup_model(inputs: Inputs) -> Desk:
     desk = inputs.desk_with(
         {

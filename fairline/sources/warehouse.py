@@ -6,6 +6,7 @@ may have one writer per league at a time, and one writer in all while it takes u
 """
 
 import json
+import posixpath
 import re
 import uuid
 from collections.abc import Callable, Sequence
@@ -79,7 +80,7 @@ class Warehouse:
         self._overwrite(table, self._arrange(table, rows), [self.path(table, league)])
         if not self.has(table, league):
             undated = f"/period={UNDATED}" if table.time_column else ""
-            self._write_empty(table, rows, self.path(table, league) + undated)
+            self._write_empty(table, self.path(table, league) + undated)
         return self.read(table, league)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
@@ -166,18 +167,20 @@ class Warehouse:
 
     def _overwrite(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
         """Write the rows' partitions, and empty those under ``folders`` that got no new rows."""
-        old_files = set(self._scan(table, folders).inputFiles())
+        old_files = self._files(table, folders)
         writer = rows.write.options(partitionOverwriteMode="dynamic", **PARQUET_OPTIONS)
         writer.parquet(self.path(table), mode="overwrite", partitionBy=table.partitions)
-        if old_files:
-            leftovers = old_files.intersection(self._scan(table, folders).inputFiles())
-            for partition in {unquote(file).rsplit("/", 1)[0] for file in leftovers}:
-                self._write_empty(table, rows, partition)
+        leftovers = old_files and old_files & self._files(table, folders)
+        for folder in {posixpath.dirname(file) for file in leftovers}:
+            if posixpath.basename(folder).startswith(f"{table.partitions[-1]}="):
+                self._write_empty(table, folder)
         self.create(table)
 
-    def _write_empty(self, table: Table, like: DataFrame, partition: str) -> None:
-        no_rows = like.select(*table.columns).drop("league").limit(0)
-        no_rows.write.parquet(partition, mode="overwrite")
+    def _files(self, table: Table, folders: list[str]) -> set[str]:
+        return {unquote(uri) for uri in self._scan(table, folders).inputFiles()}
+
+    def _write_empty(self, table: Table, partition: str) -> None:
+        self._scan(table, []).drop(*table.partitions).write.parquet(partition, mode="overwrite")
 
     def _arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = rows.select(*table.columns)
@@ -201,11 +204,9 @@ class Warehouse:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         present = [folder for folder in folders if files.exists(self.spark, folder)]
-        reader = self.spark.read.schema(_stored_schema(table))
-        if present:
-            reader = reader.option("basePath", self.path(table))
+        schema = ", ".join([table.schema, *[f"{name} string" for name in table.partitions[1:]]])
+        if not present:
+            no_row = F.lit(None).cast(f"struct<{schema}>").alias("row")
+            return self.spark.range(1).limit(0).select(no_row).select("row.*")
+        reader = self.spark.read.schema(schema).option("basePath", self.path(table))
         return reader.parquet(*present)
-
-
-def _stored_schema(table: Table) -> str:
-    return ", ".join([table.schema, *[f"{name} string" for name in table.partitions[1:]]])

@@ -106,6 +106,17 @@ def test_the_trained_model_ranks_edges_and_judges_quotes(stages, run, spark, tmp
     assert ("HOME",) in tuples(spark.read.parquet(f"{tmp_path}/quotes"), "side")
 
 
+def test_one_quote_or_one_matchup_can_be_asked_about(stages, run, capsys):
+    run("quote", "--prices", "1.25", "5")
+    assert "|HOOP  |1.25      |5.0       |0.8 " in capsys.readouterr().out
+    landed = ("--landed", data_dir("sf0.001"))
+    run("hoop-teams", *landed)
+    run("live-odds", *landed)
+    run("train", "--model", "matchup")
+    run("predict", *landed, "--teams", "?", "!")
+    assert "unknown_team" in capsys.readouterr().out
+
+
 def test_the_audit_flags_the_scores_in_the_results_table(stages, run, capsys):
     run("audit", "--table", "results")
     flagged = [line for line in capsys.readouterr().out.splitlines() if "|true" in line]

@@ -192,6 +192,20 @@ def test_walking_forward_covers_all_years_but_the_first(result):
     assert brute_force.brier(seasoned.p_hat, seasoned.y) <= market + 0.025
 
 
+def test_the_walk_forward_backtest_sums_the_bets_on_the_walk_forward_scores(result):
+    rows = result(models.walk_forward_scores).merge(sql(backtests.BEST_PRICE_AS_OF_SQL))
+    summary = result(models.walk_forward_backtest).set_index(["league", "test_year", "forecast"])
+    years = rows.groupby(["league", "test_year"])
+    assert len(summary) == 2 * len(years)
+    for key, year in years:
+        for forecast, p in (("model", year.p_hat), ("consensus", year.imp_prob_vigadj)):
+            ev = p * year.price_best - 1
+            gain = 0.25 * ev / (year.price_best - 1) * (year.y * year.price_best - 1)
+            gain = gain[(ev.round(9) >= 0.01) & year.y.notna()]
+            found = summary.loc[(*key, forecast)]
+            assert (found.n_bets, found.log_growth) == approx((len(gain), np.log1p(gain).sum()))
+
+
 def test_both_calibrations_are_at_their_optimum(result):
     isotonic, sigmoid = result(backtests.isotonic_calibration), result(
         backtests.sigmoid_calibration

@@ -1,11 +1,13 @@
 import json
+import os
 
 import pytest
 
 from fairline.operators.payloads import live_quotes, prices_by_position, successful_fetches
 from fairline.operators.quotes import lookup_quotes, preferred_quotes
 from fairline.sources import landing
-from tests.helpers import at, tuples
+from fairline.sources.vendor import read_responses
+from tests.helpers import START, at, tuples, write_file
 from tests.odds_service import entry, game, payload, quoted_game
 
 PRICES = ("book_pos", "home_odds", "away_odds")
@@ -40,6 +42,21 @@ def test_only_well_formed_arrays_count_as_fetches(landed):
     assert tuples(live_quotes(payloads), "payload_id") == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("streaming", [False, True])
+def test_responses_can_be_read_from_json_files(spark, tmp_path, streaming):
+    folder = tmp_path / "vendors" / "A+ League" / "responses"
+    write_file(folder, "17.json", json.dumps([quoted_game("A", "B")], indent=2))
+    write_file(folder, "settings.json", json.dumps([quoted_game("C", "D")]))
+    os.utime(folder / "17.json", (START.timestamp(),) * 2)
+    quotes = live_quotes(read_responses(spark, f"{tmp_path}/vendors", streaming))
+    if streaming:
+        writer = quotes.writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/log").awaitTermination()
+        quotes = spark.read.parquet(f"{tmp_path}/out")
+    found = tuples(quotes, "payload_id", "league", "fetched_at", "home_team")
+    assert found == [(17, "A+ League", START, "A")]
+
+
 def test_odd_games_are_skipped_and_keep_their_place(landed):
     games = [None, 7, "text", [], quoted_game("", "B"), quoted_game("A", None), game("A", "B")]
     games += [{"home_team": "A", "away_team": "B", "bookmakers": 3}, quoted_game("Zevívar", "B")]
