@@ -61,8 +61,19 @@ def decision_labels(
 def sweep_offsets(
     snapshots: DataFrame, results: DataFrame, offsets_min: Sequence[int] = SWEEP_OFFSETS_MIN
 ) -> DataFrame:
-    """How the market's coverage and accuracy change with the decision time, in one pass."""
-    tried = snapshots.withColumn("offset_min", F.explode(F.lit(list(offsets_min))))
+    """How the market's coverage and accuracy change with the decision time, in one pass.
+
+    Between two neighbouring offsets only a runner's last snapshot can be a primary pick. The rest
+    are dropped first, so that few rows are repeated for every offset.
+    """
+    minutes = F.col("mins_to_start")
+    band = sum((minutes >= offset).cast("int") for offset in offsets_min)
+    candidates = snapshots.groupBy(*RUNNER, band.alias("band")).agg(
+        F.max("ts_utc").alias("ts_utc"),
+        *[F.max_by(name, "ts_utc").alias(name) for name in SNAPSHOT_VALUES],
+    )
+    each_offset = F.explode(F.lit(list(offsets_min)))
+    tried = candidates.repartition(*GAME).withColumn("offset_min", each_offset)
     decisions = decision_snapshots(tried, F.col("offset_min"), [*RUNNER, "offset_min"])
     primary = F.col("source") == PRIMARY
     error = squared_error(F.col("imp_prob_vigadj"), F.col("y"))
@@ -72,7 +83,7 @@ def sweep_offsets(
         .agg(
             F.count("*").alias("n_labels"),
             F.count_if(primary).alias("n_primary"),
-            F.avg(F.when(primary, F.col("mins_to_start"))).alias("mean_mins_to_start"),
+            F.avg(F.when(primary, minutes)).alias("mean_mins_to_start"),
             F.avg(F.when(primary, error)).alias("brier"),
         )
     )

@@ -1,14 +1,15 @@
 """Folding new vendor lines into the stored ticks, without reloading the old ones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.desk import Desk
 from fairline.operators.keyed import RUNNER
 from fairline.operators.market import consensus_figures
-from fairline.operators.ticks import TICK_KEY, clean_ticks, dedupe_ticks
+from fairline.operators.ticks import QUOTE_KEY, clean_ticks, dedupe_ticks
 from fairline.sources import tables
 from fairline.sources.scratch import materialize, scratch_scope
+from fairline.sources.warehouse import Warehouse
 
 
 def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
@@ -17,7 +18,7 @@ def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
     A tick that is already stored keeps the higher price, so merging lines again changes nothing.
     """
     delivered = materialize(clean_ticks(lines))
-    desk.warehouse.upsert(tables.TICKS, delivered, TICK_KEY, merge=dedupe_ticks)
+    desk.warehouse.upsert(tables.TICKS, delivered, QUOTE_KEY, merge=dedupe_ticks)
     return delivered
 
 
@@ -30,20 +31,12 @@ def merge_delivery(desk: Desk, lines: DataFrame) -> None:
     After a stop, merge the same delivery again.
     """
     warehouse = desk.warehouse
-    tick_span = [F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts")]
-    touched = upsert_ticks(desk, lines).groupBy(*RUNNER).agg(*tick_span)
-    times = touched = touched.where(F.col("game_id").isNotNull())
-    warehouse.recover(tables.CONSENSUS)
-    if warehouse.has(tables.CONSENSUS):
-        outdated = warehouse.read(tables.CONSENSUS).join(touched, list(RUNNER), "left_semi")
-        times = touched.union(outdated.select(*touched.columns))
-    span = times.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
-    first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-
+    delivered = upsert_ticks(desk, lines).where(F.col("game_id").isNotNull())
+    touched = materialize(delivered.groupBy(*RUNNER).agg(*_tick_span()))
     refreshed = (
-        warehouse.read_span(tables.TICKS, first, last)
+        warehouse.read_span(tables.TICKS, *_span_to_refresh(warehouse, touched))
         .groupBy(*RUNNER)
-        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"), *tick_span)
+        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"), *_tick_span())
         .join(touched, list(RUNNER), "left_semi")
     )
     warehouse.upsert(tables.CONSENSUS, materialize(refreshed), RUNNER)
@@ -53,3 +46,18 @@ def stored_consensus(desk: Desk, league: str | None = None) -> DataFrame:
     """The consensus that ``merge_delivery`` maintains, for the runners that have a price."""
     consensus = desk.warehouse.read(tables.CONSENSUS, league)
     return consensus.where(F.col("n_ticks") > 0).drop("first_ts", "last_ts")
+
+
+def _tick_span() -> list[Column]:
+    return [F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts")]
+
+
+def _span_to_refresh(warehouse: Warehouse, touched: DataFrame) -> list[Column]:
+    """The first and last time among all ticks of the touched runners, old and new."""
+    warehouse.recover(tables.CONSENSUS)
+    spans = touched
+    if warehouse.has(tables.CONSENSUS):
+        outdated = warehouse.read(tables.CONSENSUS).join(touched, list(RUNNER), "left_semi")
+        spans = touched.union(outdated.select(*touched.columns))
+    ends = spans.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
+    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in ends]

@@ -30,6 +30,10 @@ class Table:
             return ["league", "period"]
         return ["league", "batch"] if self.batched else ["league"]
 
+    @property
+    def sort_key(self) -> list[str]:
+        return [*self.partitions, *self.order]
+
 
 _MARKET_FEATURES = (
     "imp_prob_mean double, imp_prob_vigadj double, vig_spread double, home_away_ratio double, "

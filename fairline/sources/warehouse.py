@@ -77,7 +77,10 @@ class Warehouse:
         self.recover(table)
         if league is not None:
             rows = rows.withColumn("league", F.lit(league))
-        self._overwrite(table, self._arrange(table, rows), [self.path(table, league)])
+        rows = self._as_stored(table, rows)
+        if table.order:
+            rows = rows.orderBy(*table.sort_key)
+        self._overwrite(table, rows, [self.path(table, league)])
         if not self.has(table, league):
             undated = f"/period={UNDATED}" if table.time_column else ""
             self._write_empty(table, self.path(table, league) + undated)
@@ -111,10 +114,11 @@ class Warehouse:
         changes = changes.select(*table.columns)
         folders = self._partitions_holding(table, changes, keys)
         stored = self._scan(table, folders).select(*table.columns)
-        if merge:
-            merged = merge(stored.unionByName(changes))
-        else:
-            merged = stored.join(changes, list(keys), "left_anti").unionByName(changes)
+        if merge is None:
+            stored = stored.join(changes, list(keys), "left_anti")
+        # One shuffle by key range serves the merge, and leaves each file a narrow range of keys.
+        rows = stored.unionByName(changes).repartitionByRange(*keys)
+        merged = merge(rows) if merge else rows
 
         stage = files.OwnFolder(self.spark, f"{self.path(table)}/_staged", "change")
         merged.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
@@ -148,7 +152,8 @@ class Warehouse:
         receipt = self._receipt(table, plan["change_id"])
         if not files.exists(self.spark, receipt):
             rows = self.spark.read.schema(table.schema).parquet(f"{stage}/rows")
-            self._overwrite(table, self._arrange(table, rows), plan["folders"])
+            rows = self._as_stored(table, rows).sortWithinPartitions(*table.sort_key)
+            self._overwrite(table, rows, plan["folders"])
             files.write_line(self.spark, receipt)
 
     def _receipt(self, table: Table, change_id: str) -> str:
@@ -182,11 +187,11 @@ class Warehouse:
     def _write_empty(self, table: Table, partition: str) -> None:
         self._scan(table, []).drop(*table.partitions).write.parquet(partition, mode="overwrite")
 
-    def _arrange(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = rows.select(*table.columns)
         if table.time_column:
             rows = rows.withColumn("period", self._period_of(F.col(table.time_column)))
-        return rows.orderBy(*table.partitions, *table.order) if table.order else rows
+        return rows
 
     def _period_of(self, time: Column) -> Column:
         return F.coalesce(F.trunc(utc_date(time), self.period).cast("string"), F.lit(UNDATED))
