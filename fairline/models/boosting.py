@@ -22,7 +22,8 @@ class Boosting:
     """Settings of a boosted model. ``max_rounds`` is a ceiling; validation decides below it.
 
     A model for use stops at the first round that cuts the validation loss by less than the share
-    ``min_gain``; None makes it run all rounds. Cross-validation goes by ``patience`` instead.
+    ``min_gain``; None makes it run all rounds. Trials of settings go by ``patience`` instead,
+    which sees past a noisy round but costs several times as many.
     """
 
     max_rounds: int
@@ -105,8 +106,8 @@ def fit_with_patience(
 
     MLlib cannot resume a fit, so one that ends too early is repeated at twice the length.
     """
+    rounds = min(boosting.max_rounds, likely_best_round(boosting.learning_rate) + boosting.patience)
     with training_examples(train, task) as fitted, training_examples(valid, task) as held_out:
-        rounds = min(boosting.max_rounds, likely_best_round(fitted.count()) + boosting.patience)
         while True:
             model = fit_rounds(fitted, boosting, rounds)
             valid_losses = log_loss_by_round(model, held_out)
@@ -120,9 +121,9 @@ def fit_with_patience(
     return Stopped(best_model, best, train_losses[:end], valid_losses[:end])
 
 
-def likely_best_round(n_rows: int) -> int:
-    """A generous guess, as more rows bear more trees. It affects a fit's cost, not its result."""
-    return 1 + math.isqrt(n_rows) // 3
+def likely_best_round(learning_rate: float) -> int:
+    """A guess at when 98% of the first error is gone. It affects a fit's cost, not its result."""
+    return math.ceil(4 / learning_rate)
 
 
 def best_round(losses: list[float], patience: int) -> int:

@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 
 from fairline.concurrency import run_together
 from fairline.functions.times import utc_year
-from fairline.models.boosting import Boosting, Stopped, fit_boosted, fit_with_patience
-from fairline.models.examples import Task
+from fairline.models.boosting import (
+    Boosting,
+    Stopped,
+    fit_boosted,
+    fit_until_plateau,
+    fit_with_patience,
+)
+from fairline.models.examples import Task, training_examples
 from fairline.models.metrics import probability_metrics
 from fairline.models.splits import stratified_folds
 from fairline.models.win_model import WinModel
@@ -27,19 +33,28 @@ class CrossValidation(NamedTuple):
 
 
 def cross_validate(
-    rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2
+    rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2, patient: bool = True
 ) -> CrossValidation:
-    """Score each stratified fold, uncalibrated, with a model fitted on the others."""
+    """Score each stratified fold, uncalibrated, with a model fitted on the others.
+
+    The fold's own loss stops that model: by patience, or else at the first plateau.
+    """
     folded = materialize(stratified_folds(rows, [task.label], task.keys, folds, boosting.seed))
-    numbers = range(1, folds + 1)
-    jobs = [partial(validate_on_fold, folded, fold, task, boosting) for fold in numbers]
-    fits = dict(zip(numbers, run_together(rows.sparkSession, jobs)))
-    models = {fold: WinModel(task.inputs, fit.model) for fold, fit in fits.items()}
+
+    def fit_without(fold: int) -> WinModel:
+        if patient:
+            return WinModel(task.inputs, validate_on_fold(folded, fold, task, boosting).model)
+        marked = folded.withColumn("held_out", F.col("fold") == fold)
+        with training_examples(marked, task, also=["held_out"]) as examples:
+            return WinModel(task.inputs, fit_until_plateau(examples, F.col("held_out"), boosting))
+
+    jobs = [partial(fit_without, fold + 1) for fold in range(folds)]
+    models = dict(enumerate(run_together(rows.sparkSession, jobs), start=1))
     held_out = [
-        models[fold]
-        .score(folded.where(F.col("fold") == fold))
-        .withColumn("best_round", F.lit(fit.best_round))
-        for fold, fit in fits.items()
+        model.score(folded.where(F.col("fold") == fold)).withColumn(
+            "best_round", F.lit(model.classifier.getNumTrees)
+        )
+        for fold, model in models.items()
     ]
     scored = reduce(DataFrame.unionByName, held_out)
     per_fold = probability_metrics(scored, "p_raw", task.label, ["fold", "best_round"])

@@ -27,8 +27,8 @@ def train_market_model(
 ) -> None:
     """Fit, calibrate and save the league's market model from its pregame features.
 
-    With ``validate``, a cross-validation runs alongside, and its figures go to the run log. It
-    has no influence on the saved model.
+    With ``validate``, a two-fold cross-validation runs alongside, stopping as the saved model
+    does, and its figures go to the run log. It has no influence on the saved model.
     """
     features = desk.warehouse.read(tables.PREGAME_FEATURES, league)
 
@@ -38,7 +38,7 @@ def train_market_model(
     if not validate:
         fit_and_save()
         return
-    measure = partial(cross_validate, features, recipes.MARKET_TASK, boosting)
+    measure = partial(cross_validate, features, recipes.MARKET_TASK, boosting, patient=False)
     count = partial(_log_class_balance, features, league)
     folder, validation, _ = run_together(desk.spark, [fit_and_save, measure, count])
     _log_run(desk, league, boosting, validation.metrics, folder)

@@ -10,9 +10,6 @@ from tests.helpers import settings
 
 pytest.register_assert_rewrite("tests.comparison")
 
-# The tests run many tiny jobs, on which the JVM's optimizing compiler never pays off.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -24,7 +21,6 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -135,6 +135,6 @@ def test_the_streamed_football_board_is_the_batch_board_of_its_payload(run, desk
     run("train", "--league", "GRID", "--model", "team")
     run("board", "--league", "GRID", "--sport", "football")
     run("stream-board", "--landed", landed, "--once")
-    streamed = tuples(desk.warehouse.read(tables.CURRENT_BOARD))
-    batch = tuples(desk.warehouse.read(tables.VALUE_BOARD))
+    streamed = tuples(desk.warehouse.read(tables.CURRENT_BOARD, "GRID"))
+    batch = tuples(desk.warehouse.read(tables.VALUE_BOARD, "GRID"))
     assert streamed and streamed == [row for row in batch if row[2] == streamed[0][2]]
