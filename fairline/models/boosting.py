@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline import defaults
-from fairline.models.examples import Task, on_own_columns, training_examples
+from fairline.models.examples import GROUP, Task, on_own_columns, training_examples
 from fairline.sources.scratch import shared_folder
 
 MAX_BINS = 255
@@ -74,27 +74,34 @@ def fit_rounds(
 def fit_until_plateau(
     examples: DataFrame, is_validation: Column, boosting: Boosting
 ) -> GBTClassificationModel:
-    """Add trees fitted on the other rows for as long as each lowers the validation rows' loss."""
+    """Add trees fitted on the other rows for as long as each lowers the validation rows' loss.
+
+    On a handful of validation groups the loss can fall for ever by luck. So a tree must also save
+    the learning rate's share of one group's loss. Without groups on both sides, one tree is fitted.
+    """
     if boosting.min_gain is None:
         return fit_rounds(examples.where(~is_validation), boosting, boosting.max_rounds)
-    marked = examples.withColumn("_is_validation", is_validation)
-    validation = {"validationIndicatorCol": "_is_validation", "validationTol": boosting.min_gain}
-    return fit_rounds(marked, boosting, boosting.max_rounds, **validation)
+    n_groups, n_other_rows = examples.agg(
+        F.approx_count_distinct(F.when(is_validation, F.col(GROUP))), F.count_if(~is_validation)
+    ).first()
+    if not (n_groups and n_other_rows):
+        return fit_rounds(examples, boosting, 1)
+    return fit_rounds(
+        examples.withColumn("_is_validation", is_validation),
+        boosting,
+        boosting.max_rounds,
+        validationIndicatorCol="_is_validation",
+        validationTol=max(boosting.min_gain, boosting.learning_rate / n_groups),
+    )
 
 
 def fit_boosted(rows: DataFrame, task: Task, boosting: Boosting) -> GBTClassificationModel:
-    """Fit on all rows, for as many rounds as help on groups that a trial fit did not see.
-
-    Too few groups to spare any get a single tree.
-    """
-    draw = F.xxhash64(task.keys[0], F.lit(boosting.seed))
+    """Fit on all rows, for as many rounds as help on groups that a trial fit did not see."""
+    draw = F.xxhash64(GROUP, F.lit(boosting.seed))
     is_validation = F.pmod(draw, F.lit(VALIDATION_ONE_IN)) == 0
     with training_examples(rows, task) as examples:
-        if boosting.min_gain is None:
-            rounds = boosting.max_rounds
-        elif examples.select(is_validation).distinct().count() < 2:
-            rounds = 1
-        else:
+        rounds = boosting.max_rounds
+        if boosting.min_gain is not None:
             rounds = fit_until_plateau(examples, is_validation, boosting).getNumTrees
         return fit_rounds(examples, boosting, rounds)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fairline.functions.thresholds import DECIMALS
 
 FEATURES = "_features"
+GROUP = "_group"
 LABEL = "_label"
 PROBABILITY = "_probability"
 ROWS_PER_PARTITION = 25_000
@@ -49,11 +50,11 @@ def training_examples(rows: DataFrame, task: Task, also: Sequence[str] = ()) ->
         raise ValueError(f"No row has all of {', '.join([*task.inputs, task.label])} to train on.")
     most_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     features = assemble_features([F.round(name, DECIMALS) for name in task.inputs])
-    label = F.col(task.label).cast("double")
+    group, label = F.col(task.keys[0]), F.col(task.label).cast("double")
     examples = (
         complete.repartition(min(most_partitions, n_rows // ROWS_PER_PARTITION + 1), *task.keys)
         .sortWithinPartitions(*task.keys)
-        .select(task.keys[0], *also, features.alias(FEATURES), label.alias(LABEL))
+        .select(group.alias(GROUP), *also, features.alias(FEATURES), label.alias(LABEL))
         .persist()
     )
     try:
