@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fairline.concurrency import run_together
 from fairline.functions.probability import log_odds, sigmoid
-from fairline.models.examples import FEATURES, LABEL, assemble_features
+from fairline.models.examples import FEATURES, LABEL, WEIGHT, assemble_features
 
 NEWTON_TOLERANCE = 1e-9
 MAX_NEWTON_STEPS = 100
@@ -72,10 +72,10 @@ def fit_isotonic(rows: DataFrame, p: str, y: str) -> IsotonicRegressionModel:
     rates = (
         rows.dropna(subset=[p, y])
         .groupBy(F.col(p).cast("double").alias("_score"))
-        .agg(F.avg(y).alias(LABEL), F.count("*").cast("double").alias("_weight"))
+        .agg(F.avg(y).alias(LABEL), F.count("*").cast("double").alias(WEIGHT))
     )
     return IsotonicRegression(
-        featuresCol="_score", labelCol=LABEL, weightCol="_weight", predictionCol="_rate"
+        featuresCol="_score", labelCol=LABEL, weightCol=WEIGHT, predictionCol="_rate"
     ).fit(rates)
 
 
@@ -107,6 +107,7 @@ def sigmoid_by_league(rows: DataFrame, labelled: DataFrame, p: str, y: str) -> D
 def _fit_each_league(
     fit: Callable[[DataFrame, str, str], Any], labelled: DataFrame, p: str, y: str
 ) -> dict:
+    """One distributed fit for each league that has labelled rows."""
     known = labelled.dropna(subset=[p, y])
     leagues = [league for (league,) in known.select("league").distinct().collect()]
     jobs = [partial(fit, known.where(F.col("league") == league), p, y) for league in leagues]

@@ -14,6 +14,7 @@ from fairline.functions.thresholds import DECIMALS
 FEATURES = "_features"
 GROUP = "_group"
 LABEL = "_label"
+WEIGHT = "_weight"
 PROBABILITY = "_probability"
 ROWS_PER_PARTITION = 25_000
 
@@ -23,12 +24,13 @@ class Task:
     """What to learn: a 0/1 ``label`` from ``inputs``.
 
     ``keys`` identify a row. Rows that share the first key, such as those of one game, are kept
-    together whenever some are set aside for validation.
+    together whenever some are set aside for validation. Rows count alike, or by ``weight``.
     """
 
     inputs: tuple[str, ...]
     label: str
     keys: tuple[str, ...]
+    weight: str | None = None
 
 
 def assemble_features(inputs: Sequence[Column]) -> Column:
@@ -49,12 +51,16 @@ def training_examples(rows: DataFrame, task: Task, also: Sequence[str] = ()) ->
     if n_rows == 0:
         raise ValueError(f"No row has all of {', '.join([*task.inputs, task.label])} to train on.")
     most_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    features = assemble_features([F.round(name, DECIMALS) for name in task.inputs])
-    group, label = F.col(task.keys[0]), F.col(task.label).cast("double")
+    columns = {
+        GROUP: F.col(task.keys[0]),
+        FEATURES: assemble_features([F.round(name, DECIMALS) for name in task.inputs]),
+        LABEL: F.col(task.label).cast("double"),
+        WEIGHT: F.col(task.weight) if task.weight else F.lit(1.0),
+    }
     examples = (
         complete.repartition(min(most_partitions, n_rows // ROWS_PER_PARTITION + 1), *task.keys)
         .sortWithinPartitions(*task.keys)
-        .select(group.alias(GROUP), *also, features.alias(FEATURES), label.alias(LABEL))
+        .select(*also, *[value.alias(name) for name, value in columns.items()])
         .persist()
     )
     try:
@@ -66,6 +72,7 @@ def training_examples(rows: DataFrame, task: Task, also: Sequence[str] = ()) ->
 def on_own_columns(classifier):
     """Point a classifier or its model at columns that cannot clash with those of the caller."""
     classifier.set(classifier.labelCol, LABEL)
+    classifier.set(classifier.weightCol, WEIGHT)
     classifier.setFeaturesCol(FEATURES).setProbabilityCol(PROBABILITY)
     return classifier.setRawPredictionCol("").setPredictionCol("")
 

@@ -17,16 +17,10 @@ from fairline.functions.betting import AWAY, HOME, won
 from fairline.models.boosting import Boosting, fit_boosted, fit_rounds, fit_until_plateau
 from fairline.models.calibration import fit_isotonic, fit_sigmoid
 from fairline.models.examples import Task, on_own_columns, training_examples
-from fairline.models.splits import (
-    HOLDOUT,
-    TRAIN,
-    group_holdout,
-    stratified_folds,
-    stratified_holdout,
-)
+from fairline.models.splits import HOLDOUT, TRAIN, stratified_folds, stratified_holdout
 from fairline.models.win_model import CalibratedFold, Classifier, WinModel
 from fairline.operators.inplay import INPLAY_INPUTS
-from fairline.operators.keyed import join_lookup
+from fairline.operators.keyed import GAME, join_lookup
 from fairline.operators.market import MARKET_INPUTS
 from fairline.operators.team_stats import GRID_STATS
 from fairline.sources.scratch import materialize
@@ -34,7 +28,7 @@ from fairline.sources.scratch import materialize
 MARKET_TASK = Task(MARKET_INPUTS, label="label", keys=("game_id", "runner"))
 TEAM_TASK = Task(GRID_STATS, label="win", keys=("row_id",))
 MATCHUP_TASK = Task(("fg_pct_diff", "plus_minus_diff"), label="label", keys=("game_id",))
-INPLAY_TASK = Task(INPLAY_INPUTS, label="y", keys=("game_id", "tick_seq"))
+INPLAY_TASK = Task(INPLAY_INPUTS, label="y", keys=("game_id", "tick_seq"), weight="weight")
 
 MARKET_BOOSTING = Boosting(
     max_rounds=300,
@@ -112,15 +106,23 @@ def fit_matchup_model(form: DataFrame) -> Trained:
 def fit_inplay_model(
     features: DataFrame, results: DataFrame, boosting: Boosting = INPLAY_BOOSTING
 ) -> Trained:
-    """Boosted trees on one league's rolling in-play features, with whole games held out."""
+    """Boosted trees on one league's rolling in-play features, with whole games held out.
+
+    A game has one outcome however often it is quoted, so its ticks share a weight of 1. Otherwise
+    the model would mostly learn how the showcase game ended.
+    """
     task = INPLAY_TASK
-    winners = results.where(F.col("winner").isin(HOME, AWAY)).select("game_id", "winner")
     complete = features.dropna(subset=list(task.inputs)).where(F.col("runner").isin(HOME, AWAY))
+    winners = results.where(F.col("winner").isin(HOME, AWAY)).select(*GAME, "winner")
+    weights = complete.groupBy(*GAME).agg((1 / F.count("*")).alias(task.weight))
+    games = materialize(weights.join(winners, list(GAME)))
+    games = stratified_holdout(games, ["league"], ["game_id"], seed=boosting.seed)
     outcome = won(F.col("runner"), F.col("winner")).alias(task.label)
-    labelled = join_lookup(complete, winners, ["game_id"]).select(
-        "league", *task.keys, "runner", *task.inputs, outcome
+    rows = materialize(
+        join_lookup(complete, games, GAME).select(
+            *task.keys, "runner", *task.inputs, outcome, task.weight, "split"
+        )
     )
-    rows = materialize(group_holdout(labelled, ["league"], ["game_id"], seed=boosting.seed))
     return Trained(WinModel(task.inputs, fit_boosted(_part(rows, TRAIN), task, boosting)), rows)
 
 

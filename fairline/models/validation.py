@@ -116,6 +116,7 @@ def walk_forward_scores(
         scored = WinModel(task.inputs, classifier).score(own.where(F.col("test_year") == year))
         return scored.select(*dated.columns, F.lit(n_train).cast("long").alias("n_train"), "p_hat")
 
+    # One distributed fit per league and year; only that list is collected.
     jobs = [partial(score_year, *year) for year in years.drop("n_won").collect()]
     no_rows = dated.limit(0).selectExpr("*", "0L AS n_train", "0D AS p_hat")
     return reduce(DataFrame.unionByName, run_together(rows.sparkSession, jobs), no_rows)

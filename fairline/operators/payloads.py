@@ -29,6 +29,7 @@ def payload_games(body: Column) -> Column:
     """
     enclosed = F.concat(F.lit('{"games":'), body, F.lit(',"end":[]}'))
     parsed = F.from_json(enclosed, "map<string, array<string>>", STRICT_JSON)
+    # Filtering a one-element array checks the fields without parsing the text a second time.
     whole = F.filter(F.array(parsed), lambda fields: F.map_keys(fields) == F.lit(["games", "end"]))
     return F.get(whole, 0)["games"]
 

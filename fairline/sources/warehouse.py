@@ -162,6 +162,7 @@ class Warehouse:
     def _partitions_holding(
         self, table: Table, changes: DataFrame, keys: Sequence[str]
     ) -> list[str]:
+        """The folders that the changes fall in, and those that hold their keys at other times."""
         period = self._period_of(F.col(table.time_column))
         touched = changes.select("league", period.alias("period"))
         if table.time_column not in keys and self.has(table):

@@ -88,6 +88,7 @@ def _show_latest(
         landed = successful_fetches(batch).select(*FETCH, F.lit(True).alias("is_new"))
         shown = warehouse.read(state).withColumn("is_new", F.lit(False))
         newer = latest_fetches(landed.unionByName(shown)).where("is_new")
+        # At most one id per league.
         by_league = dict(newer.select("league", "payload_id").collect())
         if by_league:
             newest = materialize(batch.where(F.col("payload_id").isin(list(by_league.values()))))

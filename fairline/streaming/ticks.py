@@ -40,6 +40,7 @@ def stream_ticks(
 
     def process(batch: DataFrame, batch_id: str) -> None:
         by_league: dict[str, list[FileInfo]] = {}
+        # The batch holds at most max_files names, and none of the files' contents.
         for league, path, size in batch.collect():
             by_league.setdefault(league, []).append(FileInfo(path, size))
         deliveries = [
