@@ -42,21 +42,31 @@ class Segments:
 
 
 def cut_series(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    min_rows: int = 1,
+    shortest: int | None = None,
 ) -> Segments:
-    """Cut the long series, leaving at least ``min_rows`` rows in each segment but their last."""
+    """Cut the long series, leaving at least ``min_rows`` rows in each segment but their last.
+
+    ``shortest`` replaces the session's length below which a series is not worth cutting.
+    """
     # Each series numbers its segments from a hash. Leading a sort, that settles most comparisons.
     first_number = F.hash(*keys, F.lit(0)).cast("long")
     window = Window.partitionBy(SEGMENT, *keys).orderBy(*order)
-    cuts = _sample_cuts(rows, keys, order, min_rows)
+    cuts = _sample_cuts(rows, keys, order, min_rows, shortest)
     if not cuts:
         return Segments(rows.withColumn(SEGMENT, first_number), window, None)
 
     lookup = rows.sparkSession.createDataFrame(cuts)
     most_cuts = max(len(positions) for positions in cuts["_cuts"])
-    numbered = _count_below(
-        _join_small(rows, lookup, keys), F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT
-    ).withColumn(SEGMENT, first_number + F.col(SEGMENT))
+    if keys:
+        with_cuts = _join_small(rows, lookup, keys)
+    else:
+        with_cuts = rows.withColumn("_cuts", lookup.scalar())
+    numbered = _count_below(with_cuts, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
+    numbered = numbered.withColumn(SEGMENT, first_number + F.col(SEGMENT))
     is_long = F.col("_cuts").isNotNull()
     for key in keys:
         # This follows from the join, but stated outright it lets the scan skip other series.
@@ -71,12 +81,13 @@ def with_lookback(
     order: Sequence[str],
     lookback: int,
     add_columns: Callable[[DataFrame, WindowSpec], DataFrame],
+    shortest: int | None = None,
 ) -> DataFrame:
     """Apply ``add_columns(rows, window)``, which may look at most ``lookback`` rows back.
 
     Each segment borrows the last rows of the one before it. ``order`` must be unique in a series.
     """
-    segments = cut_series(rows, keys, order, min_rows=lookback)
+    segments = cut_series(rows, keys, order, lookback, shortest)
     padded = segments.rows.withColumn("_borrowed", F.lit(False))
     if segments.long_rows is not None:
         lent = last_rows(segments.long_rows, [SEGMENT, *keys], order, lookback)
@@ -87,21 +98,25 @@ def with_lookback(
 
 
 def with_sums_before(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    values: Mapping[str, Column],
+    shortest: int | None = None,
 ) -> DataFrame:
     """Add each value's sum over the earlier rows of the series; 0 on its first row."""
 
     def add(left: Column, right: Column) -> Column:
         return F.coalesce(left, F.lit(0)) + F.coalesce(right, F.lit(0))
 
-    return _accumulate(rows, keys, order, values, F.sum, add)
+    return _accumulate(cut_series(rows, keys, order, shortest=shortest), keys, values, F.sum, add)
 
 
 def with_peaks_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], values: Mapping[str, Column]
 ) -> DataFrame:
     """Add each value's maximum over the earlier rows of the series; null until there is one."""
-    return _accumulate(rows, keys, order, values, F.max, F.greatest)
+    return _accumulate(cut_series(rows, keys, order), keys, values, F.max, F.greatest)
 
 
 def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
@@ -112,14 +127,12 @@ def last_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count:
 
 
 def _accumulate(
-    rows: DataFrame,
+    segments: Segments,
     keys: Sequence[str],
-    order: Sequence[str],
     values: Mapping[str, Column],
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    segments = cut_series(rows, keys, order)
     earlier = segments.window.rowsBetween(Window.unboundedPreceding, -1)
     local = segments.rows.withColumns(
         {name: aggregate(value).over(earlier) for name, value in values.items()}
@@ -146,11 +159,11 @@ def _join_small(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Data
     renamed = {key: f"_same_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     small = F.broadcast(lookup.withColumnsRenamed(renamed))
-    return rows.join(small, same or F.lit(True), "left").drop(*renamed.values())
+    return rows.join(small, same, "left").drop(*renamed.values())
 
 
 def _sample_cuts(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int, shortest: int | None
 ) -> pa.Table | None:
     """A row per long series, with evenly spaced positions from a sample of it in ``_cuts``.
 
@@ -158,7 +171,7 @@ def _sample_cuts(
     """
     settings = rows.sparkSession.conf
     most_segments = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
-    shortest = int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
+    shortest = shortest or int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
     n_rows = rows.count()
     segment_rows = max(shortest, min_rows, n_rows // most_segments + 1)
     if n_rows <= segment_rows:
