@@ -14,11 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructType
 
 from fairline.llm.arrays import (
     SpanHasher,
@@ -30,13 +27,13 @@ from fairline.llm.arrays import (
     run_offsets,
 )
 from fairline.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcel, joined
-from fairline.llm.frames import Carried, columns
+from fairline.llm.frames import Carried, text_portions
+from fairline.llm.pretokens import Splitter, standard_splitter
 
-# The usual pre-tokenizer of byte-level vocabularies: English contractions; runs of letters, digits
-# or other signs, each with one leading space; and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A vocabulary is sent to every executor, so its size is limited.
 MAX_TOKENS = 2_000_000
+# The token-byte table spells bytes as Latin-1 characters, which leaves these two free as marks.
+SEPARATOR, UNKNOWN = "\u0100", "\u0101"
 
 Ranks = Mapping[bytes, int]
 
@@ -49,11 +46,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, pattern: str = SPLIT_PATTERN, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, ranks: Ranks, split: Splitter | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add ``ids``, the token ids of the whole text. A token's id is its rank.
 
-    Each match of ``pattern``, which must have no capturing group, is encoded by itself. There are
+    Each word of ``split``, by default the standard pre-tokenizer, is encoded by itself. There are
     no special tokens. A null or empty text has no ids, and texts and words of any length are
     encoded whole. Every row gets its own result, also where rows repeat or ``doc_id`` is null.
     Other columns pass through, and an empty table gives an empty one. ``block_bytes`` bounds the
@@ -61,7 +58,7 @@ def encode(
     """
     _check(ranks)
     blocks = Blocks(docs, block_bytes)
-    splitting = {"pattern": pattern, "n_buckets": blocks.count}
+    splitting = {"split": split or standard_splitter(), "n_buckets": blocks.count}
     encoded = blocks.ask(partial(_send_words, **splitting), partial(_encode_words, ranks=ranks))
     return blocks.finish(encoded, partial(_reassemble, **splitting), "ids array<int>")
 
@@ -69,29 +66,17 @@ def encode(
 def decode(rows: DataFrame, ranks: Ranks) -> DataFrame:
     """Add ``decoded``, the bytes that the ``ids`` column stands for.
 
-    The ids are exploded and joined to the broadcast token table. No shuffle follows: that join
-    streams its rows, so each list's tokens arrive together and in order, and are concatenated.
+    This is a map-side join with the token-byte table, which travels with the plan as an array
+    indexed by id. Each list is joined in place, since a row per token would cost far more.
 
-    A null or empty list gives no bytes, and a null id adds none. An id outside the vocabulary
-    makes the row's result null. Every row gets its own result and other columns pass through.
+    A null or empty list gives no bytes. An id that is null or outside the vocabulary makes the
+    row's result null. Every row gets its own result, and other columns pass through.
     """
-    carried = Carried(rows, id=F.coalesce(F.col("ids"), F.array()))
-    # Zipping pads the shorter array with nulls, so only a list's first token carries its row.
-    first_only = F.array(F.struct(*carried.columns)).alias("row")
-    exploded = carried.rows.select(F.inline(F.arrays_zip("id", first_only)))
-    token = F.when(F.col("id").isNull(), F.lit(b"")).otherwise(F.col("token")).alias("token")
-    table = F.broadcast(token_table(rows.sparkSession, ranks))
-    tokens = exploded.join(table, "id", "left").select("row", token)
-    schema = StructType([tokens.schema["row"]]).add("decoded", BinaryType())
-    decoded = tokens.mapInArrow(_concatenate_tokens, schema).select("row.*", "decoded")
-    return carried.restore(decoded, **columns("decoded"))
-
-
-def token_table(spark: SparkSession, ranks: Ranks) -> DataFrame:
-    """The vocabulary as rows of ``id`` and ``token``, its bytes."""
-    _check(ranks)
-    ids, tokens = pa.array(ranks.values(), pa.int32()), pa.array(ranks.keys(), pa.binary())
-    return spark.createDataFrame(pa.table({"id": ids, "token": tokens}))
+    table = _token_table(ranks)
+    tokens = F.transform(F.coalesce("ids", F.array()), lambda token_id: F.get(table, token_id))
+    carried = Carried(rows, joined=F.array_join(tokens, "", null_replacement=UNKNOWN))
+    decoded = F.when(~F.col("joined").contains(UNKNOWN), F.encode("joined", "ISO-8859-1"))
+    return carried.restore(carried.rows, decoded=decoded)
 
 
 def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
@@ -123,14 +108,21 @@ def merge_pairs(word: bytes, ranks: Ranks) -> list[int]:
 
 
 def _check(ranks: Ranks) -> None:
-    if len(ranks) > MAX_TOKENS:
-        raise ValueError(f"A vocabulary may hold at most {MAX_TOKENS} tokens.")
-    if len(set(ranks.values())) < len(ranks):
-        raise ValueError("Tokens must have different ranks.")
+    if len({rank for rank in ranks.values() if 0 <= rank < MAX_TOKENS}) < len(ranks):
+        raise ValueError(f"Tokens must have different ranks, from 0 and below {MAX_TOKENS}.")
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary needs a token for every single byte.")
 
 
+def _token_table(ranks: Ranks) -> Column:
+    """The tokens by id. Spark folds the split of one string into a constant, once."""
+    _check(ranks)
+    tokens = [UNKNOWN] * (max(ranks.values()) + 1)
+    for token, rank in ranks.items():
+        tokens[rank] = token.decode("latin-1")
+    return F.split(F.lit(SEPARATOR.join(tokens)), SEPARATOR)
+
+
 class Words(NamedTuple):
     """A block's distinct words in bucket order, which one stands at each position, and by text."""
 
@@ -140,23 +132,22 @@ class Words(NamedTuple):
     text_offsets: np.ndarray
 
 
-def _split(block: Block, pattern: str, n_buckets: int) -> Words:
-    find_words = regex.compile(pattern).findall
-    by_text = [pa.array(find_words(text or ""), pa.string()) for text in block.texts.to_pylist()]
-    encoded = pa.concat_arrays(by_text).dictionary_encode()
+def _words(block: Block, split: Splitter, n_buckets: int) -> Words:
+    words, text_offsets = zip(*[split(block.texts[part]) for part in text_portions(block.texts)])
+    encoded = pa.concat_arrays(words).dictionary_encode()
     data, offsets = flat_bytes(encoded.dictionary)
-    buckets = SpanHasher(data).hashes(offsets[:-1], offsets[1:]) % n_buckets
+    buckets = _narrow(SpanHasher(data).hashes(offsets[:-1], offsets[1:]) % n_buckets)
     order = np.argsort(buckets, kind="stable")
     return Words(
         encoded.dictionary.take(order),
         buckets[order],
         np.argsort(order)[encoded.indices.to_numpy()],
-        offsets_of([len(words) for words in by_text]),
+        offsets_of(np.concatenate([np.diff(own) for own in text_offsets])),
     )
 
 
-def _send_words(block: Block, pattern: str, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
-    words = _split(block, pattern, n_buckets)
+def _send_words(block: Block, split: Splitter, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
+    words = _words(block, split, n_buckets)
     for start, stop in pairwise(run_offsets(words.buckets)):
         data, offsets = flat_bytes(words.distinct[start:stop])
         yield int(words.buckets[start]), (data, _narrow(np.diff(offsets)))
@@ -173,8 +164,8 @@ def _encode_words(parcels: list[Parcel], ranks: Ranks) -> Iterator[Parcel]:
         yield _narrow(values.to_numpy()), _narrow(np.diff(offsets))
 
 
-def _reassemble(block: Block, pattern: str, n_buckets: int) -> dict[str, pa.Array]:
-    words = _split(block, pattern, n_buckets)
+def _reassemble(block: Block, split: Splitter, n_buckets: int) -> dict[str, pa.Array]:
+    words = _words(block, split, n_buckets)
     ids, lengths = joined(block.answers) or ([], [])
     by_word = list_array(pa.array(ids, pa.int32()), offsets_of(lengths))
     in_order, offsets = flat_values(by_word.take(words.at_position))
@@ -184,23 +175,3 @@ def _reassemble(block: Block, pattern: str, n_buckets: int) -> dict[str, pa.Arra
 def _narrow(counts: np.ndarray) -> np.ndarray:
     """Non-negative integers in the smallest type that holds them."""
     return counts.astype(np.min_scalar_type(counts.max(initial=0)))
-
-
-def _concatenate_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold back each batch's last row, whose tokens may go on in the next batch."""
-    unfinished = []
-    for batch in batches:
-        firsts = pc.indices_nonzero(batch["row"].is_valid())
-        if len(firsts):
-            last = firsts[-1].as_py()
-            yield _whole_rows(pa.concat_batches([*unfinished, batch[:last]]))
-            unfinished, batch = [], batch[last:]
-        unfinished.append(batch)
-    if unfinished:
-        yield _whole_rows(pa.concat_batches(unfinished))
-
-
-def _whole_rows(tokens: pa.RecordBatch) -> pa.RecordBatch:
-    firsts = pc.indices_nonzero(tokens["row"].is_valid())
-    by_row = list_array(tokens["token"], np.array([*firsts.to_pylist(), len(tokens)]))
-    return pa.record_batch({"row": tokens["row"].take(firsts), "decoded": pc.binary_join(by_row, b"")})

@@ -8,7 +8,7 @@ from itertools import combinations
 
 import tiktoken
 
-from fairline.llm.bpe import SPLIT_PATTERN
+from fairline.llm.pretokens import SPLIT_PATTERN
 
 
 def words(text: str | None) -> list[str]:

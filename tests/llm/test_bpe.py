@@ -1,12 +1,13 @@
 import unicodedata
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairline.llm.bpe import decode, encode, merge_pairs
+from fairline.llm.pretokens import SPLIT_PATTERN, pattern_splitter, standard_splitter
 from fairline.llm.queries import multilingual_ranks
-from tests import helpers
 from tests.helpers import records
 from tests.llm.brute_force import library_encoder
 from tests.llm.corpus import DOCS, assert_passed_through, odd_rows, prose, with_clashes
@@ -19,6 +20,11 @@ def ranks():
     return multilingual_ranks()
 
 
+@pytest.fixture(scope="module")
+def split():
+    return standard_splitter()
+
+
 @settings(deadline=None, database=None, max_examples=40)
 @given(st.lists(st.text("ab", min_size=2, max_size=4), unique=True), st.text("ab", min_size=1))
 def test_pairs_merge_in_the_order_of_any_ranks(tokens, word):
@@ -49,13 +55,26 @@ def test_ids_equal_the_library_s_and_decode_to_the_text(frame, ranks):
         assert row["decoded"] == (row["text"] or "").encode()
 
 
-def test_decoding_odd_lists_across_batches(spark, frame):
-    lists = [[97, 98, 99, 100, 101], None, [], [97, None, 98], [97, 999], [255], [255]]
-    with helpers.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
-        rows = frame("ids array<int>", [(ids,) for ids in lists]).coalesce(1)
-        found = records(decode(rows, BYTES))
+def test_decoding_odd_lists(frame):
+    lists = [[97, 300, 0], None, [], [255], [255], [97, None], [97, 299], [999], [-1]]
+    rows = frame("ids array<int>", [(ids,) for ids in lists])
+    found = records(decode(rows, BYTES | {b"\xc3bc": 300}))
     assert [row["ids"] for row in found] == lists
-    assert [row["decoded"] for row in found] == [b"abcde", b"", b"", b"ab", None, b"\xff", b"\xff"]
+    expected = [b"a\xc3bc\x00", b"", b"", b"\xff", b"\xff", None, None, None, None]
+    assert [row["decoded"] for row in found] == expected
+
+
+@settings(deadline=None, database=None, max_examples=1000)
+@given(st.lists(st.none() | st.text("'' \n\u00a0\x1c!srelvdé7²🙂", max_size=12), max_size=4))
+def test_the_standard_splitter_gives_the_matches_of_its_pattern(split, texts):
+    batch = pa.array(texts, pa.string())
+    (words, offsets), (matches, expected) = split(batch), pattern_splitter(SPLIT_PATTERN)(batch)
+    assert (words.to_pylist(), list(offsets)) == (matches.to_pylist(), list(expected))
+
+
+def test_another_pattern_decides_which_bytes_may_merge(frame):
+    encoded = encode(frame(DOCS, [(1, "ababab")]), BYTES | {b"ab": 256}, pattern_splitter("..."))
+    assert [row["ids"] for row in records(encoded)] == [[256, 97, 98, 256]]
 
 
 def test_tables_without_any_word(frame):
