@@ -94,7 +94,7 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 class SpanHasher:
-    """64-bit hashes of any spans of a byte array. Equal spans get equal hashes wherever they lie."""
+    """64-bit hashes of any spans of a byte array. Equal spans hash alike wherever they lie."""
 
     def __init__(self, data: np.ndarray):
         size = len(data) + 1
@@ -116,7 +116,7 @@ class Fields(NamedTuple):
 
 
 def split_fields(is_separator: np.ndarray, offsets: np.ndarray) -> Fields:
-    """The maximal runs of bytes that are not separators. No run crosses from one text to the next."""
+    """The maximal runs of bytes that are not separators. No run goes on into the next text."""
     border = np.zeros(len(is_separator) + 1, bool)
     border[1:-1] = is_separator[1:] != is_separator[:-1]
     border[offsets] = True

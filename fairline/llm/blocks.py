@@ -97,7 +97,8 @@ class Blocks:
         def add_results(rows: pa.Table, answered: pa.Table) -> pa.Table:
             rows = _in_order(rows)
             block = _open(rows, answered)
-            return pa.table({name: rows[name] for name in others} | {text: block.texts} | compute(block))
+            given = {name: rows[name] for name in others} | {text: block.texts}
+            return pa.table(given | compute(block))
 
         results = StructType.fromDDL(schema)
         carried = self._carried.rows.select(*others, text).schema
@@ -123,7 +124,7 @@ def _in_order(rows: pa.Table) -> pa.Table:
 
 def _open(rows: pa.Table, answers: pa.Table | None) -> Block:
     expand = zstandard.ZstdDecompressor().decompress
-    raw = pa.array([packed and expand(packed) for packed in rows["packed"].to_pylist()], pa.binary())
+    raw = pa.array([text and expand(text) for text in rows["packed"].to_pylist()], pa.binary())
     parcels = _parcels(answers.sort_by("bucket")) if answers else []
     return Block(rows["doc_id"].combine_chunks(), raw.view(pa.string()), parcels)
 

@@ -20,7 +20,6 @@ from fairline.llm.arrays import (
     code_points,
     flat_values,
     list_array,
-    offsets_of,
     owners,
     run_offsets,
     struct_array,

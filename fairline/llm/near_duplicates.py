@@ -95,7 +95,8 @@ def _classify(docs: DataFrame, settings: ChosenPath) -> DataFrame:
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    led = with_group_totals(materialize(linked), "root", "holder", F.min, {"leader": F.col("holder")})
+    first_holder = {"leader": F.col("holder")}
+    led = with_group_totals(materialize(linked), "root", "holder", F.min, first_holder)
     return materialize(led.select("holder.digest", "leader", "n_links"))
 
 
@@ -147,13 +148,14 @@ def _screen(sets: DataFrame, leaves: DataFrame, settings: ChosenPath) -> DataFra
 def _verify(
     doubtful: DataFrame, sets: DataFrame, texts: DataFrame, settings: ChosenPath
 ) -> DataFrame:
-    """For each cluster's linked members: ``n_links`` there, and the least id they reach, ``root``."""
+    """For a cluster's linked members: ``n_links`` there, and the least id they reach, ``root``."""
     places = doubtful.groupBy("id").agg(F.collect_list(F.struct("*")).alias("places"))
     wanted = places.join(sets, "id").select("holder", "copies", "places")
     with_texts = wanted.join(texts, "holder").dropDuplicates(["holder"])
     members = with_texts.select(F.inline("places"), "copies", "text")
     compare = partial(_compare_sets, threshold=settings.threshold, n_words=settings.shingle_words)
-    return _gather(members, "tile", "cluster").mapInArrow(compare, "id long, root long, n_links long")
+    gathered = _gather(members, "tile", "cluster")
+    return gathered.mapInArrow(compare, "id long, root long, n_links long")
 
 
 def _gather(members: DataFrame, *keys: str) -> DataFrame:

@@ -101,7 +101,8 @@ def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's address is allowed, and the rule or terms that decided it."""
     pages = read_table(spark, sf_dir, "pages").select("page_id", "url")
     judged = judge_urls(pages, URL_RULES).drop("url")
-    return judged.withColumns({kind: F.array_join(kind, ",") for kind in ("strict_hits", "soft_hits")})
+    hits = ("strict_hits", "soft_hits")
+    return judged.withColumns({kind: F.array_join(kind, ",") for kind in hits})
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,7 +51,8 @@ def search(index: SlicedIndex, queries: DataFrame, k: int, block_rows: int = 102
     """
     asked, n_batches = _in_blocks(_quantised(queries, index.scale).distinct(), block_rows)
     query = F.struct("vec_id", "vector", F.xxhash64("vector").alias("key"))
-    batches = asked.groupBy(F.col("block").alias("batch")).agg(F.collect_list(query).alias("queries"))
+    by_batch = asked.groupBy(F.col("block").alias("batch"))
+    batches = by_batch.agg(F.collect_list(query).alias("queries"))
     tile, n_tasks = ["block", "batch"], shuffle_partitions(queries)
     left = index.blocks.withColumn("batch", _each_below(n_batches)).repartition(n_tasks, *tile)
     right = batches.withColumn("block", _each_below(index.n_blocks)).repartition(n_tasks, *tile)

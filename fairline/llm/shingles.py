@@ -48,7 +48,7 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
 
 
 def min_hashes(shingles: np.ndarray, offsets: np.ndarray, size: int, seed: int) -> np.ndarray:
-    """A row of ``size`` sampled shingles per set. Two sets agree in a column as often as Jaccard."""
+    """``size`` sampled shingles per set. Two sets agree in one with their Jaccard similarity."""
     multipliers = np.random.PCG64(seed).random_raw(size) | 1
     least = [np.minimum.reduceat(shingles * factor, offsets[:-1]) for factor in multipliers]
     return scramble(np.stack(least, axis=1)).astype(np.int32)

@@ -32,7 +32,7 @@ def model(frame):
 
 def test_statistics_of_a_small_text(frame):
     texts = frame("text string", [("Éa b!\nb 7,\nb 7,🙂",), (" ",), ("x\nx",)]).coalesce(1)
-    first, blank, last = (row["all"] for row in records(texts.select(text_statistics("text").alias("all"))))
+    first, blank, last = (row[0] for row in texts.select(text_statistics("text")).collect())
     shares = [count / 16 for count in (4, 1, 2, 5, 2, 1, 1)]
     assert first == approx([*shares, math.log(6), math.log(3.5), math.log(3), 5 / 6, 1 / 6, 1])
     assert blank is None

@@ -58,7 +58,7 @@ def test_the_edges_of_a_match(frame):
     cut = remove_repeats(docs.join(docs.select("doc_id"), "doc_id"), min_bytes=5)
     found = by_key(cut, "doc_id")
     kept = [found[doc_id]["kept_text"] for doc_id in sorted(found)]
-    assert kept == ["abcde", "abcd", "e||", "12345é", "!", "vw", "xyz", "vwxyz", None, "again again"]
+    assert kept == ["abcde", "abcd", "e||", "12345é", "!", *texts[5:], "again again"]
     assert found[4]["kept_bytes"] == "è!".encode()[1:]
     assert final_plan(cut).count("ReusedExchange") >= 2
 
