@@ -1,15 +1,14 @@
 """Folding new vendor lines into the stored ticks, without reloading the old ones."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.desk import Desk
-from fairline.operators.keyed import RUNNER
+from fairline.operators.keyed import RUNNER, stack
 from fairline.operators.market import consensus_figures
 from fairline.operators.ticks import QUOTE_KEY, clean_ticks, dedupe_ticks
 from fairline.sources import tables
 from fairline.sources.scratch import materialize, scratch_scope
-from fairline.sources.warehouse import Warehouse
 
 
 def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
@@ -26,17 +25,21 @@ def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
 def merge_delivery(desk: Desk, lines: DataFrame) -> None:
     """Merge a delivery into the ticks, and refresh the consensus of the runners it touches.
 
-    Each consensus row records the span of its ticks, so only that span is read again. A runner
+    Each consensus row records which periods hold its ticks, so only those are read again. A runner
     without a positive price keeps a row of no ticks, to remember when its lines last landed.
     After a stop, merge the same delivery again.
     """
     warehouse = desk.warehouse
+    periods = F.collect_set(warehouse.partition_of(tables.TICKS)).alias("tick_periods")
     delivered = upsert_ticks(desk, lines).where(F.col("game_id").isNotNull())
-    touched = materialize(delivered.groupBy(*RUNNER).agg(*_tick_span()))
+    touched = materialize(delivered.groupBy(*RUNNER).agg(periods))
+    warehouse.recover(tables.CONSENSUS)
+    outdated = warehouse.read_keys(tables.CONSENSUS, touched.select(*RUNNER))
+    wanted = stack([touched, outdated]).select("league", F.explode("tick_periods"))
     refreshed = (
-        warehouse.read_span(tables.TICKS, *_span_to_refresh(warehouse, touched))
+        warehouse.read_partitions(tables.TICKS, wanted)
         .groupBy(*RUNNER)
-        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"), *_tick_span())
+        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"), periods)
         .join(touched, list(RUNNER), "left_semi")
     )
     warehouse.upsert(tables.CONSENSUS, materialize(refreshed), RUNNER)
@@ -45,19 +48,4 @@ def merge_delivery(desk: Desk, lines: DataFrame) -> None:
 def stored_consensus(desk: Desk, league: str | None = None) -> DataFrame:
     """The consensus that ``merge_delivery`` maintains, for the runners that have a price."""
     consensus = desk.warehouse.read(tables.CONSENSUS, league)
-    return consensus.where(F.col("n_ticks") > 0).drop("first_ts", "last_ts")
-
-
-def _tick_span() -> list[Column]:
-    return [F.min("ts_utc").alias("first_ts"), F.max("ts_utc").alias("last_ts")]
-
-
-def _span_to_refresh(warehouse: Warehouse, touched: DataFrame) -> list[Column]:
-    """The first and last time among all ticks of the touched runners, old and new."""
-    warehouse.recover(tables.CONSENSUS)
-    spans = touched
-    if warehouse.has(tables.CONSENSUS):
-        outdated = warehouse.read(tables.CONSENSUS).join(touched, list(RUNNER), "left_semi")
-        spans = touched.union(outdated.select(*touched.columns))
-    ends = spans.agg(F.unix_micros(F.min("first_ts")), F.unix_micros(F.max("last_ts"))).first()
-    return [F.timestamp_micros(F.lit(micros).cast("long")) for micros in ends]
+    return consensus.where(F.col("n_ticks") > 0).drop("tick_periods")

@@ -10,8 +10,6 @@ from pyspark.sql import SparkSession
 
 class FileInfo(NamedTuple):
     path: str
-    size: int
-    is_folder: bool = False
 
     @property
     def name(self) -> str:
@@ -43,10 +41,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[FileInfo]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(
-        FileInfo(entry.getPath().toString(), entry.getLen(), entry.isDirectory())
-        for entry in system.listStatus(location)
-    )
+    return sorted(FileInfo(entry.getPath().toString()) for entry in system.listStatus(location))
+
+
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:

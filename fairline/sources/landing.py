@@ -3,8 +3,18 @@
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-MAX_FILES_PER_BATCH = 1000
+# By default Spark skips files stamped a week before the newest, such as a copied-in backlog.
+ANY_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader whose every batch takes all files that have landed, however old their stamps.
+
+    A limit on files would cut a backlog by those stamps, which need not follow the rows' order.
+    """
+    return spark.readStream.option("maxFileAge", ANY_AGE)
 
 
 class Feed(NamedTuple):
@@ -17,12 +27,9 @@ class Feed(NamedTuple):
         """All rows of ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
         return spark.read.schema(self.schema).parquet(self.path(data_dir))
 
-    def stream(
-        self, spark: SparkSession, data_dir: str, max_files: int = MAX_FILES_PER_BATCH
-    ) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The rows of the folder ``<data_dir>/<name>.parquet``, as its files land."""
-        reader = spark.readStream.schema(self.schema).option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self.path(data_dir))
+        return file_stream(spark).schema(self.schema).parquet(self.path(data_dir))
 
     def path(self, data_dir: str) -> str:
         return f"{data_dir}/{self.name}.parquet"

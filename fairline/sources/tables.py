@@ -9,15 +9,16 @@ from fairline.sources.landing import GAME_SCHEDULE
 class Table:
     """A Parquet table, partitioned by league.
 
-    ``order`` sorts the rows inside each partition. A table that takes upserts names a
-    ``time_column``; it is also partitioned by that column's period, so a change to recent games
-    rewrites recent partitions only. A ``batched`` table has a partition per appended batch.
+    ``order`` sorts the rows inside each partition. A table that takes upserts is also partitioned
+    by one of its keys: by the period of ``time_column``, or by a hash of ``bucket_column``. A
+    change then tells its partitions by itself. A ``batched`` table has one per appended batch.
     """
 
     name: str
     schema: str
     order: tuple[str, ...] = ()
     time_column: str | None = None
+    bucket_column: str | None = None
     batched: bool = False
 
     @property
@@ -28,6 +29,8 @@ class Table:
     def partitions(self) -> list[str]:
         if self.time_column:
             return ["league", "period"]
+        if self.bucket_column:
+            return ["league", "bucket"]
         return ["league", "batch"] if self.batched else ["league"]
 
     @property
@@ -76,9 +79,9 @@ MARGIN_TICKS = Table(
 CONSENSUS = Table(
     "consensus",
     "league string, game_id string, runner string, n_ticks bigint, imp_prob_mean double, "
-    "price_best double, last_landed_at timestamp, first_ts timestamp, last_ts timestamp",
+    "price_best double, last_landed_at timestamp, tick_periods array<string>",
     order=("game_id", "runner"),
-    time_column="last_ts",
+    bucket_column="game_id",
 )
 HISTORY = Table(
     "history",
@@ -105,13 +108,14 @@ PREGAME_FEATURES = Table(
 SNAPSHOT_FEATURES = Table(
     "snapshot_features",
     f"league string, game_id string, ts_utc timestamp, runner string, {_MARKET_FEATURES}",
+    bucket_column="game_id",
 )
 LABELS = Table(
     "labels",
     f"league string, game_id string, runner string, decision_ts timestamp, {_MARKET_FEATURES}, "
     "y int, source string, result_id bigint",
     order=("game_id", "runner"),
-    time_column="decision_ts",
+    bucket_column="game_id",
 )
 SIGNALS = Table(
     "signals",
@@ -137,6 +141,13 @@ VALUE_BOARD = Table(
     order=("payload_id", "edge_rank"),
 )
 CURRENT_BOARD = Table("current_board", VALUE_BOARD.schema)
+FETCHES = Table(
+    "fetches",
+    "payload_id bigint, league string, fetched_at timestamp, fetch_ok boolean",
+    batched=True,
+)
+FETCHED_QUOTES = Table("fetched_quotes", _QUOTE, batched=True)
+SCORED_MATCHUPS = Table("scored_matchups", f"{VALUE_BOARD.schema}, on_board boolean", batched=True)
 INPLAY_FEATURES = Table("inplay_features", _INPLAY_FEATURES)
 LIVE_INPLAY_FEATURES = Table("live_inplay_features", _INPLAY_FEATURES, batched=True)
 INPLAY_SIGNALS = Table(
@@ -145,19 +156,25 @@ INPLAY_SIGNALS = Table(
     "p_hat double, ev double, edge double, is_signal boolean",
     batched=True,
 )
+INPLAY_BETS = Table(
+    "inplay_bets",
+    "league string, tick_seq bigint, ts timestamp, game_id string, runner string, odds double, "
+    "y int, fold int, p_hat double, ev double, stake_share double, log_growth double",
+)
 INPLAY_SESSIONS = Table(
     "inplay_sessions",
     "league string, game_id string, runner string, first_ts timestamp, last_ts timestamp, "
     "n_ticks bigint, open_odds double, close_odds double, low_odds double, high_odds double, "
     "open_ts timestamp, open_seq bigint, close_ts timestamp, close_seq bigint",
     order=("game_id", "runner", "first_ts"),
-    time_column="first_ts",
+    bucket_column="game_id",
 )
 
 
 def recent_ticks_of(output: Table) -> Table:
     """The state behind a streamed in-play table: the last few ticks of every series."""
-    return Table(f"{output.name}_state", _INPLAY_TICK, ("game_id", "runner"), time_column="ts")
+    series = ("game_id", "runner")
+    return Table(f"{output.name}_state", _INPLAY_TICK, order=series, bucket_column="game_id")
 
 
 def shown_payloads_of(output: Table) -> Table:

@@ -21,7 +21,7 @@ from fairline.sources import files
 from fairline.sources.scratch import PARQUET_OPTIONS
 from fairline.sources.tables import Table
 
-PERIODS = ("week", "month", "quarter", "year")
+PERIODS = ("day", "week", "month", "quarter", "year")
 UNDATED = "undated"
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -35,17 +35,21 @@ class MissingTableError(FileNotFoundError):
 class Warehouse:
     """The tables under ``root``.
 
-    ``period`` (week, month, quarter or year) is the time span of one partition in tables that
-    take upserts. Match it to how often data arrives. A table keeps the period it was made with.
+    An upsert rewrites the partitions that it touches. Where those go by time, each covers one
+    ``period``: match it to how often data arrives. Where they go by hash, a league has ``buckets``
+    of them: have many more than a batch has games. A table keeps the layout it was made with.
     """
 
     spark: SparkSession
     root: str
-    period: str = "quarter"
+    period: str = "day"
+    buckets: int = 64
 
     def __post_init__(self):
         if self.period not in PERIODS:
             raise ValueError(f"The period must be one of {', '.join(PERIODS)}, not {self.period}.")
+        if self.buckets < 1:
+            raise ValueError(f"There must be at least one bucket, not {self.buckets}.")
 
     def path(self, table: Table, league: str | None = None) -> str:
         folder = f"{self.root}/{table.name}"
@@ -57,20 +61,38 @@ class Warehouse:
         needed = (self.path(table, league), f"{self.path(table)}/_CREATED")
         return all(files.exists(self.spark, path) for path in needed)
 
+    def require(self, table: Table, league: str | None = None) -> None:
+        if not self.has(table, league):
+            owner = f" of league {league}" if league else ""
+            raise MissingTableError(
+                f"The {table.name} table{owner} is not in {self.root}; run the job that writes it."
+            )
+
     def create(self, table: Table) -> None:
         """Declare that the table exists, even if it has no rows yet."""
-        self._check_period(table)
-        files.make_folder(self.spark, f"{self.path(table)}/_CREATED/{self.period}")
+        self._check_layout(table)
+        files.make_folder(self.spark, f"{self.path(table)}/_CREATED/{self._layout(table)}")
 
     def read(self, table: Table, league: str | None = None) -> DataFrame:
         """One league's rows, or every league's. Only that league's folder is listed."""
         return self._scan_stored(table, league).select(*table.columns)
 
-    def read_span(self, table: Table, first: Column, last: Column) -> DataFrame:
-        """The partitions that cover the times from ``first`` to ``last``, and the undated one."""
-        period = F.col("period")
-        wanted = period.between(self._period_of(first), self._period_of(last)) | (period == UNDATED)
-        return self._scan_stored(table).where(wanted).select(*table.columns)
+    def partition_of(self, table: Table) -> Column:
+        """The name of a row's period or bucket in the table."""
+        if table.bucket_column:
+            return F.pmod(F.xxhash64(table.bucket_column), F.lit(self.buckets)).cast("string")
+        day = utc_date(F.col(table.time_column))
+        start = day if self.period == "day" else F.trunc(day, self.period)
+        return F.coalesce(start.cast("string"), F.lit(UNDATED))
+
+    def read_partitions(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """The partitions that ``wanted`` names by league and name. No other is even listed."""
+        return self._scan(table, self._folders(table, wanted)).select(*table.columns)
+
+    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The stored rows that match a row of ``keys``, from the partitions that can hold them."""
+        near = self.read_partitions(table, keys.select("league", self.partition_of(table)))
+        return near.join(keys, keys.columns, "left_semi").select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, league: str | None = None) -> DataFrame:
         """Store ``rows`` in place of one league's rows, or of all rows, and read them back."""
@@ -80,10 +102,12 @@ class Warehouse:
         rows = self._as_stored(table, rows)
         if table.order:
             rows = rows.orderBy(*table.sort_key)
+        elif table.bucket_column:
+            rows = rows.hint("rebalance", *table.partitions)
         self._overwrite(table, rows, [self.path(table, league)])
         if not self.has(table, league):
-            undated = f"/period={UNDATED}" if table.time_column else ""
-            self._write_empty(table, self.path(table, league) + undated)
+            inner = "".join(f"/{name}=none" for name in table.partitions[1:])
+            self._write_empty(table, self.path(table, league) + inner)
         return self.read(table, league)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
@@ -100,19 +124,23 @@ class Warehouse:
     ) -> None:
         """Fold ``changes`` into the table, rewriting only the partitions that hold their keys.
 
+        ``keys`` must include the league and the column that the table is partitioned by.
+
         By default the changes take the place of the stored rows with the same keys. ``merge``
         instead gets the changes stacked on the rows of those partitions, and returns what is to
-        be stored; it must not move a row to a time that none of its inputs has. A change with an
-        id is applied at most once. ``changes`` is read several times.
+        be stored; it must not change a key. A change with an id is applied at most once.
+        ``changes`` is read several times.
 
         The new partitions are staged in full before any stored file is touched. If the job stops
         while they are swapped in, the table's next writer finishes the swap.
         """
+        if not {"league", table.time_column or table.bucket_column} <= set(keys):
+            raise ValueError(f"The keys {keys} do not tell a row's partition of {table.name}.")
         change_id = change_id or uuid.uuid4().hex
         if self.has_applied(table, change_id):
             return
         changes = changes.select(*table.columns)
-        folders = self._partitions_holding(table, changes, keys)
+        folders = self._folders(table, changes.select("league", self.partition_of(table)))
         stored = self._scan(table, folders).select(*table.columns)
         if merge is None:
             stored = stored.join(changes, list(keys), "left_anti")
@@ -135,16 +163,19 @@ class Warehouse:
 
     def recover(self, table: Table) -> None:
         """Finish any upsert that was staged in full but stopped before it had taken effect."""
-        self._check_period(table)
+        self._check_layout(table)
         for stage in files.list_folder(self.spark, f"{self.path(table)}/_staged"):
             if files.exists(self.spark, f"{stage.path}/_READY"):
                 self._publish(table, stage.path)
 
-    def _check_period(self, table: Table) -> None:
-        """An upsert by another period would look in the wrong partitions, and double rows."""
-        if table.time_column:
+    def _layout(self, table: Table) -> str:
+        return f"{self.buckets} buckets" if table.bucket_column else self.period
+
+    def _check_layout(self, table: Table) -> None:
+        """By another layout, a job would look in the wrong partitions, and miss or double rows."""
+        if table.time_column or table.bucket_column:
             for marker in files.list_folder(self.spark, f"{self.path(table)}/_CREATED"):
-                if marker.name != self.period:
+                if marker.name != self._layout(table):
                     raise ValueError(f"The {table.name} table is partitioned by {marker.name}.")
 
     def _publish(self, table: Table, stage: str) -> None:
@@ -159,17 +190,12 @@ class Warehouse:
     def _receipt(self, table: Table, change_id: str) -> str:
         return f"{self.path(table)}/_applied/{change_id}"
 
-    def _partitions_holding(
-        self, table: Table, changes: DataFrame, keys: Sequence[str]
-    ) -> list[str]:
-        """The folders that the changes fall in, and those that hold their keys at other times."""
-        period = self._period_of(F.col(table.time_column))
-        touched = changes.select("league", period.alias("period"))
-        if table.time_column not in keys and self.has(table):
-            same_keys = self._scan_stored(table).join(changes, list(keys), "left_semi")
-            touched = touched.union(same_keys.select("league", "period"))
-        partitions = touched.distinct().collect()
-        return [f"{self.path(table, league)}/period={period}" for league, period in partitions]
+    def _folders(self, table: Table, partitions: DataFrame) -> list[str]:
+        self._check_layout(table)
+        return [
+            f"{self.path(table, league)}/{table.partitions[-1]}={name}"
+            for league, name in partitions.distinct().collect()
+        ]
 
     def _overwrite(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
         """Write the rows' partitions, and empty those under ``folders`` that got no new rows."""
@@ -190,19 +216,12 @@ class Warehouse:
 
     def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
         rows = rows.select(*table.columns)
-        if table.time_column:
-            rows = rows.withColumn("period", self._period_of(F.col(table.time_column)))
+        if table.time_column or table.bucket_column:
+            rows = rows.withColumn(table.partitions[-1], self.partition_of(table))
         return rows
 
-    def _period_of(self, time: Column) -> Column:
-        return F.coalesce(F.trunc(utc_date(time), self.period).cast("string"), F.lit(UNDATED))
-
     def _scan_stored(self, table: Table, league: str | None = None) -> DataFrame:
-        if not self.has(table, league):
-            owner = f" of league {league}" if league else ""
-            raise MissingTableError(
-                f"The {table.name} table{owner} is not in {self.root}; run the job that writes it."
-            )
+        self.require(table, league)
         if league and files.exists(self.spark, f"{self.path(table)}/_spark_metadata"):
             # A streaming sink lists its committed files at the root; folders may hold others too.
             return self._scan(table, [self.path(table)]).where(F.col("league") == league)

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from fairline import defaults
 from fairline.desk import Desk
 from fairline.operators.games import final_results
-from fairline.operators.keyed import RUNNER, last_per_key
-from fairline.operators.labels import attach_outcome, decision_snapshots
+from fairline.operators.keyed import GAME, RUNNER, last_per_key
+from fairline.operators.labels import decision_labels
 from fairline.sources import tables
 from fairline.sources.scratch import materialize
 from fairline.streaming.runner import for_each_batch
@@ -21,20 +21,20 @@ def stream_labels(
 ) -> StreamingQuery:
     """Add a game's labels with its first result, and relabel it with each later one.
 
-    The decision snapshots are picked once, from the features stored when the stream starts. The
-    greatest ``result_id`` wins, so neither a repeated batch nor a stale report undoes a correction.
+    Each batch reads the snapshots of its own games, as they are stored by then. The greatest
+    ``result_id`` wins, so neither a repeated batch nor a stale report undoes a correction.
     """
     warehouse = desk.warehouse
-    decisions = materialize(
-        decision_snapshots(warehouse.read(tables.SNAPSHOT_FEATURES), offset_min)
-    )
+    warehouse.require(tables.SNAPSHOT_FEATURES)
     warehouse.create(tables.LABELS)
 
     def newest_result_wins(labels: DataFrame) -> DataFrame:
         return last_per_key(labels, RUNNER, ["result_id"])
 
     def process(batch: DataFrame, batch_id: str) -> None:
-        labelled = materialize(attach_outcome(decisions, final_results(batch)))
+        results = materialize(final_results(batch))
+        snapshots = warehouse.read_keys(tables.SNAPSHOT_FEATURES, results.select(*GAME))
+        labelled = materialize(decision_labels(snapshots, results, offset_min))
         warehouse.upsert(tables.LABELS, labelled, RUNNER, merge=newest_result_wins)
 
     return for_each_batch(desk, tables.LABELS.name, reports, every, process)

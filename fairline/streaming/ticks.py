@@ -10,13 +10,13 @@ from fairline.desk import Desk
 from fairline.plans.deliveries import upsert_ticks
 from fairline.sources import tables, vendor
 from fairline.sources.csv_files import read_csv
-from fairline.sources.files import FileInfo
-from fairline.sources.landing import MAX_FILES_PER_BATCH
+from fairline.sources.files import literal
+from fairline.sources.landing import file_stream
 from fairline.streaming.runner import for_each_batch
 
+# A batch's file names are collected. Ticks merge in any order, so this changes no result.
+MAX_FILES_PER_BATCH = 1000
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-# By default Spark skips files stamped a week before the newest, such as a copied-in backlog.
-_ANY_AGE = "36500d"
 # The league is the folder that holds the odds file, or that holds the folder of its parts.
 _LEAGUE_OF_PATH = r"([^/]+)/odds[^/]*\.csv(?:/[^/]+)?\z"
 
@@ -30,23 +30,21 @@ def stream_ticks(
     new, without opening them, and each batch reads its files by their own headers.
     """
     desk.warehouse.create(tables.TICKS)
-    new_files = desk.spark.readStream.load(
+    new_files = file_stream(desk.spark).load(
         f"{desk.vendors}/*/{vendor.ODDS.pattern}",
         format="binaryFile",
         schema=_FILE_SCHEMA,
         maxFilesPerTrigger=max_files,
-        maxFileAge=_ANY_AGE,
-    ).select(F.regexp_extract("path", _LEAGUE_OF_PATH, 1).alias("league"), "path", "length")
+    ).select(F.regexp_extract("path", _LEAGUE_OF_PATH, 1).alias("league"), "path")
 
     def process(batch: DataFrame, batch_id: str) -> None:
-        by_league: dict[str, list[FileInfo]] = {}
-        # The batch holds at most max_files names, and none of the files' contents.
-        for league, path, size in batch.collect():
-            by_league.setdefault(league, []).append(FileInfo(path, size))
+        by_league: dict[str, list[str]] = {}
+        for league, path in batch.collect():
+            by_league.setdefault(league, []).append(path)
         deliveries = [
             lines.withColumn("league", F.lit(league))
-            for league, files in by_league.items()
-            if (lines := read_csv(desk.spark, files, vendor.ODDS.schema)) is not None
+            for league, paths in by_league.items()
+            if (lines := read_csv(desk.spark, literal(paths), vendor.ODDS.schema)) is not None
         ]
         if deliveries:
             upsert_ticks(desk, reduce(DataFrame.unionByName, deliveries))

@@ -4,6 +4,7 @@ import os
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame
 
@@ -49,6 +50,24 @@ def write_file(folder, name: str, text: str) -> None:
     (Path(folder) / name).write_bytes(text.encode())
 
 
+def files_holding(rows: DataFrame) -> list[Path]:
+    uris = {uri for (uri,) in rows.selectExpr("input_file_name()").collect()}
+    return [Path(unquote(urlparse(uri).path)) for uri in uris]
+
+
+@contextmanager
+def unreadable(files: list[Path]):
+    """Deliberately corrupt the files for a while, to prove that nothing reads or replaces them."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists()
+        file.write_bytes(content)
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as it was really run."""
     rows.collect()

@@ -9,7 +9,7 @@ from fairline.operators.ticks import clean_ticks
 from fairline.plans import backtest, deliveries, features, ingest, training
 from fairline.sources import landing, tables
 from fairline.sources.warehouse import Warehouse
-from tests.helpers import START, at, tuples, write_file
+from tests.helpers import START, at, files_holding, tuples, unreadable, write_file
 
 SCHEDULE = """\
 game_id,league,season,date_utc,start_time_utc,home_team,away_team,venue
@@ -120,6 +120,34 @@ def test_a_wrong_cell_in_team_stats_fails_and_keeps_the_stored_table(desk):
     assert tuples(desk.warehouse.read(tables.GRID_TEAMS), *columns) == stored
 
 
+def test_team_lines_are_numbered_by_file_name_however_large_the_files(desk):
+    header = "team,off_yds_per_play,def_yds_per_play,point_diff,win\n"
+    exports = {"a": range(2), "b": range(2, 300), "c": range(300, 310)}
+    for name, numbers in exports.items():
+        lines = "".join(f"T{number},6,5,3,1\n" for number in numbers)
+        write_file(desk.vendor_folder("L"), f"team_stats_{name}.csv", header + lines)
+    stored = tuples(ingest.ingest_team_efficiency(desk, "L"), "row_id", "team_name")
+    assert stored == [(number, f"T{number}") for number in range(310)]
+
+
+def test_a_new_and_a_very_late_tick_touch_only_their_games_partitions(desk, frame):
+    def merge(*ticks):
+        origin = ("L", "odds.csv", "ts_utc,game_id,book,runner,price_decimal", START)
+        lines = [
+            (game, f"{day} 10:00:00", "b", None, "HOME", price, None, *origin)
+            for game, day, price in ticks
+        ]
+        deliveries.merge_delivery(desk, frame(landing.VENDOR_ODDS.schema, lines))
+
+    merge(("old", "2020-01-01", 4.0), ("between", "2022-05-05", 2.0), ("between", "never", 2.0))
+    stored = [desk.warehouse.read(table) for table in (tables.TICKS, tables.CONSENSUS)]
+    others = [file for rows in stored for file in files_holding(rows.where("game_id = 'between'"))]
+    with unreadable(others):
+        merge(("old", "2020-01-02", 2.0), ("new", "2024-03-01", 5.0))
+    consensus = tuples(deliveries.stored_consensus(desk), "game_id", "n_ticks", "imp_prob_mean")
+    assert consensus == [("between", 2, 0.5), ("new", 1, 0.2), ("old", 2, 0.375)]
+
+
 def test_deliveries_add_up_to_one_load_despite_a_stop_and_a_repeat(desk, frame, monkeypatch):
     draw = random.Random(9)
 
@@ -138,7 +166,7 @@ def test_deliveries_add_up_to_one_load_despite_a_stop_and_a_repeat(desk, frame,
     third = delivery(3, ["early", "unpriced"], [], [None, 0.0])
     deliveries.merge_delivery(desk, first)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Warehouse, "read_span", lambda *_: 1 / 0)
+        patch.setattr(Warehouse, "read_partitions", lambda *_: 1 / 0)
         deliveries.merge_delivery(desk, second)
     for lines in (second, third, first):
         deliveries.merge_delivery(desk, lines)

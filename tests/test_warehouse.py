@@ -1,5 +1,6 @@
 import random
 import shutil
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -12,11 +13,12 @@ from fairline.concurrency import run_together
 from fairline.sources.scratch import materialize, scratch_scope, shared_folder
 from fairline.sources.tables import Table
 from fairline.sources.warehouse import MissingTableError, Warehouse
-from tests.helpers import at, tuples
+from tests.helpers import at, files_holding, tuples, unreadable
 
 SCHEMA = "league string, key string, ts timestamp, n bigint"
 PLAIN = Table("plain", SCHEMA)
 TIMED = Table("timed", SCHEMA, order=("key",), time_column="ts")
+BUCKETED = Table("bucketed", SCHEMA, order=("key",), bucket_column="key")
 BATCHED = Table("batched", SCHEMA, batched=True)
 KEY = ["league", "key"]
 SPRING, AUTUMN = at(), at(days=240)
@@ -26,6 +28,10 @@ def add_up(rows):
     return rows.groupBy(*KEY).agg(F.min("ts").alias("ts"), F.sum("n").alias("n"))
 
 
+def keys_of(file):
+    return pq.ParquetFile(file).read()["key"].to_pylist()
+
+
 @pytest.fixture
 def warehouse(desk):
     return desk.warehouse
@@ -44,7 +50,7 @@ def test_a_missing_table_or_league_is_named_in_the_error(warehouse, rows):
         warehouse.read(PLAIN, "B")
 
 
-@pytest.mark.parametrize("table", [PLAIN, TIMED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, TIMED, BUCKETED], ids=lambda table: table.name)
 def test_replacing_a_league_leaves_none_of_its_rows_and_all_of_the_others(warehouse, rows, table):
     league = "007 a/b=c%"
     before = [(league, "x", SPRING, 1), (league, "y", AUTUMN, 2), (league, "z", None, 3)]
@@ -66,12 +72,24 @@ def test_a_failed_job_leaves_the_table_as_it_was(warehouse, rows, spark):
     assert tuples(warehouse.read(PLAIN)) == [("A", "x", None, 1)]
 
 
-def test_rows_are_stored_in_the_tables_order(warehouse, rows):
-    keys = [f"{i:03d}" for i in range(300)]
-    shuffled = [(None, key, SPRING, 0) for key in random.Random(0).sample(keys, len(keys))]
-    warehouse.replace(TIMED, rows(*shuffled).repartition(4), "A")
-    parts = sorted(Path(warehouse.path(TIMED)).rglob("*.parquet"))
-    assert [key for part in parts for key in pq.ParquetFile(part).read()["key"].to_pylist()] == keys
+@pytest.mark.parametrize("table", [TIMED, BUCKETED], ids=lambda table: table.name)
+def test_every_partition_is_stored_in_the_tables_order(spark, tmp_path, rows, table):
+    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
+    numbers = random.Random(0).sample(range(400), 400)
+    shuffled = [("A", f"{number:03d}", at(days=number % 3), 0) for number in numbers]
+
+    def stored_keys():
+        by_partition = [
+            [key for part in sorted(folder.glob("*.parquet")) for key in keys_of(part)]
+            for folder in Path(warehouse.path(table, "A")).glob("*=*")
+        ]
+        assert len(by_partition) == 3 and all(keys == sorted(keys) for keys in by_partition)
+        return sum(map(len, by_partition))
+
+    warehouse.replace(table, rows(*shuffled[:300]).repartition(4), "A")
+    assert stored_keys() == 300
+    warehouse.upsert(table, rows(*shuffled[200:]), [*KEY, "ts"])
+    assert stored_keys() == 400
 
 
 def test_appending_a_batch_again_does_not_double_it(warehouse, rows):
@@ -80,18 +98,21 @@ def test_appending_a_batch_again_does_not_double_it(warehouse, rows):
     assert tuples(warehouse.read(BATCHED), "n") == [(1,), (2,)]
 
 
-def test_an_upsert_follows_keys_across_partitions_and_rewrites_no_others(warehouse, rows):
+def test_an_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(warehouse, rows):
     stored = rows(("A", "moves", SPRING, 1), ("A", "stays", None, 2), ("B", "moves", SPRING, 3))
-    before = set(warehouse.replace(TIMED, stored).inputFiles())
-    warehouse.upsert(TIMED, rows(("A", "moves", AUTUMN, 9)), KEY)
-    after = warehouse.read(TIMED)
+    others = files_holding(warehouse.replace(BUCKETED, stored).where("n > 1"))
+    with unreadable(others):
+        warehouse.upsert(BUCKETED, rows(("A", "moves", AUTUMN, 9)), KEY)
+    after = warehouse.read(BUCKETED)
     assert tuples(after, *KEY, "n") == [("A", "moves", 9), ("A", "stays", 2), ("B", "moves", 3)]
-    assert len(before.intersection(after.inputFiles())) == 2
+    with pytest.raises(ValueError, match="do not tell a row's partition"):
+        warehouse.upsert(TIMED, stored, KEY)
 
 
 def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, rows, monkeypatch):
+    warehouse = replace(warehouse, buckets=1)
     warehouse.upsert(
-        TIMED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first"
+        BUCKETED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first"
     )
 
     def die_after_removing_the_old_partition(self, table, *_):
@@ -101,17 +122,18 @@ def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, ro
     change = rows(("A", "x", SPRING, 10))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "_overwrite", die_after_removing_the_old_partition)
-        warehouse.upsert(TIMED, change, KEY, add_up, "second")
-    warehouse.upsert(TIMED, change, KEY, add_up, "second")
-    warehouse.upsert(TIMED, rows(("A", "x", SPRING, 100)), KEY, add_up, "third")
-    warehouse.upsert(TIMED, rows(), KEY, add_up, "empty")
-    assert tuples(warehouse.read(TIMED), "key", "n") == [("x", 111), ("y", 5)]
-
-
-def test_a_table_refuses_a_writer_with_another_period(warehouse, rows):
-    warehouse.replace(TIMED, rows(("A", "x", SPRING, 1)))
-    with pytest.raises(ValueError, match="partitioned by quarter"):
-        Warehouse(warehouse.spark, warehouse.root, "week").upsert(TIMED, rows(), KEY)
+        warehouse.upsert(BUCKETED, change, KEY, add_up, "second")
+    warehouse.upsert(BUCKETED, change, KEY, add_up, "second")
+    warehouse.upsert(BUCKETED, rows(("A", "x", SPRING, 100)), KEY, add_up, "third")
+    warehouse.upsert(BUCKETED, rows(), KEY, add_up, "empty")
+    assert tuples(warehouse.read(BUCKETED), "key", "n") == [("x", 111), ("y", 5)]
+
+
+@pytest.mark.parametrize(("table", "layout"), [(TIMED, "day"), (BUCKETED, "64 buckets")])
+def test_a_table_refuses_a_writer_with_another_layout(warehouse, rows, table, layout):
+    warehouse.replace(table, rows(("A", "x", SPRING, 1)))
+    with pytest.raises(ValueError, match=f"partitioned by {layout}"):
+        Warehouse(warehouse.spark, warehouse.root, "week", 8).upsert(table, rows(), [*KEY, "ts"])
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
