@@ -1,29 +1,30 @@
 """Gradient-boosted trees, and deciding when to stop adding them."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline import defaults
-from fairline.models.examples import GROUP, Task, on_own_columns, training_examples
+from fairline.models.examples import Task, complete_rows, on_own_columns, training_examples
 from fairline.sources.scratch import shared_folder
 
 MAX_BINS = 255
 # One group in this many is set aside to find how long boosting helps.
 VALIDATION_ONE_IN = 5
+# A record gives the training loss after this many rounds too, to show what the later ones add.
+EARLY_ROUND = 30
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted model. ``max_rounds`` is a ceiling; validation decides below it.
+    """Settings of a boosted model.
 
-    A model for use stops at the first round that cuts the validation loss by less than the share
-    ``min_gain``; None makes it run all rounds. Trials of settings go by ``patience`` instead,
-    which sees past a noisy round but costs several times as many.
+    A fit runs all ``max_rounds``, unless it is one that stops on validation rows. Those stop only
+    after ``patience`` rounds without a lower loss.
     """
 
     max_rounds: int
@@ -32,7 +33,6 @@ class Boosting:
     min_leaf_rows: int = 1
     input_share: float = 1.0
     row_share: float = 1.0
-    min_gain: float | None = 1e-4
     patience: int = 30
     seed: int = defaults.SEED
 
@@ -42,6 +42,13 @@ class Boosting:
         return self.max_leaves.bit_length() - 1
 
 
+class Ensemble(NamedTuple):
+    """Fitted trees, with a record of their settings, size and training loss."""
+
+    model: GBTClassificationModel
+    record: dict
+
+
 class Stopped(NamedTuple):
     """A fit that ran out of patience: the model cut at its best round, and the way there."""
 
@@ -51,9 +58,7 @@ class Stopped(NamedTuple):
     valid_losses: list[float]
 
 
-def fit_rounds(
-    examples: DataFrame, boosting: Boosting, rounds: int, **params
-) -> GBTClassificationModel:
+def fit_rounds(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClassificationModel:
     """Fit a given number of trees."""
     # Boosting builds a long lineage, which MLlib cuts only if it has a checkpoint folder.
     shared_folder(examples.sparkSession)
@@ -66,44 +71,39 @@ def fit_rounds(
         subsamplingRate=boosting.row_share,
         maxBins=MAX_BINS,
         seed=boosting.seed,
-        **params,
     )
     return on_own_columns(estimator).fit(examples)
 
 
-def fit_until_plateau(
-    examples: DataFrame, is_validation: Column, boosting: Boosting
-) -> GBTClassificationModel:
-    """Add trees fitted on the other rows for as long as each lowers the validation rows' loss.
-
-    On a handful of validation groups the loss can fall for ever by luck. So a tree must also save
-    the learning rate's share of one group's loss. Without groups on both sides, one tree is fitted.
+def fit_boosted(
+    rows: DataFrame, task: Task, boosting: Boosting, rounds: int | None = None
+) -> Ensemble:
+    """Fit on all rows: for all of ``max_rounds``, or for the given number."""
+    with training_examples(rows, task) as examples:
+        model = fit_rounds(examples, boosting, rounds or boosting.max_rounds)
+        losses = log_loss_by_round(model, examples)
+        figures = {
+            "n_trees": model.getNumTrees,
+            "most_leaves": max((tree.numNodes() + 1) // 2 for tree in model._java_obj.trees()),
+            "n_fitted": examples.count(),
+            f"loss_{EARLY_ROUND}": losses[:EARLY_ROUND][-1],
+            "loss_all": losses[-1],
+        }
+    return Ensemble(model, asdict(boosting) | figures)
+
+
+def helpful_rounds(rows: DataFrame, task: Task, boosting: Boosting) -> int:
+    """The best round, by patience, of a trial fit that is validated on some of the rows' groups.
+
+    If the groups are too few to fall on both sides, nothing speaks for stopping: all rounds help.
     """
-    if boosting.min_gain is None:
-        return fit_rounds(examples.where(~is_validation), boosting, boosting.max_rounds)
-    n_groups, n_other_rows = examples.agg(
-        F.approx_count_distinct(F.when(is_validation, F.col(GROUP))), F.count_if(~is_validation)
-    ).first()
-    if not (n_groups and n_other_rows):
-        return fit_rounds(examples, boosting, 1)
-    return fit_rounds(
-        examples.withColumn("_is_validation", is_validation),
-        boosting,
-        boosting.max_rounds,
-        validationIndicatorCol="_is_validation",
-        validationTol=max(boosting.min_gain, boosting.learning_rate / n_groups),
-    )
-
-
-def fit_boosted(rows: DataFrame, task: Task, boosting: Boosting) -> GBTClassificationModel:
-    """Fit on all rows, for as many rounds as help on groups that a trial fit did not see."""
-    draw = F.xxhash64(GROUP, F.lit(boosting.seed))
+    draw = F.xxhash64(task.keys[0], F.lit(boosting.seed))
     is_validation = F.pmod(draw, F.lit(VALIDATION_ONE_IN)) == 0
-    with training_examples(rows, task) as examples:
-        rounds = boosting.max_rounds
-        if boosting.min_gain is not None:
-            rounds = fit_until_plateau(examples, is_validation, boosting).getNumTrees
-        return fit_rounds(examples, boosting, rounds)
+    complete = complete_rows(rows, task)
+    train, valid = complete.where(~is_validation), complete.where(is_validation)
+    if train.isEmpty() or valid.isEmpty():
+        return boosting.max_rounds
+    return fit_with_patience(train, valid, task, boosting).best_round
 
 
 def fit_with_patience(

@@ -63,16 +63,20 @@ def fit_sigmoid(rows: DataFrame, p: str, y: str) -> Sigmoid:
     return Sigmoid(float(line.coefficients[0]), line.intercept)
 
 
-def fit_isotonic(rows: DataFrame, p: str, y: str) -> IsotonicRegressionModel:
+def fit_isotonic(
+    rows: DataFrame, p: str, y: str, weight: str | None = None
+) -> IsotonicRegressionModel:
     """The non-decreasing function of ``p`` that is closest to ``y`` in squared error.
 
     Tree scores take few distinct values, and MLlib sends all rows of one value to one task. The
     rows are therefore reduced to a weighted win rate per value first.
     """
+    counts_as = F.col(weight) if weight else F.lit(1.0)
+    total = F.sum(counts_as)
     rates = (
         rows.dropna(subset=[p, y])
         .groupBy(F.col(p).cast("double").alias("_score"))
-        .agg(F.avg(y).alias(LABEL), F.count("*").cast("double").alias(WEIGHT))
+        .agg((F.sum(counts_as * F.col(y)) / total).alias(LABEL), total.alias(WEIGHT))
     )
     return IsotonicRegression(
         featuresCol="_score", labelCol=LABEL, weightCol=WEIGHT, predictionCol="_rate"

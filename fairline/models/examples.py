@@ -1,5 +1,6 @@
 """Turning table rows into what MLlib learns from, and its output back into a column."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,11 +13,11 @@ from pyspark.sql import functions as F
 from fairline.functions.thresholds import DECIMALS
 
 FEATURES = "_features"
-GROUP = "_group"
 LABEL = "_label"
 WEIGHT = "_weight"
 PROBABILITY = "_probability"
-ROWS_PER_PARTITION = 25_000
+# Merging one more partition's statistics costs a fit about as much as scanning this many rows.
+PARTITION_COST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,28 +40,38 @@ def assemble_features(inputs: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*values))
 
 
+def complete_rows(rows: DataFrame, task: Task) -> DataFrame:
+    return rows.dropna(subset=[*task.inputs, task.label])
+
+
+def content_key(rows: DataFrame, task: Task) -> str:
+    """A name for all that a fit sees of the rows, whatever their order."""
+    seen = [*task.keys, task.label, *[F.round(name, DECIMALS) for name in task.inputs]]
+    row_hash = F.xxhash64(*seen, task.weight or F.lit(1.0)).cast("decimal(38, 0)")
+    return "{}_{}".format(*rows.agg(F.count("*"), F.sum(row_hash)).first())
+
+
 @contextmanager
-def training_examples(rows: DataFrame, task: Task, also: Sequence[str] = ()) -> Iterator[DataFrame]:
+def training_examples(rows: DataFrame, task: Task) -> Iterator[DataFrame]:
     """The complete rows as feature vectors, cached for the length of an iterative fit.
 
-    Row sampling depends on the order of rows, and split points on the last bits of the inputs.
-    Both are fixed here, so the same rows always give the same model.
+    Row sampling depends on the partitions and their order, and split points on the last bits of
+    the inputs. All are fixed by the rows alone, so no session setting changes the model.
     """
-    complete = rows.dropna(subset=[*task.inputs, task.label])
+    complete = complete_rows(rows, task)
     n_rows = complete.count()
     if n_rows == 0:
         raise ValueError(f"No row has all of {', '.join([*task.inputs, task.label])} to train on.")
-    most_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_partitions = math.isqrt(n_rows // PARTITION_COST_ROWS) + 1
     columns = {
-        GROUP: F.col(task.keys[0]),
         FEATURES: assemble_features([F.round(name, DECIMALS) for name in task.inputs]),
         LABEL: F.col(task.label).cast("double"),
         WEIGHT: F.col(task.weight) if task.weight else F.lit(1.0),
     }
     examples = (
-        complete.repartition(min(most_partitions, n_rows // ROWS_PER_PARTITION + 1), *task.keys)
+        complete.repartition(n_partitions, *task.keys)
         .sortWithinPartitions(*task.keys)
-        .select(*also, *[value.alias(name) for name, value in columns.items()])
+        .select(*[value.alias(name) for name, value in columns.items()])
         .persist()
     )
     try:

@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fairline.functions.betting import AWAY, HOME, won
 from fairline.functions.probability import cross_entropy, squared_error
+from fairline.functions.thresholds import DECIMALS
+from fairline.operators.keyed import GAME
 from fairline.operators.series import with_sums_before
 from fairline.sources.scratch import materialize
 
@@ -32,6 +35,21 @@ def probability_metrics(rows: DataFrame, p: str, y: str, by: Sequence[str] = ())
     )
 
 
+def rank_books(forecasts: DataFrame, results: DataFrame) -> DataFrame:
+    """Each book's ``probability_metrics`` for ``p_home``, with its ``accuracy_rank`` in its league.
+
+    Only games won by exactly HOME or AWAY count, since a two-way price says nothing of a draw. The
+    lowest Brier score ranks first, and ties go by name. The window sees one row per book.
+    """
+    decided = results.where(F.col("winner").isin(HOME, AWAY))
+    scored = forecasts.join(decided, list(GAME)).withColumns(
+        {"p": F.round("p_home", DECIMALS), "y": won(F.lit(HOME), F.col("winner"))}
+    )
+    best_first = Window.partitionBy("league").orderBy(F.round("brier", DECIMALS), "book")
+    measured = probability_metrics(scored, "p", "y", by=["league", "book"])
+    return measured.withColumn("accuracy_rank", F.row_number().over(best_first))
+
+
 def approx_auc(
     rows: DataFrame,
     p: str,
@@ -43,7 +61,7 @@ def approx_auc(
     """``n_rows``, ``n_positive`` and an ``auc`` within ``tolerance``, from a histogram of scores.
 
     Only pairs that share a bin can be misjudged, each by at most a half, so the histogram knows
-    its own worst error. Should the scores crowd together beyond that, they are ranked exactly.
+    its own worst error. Only a group whose scores crowd together beyond that is ranked exactly.
     """
     labelled = rows.dropna(subset=[p, y])
     figures = [
@@ -62,9 +80,14 @@ def approx_auc(
         .groupBy(*by)
         .agg(*figures, _share_of_pairs(in_doubt).alias("worst_error"))
     )
-    if estimate.where(F.col("worst_error") > tolerance).isEmpty():
-        return estimate.drop("worst_error")
-    return _ranked_scores(labelled, p, y, by).groupBy(*by).agg(*figures)
+    too_rough = F.coalesce(F.col("worst_error") > tolerance, F.lit(False))
+    settled, crowded = estimate.where(~too_rough).drop("worst_error"), estimate.where(too_rough)
+    if crowded.isEmpty():
+        return settled
+    group = F.struct(*by)
+    groups = crowded.select(group.alias("_group"))
+    doubtful = labelled.join(groups, group == F.col("_group"), "left_semi")
+    return settled.union(_ranked_scores(doubtful, p, y, by).groupBy(*by).agg(*figures))
 
 
 def _ranked_scores(rows: DataFrame, p: str, y: str, by: Sequence[str]) -> DataFrame:

@@ -3,22 +3,22 @@
 The functions read their input several times, so it should be a stored or materialized table.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
-from statistics import mean
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fairline.concurrency import run_together
 from fairline.functions.betting import AWAY, HOME, won
-from fairline.models.boosting import Boosting, fit_boosted, fit_rounds, fit_until_plateau
+from fairline.models.boosting import Boosting, Ensemble, fit_boosted, helpful_rounds
 from fairline.models.calibration import fit_isotonic, fit_sigmoid
 from fairline.models.examples import Task, on_own_columns, training_examples
 from fairline.models.splits import HOLDOUT, TRAIN, stratified_folds, stratified_holdout
-from fairline.models.win_model import CalibratedFold, Classifier, WinModel
+from fairline.models.win_model import CalibratedFold, WinModel, part_names
 from fairline.operators.inplay import INPLAY_INPUTS
 from fairline.operators.keyed import GAME, join_lookup
 from fairline.operators.market import MARKET_INPUTS
@@ -48,6 +48,7 @@ INPLAY_BOOSTING = Boosting(
     row_share=0.8,
 )
 CALIBRATION_FOLDS = 3
+CALIBRATION_DECIMALS = 4
 
 
 class Trained(NamedTuple):
@@ -60,25 +61,25 @@ class Trained(NamedTuple):
 def fit_market_model(features: DataFrame, boosting: Boosting = MARKET_BOOSTING) -> WinModel:
     """Boosted trees on market features, calibrated without spending any rows on it.
 
-    Each of three folds calibrates a model fitted on the other two, and tells it when to stop. The
-    model on all rows then runs for as many rounds as those did on average.
+    Each of three folds calibrates a model fitted on the other two, and has no say in that fit.
+    These models and the one on all rows run at full length, side by side.
     """
     task = MARKET_TASK
     folded = materialize(
         stratified_folds(features, [task.label], task.keys, CALIBRATION_FOLDS, boosting.seed)
     )
 
-    def fit_without(fold: int) -> CalibratedFold:
-        held_out = F.col("fold") == fold
-        classifier = fit_until_plateau(examples, held_out, boosting)
-        scored = WinModel(task.inputs, classifier).score(folded.where(held_out))
-        return CalibratedFold(classifier, fit_isotonic(scored, "p_raw", task.label))
+    def calibrate(ensemble: Ensemble, held_out: Column) -> CalibratedFold:
+        scored = WinModel(task.inputs, ensemble.model).score(folded.where(held_out))
+        return CalibratedFold(ensemble.model, fit_isotonic(scored, "p_raw", task.label))
 
-    with training_examples(folded, task, also=["fold"]) as examples:
-        jobs = [partial(fit_without, fold + 1) for fold in range(CALIBRATION_FOLDS)]
-        folds = run_together(features.sparkSession, jobs)
-        rounds = round(mean(fold.classifier.getNumTrees for fold in folds))
-        return WinModel(task.inputs, fit_rounds(examples, boosting, rounds), tuple(folds))
+    spark = features.sparkSession
+    folds = [F.col("fold") == fold + 1 for fold in range(CALIBRATION_FOLDS)]
+    parts = [folded, *[folded.where(~held_out) for held_out in folds]]
+    ensembles = run_together(spark, [partial(fit_boosted, rows, task, boosting) for rows in parts])
+    calibrations = [partial(calibrate, *pair) for pair in zip(ensembles[1:], folds)]
+    calibrated = tuple(run_together(spark, calibrations))
+    return replace(_recorded(ensembles, folded, task), folds=calibrated)
 
 
 def fit_team_model(teams: DataFrame, boosting: Boosting = TEAM_BOOSTING) -> Trained:
@@ -86,8 +87,8 @@ def fit_team_model(teams: DataFrame, boosting: Boosting = TEAM_BOOSTING) -> Trai
     task = TEAM_TASK
     labelled = teams.where(F.col(task.label).isin(0, 1))
     rows = materialize(stratified_holdout(labelled, [task.label], task.keys, seed=boosting.seed))
-    classifier = fit_boosted(_part(rows, TRAIN), task, boosting)
-    return Trained(_calibrated_on_holdout(classifier, rows, task), rows)
+    model = _recorded([fit_boosted(_part(rows, TRAIN), task, boosting)], rows, task)
+    return Trained(_calibrated_on_holdout(model, rows, task), rows)
 
 
 def fit_matchup_model(form: DataFrame) -> Trained:
@@ -100,37 +101,72 @@ def fit_matchup_model(form: DataFrame) -> Trained:
     rows = materialize(stratified_holdout(complete, [task.label], task.keys))
     with training_examples(_part(rows, TRAIN), task) as examples:
         classifier = on_own_columns(LogisticRegression()).fit(examples)
-    return Trained(_calibrated_on_holdout(classifier, rows, task), rows)
+    return Trained(_calibrated_on_holdout(WinModel(task.inputs, classifier), rows, task), rows)
 
 
 def fit_inplay_model(
     features: DataFrame, results: DataFrame, boosting: Boosting = INPLAY_BOOSTING
 ) -> Trained:
-    """Boosted trees on one league's rolling in-play features, with whole games held out.
+    """Boosted trees on one league's rolling in-play features, with whole games held out."""
+    held_out = partial(stratified_holdout, seed=boosting.seed)
+    rows = _inplay_rows(features, results, held_out)
+    return Trained(_fit_inplay(_part(rows, TRAIN), rows, boosting), rows)
+
+
+def score_inplay_out_of_fold(
+    features: DataFrame, results: DataFrame, boosting: Boosting = INPLAY_BOOSTING
+) -> DataFrame:
+    """The in-play training rows in two ``fold``s of games, each scored by a model of the other."""
+    rows = _inplay_rows(features, results, partial(stratified_folds, seed=boosting.seed))
+
+    def score(fold: int) -> DataFrame:
+        own = F.col("fold") == fold
+        return _fit_inplay(rows.where(~own), rows, boosting).score(rows.where(own))
+
+    first, second = run_together(rows.sparkSession, [partial(score, fold) for fold in (1, 2)])
+    return materialize(first.union(second))
+
+
+def _inplay_rows(features: DataFrame, results: DataFrame, split: Callable) -> DataFrame:
+    """The complete ticks of decided games, with their outcome and what ``split`` gives their game.
 
     A game has one outcome however often it is quoted, so its ticks share a weight of 1. Otherwise
-    the model would mostly learn how the showcase game ended.
+    a model would mostly learn how the showcase game ended.
     """
     task = INPLAY_TASK
     complete = features.dropna(subset=list(task.inputs)).where(F.col("runner").isin(HOME, AWAY))
     winners = results.where(F.col("winner").isin(HOME, AWAY)).select(*GAME, "winner")
     weights = complete.groupBy(*GAME).agg((1 / F.count("*")).alias(task.weight))
-    games = materialize(weights.join(winners, list(GAME)))
-    games = stratified_holdout(games, ["league"], ["game_id"], seed=boosting.seed)
-    outcome = won(F.col("runner"), F.col("winner")).alias(task.label)
-    rows = materialize(
-        join_lookup(complete, games, GAME).select(
-            *task.keys, "runner", *task.inputs, outcome, task.weight, "split"
-        )
-    )
-    return Trained(WinModel(task.inputs, fit_boosted(_part(rows, TRAIN), task, boosting)), rows)
+    games = split(materialize(weights.join(winners, list(GAME))), ["league"], ["game_id"])
+    outcome = won(F.col("runner"), F.col("winner"))
+    labelled = join_lookup(complete, games, GAME).withColumn(task.label, outcome)
+    return materialize(labelled.drop("winner"))
+
+
+def _fit_inplay(train: DataFrame, rows: DataFrame, boosting: Boosting) -> WinModel:
+    """Boost for as long as it helps on an inner split, then calibrate on the same training rows.
+
+    MLlib steps along plain gradients, which fade near 0 and 1. When the middle is at its best, long
+    shots still get twice their chance, and would all look worth a bet. The isotonic map mends that.
+    """
+    task = INPLAY_TASK
+    ensemble = fit_boosted(train, task, boosting, helpful_rounds(train, task, boosting))
+    model = _recorded([ensemble], rows, task)
+    scored = model.score(train).withColumn("p_raw", F.round("p_raw", CALIBRATION_DECIMALS))
+    return replace(model, isotonic=fit_isotonic(scored, "p_raw", task.label, task.weight))
 
 
 def _part(rows: DataFrame, split: str) -> DataFrame:
     return rows.where(F.col("split") == split)
 
 
-def _calibrated_on_holdout(classifier: Classifier, rows: DataFrame, task: Task) -> WinModel:
-    model = WinModel(task.inputs, classifier)
+def _recorded(ensembles: Sequence[Ensemble], rows: DataFrame, task: Task) -> WinModel:
+    """The first ensemble as a model, with the records of all: its own, then those of the folds."""
+    parts = dict(zip(part_names(len(ensembles) - 1), [each.record for each in ensembles]))
+    record = {"n_rows": rows.count(), "parts": parts}
+    return WinModel(task.inputs, ensembles[0].model, record=record)
+
+
+def _calibrated_on_holdout(model: WinModel, rows: DataFrame, task: Task) -> WinModel:
     scored = materialize(model.score(_part(rows, HOLDOUT)).select("p_raw", task.label))
     return replace(model, sigmoid=fit_sigmoid(scored, "p_raw", task.label))

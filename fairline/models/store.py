@@ -38,9 +38,12 @@ class ModelStore:
             raise MissingModelError(f"League {league} has no {name} model in {self.root}.")
         return WinModel.load(self.spark, folder)
 
+    def has(self, league: str, name: str) -> bool:
+        return self._current(league, name) is not None
+
     def leagues_with(self, name: str) -> list[str]:
         leagues = [entry.name for entry in files.list_folder(self.spark, self.root)]
-        return [league for league in leagues if self._current(league, name)]
+        return [league for league in leagues if self.has(league, name)]
 
     def next_folder(self, league: str, name: str) -> str:
         newest = max((int(version.name) for version in self._versions(league, name)), default=0)

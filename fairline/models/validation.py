@@ -1,5 +1,6 @@
 """Honest estimates of a boosted model: on other folds, and on later years."""
 
+from dataclasses import asdict
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -12,13 +13,13 @@ from fairline.models.boosting import (
     Boosting,
     Stopped,
     fit_boosted,
-    fit_until_plateau,
     fit_with_patience,
+    helpful_rounds,
 )
-from fairline.models.examples import Task, training_examples
+from fairline.models.examples import Task
 from fairline.models.metrics import probability_metrics
 from fairline.models.splits import stratified_folds
-from fairline.models.win_model import WinModel
+from fairline.models.win_model import FINAL, WinModel
 from fairline.sources.scratch import materialize
 
 MEAN = "mean"
@@ -33,20 +34,16 @@ class CrossValidation(NamedTuple):
 
 
 def cross_validate(
-    rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2, patient: bool = True
+    rows: DataFrame, task: Task, boosting: Boosting, folds: int = 2
 ) -> CrossValidation:
     """Score each stratified fold, uncalibrated, with a model fitted on the others.
 
-    The fold's own loss stops that model: by patience, or else at the first plateau.
+    The fold's own loss stops that model, by patience.
     """
     folded = materialize(stratified_folds(rows, [task.label], task.keys, folds, boosting.seed))
 
     def fit_without(fold: int) -> WinModel:
-        if patient:
-            return WinModel(task.inputs, validate_on_fold(folded, fold, task, boosting).model)
-        marked = folded.withColumn("held_out", F.col("fold") == fold)
-        with training_examples(marked, task, also=["held_out"]) as examples:
-            return WinModel(task.inputs, fit_until_plateau(examples, F.col("held_out"), boosting))
+        return stopped_model(validate_on_fold(folded, fold, task, boosting), task, boosting)
 
     jobs = [partial(fit_without, fold + 1) for fold in range(folds)]
     models = dict(enumerate(run_together(rows.sparkSession, jobs), start=1))
@@ -77,6 +74,12 @@ def validate_on_fold(folded: DataFrame, fold: int, task: Task, boosting: Boostin
     return fit_with_patience(folded.where(~held_out), folded.where(held_out), task, boosting)
 
 
+def stopped_model(fit: Stopped, task: Task, boosting: Boosting) -> WinModel:
+    """The trees up to the best round, with a record of their settings and number."""
+    record = {"parts": {FINAL: asdict(boosting) | {"n_trees": fit.best_round}}}
+    return WinModel(task.inputs, fit.model, record=record)
+
+
 def loss_curve(spark: SparkSession, fit: Stopped) -> DataFrame:
     """A stopped fit's training and validation log loss, one row per boosting round."""
     round_no = F.col("index") + 1
@@ -98,6 +101,7 @@ def walk_forward_scores(
     """Score each league's years with models that saw only that league's earlier years.
 
     Adds ``test_year``, ``n_train`` and ``p_hat``. A year whose past lacks a class is left out.
+    Each model's length is chosen by patience, on an inner split of its own training years.
     """
     dated = materialize(rows.withColumn("test_year", utc_year(F.col(time))))
     label = F.col(task.label)
@@ -112,7 +116,9 @@ def walk_forward_scores(
 
     def score_year(league: str, year: int, n_train: int) -> DataFrame:
         own = dated.where(F.col("league") == league)
-        classifier = fit_boosted(own.where(F.col("test_year") < year), task, boosting)
+        earlier = own.where(F.col("test_year") < year)
+        rounds = helpful_rounds(earlier, task, boosting)
+        classifier = fit_boosted(earlier, task, boosting, rounds).model
         scored = WinModel(task.inputs, classifier).score(own.where(F.col("test_year") == year))
         return scored.select(*dated.columns, F.lit(n_train).cast("long").alias("n_train"), "p_hat")
 

@@ -1,7 +1,7 @@
 """A fitted classifier with its calibrator and the names of its inputs."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import and_
 from typing import NamedTuple
@@ -19,6 +19,8 @@ from fairline.sources import files
 Classifier = GBTClassificationModel | LogisticRegressionModel
 
 MANIFEST = "manifest.json"
+FINAL = "final"
+_ISOTONIC_PATH = "calibrator/isotonic"
 _PART_TYPES = {
     kind.__name__: kind
     for kind in (GBTClassificationModel, LogisticRegressionModel, IsotonicRegressionModel)
@@ -41,13 +43,21 @@ class WinModel:
     """Scores rows with ``p_raw``, the classifier's own probability, and the calibrated ``p_hat``.
 
     ``p_hat`` is the mean over the calibrated ``folds`` if there are any, and otherwise the
-    ``sigmoid`` of ``p_raw``. A model trained without calibration has neither.
+    ``sigmoid`` or ``isotonic`` map of ``p_raw``. A model trained without calibration has none of
+    these. ``record`` tells how the model was made, and is saved with it.
     """
 
     inputs: tuple[str, ...]
     classifier: Classifier
     folds: tuple[CalibratedFold, ...] = ()
     sigmoid: Sigmoid | None = None
+    isotonic: IsotonicRegressionModel | None = None
+    record: dict = field(default_factory=dict)
+
+    def classifiers(self) -> dict[str, Classifier]:
+        """Each classifier by the name of its part."""
+        parts = [self.classifier, *[fold.classifier for fold in self.folds]]
+        return dict(zip(part_names(len(self.folds)), parts))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add both scores, taking the inputs by name. A row with a missing input scores null."""
@@ -61,6 +71,9 @@ class WinModel:
         for vote, fold in zip(votes, self.folds):
             scored = with_probability(scored, fold.classifier, vote)
             scored = apply_isotonic(scored, fold.isotonic, vote, vote)
+        if self.isotonic:
+            votes = ["_mapped"]
+            scored = apply_isotonic(scored, self.isotonic, "_raw", "_mapped")
 
         p_raw = p_hat = F.col("_raw")
         if votes:
@@ -74,6 +87,8 @@ class WinModel:
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write into a new folder. The manifest comes last, so a half-saved model never loads."""
         parts = {"model": self.classifier}
+        if self.isotonic:
+            parts[_ISOTONIC_PATH] = self.isotonic
         for i, fold in enumerate(self.folds):
             parts |= dict(zip(_fold_paths(i), fold))
         run_together(
@@ -84,6 +99,7 @@ class WinModel:
             "parts": {path: type(part).__name__ for path, part in parts.items()},
             "folds": len(self.folds),
             "sigmoid": self.sigmoid,
+            "record": self.record,
         }
         files.write_line(spark, f"{folder}/{MANIFEST}", json.dumps(manifest))
 
@@ -102,7 +118,13 @@ class WinModel:
         parts = dict(zip(kinds, run_together(spark, loads)))
         folds = [CalibratedFold(*map(parts.get, _fold_paths(i))) for i in range(manifest["folds"])]
         sigmoid = manifest["sigmoid"] and Sigmoid(*manifest["sigmoid"])
-        return cls(tuple(manifest["inputs"]), parts["model"], tuple(folds), sigmoid)
+        calibration = tuple(folds), sigmoid, parts.get(_ISOTONIC_PATH)
+        record = manifest.get("record", {})
+        return cls(tuple(manifest["inputs"]), parts["model"], *calibration, record)
+
+
+def part_names(n_folds: int) -> list[str]:
+    return [FINAL, *[f"fold_{number}" for number in range(1, n_folds + 1)]]
 
 
 def _fold_paths(index: int) -> tuple[str, str]:

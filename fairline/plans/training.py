@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,8 +13,14 @@ from fairline.desk import Desk
 from fairline.models import recipes, store
 from fairline.models.boosting import Boosting
 from fairline.models.splits import stratified_folds
-from fairline.models.validation import MEAN, cross_validate, loss_curve, validate_on_fold
-from fairline.models.win_model import WinModel
+from fairline.models.validation import (
+    MEAN,
+    cross_validate,
+    loss_curve,
+    stopped_model,
+    validate_on_fold,
+)
+from fairline.models.win_model import FINAL
 from fairline.operators.audits import label_profile
 from fairline.operators.history import played_games, team_form
 from fairline.sources import tables
@@ -21,26 +28,34 @@ from fairline.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+MEAN_FIGURES = {"brier": "brier_mean", "log_loss": "logloss_mean", "auc": "auc_mean"}
+RECORD_SCHEMA = (
+    "league string, part string, n_trees int, learning_rate double, min_leaf_rows int, "
+    "row_share double, input_share double, seed int, most_leaves int, n_rows bigint, "
+    "n_fitted bigint, loss_30 double, loss_all double, brier_mean double, logloss_mean double, "
+    "auc_mean double"
+)
+
 
 def train_market_model(
     desk: Desk, league: str, boosting: Boosting = recipes.MARKET_BOOSTING, validate: bool = True
 ) -> None:
     """Fit, calibrate and save the league's market model from its pregame features.
 
-    With ``validate``, a two-fold cross-validation runs alongside, stopping as the saved model
-    does, and its figures go to the run log. It has no influence on the saved model.
+    With ``validate``, a two-fold cross-validation runs alongside. It has no influence on the saved
+    model, but its mean figures go into that model's record and the run log.
     """
     features = desk.warehouse.read(tables.PREGAME_FEATURES, league)
-
-    def fit_and_save() -> str:
-        return desk.models.save(recipes.fit_market_model(features, boosting), league, store.MARKET)
-
+    fit = partial(recipes.fit_market_model, features, boosting)
     if not validate:
-        fit_and_save()
+        desk.models.save(fit(), league, store.MARKET)
         return
-    measure = partial(cross_validate, features, recipes.MARKET_TASK, boosting, patient=False)
+    measure = partial(cross_validate, features, recipes.MARKET_TASK, boosting)
     count = partial(_log_class_balance, features, league)
-    folder, validation, _ = run_together(desk.spark, [fit_and_save, measure, count])
+    model, validation, _ = run_together(desk.spark, [fit, measure, count])
+    means = _mean_figures(validation.metrics).select(*MEAN_FIGURES.values()).first().asDict()
+    validated = replace(model, record=model.record | {"validation": means})
+    folder = desk.models.save(validated, league, store.MARKET)
     _log_run(desk, league, boosting, validation.metrics, folder)
 
 
@@ -72,7 +87,7 @@ def trace_market_boosting(
     features = desk.warehouse.read(tables.PREGAME_FEATURES, league)
     halves = materialize(stratified_folds(features, [task.label], task.keys, 2, boosting.seed))
     fit = validate_on_fold(halves, 2, task, boosting)
-    desk.models.save(WinModel(task.inputs, fit.model), league, store.MARKET_STOPPED)
+    desk.models.save(stopped_model(fit, task, boosting), league, store.MARKET_STOPPED)
     return loss_curve(desk.spark, fit)
 
 
@@ -106,6 +121,27 @@ def train_inplay_model(
     return trained.rows
 
 
+def release_record(desk: Desk, league: str, name: str) -> DataFrame:
+    """What the league's current boosted model of that name is made of: a row per ensemble.
+
+    Trees are counted in the model as it loads. All else is the record that was saved with it, in
+    which the cross-validation figures, if any, belong to the final part.
+    """
+    model = desk.models.load(league, name)
+    rows = [
+        {
+            **model.record["parts"][part],
+            **(model.record.get("validation", {}) if part == FINAL else {}),
+            "league": league,
+            "part": part,
+            "n_trees": trees.getNumTrees,
+            "n_rows": model.record.get("n_rows"),
+        }
+        for part, trees in model.classifiers().items()
+    ]
+    return desk.spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
 def _log_class_balance(features: DataFrame, league: str) -> None:
     for row in label_profile(features, league, recipes.MARKET_TASK.label).collect():
         log.info("%s: %d of %d rows have label %s", league, row.n_rows, row.n_total, row.label)
@@ -128,9 +164,10 @@ def _log_run(desk: Desk, league: str, boosting: Boosting, metrics: DataFrame, fo
         "seed": boosting.seed,
         "artifact_path": folder,
     }
-    run = (
-        metrics.where(F.col("fold") == MEAN)
-        .withColumnsRenamed({"brier": "brier_mean", "log_loss": "logloss_mean", "auc": "auc_mean"})
-        .withColumns({name: F.lit(value) for name, value in settings.items()})
-    )
+    constants = {name: F.lit(value) for name, value in settings.items()}
+    run = _mean_figures(metrics).withColumns(constants)
     warehouse.append(tables.TRAINING_RUNS, run, batch=str(run_no))
+
+
+def _mean_figures(metrics: DataFrame) -> DataFrame:
+    return metrics.where(F.col("fold") == MEAN).withColumnsRenamed(MEAN_FIGURES)

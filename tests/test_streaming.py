@@ -1,3 +1,6 @@
+import json
+import os
+import time
 from functools import partial
 from pathlib import Path
 
@@ -6,25 +9,41 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pytest import approx
 
+from fairline.models import recipes, store
+from fairline.models.boosting import Boosting, fit_boosted
+from fairline.models.win_model import WinModel
 from fairline.operators.inplay import INPLAY_INPUTS
-from fairline.sources import landing, tables
+from fairline.sources import landing, tables, vendor
 from fairline.sources.warehouse import Warehouse
 from fairline.streaming import inplay, labels, odds, ticks
 from tests import inplay_feed
-from tests.helpers import START, tuples, write_file
+from tests.helpers import START, at, files_holding, tuples, unreadable, write_file
 from tests.odds_service import payload, quoted_game
 
 FEED = inplay_feed.flawed_feed()
 
 
 @pytest.fixture
-def deliver(spark, frame, tmp_path):
+def land_files(frame, tmp_path):
+    """Lands rows of a feed, in files that are stamped some days back."""
+
+    def run(feed, rows, days_old=0):
+        folder = Path(feed.path(f"{tmp_path}/landed"))
+        before = set(folder.glob("*.parquet"))
+        frame(feed.schema, rows).coalesce(2).write.parquet(str(folder), mode="append")
+        for file in set(folder.glob("*.parquet")) - before:
+            stamp(file, days_old)
+
+    return run
+
+
+@pytest.fixture
+def deliver(spark, land_files, tmp_path):
     """Lands rows of a feed, then starts a stream on that feed and lets it catch up and stop."""
 
-    def run(feed, start, rows):
-        landed = f"{tmp_path}/landed"
-        frame(feed.schema, rows).coalesce(2).write.parquet(feed.path(landed), mode="append")
-        start(feed.stream(spark, landed)).awaitTermination()
+    def run(feed, start, rows, days_old=0):
+        land_files(feed, rows, days_old)
+        start(feed.stream(spark, f"{tmp_path}/landed")).awaitTermination()
 
     return run
 
@@ -38,6 +57,11 @@ def naming(frame):
     }
 
 
+def stamp(file, days_old):
+    moment = time.time() - days_old * 86_400
+    os.utime(file, (moment, moment))
+
+
 def forget_last_commit(desk):
     """Leave the stream as a kill just before the end of its last batch would."""
     [commits] = Path(desk.warehouse.root).rglob("commits")
@@ -58,6 +82,23 @@ def test_every_payload_is_appended_once(desk, deliver, naming):
     assert tuples(history, "payload_id", "league", "home_team") == [(1, "L", "A"), (3, "L", "A")]
 
 
+def test_a_month_old_file_is_still_taken(desk, deliver, naming):
+    start = partial(odds.stream_quote_history, desk, **naming)
+    for number, days_old in ((1, 0), (2, 30)):
+        deliver(landing.ODDS_PAYLOADS, start, [payload(number, [quoted_game("A", "B")])], days_old)
+    assert tuples(desk.warehouse.read(tables.QUOTE_HISTORY), "payload_id") == [(1,), (2,)]
+
+
+def test_a_month_old_response_is_still_taken(desk, naming):
+    folder = f"{desk.vendor_folder('L')}/responses"
+    for name, days_old in (("1.json", 0), ("2.json", 30)):
+        write_file(folder, name, json.dumps([quoted_game("A", "B")]))
+        stamp(f"{folder}/{name}", days_old)
+        responses = vendor.read_responses(desk.spark, desk.vendors, streaming=True)
+        odds.stream_quote_history(desk, responses, **naming).awaitTermination()
+    assert tuples(desk.warehouse.read(tables.QUOTE_HISTORY), "payload_id") == [(1,), (2,)]
+
+
 def test_only_a_newer_successful_fetch_replaces_a_leagues_quotes(desk, deliver, naming):
     def shown_after(*payloads):
         deliver(
@@ -120,6 +161,32 @@ def test_a_correction_relabels_its_game_and_a_stale_report_does_not(desk, delive
     assert labels_after((7, "L", "a"), (4, "L", "b", 9, 2)) == [("a", None, 7), ("b", 0, 5)]
 
 
+def test_a_game_first_quoted_after_the_stream_starts_is_labelled(desk, land_files, frame, tmp_path):
+    def store_snapshots(games):
+        rows = [("L", game, START, "HOME", 0.5, 0.5, 0.0, 0.0, 60.0) for game in games]
+        table = tables.SNAPSHOT_FEATURES
+        desk.warehouse.replace(table, frame(table.schema, rows))
+
+    store_snapshots("a")
+    land_files(landing.GAME_RESULTS, [(1, "L", "a", 2, 1)])
+    reports = landing.GAME_RESULTS.stream(desk.spark, f"{tmp_path}/landed")
+    stream = labels.stream_labels(desk, reports, every="0 seconds")
+    try:
+        stream.processAllAvailable()
+        store_snapshots("ab")
+        land_files(landing.GAME_RESULTS, [(2, "L", "b", 1, 2)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert tuples(desk.warehouse.read(tables.LABELS), "game_id", "y") == [("a", 1), ("b", 0)]
+
+
+def assert_features_of_the_whole_feed(desk):
+    expected = inplay_feed.expected_features(inplay_feed.on_time(FEED), idle_seconds=120)
+    found = tuples(desk.warehouse.read(tables.LIVE_INPLAY_FEATURES), "tick_seq", *INPLAY_INPUTS)
+    assert found == [approx((number, *expected[number])) for number in sorted(expected)]
+
+
 def test_rolling_features_carry_over_batches_stops_and_repeats(desk, deliver, monkeypatch):
     land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_features, desk, "L"))
     land(FEED[:300])
@@ -129,9 +196,46 @@ def test_rolling_features_carry_over_batches_stops_and_repeats(desk, deliver, mo
     land(FEED[310:320])
     forget_last_commit(desk)
     land(FEED[320:])
-    expected = inplay_feed.expected_features(inplay_feed.on_time(FEED), idle_seconds=120)
-    found = tuples(desk.warehouse.read(tables.LIVE_INPLAY_FEATURES), "tick_seq", *INPLAY_INPUTS)
-    assert found == [approx((number, *expected[number])) for number in sorted(expected)]
+    assert_features_of_the_whole_feed(desk)
+
+
+def test_a_backlog_with_reversed_stamps_is_one_batch_in_tick_order(desk, land_files, deliver):
+    for days_old, first in enumerate(range(0, 600, 200)):
+        land_files(landing.INPLAY_TICKS, FEED[first : first + 200], 10 * days_old)
+    start = partial(inplay.stream_inplay_features, desk, "L")
+    deliver(landing.INPLAY_TICKS, start, FEED[600:], days_old=30)
+    assert_features_of_the_whole_feed(desk)
+    with pytest.raises(StreamingQueryException, match="Tick 1 of game hot landed after"):
+        deliver(landing.INPLAY_TICKS, start, [(1, START, "hot", "ML", "H", 2.0)])
+
+
+def test_a_batch_with_one_live_series_touches_only_its_part_of_the_state(desk, deliver):
+    land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_features, desk, "L"))
+    land([(number, START, game, "ML", "H", 2.0) for number, game in enumerate(["live", "a", "b"])])
+    state = desk.warehouse.read(tables.recent_ticks_of(tables.LIVE_INPLAY_FEATURES))
+    with unreadable(files_holding(state.where("game_id <> 'live'"))):
+        land([(9, at(seconds=5), "live", "ML", "H", 2.5)])
+    features = desk.warehouse.read(tables.LIVE_INPLAY_FEATURES)
+    assert tuples(features, "tick_seq", "odds_diff")[-1] == (9, 0.5)
+
+
+def test_signals_are_those_of_the_whole_feed_after_stops_and_repeats(desk, deliver, frame):
+    features = inplay_feed.expected_features(inplay_feed.on_time(FEED), idle_seconds=120)
+    schema = ", ".join(["tick_seq long", *[f"{name} double" for name in INPLAY_INPUTS]])
+    warm = frame(schema, [(number, *values) for number, values in features.items()]).dropna()
+    examples = warm.selectExpr("*", "'g' AS game_id", "int(odds < 2.5) AS y", "1D AS weight")
+    trees, _ = fit_boosted(examples, recipes.INPLAY_TASK, Boosting(3, 0.3, max_leaves=2))
+    model = WinModel(INPLAY_INPUTS, trees)
+    desk.models.save(model, "L", store.INPLAY)
+
+    land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_signals, desk, "L"))
+    land(FEED[:350])
+    forget_last_commit(desk)
+    land(FEED[350:])
+    scored = tuples(model.score(warm.where("odds > 1")), "tick_seq", "p_hat", "odds")
+    found = tuples(desk.warehouse.read(tables.INPLAY_SIGNALS), "tick_seq", "p_hat", "is_signal")
+    assert found == [(number, approx(p), p * price - 1 >= 0.01) for number, p, price in scored]
+    assert {is_signal for *_, is_signal in found} == {True, False}
 
 
 def test_late_ticks_join_stored_sessions_and_a_repeated_batch_counts_once(desk, deliver):
