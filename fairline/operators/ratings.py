@@ -9,11 +9,10 @@ Eliminating ``home_edge`` leaves, for a season of n games with total margin m, t
     (L + penalty * I - c c' / n) rating = g - c m / n
 
 where L is the Laplacian of the graph of meetings, c counts each team's home games less its away
-games, and g sums its margins. The matrix is positive definite.
+games, and g sums its margins. The matrix is positive definite, and conjugate gradients solve it
+for all seasons at once, with every vector held as a table.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,37 +21,26 @@ from fairline.operators.keyed import join_lookup
 from fairline.sources.scratch import materialize
 
 RIDGE_PENALTY = 1.0
-# A season of up to this many teams is solved in one task, as a matrix of at most 32 MB.
-MAX_DENSE_TEAMS = 2_000
-# Larger seasons are solved iteratively, until no rating can be off by more than this.
-TOLERANCE = 1e-7
+# Iterating ends once no rating can be off by more than this.
+TOLERANCE = 1e-8
 MAX_ITERATIONS = 1_000
 
 TEAM = ["season", "team_id"]
 
 
-def team_ratings(
-    history: DataFrame, penalty: float = RIDGE_PENALTY, max_dense_teams: int = MAX_DENSE_TEAMS
-) -> DataFrame:
+def team_ratings(history: DataFrame, penalty: float = RIDGE_PENALTY) -> DataFrame:
     """One row per season and team, with ``n_games``, ``rating`` and the season's ``home_edge``."""
     meetings = materialize(_meetings(history))
     teams = meetings.groupBy(*TEAM).agg(
         *[F.sum(name).alias(name) for name in ("n_games", "home_surplus", "margin", "home_margin")]
     )
     seasons = teams.groupBy("season").agg(
-        F.count("*").alias("n_teams"),
         (F.sum("n_games") / 2).alias("season_games"),
         (F.sum("home_margin") / F.sum("n_games")).alias("mean_margin"),
     )
     target = F.col("margin") - F.col("home_surplus") * F.col("mean_margin")
-    teams = materialize(join_lookup(teams, seasons, ["season"]).withColumn("target", target))
-
-    fits_in_a_task = F.col("n_teams") <= max_dense_teams
-    ratings = _solve_directly(teams.where(fits_in_a_task), meetings, penalty)
-    if not teams.where(~fits_in_a_task).isEmpty():
-        ratings = ratings.union(_solve_iteratively(teams.where(~fits_in_a_task), meetings, penalty))
-
-    rated = materialize(teams.join(ratings, TEAM))
+    teams = join_lookup(teams, seasons, ["season"]).withColumn("residual", target)
+    rated = _solve(teams, meetings, penalty)
     explained = F.sum(F.col("home_surplus") * F.col("rating") / F.col("season_games"))
     with_edge = _with_season_totals(rated, home_edge=F.first("mean_margin") - explained)
     return with_edge.select(*TEAM, "n_games", "rating", "home_edge")
@@ -78,68 +66,54 @@ def _meetings(history: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(teams: DataFrame, meetings: DataFrame, penalty: float) -> DataFrame:
-    def solve(season: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
-        place = pd.Index(season.team_id).get_indexer
-        surplus = season.home_surplus.to_numpy(float)
-        matrix = np.diag(season.n_games + penalty)
-        matrix -= np.outer(surplus, surplus / season.season_games)
-        matrix[place(pairs.team_id), place(pairs.opponent_id)] -= pairs.n_games
-        return season[["season", "team_id"]].assign(rating=np.linalg.solve(matrix, season.target))
+def _solve(teams: DataFrame, meetings: DataFrame, penalty: float) -> DataFrame:
+    """Add the ``rating`` that brings each team's ``residual`` to 0.
 
-    pairs = join_lookup(meetings, teams.select("season").distinct(), ["season"], "left_semi")
-    by_season = teams.groupBy("season").cogroup(pairs.groupBy("season"))
-    return by_season.applyInPandas(solve, "season string, team_id bigint, rating double")
+    Residuals are scaled by the matrix's diagonal, and the iteration is in the form of Chronopoulos
+    and Gear (1989). That takes all its sums from one state, so each iteration stores only one.
+    """
+    residual, surplus = F.col("residual"), F.col("home_surplus")
+    scaled = residual / (F.col("n_games") + penalty)
+    untilted = residual - F.col("pull")
 
+    def with_pull(state: DataFrame) -> DataFrame:
+        opponents = state.select(*TEAM, scaled).toDF("season", "opponent_id", "scaled")
+        met = join_lookup(meetings, opponents, ["season", "opponent_id"])
+        pulls = met.groupBy(*TEAM).agg(F.sum(F.col("n_games") * F.col("scaled")).alias("pull"))
+        return materialize(state.join(pulls, TEAM))
 
-def _solve_iteratively(teams: DataFrame, meetings: DataFrame, penalty: float) -> DataFrame:
-    """Conjugate gradients for all seasons at once, with every vector held as a table."""
-    rating, residual, direction, product = map(
-        F.col, ("rating", "residual", "direction", "product")
-    )
-    state = teams.select(
-        *TEAM,
-        "n_games",
-        "home_surplus",
-        "season_games",
-        F.lit(0.0).alias("rating"),
-        F.col("target").alias("residual"),
-        F.col("target").alias("direction"),
-    )
-    columns = state.columns
-    error = F.sum(residual * residual)
+    zeros = ("rating", "direction", "product", "last_error", "last_step")
+    start = teams.withColumns(dict.fromkeys(zeros, F.lit(0.0)))
+    error, tilt, momentum, step = map(F.col, ("error", "tilt", "momentum", "last_step"))
+    curvature = F.col("stiffness") - tilt * tilt * F.col("season_games")
+    state = with_pull(start)
     for _ in range(MAX_ITERATIONS):
-        if state.agg(F.sqrt(error)).first()[0] <= TOLERANCE * penalty:
-            return state.select(*TEAM, "rating")
-        state = _with_season_totals(
-            materialize(_times_matrix(state, meetings, penalty)),
-            old_error=error,
-            step=_ratio(error, F.sum(direction * product)),
+        if (state.agg(F.sum(residual * residual)).first()[0] or 0) <= (TOLERANCE * penalty) ** 2:
+            return state
+        summed = _with_season_totals(
+            state,
+            error=F.sum(scaled * residual),
+            stiffness=F.sum(scaled * untilted),
+            tilt=F.sum(scaled * surplus / F.col("season_games")),
         )
-        step = F.col("step")
-        state = state.withColumns(
-            {"rating": rating + step * direction, "residual": residual - step * product}
+        turned = summed.withColumn("momentum", _ratio(error, F.col("last_error"))).withColumns(
+            {
+                "direction": scaled + momentum * F.col("direction"),
+                "product": untilted - surplus * tilt + momentum * F.col("product"),
+                "last_step": _ratio(error, curvature - momentum * _ratio(error, step)),
+                "last_error": error,
+            }
         )
-        state = _with_season_totals(state, momentum=_ratio(error, F.first("old_error")))
-        state = state.withColumn("direction", residual + F.col("momentum") * direction)
-        state = materialize(state.select(*columns))
+        moved = turned.withColumns(
+            {
+                "rating": F.col("rating") + step * F.col("direction"),
+                "residual": residual - step * F.col("product"),
+            }
+        )
+        state = with_pull(moved.select(*start.columns))
     raise ArithmeticError(f"Team ratings did not converge in {MAX_ITERATIONS} iterations.")
 
 
-def _times_matrix(state: DataFrame, meetings: DataFrame, penalty: float) -> DataFrame:
-    """Add ``product``: the system's matrix applied to ``direction``."""
-    direction, surplus = F.col("direction"), F.col("home_surplus")
-    opponents = state.select("season", F.col("team_id").alias("opponent_id"), direction)
-    pull = (
-        join_lookup(meetings, opponents, ["season", "opponent_id"])
-        .groupBy(*TEAM)
-        .agg(F.sum(F.col("n_games") * direction).alias("pull"))
-    )
-    tilted = _with_season_totals(state, tilt=F.sum(surplus * direction / F.col("season_games")))
-    product = (F.col("n_games") + penalty) * direction - F.col("pull") - surplus * F.col("tilt")
-    return tilted.join(pull, TEAM).select(*state.columns, product.alias("product"))
-
-
 def _with_season_totals(teams: DataFrame, **totals: Column) -> DataFrame:
     seasons = teams.groupBy("season").agg(*[value.alias(name) for name, value in totals.items()])
     return join_lookup(teams, seasons, ["season"])
