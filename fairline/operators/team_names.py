@@ -69,26 +69,26 @@ def typed_names(rows: DataFrame, columns: Sequence[str] = TEAM_COLUMNS) -> DataF
 def closest_teams(names: DataFrame, teams: DataFrame, cutoff: float = MIN_SIMILARITY) -> DataFrame:
     """Add each distinct typed name's most similar ``team_name`` in its league, if any is close.
 
-    ``similarity`` is that of Ratcliff and Obershelp, and ties go to the greatest name. A name
-    meets its league's teams as a few packed blocks rather than as a row per pair, and is aligned
-    only with those teams that share enough characters with it to beat the best so far.
+    ``similarity`` is that of Ratcliff and Obershelp, and ties go to the greatest name. Exact names
+    are found by a join. Any other meets its league's teams as a few packed blocks, not as a row per
+    pair, and is aligned only with those that share enough characters to beat the best so far.
     """
+    known = teams.select("league", "team_name").dropna().distinct()
+    spelt_right = known.withColumns({"typed_name": F.col("team_name"), "similarity": F.lit(1.0)})
+    key = ["league", "typed_name"]
+    looked_up = names.select(*key).join(spelt_right, key, "left")
     place = F.row_number().over(Window.partitionBy("league").orderBy("team_name"))
     blocks = (
-        teams.select("league", "team_name")
-        .dropna()
-        .distinct()
-        .withColumn("block", F.floor((place - 1) / CANDIDATES_PER_BLOCK))
+        known.withColumn("block", F.floor((place - 1) / CANDIDATES_PER_BLOCK))
         .groupBy("league", "block")
         .agg(F.collect_list("team_name").alias("candidates"))
     )
     match = _best_match(cutoff)("typed_name", "candidates").alias("match")
-    scored = join_lookup(names, blocks, ["league"], "left").select("league", "typed_name", match)
-    return last_per_key(
-        scored.select("league", "typed_name", "match.team_name", "match.similarity"),
-        ["league", "typed_name"],
-        ["similarity", "team_name"],
-    )
+    misspelt = looked_up.where(F.col("team_name").isNull())
+    scored = join_lookup(misspelt, blocks, ["league"], "left").select(*key, match)
+    matches = scored.select(*key, "match.team_name", "match.similarity")
+    closest = last_per_key(matches, key, ["similarity", "team_name"])
+    return closest.unionByName(looked_up.where(F.col("team_name").isNotNull()))
 
 
 def resolve_teams(
@@ -127,8 +127,8 @@ def _best_match(cutoff: float):
         indexed, matches = {}, []
         for typed, block in zip(names, blocks):
             candidates = () if block is None else tuple(block)
-            if typed in candidates or not candidates:
-                matches.append((1.0, typed) if candidates else (None, None))
+            if not candidates:
+                matches.append((None, None))
                 continue
             if candidates not in indexed:
                 alphabet = sorted(set("".join(candidates)))
