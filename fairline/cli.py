@@ -11,16 +11,26 @@ from pyspark.sql.streaming import StreamingQuery
 from fairline import defaults
 from fairline.desk import Desk
 from fairline.models import store
-from fairline.operators import payloads
+from fairline.operators import drift, payloads, risk
 from fairline.operators.audits import audit_leakage
 from fairline.operators.backtest import Staking
 from fairline.operators.keyed import stack
+from fairline.operators.market import MARKET_INPUTS
 from fairline.operators.prices import PRICE_MODES
 from fairline.operators.team_names import TEAM_COLUMNS
-from fairline.plans import backtest, deliveries, features, full_run, ingest, scoring, training
+from fairline.plans import (
+    backtest,
+    deliveries,
+    features,
+    full_run,
+    ingest,
+    live_run,
+    scoring,
+    training,
+)
 from fairline.session import build_session
 from fairline.sources import landing, tables, vendor
-from fairline.sources.reports import read_reports
+from fairline.sources.reports import INPLAY_BACKTEST, read_reports
 from fairline.sources.warehouse import PERIODS, Warehouse
 from fairline.streaming import inplay, labels, odds, ticks
 
@@ -57,6 +67,10 @@ OPTIONS = {
     "season": {"default": defaults.CURRENT_SEASON},
     "season-type": {"default": defaults.SEASON_TYPE},
     "model": {"choices": TRAINERS, "default": store.MARKET},
+    "boosted": {"choices": (store.MARKET, store.TEAM, store.INPLAY), "default": store.MARKET},
+    "retrain": {"action": "store_true", "help": "train a new model even if one is saved"},
+    "replicates": {"type": int, "default": risk.REPLICATES},
+    "seed": {"type": int, "default": defaults.SEED},
     "sport": {"choices": BOARDS, "default": "basketball"},
     "match-by": {"choices": PRICING, "default": "name"},
     "any-team": {"action": "store_true", "help": "apply neither the roster nor the aliases"},
@@ -176,6 +190,42 @@ def _backtest(desk: Desk, args: Args) -> DataFrame:
     return read_reports(desk.spark, desk.reports).where(F.col("league") == args.league)
 
 
+@command("backtest-inplay", "league", "ev-threshold", "kelly-fraction")
+def _backtest_inplay(desk: Desk, args: Args) -> DataFrame:
+    """Backtest a bet on each game's first in-play signal, and write the bets and the report."""
+    backtest.backtest_inplay(desk, args.league, Staking(args.ev_threshold, args.kelly_fraction))
+    reports = read_reports(desk.spark, desk.reports, INPLAY_BACKTEST)
+    return reports.where(F.col("league") == args.league)
+
+
+@command("risk", "league", "replicates", "seed", "out")
+def _risk(desk: Desk, args: Args) -> DataFrame:
+    """Resample the games of the last backtest, for the spread of its growth and drawdown."""
+    signals = desk.warehouse.read(tables.SIGNALS, args.league)
+    return risk.bankroll_risk(signals, args.replicates, args.seed)
+
+
+@command("drift", "league", "out")
+def _drift(desk: Desk, args: Args) -> DataFrame:
+    """Show how far the market model's inputs have moved from the year before, newest first."""
+    snapshots = desk.warehouse.read(tables.SNAPSHOT_FEATURES, args.league)
+    return drift.feature_drift(snapshots, MARKET_INPUTS).orderBy(F.desc("month_start"), "feature")
+
+
+@command("record", "league", "boosted", "out")
+def _record(desk: Desk, args: Args) -> DataFrame:
+    """Show the settings, trees and losses of a league's current boosted model."""
+    return training.release_record(desk, args.league, args.boosted)
+
+
+@command("run-live", "league", "sport", "landed", "stake", "retrain", "out")
+def _run_live(desk: Desk, args: Args) -> DataFrame:
+    """Go all the way from landed odds and team files to the league's current board."""
+    sport = live_run.SPORTS[args.sport]
+    live_run.run_live(desk, args.league, sport, args.landed, args.stake, args.retrain)
+    return desk.warehouse.read(tables.CURRENT_BOARD, args.league).orderBy("edge_rank")
+
+
 @command("run", "league", "run-id", "offset-min", *STAKING)
 def _run(desk: Desk, args: Args) -> DataFrame:
     """Go all the way from vendor files to the backtest report."""
@@ -318,6 +368,7 @@ def build_parser() -> argparse.ArgumentParser:
         for folder in FOLDERS:
             sub.add_argument(f"--{folder}", help=f"default: ROOT/{folder}")
         sub.add_argument("--period", choices=PERIODS, default=Warehouse.period)
+        sub.add_argument("--buckets", type=int, default=Warehouse.buckets)
         for option in options:
             sub.add_argument(f"--{option}", **OPTIONS[option])
     return parser
@@ -327,8 +378,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fairline").setLevel(logging.INFO)
-    folders = {folder: getattr(args, folder) for folder in FOLDERS}
-    desk = Desk.at(spark or build_session(), args.root, **folders, period=args.period)
+    layout = {name: getattr(args, name) for name in (*FOLDERS, "period", "buckets")}
+    desk = Desk.at(spark or build_session(), args.root, **layout)
     result = args.handler(desk, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from fairline import defaults
 from fairline.functions.betting import AWAY, HOME
 from fairline.functions.odds import implied_probability, no_vig_probability, vig_spread
-from fairline.functions.thresholds import above, at_least, below
-from fairline.functions.times import utc_date, utc_year
+from fairline.functions.thresholds import DECIMALS, above, at_least, below
+from fairline.functions.times import seconds_between, utc_date, utc_year
 from fairline.operators.games import with_minutes_to_start
 from fairline.operators.keyed import GAME
-from fairline.operators.series import SEGMENT, cut_series, with_lookback
+from fairline.operators.series import SEGMENT, cut_series, with_lookback, with_sums_before
 from fairline.operators.ticks import QUOTE_KEY, TICK_KEY, usable_ticks
 
 LINE = (*GAME, "book", "runner")
@@ -113,6 +113,38 @@ def best_price_timeline(ticks: DataFrame) -> DataFrame:
     )
 
 
+def negative_vig_spells(timeline: DataFrame) -> DataFrame:
+    """The maximal runs of negative-vig moments in a stored ``best_price_timeline``.
+
+    In such a spell, backing both sides at the best prices cannot lose. It lasts until the game's
+    next moment, ``closed_ts``, or else until its own last. The deepest moment has the least vig,
+    the earliest on a tie.
+
+    A spell and the moment that closes it have the same number of ordinary moments before them.
+    """
+    negative = F.col("is_negative_vig")
+    numbered = with_sums_before(timeline, GAME, ["ts_utc"], {"spell": (~negative).cast("int")})
+    inside = F.when(negative, F.col("ts_utc"))
+    vig = F.col("vig_spread")
+    depth = F.struct(F.round(vig, DECIMALS), "ts_utc", vig, "home_book", "away_book")
+    spells = numbered.groupBy(*GAME, "spell").agg(
+        F.min(inside).alias("first_ts"),
+        F.max(inside).alias("last_ts"),
+        F.max(F.when(~negative, F.col("ts_utc"))).alias("closed_ts"),
+        F.count(inside).alias("n_moments"),
+        F.min(F.when(negative, depth)).alias("deepest"),
+    )
+    duration = seconds_between(F.col("first_ts"), F.coalesce("closed_ts", "last_ts"))
+    return spells.where(F.col("n_moments") > 0).select(
+        *spells.drop("spell", "deepest").columns,
+        duration.alias("duration_seconds"),
+        F.col("deepest.ts_utc").alias("deepest_ts"),
+        F.col("deepest.vig_spread").alias("deepest_vig"),
+        "deepest.home_book",
+        "deepest.away_book",
+    )
+
+
 def approx_book_coverage(ticks: DataFrame) -> DataFrame:
     """Estimate the games and quoting moments that each book covers, per year and overall.
 

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from fairline import defaults
 from fairline.desk import Desk
-from fairline.models import store
-from fairline.operators.backtest import Staking, backtest_summary, kelly_ledger
+from fairline.models import recipes, store
+from fairline.models.boosting import Boosting
+from fairline.operators.backtest import Staking, backtest_summary, first_signal_ledger, kelly_ledger
 from fairline.operators.prices import PRICE_MODES
 from fairline.sources import tables
-from fairline.sources.reports import write_reports
+from fairline.sources.reports import INPLAY_BACKTEST, write_reports
 
 CONSENSUS_PROBABILITY = "imp_prob_vigadj"
 
@@ -45,6 +46,32 @@ def backtest_consensus(
     return signals
 
 
+def backtest_inplay(
+    desk: Desk,
+    league: str,
+    staking: Staking = Staking(),
+    boosting: Boosting = recipes.INPLAY_BOOSTING,
+) -> DataFrame:
+    """Bet on each game's first in-play signal, by a model that never saw that game.
+
+    Replaces the league's table of in-play bets and its report, and returns the table.
+    """
+    warehouse = desk.warehouse
+    features = warehouse.read(tables.INPLAY_FEATURES, league)
+    results = warehouse.read(tables.RESULTS, league)
+    scored = recipes.score_inplay_out_of_fold(features, results, boosting)
+    ledger = warehouse.replace(tables.INPLAY_BETS, first_signal_ledger(scored, staking), league)
+    final_growth = F.max_by("log_growth", F.struct("ts", "tick_seq"))
+    summary = ledger.where(F.col("log_growth").isNotNull()).agg(
+        F.lit(league).alias("league"),
+        F.count("*").alias("n_bets"),
+        F.coalesce(F.avg("ev"), F.lit(0.0)).alias("avg_ev"),
+        F.coalesce(final_growth, F.lit(0.0)).alias("log_growth"),
+    )
+    write_reports(summary, desk.reports, INPLAY_BACKTEST)
+    return ledger
+
+
 def store_signals(
     desk: Desk, league: str | None, priced: DataFrame, p: str, staking: Staking = Staking()
 ) -> DataFrame:

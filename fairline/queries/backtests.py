@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from fairline import defaults
 from fairline.desk import Desk
-from fairline.functions.betting import HOME, won
+from fairline.functions.betting import won
 from fairline.functions.thresholds import DECIMALS
 from fairline.models import calibration, metrics
-from fairline.operators import backtest, books, labels
+from fairline.operators import backtest, books, labels, risk
 from fairline.operators.keyed import GAME, RUNNER, join_lookup
 from fairline.operators.market import SNAPSHOT
 from fairline.operators.prices import with_best_price_as_of
@@ -123,6 +123,13 @@ FROM (
 """
 
 
+def bankroll_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A thousand resamplings of each league's Kelly backtest, with their growth and drawdown."""
+    priced = Inputs(spark, data_dir).priced_labels()
+    signals = store_signals(Desk.temporary(spark), None, priced, CONSENSUS_PROBABILITY)
+    return risk.bankroll_risk(signals)
+
+
 def backtest_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kelly backtests over a grid of four EV thresholds and four Kelly fractions."""
     return backtest.sweep_staking(Inputs(spark, data_dir).priced_labels(), CONSENSUS_PROBABILITY)
@@ -180,7 +187,7 @@ FROM ({_bets_sql(_PRICED_BOTH_WAYS_SQL)}) GROUP BY ALL
 def closing_line_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each backtested bet still had value at the market's closing probability."""
     inputs = Inputs(spark, data_dir)
-    ticks = materialize(inputs.ticks())
+    ticks = inputs.stored_prices()
     snapshots = materialize(inputs.snapshots(ticks))
     labelled = materialize(labels.decision_labels(snapshots, inputs.results()))
     bets = backtest.size_bets(
@@ -263,13 +270,10 @@ PROBABILITY_METRICS_SQL = _metrics_sql(DECISION_LABELS_SQL, "imp_prob_vigadj", "
 
 
 def book_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which book to believe: Brier score, log loss and AUC of each one's closing home chance."""
+    """Which book to believe: each league's books, ranked by their closing forecasts."""
     inputs = Inputs(spark, data_dir)
     closes = books.closing_forecasts(inputs.ticks(), inputs.schedule())
-    scored = closes.join(inputs.results(), list(GAME)).withColumns(
-        {"p": F.round("p_home", DECIMALS), "y": won(F.lit(HOME), F.col("winner"))}
-    )
-    return metrics.probability_metrics(scored, "p", "y", by=["league", "book"])
+    return metrics.rank_books(closes, inputs.results()).orderBy("league", "accuracy_rank")
 
 
 _CLOSING_FORECASTS_SQL = f"""
@@ -279,10 +283,15 @@ SELECT league, book, a.price_decimal / (h.price_decimal + a.price_decimal) AS p_
 FROM ticks h JOIN ticks a USING (league, game_id, ts_utc, book)
 JOIN ({STARTS_SQL}) USING (league, game_id) JOIN ({FINAL_RESULTS_SQL}) USING (league, game_id)
 WHERE h.runner = 'HOME' AND a.runner = 'AWAY' AND ts_utc <= start_time
+  AND winner IN ('HOME', 'AWAY')
 QUALIFY ts_utc = max(ts_utc) OVER (PARTITION BY league, game_id, book)
 """
 
-BOOK_ACCURACY_SQL = _metrics_sql(_CLOSING_FORECASTS_SQL, "p_home", "league, book")
+BOOK_ACCURACY_SQL = f"""
+SELECT *, row_number() OVER (PARTITION BY league ORDER BY round(brier, 9), book)::INT
+              AS accuracy_rank
+FROM ({_metrics_sql(_CLOSING_FORECASTS_SQL, "p_home", "league, book")})
+"""
 
 
 def approx_auc(spark: SparkSession, data_dir: str) -> DataFrame:

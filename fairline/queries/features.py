@@ -9,7 +9,7 @@ from fairline.defaults import BASKETBALL
 from fairline.desk import Desk
 from fairline.models import splits
 from fairline.models.recipes import MARKET_TASK
-from fairline.operators import audits
+from fairline.operators import audits, drift
 from fairline.operators.games import SCORES
 from fairline.operators.keyed import GAME, RUNNER
 from fairline.operators.market import MARKET_INPUTS
@@ -224,3 +224,37 @@ def stratified_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = materialize(inputs.labels().select(*RUNNER, "y").join(winners, list(GAME)))
     split = splits.group_holdout(rows, strata=["league", "winner"], group=["game_id", "league"])
     return split.drop("winner")
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the market model has moved, month by month, from the year before."""
+    return drift.feature_drift(Inputs(spark, data_dir).snapshots(), MARKET_INPUTS)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH cells AS (
+    SELECT league, date_trunc('month', ts_utc AT TIME ZONE 'UTC')::DATE AS month_start,
+           year(month_start) AS year,
+           unnest(['imp_prob_mean', 'vig_spread', 'home_away_ratio']) AS feature,
+           round(unnest([imp_prob_mean, vig_spread, home_away_ratio]), 9) AS value
+    FROM ({SNAPSHOT_FEATURES_SQL})
+), years AS (
+    SELECT league, feature, year + 1 AS year, list(value ORDER BY value) AS sorted
+    FROM cells GROUP BY 1, 2, 3
+), bins AS (
+    SELECT league, feature, year, bin, len(sorted) AS n_baseline,
+           if(bin = 0, '-inf'::DOUBLE, sorted[(bin * n_baseline + 9) // 10]) AS low,
+           if(bin = 9, 'inf'::DOUBLE, sorted[((bin + 1) * n_baseline + 9) // 10]) AS high,
+           len(list_filter(sorted, lambda v: v > low AND v <= high)) AS n_then
+    FROM years, range(10) AS numbers(bin)
+), shares AS (
+    SELECT league, feature, month_start, n_baseline, count(*) AS n_rows,
+           (count(*) FILTER (value > low AND value <= high) + 0.5) / (count(*) + 5) AS m,
+           (n_then + 0.5) / (n_baseline + 5) AS b
+    FROM cells LEFT JOIN bins USING (league, feature, year)
+    GROUP BY league, feature, month_start, n_baseline, bin, n_then
+)
+SELECT league, feature, month_start, n_rows, coalesce(n_baseline, 0) AS n_baseline,
+       sum((m - b) * ln(m / b)) AS psi
+FROM shares GROUP BY ALL
+"""

@@ -43,6 +43,10 @@ class Inputs:
     def ticks(self) -> DataFrame:
         return clean_ticks(self.raw(landing.VENDOR_ODDS))
 
+    def stored_prices(self) -> DataFrame:
+        """The ticks' keys and prices, computed once for an analysis that reads them again."""
+        return materialize(self.ticks().drop("market", "landed_at"))
+
     def snapshots(self, ticks: DataFrame | None = None) -> DataFrame:
         return market.snapshot_features(self.ticks() if ticks is None else ticks, self.schedule())
 
@@ -51,7 +55,7 @@ class Inputs:
 
     def ticks_and_labels(self) -> tuple[DataFrame, DataFrame]:
         """Both computed once, for analyses that go back to the ticks for prices."""
-        ticks = materialize(self.ticks())
+        ticks = self.stored_prices()
         return ticks, materialize(self.labels(ticks))
 
     def priced_labels(self) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Queries that train a model, save it, load it again and put it to use."""
+"""Queries that train a model, save it, load it again and put it to use.
+
+Those that only score with the market model share one saved model per session and training table.
+"""
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,15 +15,17 @@ from fairline.concurrency import run_together
 from fairline.defaults import BASKETBALL, FOOTBALL
 from fairline.desk import Desk
 from fairline.models import store, validation
+from fairline.models.examples import content_key
 from fairline.models.recipes import MARKET_BOOSTING, MARKET_TASK, MATCHUP_TASK, TEAM_TASK
 from fairline.operators.backtest import compare_forecasts
 from fairline.operators.inplay import inplay_features
-from fairline.operators.keyed import RUNNER
+from fairline.operators.keyed import RUNNER, stack
 from fairline.operators.quotes import QUOTED_MATCHUP
 from fairline.plans import backtest, scoring, training
 from fairline.plans.features import build_pregame_features
 from fairline.queries.inputs import Inputs
 from fairline.sources import landing, tables
+from fairline.sources.scratch import scratch_folder
 
 DECISION_TASK = replace(MARKET_TASK, label="y")
 SMALLER_TREES = replace(MARKET_BOOSTING, max_leaves=31, min_leaf_rows=10)
@@ -37,6 +43,8 @@ BOARD_COLUMNS = (
     "on_board",
 )
 
+_one_training_at_a_time = Lock()
+
 
 def train_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pregame training rows, scored by the market model that was trained on them."""
@@ -68,6 +76,23 @@ def training_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return desk.warehouse.read(tables.TRAINING_RUNS, BASKETBALL)
 
 
+def model_release_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The market and team models at full length: settings, trees and losses of each ensemble."""
+
+    def release_market() -> DataFrame:
+        desk = _desk_with_features(Inputs(spark, data_dir, BASKETBALL))
+        training.train_market_model(desk, BASKETBALL)
+        return training.release_record(desk, BASKETBALL, store.MARKET)
+
+    def release_team() -> DataFrame:
+        inputs = Inputs(spark, data_dir, FOOTBALL)
+        desk = inputs.desk_with({tables.GRID_TEAMS: inputs.grid_teams()})
+        training.train_team_model(desk, FOOTBALL)
+        return training.release_record(desk, FOOTBALL, store.TEAM)
+
+    return stack(run_together(spark, [release_market, release_team]))
+
+
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basketball market snapshot, scored by the saved market model."""
     inputs = Inputs(spark, data_dir, BASKETBALL)
@@ -171,24 +196,47 @@ def train_inplay_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("tick_seq", "game_id", "runner", "implied_p", "y", "split", "p_hat")
 
 
+def inplay_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarter-Kelly bets on each game's first in-play signal, by models of the other games."""
+    desk = _desk_with_inplay_features(Inputs(spark, data_dir, BASKETBALL))
+    return backtest.backtest_inplay(desk, BASKETBALL).drop("league")
+
+
 def desk_with_inplay_model(spark: SparkSession, data_dir: str) -> tuple[Desk, DataFrame]:
     """A temporary desk with a saved in-play model, and the rows that the model came from."""
-    inputs = Inputs(spark, data_dir, BASKETBALL)
-    features = inplay_features(inputs.raw(landing.INPLAY_TICKS))
-    desk = inputs.desk_with({tables.INPLAY_FEATURES: features, tables.RESULTS: inputs.results()})
+    desk = _desk_with_inplay_features(Inputs(spark, data_dir, BASKETBALL))
     return desk, training.train_inplay_model(desk, BASKETBALL)
 
 
+def _desk_with_inplay_features(inputs: Inputs) -> Desk:
+    features = inplay_features(inputs.raw(landing.INPLAY_TICKS))
+    return inputs.desk_with({tables.INPLAY_FEATURES: features, tables.RESULTS: inputs.results()})
+
+
 def _desk_with_features(inputs: Inputs, keep: bool = False) -> Desk:
     return inputs.desk_with({tables.PREGAME_FEATURES: inputs.pregame_features()}, keep)
 
 
-def _desk_with_market_model(inputs: Inputs) -> Desk:
-    desk = _desk_with_features(inputs)
-    training.train_market_model(desk, BASKETBALL, validate=False)
+@cache
+def _session_models(spark: SparkSession) -> str:
+    return scratch_folder(spark, "models")
+
+
+def _with_market_model(desk: Desk) -> Desk:
+    """The desk with the model of its features, trained unless the session has it already."""
+    features = desk.warehouse.read(tables.PREGAME_FEATURES, BASKETBALL)
+    with _one_training_at_a_time:
+        root = f"{_session_models(desk.spark)}/{content_key(features, MARKET_TASK)}"
+        desk = replace(desk, models=store.ModelStore(desk.spark, root))
+        if not desk.models.has(BASKETBALL, store.MARKET):
+            training.train_market_model(desk, BASKETBALL, validate=False)
     return desk
 
 
+def _desk_with_market_model(inputs: Inputs) -> Desk:
+    return _with_market_model(_desk_with_features(inputs))
+
+
 def _desk_with_market_model_and(
     inputs: Inputs, table: tables.Table, from_ticks: Callable[[DataFrame], DataFrame]
 ) -> Desk:
@@ -196,13 +244,13 @@ def _desk_with_market_model_and(
     history = inputs.unambiguous_history()
     desk = inputs.desk_with({tables.TICKS: inputs.ticks(), tables.HISTORY: history})
 
-    def train() -> None:
+    def train() -> Desk:
         build_pregame_features(desk, BASKETBALL)
-        training.train_market_model(desk, BASKETBALL, validate=False)
+        return _with_market_model(desk)
 
     rows = from_ticks(desk.warehouse.read(tables.TICKS, BASKETBALL))
-    run_together(inputs.spark, [train, partial(desk.warehouse.replace, table, rows, BASKETBALL)])
-    return desk
+    build = partial(desk.warehouse.replace, table, rows, BASKETBALL)
+    return run_together(inputs.spark, [train, build])[0]
 
 
 def _desk_with_matchup_model(inputs: Inputs) -> Desk:

@@ -149,7 +149,7 @@ FROM quotes GROUP BY ALL
 def line_movement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each book's price for a runner moved from opening to close."""
     inputs = Inputs(spark, data_dir)
-    return books.line_movement(materialize(inputs.ticks()), inputs.schedule())
+    return books.line_movement(inputs.stored_prices(), inputs.schedule())
 
 
 LINE_MOVEMENT_SQL = f"""
@@ -168,7 +168,7 @@ FROM (
 
 def best_price_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best two-way price across books at every moment, with negative-vig moments flagged."""
-    return books.best_price_timeline(materialize(Inputs(spark, data_dir).ticks()))
+    return books.best_price_timeline(Inputs(spark, data_dir).stored_prices())
 
 
 BEST_PRICE_TIMELINE_SQL = f"""
@@ -191,6 +191,29 @@ GROUP BY m.league, m.game_id, m.ts_utc
 """
 
 
+def negative_vig_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spell in which the best prices allowed a sure profit: how long, and how deep."""
+    return books.negative_vig_spells(materialize(best_price_timeline(spark, data_dir)))
+
+
+NEGATIVE_VIG_SPELLS_SQL = f"""
+WITH moments AS (
+    SELECT *, lead(ts_utc) OVER game AS next_ts, row_number() OVER game AS place
+    FROM ({BEST_PRICE_TIMELINE_SQL}) WINDOW game AS (PARTITION BY league, game_id ORDER BY ts_utc)
+), negative AS (
+    SELECT *, place - row_number() OVER (PARTITION BY league, game_id ORDER BY ts_utc) AS spell,
+           (round(vig_spread, 9), ts_utc) AS depth
+    FROM moments WHERE is_negative_vig
+)
+SELECT league, game_id, min(ts_utc) AS first_ts, max(ts_utc) AS last_ts,
+       last(next_ts ORDER BY ts_utc) AS closed_ts, count(*) AS n_moments,
+       (epoch_us(coalesce(closed_ts, last_ts)) - epoch_us(first_ts)) / 1e6 AS duration_seconds,
+       arg_min(ts_utc, depth) AS deepest_ts, arg_min(vig_spread, depth) AS deepest_vig,
+       arg_min(home_book, depth) AS home_book, arg_min(away_book, depth) AS away_book
+FROM negative GROUP BY league, game_id, spell
+"""
+
+
 def approx_book_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many games and quoting moments each book covers, per year and overall."""
     return books.approx_book_coverage(Inputs(spark, data_dir).ticks())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from fairline.operators import books
+from fairline.sources.scratch import materialize
 from tests.helpers import START, STARTS, TICKS, at, by_key, tuples
 
 
@@ -100,3 +101,14 @@ def test_coverage_is_close_and_counts_a_game_of_two_years_once(spark):
             ("all", 120_000, 15_000),
         )
     ]
+
+
+def test_a_spell_of_negative_vig_lasts_until_the_next_ordinary_moment(frame, short_segments):
+    home_prices = [1.9, *[2.1] * 40, 2.5, 2.5, *[2.2] * 40, 2.0, 1.9, 4.0]
+    ticks = [("L", "g", at(seconds=n), "a", "HOME", price) for n, price in enumerate(home_prices)]
+    ticks.append(("L", "g", START, "b", "AWAY", 2.0))
+    timeline = materialize(books.best_price_timeline(frame(TICKS, ticks)))
+    first, second = tuples(books.negative_vig_spells(timeline).drop("league", "game_id"))
+    moment = [at(seconds=n) for n in range(len(home_prices))]
+    assert first == (moment[1], moment[82], moment[83], 82, 82, moment[41], approx(-0.1), "a", "b")
+    assert second == (moment[85], moment[85], None, 1, 0, moment[85], -0.25, "a", "b")

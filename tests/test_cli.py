@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from fairline import cli
 from fairline.desk import Desk
+from fairline.models.recipes import MARKET_BOOSTING
 from fairline.operators.backtest import Staking
 from fairline.plans import full_run, training
 from fairline.sources import landing, tables
@@ -54,14 +56,17 @@ def desk(spark, root):
 
 @pytest.fixture(scope="module")
 def stages(desk):
-    """The stages of a full run that fails in training and is then resumed."""
+    """The stages of a full run that fails in training and is resumed with a small model."""
     finished = []
     start = partial(full_run.run_league, desk, "HOOP", "first", after_stage=finished.append)
     with pytest.MonkeyPatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(training, "train_market_model", lambda *_: 1 / 0)
         start()
     finished.append("failure")
-    start()
+    short = partial(training.train_market_model, boosting=replace(MARKET_BOOSTING, max_rounds=10))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(training, "train_market_model", lambda *arguments: short(*arguments))
+        start()
     return finished
 
 
@@ -106,6 +111,19 @@ def test_the_trained_model_ranks_edges_and_judges_quotes(stages, run, spark, tmp
     assert ("HOME",) in tuples(spark.read.parquet(f"{tmp_path}/quotes"), "side")
 
 
+def test_the_record_risk_and_drift_of_a_run_can_be_shown(stages, run, desk, spark, tmp_path):
+    def result(command, *options):
+        run(command, *options, "--out", f"{tmp_path}/{command}")
+        return spark.read.parquet(f"{tmp_path}/{command}")
+
+    figures = ("brier_mean", "logloss_mean", "auc_mean")
+    [logged] = tuples(desk.warehouse.read(tables.TRAINING_RUNS), *figures)
+    validated = result("record").dropna()
+    assert tuples(validated, "part", "n_trees", *figures) == [("final", 10, *logged)]
+    assert tuples(result("risk", "--replicates", "2"), "replicate_no") == [(1,), (2,)]
+    assert result("drift").where("psi > 0").count() > 0
+
+
 def test_one_quote_or_one_matchup_can_be_asked_about(stages, run, capsys):
     run("quote", "--prices", "1.25", "5")
     assert "|HOOP  |1.25      |5.0       |0.8 " in capsys.readouterr().out

@@ -88,6 +88,38 @@ def test_each_trial_is_logged_with_its_own_artifacts(result, spark):
     assert all(files.exists(spark, f"{path}/fold_2/manifest.json") for path in runs.artifact_path)
 
 
+def test_released_models_have_all_their_trees_and_the_cross_validation_figures(result):
+    parts = result(models.model_release_record).set_index(["league", "part"])
+    market, team = parts.loc["HOOP"], parts.loc["GRID", "final"]
+    settings = ["n_trees", "learning_rate", "min_leaf_rows", "row_share", "input_share", "seed"]
+    assert keys(market, settings) == [(300, 0.05, 50, 0.8, 0.9, 42)] * 4
+    assert list(team[settings]) == [100, 0.1, 1, 1, 1, 42]
+    assert market.most_leaves.between(2, 64).all() and 2 <= team.most_leaves <= 8
+    assert (parts.loss_all < parts.loss_30).all()
+
+    final, n_rows = market.loc["final"], len(sql(history.PREGAME_FEATURES_SQL))
+    assert (final.n_rows, final.n_fitted, market.n_fitted.sum()) == (n_rows, n_rows, 3 * n_rows)
+    trained = result(models.train_market_model)
+    assert final.loss_all == approx(brute_force.log_loss(trained.p_raw, trained.label))
+    mean = result(models.cross_validate_market_model).set_index("fold").loc["mean"]
+    figures = ["brier_mean", "logloss_mean", "auc_mean"]
+    assert list(final[figures]) == approx([mean.brier, mean.log_loss, mean.auc])
+    assert list(parts[figures].count()) == [1, 1, 1]
+
+
+def test_the_inplay_backtest_bets_once_per_game_on_scores_from_the_other_fold(result):
+    rows = result(models.inplay_backtest).sort_values(["ts", "tick_seq"])
+    outcome = ["tick_seq", "y"]
+    assert keys(rows, outcome) == keys(result(models.train_inplay_model), outcome)
+    games = rows[["game_id", "fold"]].drop_duplicates()
+    assert games.game_id.is_unique and np.ptp(games.fold.value_counts()[[1, 2]]) <= 1
+    bets = rows[rows.ev.round(9) >= 0.01].drop_duplicates("game_id")
+    assert list(rows.dropna().tick_seq) == list(bets.tick_seq)
+    gains = 0.25 * bets.ev / (bets.odds - 1) * (bets.y * bets.odds - 1)
+    assert list(bets.log_growth) == approx(list(np.log1p(gains).cumsum()))
+    assert rows.p_hat.between(0, 1).all() and rows.p_hat.corr(1 / rows.odds) > 0.8
+
+
 @pytest.mark.parametrize(
     ("query", "label", "yardstick"),
     [

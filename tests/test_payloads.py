@@ -4,7 +4,7 @@ import os
 import pytest
 
 from fairline.operators.payloads import live_quotes, prices_by_position, successful_fetches
-from fairline.operators.quotes import lookup_quotes, preferred_quotes
+from fairline.operators.quotes import distinct_matchups, lookup_quotes, preferred_quotes
 from fairline.sources import landing
 from fairline.sources.vendor import read_responses
 from tests.helpers import START, at, tuples, write_file
@@ -115,3 +115,16 @@ def test_a_request_sees_only_the_payload_current_at_its_time(landed, frame, shor
         (5, 2, "no_odds", None),
         (6, 2, "no_odds", None),
     ]
+
+
+def test_a_matchup_counts_each_payload_and_book_once_and_has_a_direction(frame):
+    offers = [(1, "A", "B", "x"), (1, "A", "B", "x"), (1, "A", "B", "y"), (5, "A", "B", "x")]
+    quotes = frame(
+        "league string, fetched_at timestamp, payload_id long, home_team string, "
+        "away_team string, book string",
+        [("L", at(minutes=offer[0]), *offer) for offer in [*offers, (2, "B", "A", "x")]],
+    )
+    assert tuples(distinct_matchups(quotes)) == [
+        ("L", "A", "B", 2, 2, at(minutes=1), at(minutes=5)),
+        ("L", "B", "A", 1, 1, at(minutes=2), at(minutes=2)),
+    ]
