@@ -39,12 +39,18 @@ from fairline.llm.arrays import (
     struct_array,
 )
 from fairline.llm.blocks import BLOCK_BYTES, RETURN_TO_SENDER, Block, Blocks, Parcel, joined
-from fairline.llm.bwt import merge_transforms, suffix_array, terminated, transform
+from fairline.llm.bwt import (
+    MAX_SHARD_SYMBOLS,
+    merge_transforms,
+    suffix_array,
+    terminated,
+    transform,
+)
 
 # Sizes of the arrays that a task works on at one time, chosen to stay within a core's cache.
 STRIP_WINDOWS = 1 << 15
-SHARD_SYMBOLS = (1 << 16) - 1
-MERGE_BYTES = 1 << 19
+SHARD_SYMBOLS = (1 << 14) - 1
+MERGE_BYTES = 1 << 16
 
 UNIQUE, SHARED, CROWDED = 0, 1, 2
 LAST_ID = 2**63 - 1
@@ -70,8 +76,8 @@ def remove_repeats(
     ``crowd``, the most documents whose passages one anchor may bring together, and
     ``block_bytes`` bound the memory of tasks. Neither changes the result.
     """
-    if not 1 <= min_bytes <= SHARD_SYMBOLS:
-        raise ValueError(f"min_bytes must be from 1 to {SHARD_SYMBOLS}.")
+    if not 1 <= min_bytes <= MAX_SHARD_SYMBOLS // 2:
+        raise ValueError(f"min_bytes must be from 1 to {MAX_SHARD_SYMBOLS // 2}.")
     blocks = Blocks(docs, block_bytes)
     layout = {"min_bytes": min_bytes, "n_buckets": blocks.count}
     anchors = blocks.ask(partial(_send_anchors, **layout), partial(_judge_anchors, crowd=crowd))
@@ -179,8 +185,8 @@ def _send_passages(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tup
         is_first = own.doc_ids == first_holders[which]
         is_copy[by_route[part]] = ~is_first
         own, (sent, offsets) = own.take(is_first), flat_bytes(passages.filter(is_first))
-        lengths, lots = np.diff(offsets).astype(np.int32), (own.routes >> 16).astype(np.uint16)
-        yield bucket, (sent, lengths, lots, own.doc_ids, own.starts)
+        lengths = np.diff(offsets).astype(np.int32)
+        yield bucket, (sent, lengths, own.routes.astype(np.uint32), own.doc_ids, own.starts)
     copies = runs.take(is_copy)
     yield RETURN_TO_SENDER, _union(copies.starts, copies.starts + copies.n_windows + min_bytes - 1)
 
@@ -221,33 +227,40 @@ def _distinct(passages: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.nda
 def _find_repeats(parcels: list[Parcel], min_bytes: int) -> Iterator[Parcel]:
     """For each block, the spans of its passages that an earlier document holds.
 
-    Passages of different lots have different routes, so lots can be merged a few at a time.
+    Only passages with one route can share a window. So routes are merged a few at a time, and one
+    with a single distinct passage has nothing to be merged with.
     """
-    data, lengths, lots, doc_ids, starts = joined(parcels)
-    passages = binary_array(data, offsets_of(lengths))
+    data, lengths, routes, doc_ids, starts = joined(parcels)
+    distinct, which, first_holders = _distinct(binary_array(data, offsets_of(lengths)), doc_ids)
+    samples = np.empty(len(distinct), np.int64)
+    samples[which] = np.arange(len(which))
+    routes, lengths = routes[samples], lengths[samples]
     n_windows = lengths - min_bytes + 1
     window_offsets = offsets_of(n_windows)
-    is_repeat = np.zeros(window_offsets[-1], bool)
-    by_lot = np.argsort(lots, kind="stable")
-    lot_offsets = run_offsets(lots[by_lot])
-    for part in portions(np.diff(offsets_of(lengths[by_lot])[lot_offsets]), MERGE_BYTES):
-        members = by_lot[lot_offsets[part.start] : lot_offsets[part.stop]]
-        distinct, which, first_holders = _distinct(passages.take(members), doc_ids[members])
-        earliest, places = _earliest_holders(distinct, first_holders, min_bytes)
-        counts = n_windows[members]
-        is_earlier = earliest[ranges(places[which], counts)] < np.repeat(doc_ids[members], counts)
-        is_repeat[ranges(window_offsets[members], counts)] = is_earlier
+
+    by_route = np.argsort(routes)
+    opens_route = changes(routes[by_route])
+    by_route = by_route[~(opens_route & np.roll(opens_route, -1))]
+    route_offsets = run_offsets(routes[by_route])
+    held_earlier = np.zeros(window_offsets[-1], bool)
+    for part in portions(np.diff(offsets_of(lengths[by_route])[route_offsets]), MERGE_BYTES):
+        members = by_route[route_offsets[part.start] : route_offsets[part.stop]]
+        passages, counts = distinct.take(members), n_windows[members]
+        repeats, places = _repeated_windows(passages, first_holders[members], min_bytes)
+        held_earlier[ranges(window_offsets[members], counts)] = repeats[ranges(places[:-1], counts)]
 
     for first, stop in pairwise(offsets_of([len(parcel[1]) for parcel in parcels])):
-        windows = ranges(starts[first:stop], n_windows[first:stop])
-        repeats = windows[is_repeat[window_offsets[first] : window_offsets[stop]]]
+        own, counts = which[first:stop], n_windows[which[first:stop]]
+        is_copy = np.repeat(doc_ids[first:stop] > first_holders[own], counts)
+        is_repeat = is_copy | held_earlier[ranges(window_offsets[own], counts)]
+        repeats = ranges(starts[first:stop], counts)[is_repeat]
         yield _union(repeats, repeats + min_bytes)
 
 
-def _earliest_holders(
+def _repeated_windows(
     passages: pa.Array, doc_ids: np.ndarray, min_bytes: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """For the window at each position, the first document to hold it; and the passages' offsets."""
+    """Whether an earlier document holds the window at each position; and the passages' offsets."""
     data, offsets = flat_bytes(passages)
     text, places = terminated(data, offsets), offsets + np.arange(len(offsets))
     transforms, suffixes = [], []
@@ -260,10 +273,11 @@ def _earliest_holders(
     merged = merge_transforms(transforms, min_bytes)
     positions = np.concatenate(suffixes)[merged.interleave]
     intervals = np.flatnonzero(merged.common_prefixes < min_bytes)
-    holders = np.repeat(doc_ids, np.diff(places))
-    least = np.minimum.reduceat(holders[positions], intervals)
-    holders[positions] = np.repeat(least, np.diff(intervals, append=len(positions)))
-    return holders, places
+    holders = np.repeat(doc_ids, np.diff(places))[positions]
+    least = np.minimum.reduceat(holders, intervals)
+    repeats = np.empty(len(text), bool)
+    repeats[positions] = np.repeat(least, np.diff(intervals, append=len(text))) < holders
+    return repeats, places
 
 
 def _union(starts: np.ndarray, ends: np.ndarray) -> Parcel:
