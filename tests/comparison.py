@@ -11,9 +11,11 @@ import pyarrow as pa
 QUERIES_AT_ONCE = 6
 
 
-def run_queries(spark, queries: Iterable[Callable], folder: str) -> dict[Callable, Future]:
+def run_queries(
+    spark, queries: Iterable[Callable], folder: str, at_once: int = QUERIES_AT_ONCE
+) -> dict[Callable, Future]:
     """Each query's outcome, as Arrow. They are mostly waiting on small jobs, so they overlap."""
-    with ThreadPoolExecutor(QUERIES_AT_ONCE) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         return {
             query: pool.submit(lambda query=query: query(spark, folder).toArrow())
             for query in queries

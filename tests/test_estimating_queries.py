@@ -1,12 +1,15 @@
 """Queries that fit, shuffle or estimate: held to brute force, or to accuracy on unseen rows."""
 
 import inspect
+from threading import Lock
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
+from fairline.models import boosting
 from fairline.queries import backtests, features, history, live, models, ticks
 from fairline.sources import files
 from tests import brute_force
@@ -32,9 +35,26 @@ QUERIES = [
 RUNNER = ["game_id", "runner"]
 
 
+def once_per_input(fit_rounds):
+    """Several queries make the same long fit. Run it once where the very same examples recur."""
+    locks, fitted = {}, {}
+
+    def fit(examples, settings, rounds):
+        laid_out = examples.withColumn("partition", F.spark_partition_id()).collect()
+        key = (tuple(laid_out), settings, rounds)
+        with locks.setdefault(hash(key), Lock()):
+            if key not in fitted:
+                fitted[key] = fit_rounds(examples, settings, rounds)
+        return fitted[key]
+
+    return fit
+
+
 @pytest.fixture(scope="module")
 def result(spark):
-    outcomes = run_queries(spark, QUERIES, data_dir("sf0.01"))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "fit_rounds", once_per_input(boosting.fit_rounds))
+        outcomes = run_queries(spark, QUERIES, data_dir("sf0.01"), at_once=len(QUERIES))
     return lambda query: as_pandas(outcomes[query].result())
 
 
