@@ -61,7 +61,9 @@ class Stopped(NamedTuple):
 def fit_rounds(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClassificationModel:
     """Fit a given number of trees."""
     # Boosting builds a long lineage, which MLlib cuts only if it has a checkpoint folder.
-    shared_folder(examples.sparkSession)
+    folder, context = shared_folder(examples.sparkSession), examples.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
     estimator = GBTClassifier(
         maxIter=rounds,
         stepSize=boosting.learning_rate,

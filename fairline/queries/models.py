@@ -48,8 +48,7 @@ _one_training_at_a_time = Lock()
 
 def train_market_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pregame training rows, scored by the market model that was trained on them."""
-    desk = _desk_with_features(Inputs(spark, data_dir, BASKETBALL))
-    training.train_market_model(desk, BASKETBALL)
+    desk = _with_market_model(_desk_with_features(Inputs(spark, data_dir, BASKETBALL)), anew=True)
     features = desk.warehouse.read(tables.PREGAME_FEATURES, BASKETBALL)
     task = MARKET_TASK
     scored = desk.models.load(BASKETBALL, store.MARKET).score(features)
@@ -222,14 +221,17 @@ def _session_models(spark: SparkSession) -> str:
     return scratch_folder(spark, "models")
 
 
-def _with_market_model(desk: Desk) -> Desk:
-    """The desk with the model of its features, trained unless the session has it already."""
+def _with_market_model(desk: Desk, anew: bool = False) -> Desk:
+    """The desk with the model of its features, trained unless the session has it already.
+
+    ``anew`` trains it in any case, and with its cross-validation.
+    """
     features = desk.warehouse.read(tables.PREGAME_FEATURES, BASKETBALL)
     with _one_training_at_a_time:
         root = f"{_session_models(desk.spark)}/{content_key(features, MARKET_TASK)}"
         desk = replace(desk, models=store.ModelStore(desk.spark, root))
-        if not desk.models.has(BASKETBALL, store.MARKET):
-            training.train_market_model(desk, BASKETBALL, validate=False)
+        if anew or not desk.models.has(BASKETBALL, store.MARKET):
+            training.train_market_model(desk, BASKETBALL, validate=anew)
     return desk
 
 
