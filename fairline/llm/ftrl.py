@@ -54,9 +54,8 @@ class Ftrl:
         stiffness = (self.smoothing + np.sqrt(energy)) / self.rate + self.l2
         return (np.clip(pull, -self.l1, self.l1) - pull) / stiffness
 
-    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
-        """The state after one pass over the rows. A step touches only its own rows' features."""
-        state = state.copy()
+    def learn(self, state: np.ndarray, rows: SparseRows, labels: np.ndarray) -> None:
+        """Move the state by one pass over the rows. A step touches only its own rows' features."""
         for start in range(0, len(labels), self.batch_rows):
             batch = rows.between(start, start + self.batch_rows)
             touched, local = np.unique(batch.features, return_inverse=True)
@@ -69,4 +68,3 @@ class Ftrl:
             grown = energy + gradient**2
             correction = (np.sqrt(grown) - np.sqrt(energy)) / self.rate * weights
             state[:, touched] = pull + gradient - correction, grown
-        return state

@@ -7,6 +7,7 @@ examples kept out of training, then turns the scores into calibrated probabiliti
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,14 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import (
-    code_points,
-    flat_values,
-    list_array,
-    owners,
-    run_offsets,
-    struct_array,
-)
+from fairline.llm.arrays import code_points, owners, run_offsets, struct_array
 from fairline.llm.frames import (
     Carried,
     collect_at_most,
@@ -41,7 +35,8 @@ UNDETERMINED = "und"
 MAX_WEIGHTS = 1 << 26
 GRAM_MULTIPLIER = 0x9E3779B1
 TEMPERATURES = np.geomspace(0.05, 20, 241)
-VECTOR = "struct<features array<int>, weights array<float>>"
+
+Vectorizer = Callable[[pa.Array], SparseRows]
 
 
 @dataclass(frozen=True)
@@ -97,9 +92,10 @@ def fit_language_model(
     if not counts:
         return LanguageModel([], longest, idf, np.zeros((n_features, 0)), 1.0)
 
-    examples = materialize(_examples(labelled, counts, idf, training))
-    weights = _train(examples.where(~F.col("calibrates")), (n_features, len(counts)), training)
-    temperature = _fit_temperature(examples.where("calibrates"), weights)
+    examples = materialize(_examples(labelled, counts, training))
+    vectorize, shape = partial(_tf_idf, idf=idf, longest=longest), (n_features, len(counts))
+    weights = _train(examples.where(~F.col("calibrates")), vectorize, shape, training)
+    temperature = _fit_temperature(examples.where("calibrates"), vectorize, weights)
     return LanguageModel(list(counts), longest, idf, weights, temperature)
 
 
@@ -151,50 +147,43 @@ def _document_frequencies(batch: pa.RecordBatch, n_features: int, longest: int)
     return holders
 
 
-def _examples(
-    labelled: DataFrame, counts: dict[str, int], idf: np.ndarray, training: LanguageTraining
-) -> DataFrame:
-    """The sample as vectors. Texts are drawn by their hash, so copies never straddle the split."""
-
-    def vectorize(texts: pa.Array) -> pa.Array:
-        rows = _tf_idf(texts, idf, training.longest_gram)
-        features = list_array(rows.features.astype(np.int32), rows.offsets)
-        return struct_array(features=features, weights=list_array(rows.values, rows.offsets))
+def _examples(labelled: DataFrame, counts: dict[str, int], training: LanguageTraining) -> DataFrame:
+    """The sample. Texts are drawn by their hash, so copies never straddle the split.
 
+    It stays text, to be vectorised anew in each pass: vectors would be several times as large.
+    """
     shares = F.lit([training.max_examples / len(counts) / count for count in counts.values()])
     label = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
     drawn = labelled.withColumns({"label": label, "draw": F.xxhash64(F.lit(training.seed), "text")})
     sample = drawn.where(uniform("draw") < F.get(shares, "label")).dropDuplicates(["draw", "label"])
-    return sample.select(
-        "label",
-        "draw",
-        (uniform("draw", F.lit("split")) < training.calibration_share).alias("calibrates"),
-        text_udf(vectorize, VECTOR)("text").alias("vector"),
-    )
+    calibrates = uniform("draw", F.lit("split")) < training.calibration_share
+    return sample.select("label", "draw", "text", calibrates.alias("calibrates"))
 
 
-def _sparse_rows(vectors: pa.Array) -> SparseRows:
-    features, offsets = flat_values(vectors.field("features"))
-    return SparseRows(features.to_numpy(), vectors.field("weights").flatten().to_numpy(), offsets)
-
-
-def _train(examples: DataFrame, shape: tuple[int, int], training: LanguageTraining) -> np.ndarray:
+def _train(
+    examples: DataFrame, vectorize: Vectorizer, shape: tuple[int, int], training: LanguageTraining
+) -> np.ndarray:
     n_shards = max(math.ceil(examples.count() / training.shard_examples), 1)
     shards = examples.withColumn("shard", F.pmod("draw", F.lit(n_shards))).groupBy("shard")
     state = np.zeros((2, *shape), np.float32)
     for _ in range(training.epochs):
-        one_pass = partial(_change_by_shard, state=state, learner=training.learner)
+        one_pass = partial(_change_by_shard, state, training.learner, vectorize)
         state = (state + sum_over_groups(shards, one_pass, state.shape) / n_shards).astype("f4")
     return training.learner.weights(state)
 
 
-def _change_by_shard(shard: pa.Table, state: np.ndarray, learner: Ftrl) -> np.ndarray:
+def _change_by_shard(
+    state: np.ndarray, learner: Ftrl, vectorize: Vectorizer, shard: pa.Table
+) -> np.ndarray:
     shuffled = shard.sort_by([("draw", "ascending"), ("label", "ascending")])
-    rows = _sparse_rows(shuffled["vector"].combine_chunks())
-    return learner.learn(state, rows, shuffled["label"].to_numpy()) - state
+    texts, labels = shuffled["text"].combine_chunks(), shuffled["label"].to_numpy()
+    learnt = state.copy()
+    for part in text_portions(texts):
+        learner.learn(learnt, vectorize(texts[part]), labels[part])
+    return learnt - state
 
 
-def _fit_temperature(examples: DataFrame, weights: np.ndarray) -> float:
+def _fit_temperature(examples: DataFrame, vectorize: Vectorizer, weights: np.ndarray) -> float:
     """The temperature of least log loss; 1 without examples.
 
     As in Platt scaling, labels are smoothed by about one example's worth. A set without a single
@@ -204,7 +193,8 @@ def _fit_temperature(examples: DataFrame, weights: np.ndarray) -> float:
     doubt = 1 / (n_examples + 1)
 
     def losses(batch: pa.RecordBatch) -> np.ndarray:
-        logits = _sparse_rows(batch["vector"]).times(weights)
+        texts = batch["text"]
+        logits = np.vstack([vectorize(texts[part]).times(weights) for part in text_portions(texts)])
         targets = np.full(logits.shape, doubt / logits.shape[1])
         targets[np.arange(len(logits)), batch["label"].to_numpy()] += 1 - doubt
         return np.array([-(targets * log_softmax(logits / heat)).sum() for heat in TEMPERATURES])

@@ -50,6 +50,8 @@ def test_models_of_no_and_of_one_example(frame):
 def test_the_l1_penalty_keeps_a_weak_feature_at_exactly_zero():
     learner = Ftrl(rate=1, smoothing=1, l1=0.1, l2=0.5)
     row = SparseRows(np.array([0, 1]), np.array([1.0, 0.1]), np.array([0, 2]))
-    weights = learner.weights(learner.learn(np.zeros((2, 3, 2)), row, np.array([0])))
+    state = np.zeros((2, 3, 2))
+    learner.learn(state, row, np.array([0]))
+    weights = learner.weights(state)
     assert list(weights[0]) == approx([0.2, -0.2])
     assert not weights[1:].any()
