@@ -89,11 +89,11 @@ def _run(sets: DataFrame, runs: range, settings: ChosenPath) -> list[DataFrame]:
     """Make several runs side by side, and return the leaves of each level."""
     roots = F.array(*[F.xxhash64(F.lit(settings.seed), F.lit(run)) for run in runs])
     splitting = sets.select("id", "sketch", "n_shingles", roots.alias("parents"))
-    sizes = {"size": F.lit(1), "load": F.greatest("n_shingles", F.lit(LEAST_LOAD))}
+    load = F.sum(F.greatest("n_shingles", F.lit(LEAST_LOAD)))
     levels = []
     while True:
         children = _children(splitting, settings)
-        sized = with_group_totals(children, "bucket", "id", F.sum, sizes)
+        sized = with_group_totals(children, "bucket", size=F.count("*"), load=load)
         members = materialize(sized.where(F.col("size") > 1).drop("n_shingles"))
         is_small = F.col("size") <= settings.small_bucket * 2 ** len(levels)
         levels.append(members.where(is_small).select("bucket", "id", "load"))

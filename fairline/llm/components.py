@@ -32,14 +32,14 @@ def _only_stars(links: DataFrame) -> bool:
 
 def _hang_larger_neighbours(links: DataFrame) -> DataFrame:
     """Link each vertex's larger neighbours to the least of it and its neighbours."""
-    least = {"least": F.least("vertex", "neighbour")}
-    around = with_group_totals(_both_ways(links), "vertex", "neighbour", F.min, least)
+    least = F.min(F.least("vertex", "neighbour"))
+    around = with_group_totals(_both_ways(links), "vertex", least=least)
     larger = around.where(F.col("neighbour") > F.col("vertex"))
     return larger.select("neighbour", "least").toDF("id", "root")
 
 
 def _hang_smaller_neighbours(links: DataFrame) -> DataFrame:
     """Link each vertex and its smaller neighbours to the least of them."""
-    around = with_group_totals(links, "id", "root", F.min, {"least": F.col("root")})
+    around = with_group_totals(links, "id", least=F.min("root"))
     moved = F.when(F.col("root") == F.col("least"), F.col("id")).otherwise(F.col("root"))
     return around.select(moved, "least").toDF("id", "root").distinct()

@@ -1,14 +1,15 @@
 """DataFrame steps that several corpus operators share."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from fairline.llm.arrays import portions
+from fairline.operators.keyed import join_lookup
 
 # Tasks work on this much text at a time, so that their temporary arrays stay small.
 PORTION_BYTES = 1 << 18
@@ -124,22 +125,11 @@ def _add_cells(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
     return total
 
 
-def with_group_totals(
-    rows: DataFrame,
-    key: str,
-    spread: str,
-    aggregate: Callable[[Column], Column],
-    values: Mapping[str, Column],
-) -> DataFrame:
-    """Add to each row the sum, minimum or maximum of the values over all rows with its key.
+def with_group_totals(rows: DataFrame, key: str, **totals: Column) -> DataFrame:
+    """Add to each row some aggregates over all rows with its key, which must not be null.
 
-    Unlike a window, this never brings a key's rows together: they are salted by the ``spread``
-    column, and only the totals of the salts meet. The key must not be null.
+    Unlike a window, this never brings a key's rows together: they are combined before the shuffle,
+    and Spark splits the join that hands the totals back where it is skewed.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread), F.lit(shuffle_partitions(rows))))
-    partial = salted.groupBy(key, "salt").agg(
-        *[aggregate(value).alias(name) for name, value in values.items()]
-    )
-    whole = Window.partitionBy(key)
-    totals = partial.withColumns({name: aggregate(F.col(name)).over(whole) for name in values})
-    return salted.join(totals, [key, "salt"]).drop("salt")
+    named = [total.alias(name) for name, total in totals.items()]
+    return join_lookup(rows, rows.groupBy(key).agg(*named), [key])

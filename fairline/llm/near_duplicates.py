@@ -95,8 +95,7 @@ def _classify(docs: DataFrame, settings: ChosenPath) -> DataFrame:
             (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         )
     )
-    first_holder = {"leader": F.col("holder")}
-    led = with_group_totals(materialize(linked), "root", "holder", F.min, first_holder)
+    led = with_group_totals(materialize(linked), "root", leader=F.min("holder"))
     return materialize(led.select("holder.digest", "leader", "n_links"))
 
 
