@@ -45,7 +45,7 @@ def once_per_input(fit_rounds):
         with locks.setdefault(hash(key), Lock()):
             if key not in fitted:
                 fitted[key] = fit_rounds(examples, settings, rounds)
-        return fitted[key]
+            return fitted[key].copy()
 
     return fit
 
