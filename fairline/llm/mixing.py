@@ -2,18 +2,15 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.frames import SEGMENT_ROWS, Carried, collect_at_most, columns, text_or_empty
+from fairline.llm.frames import SEGMENT_ROWS, Carried, columns, text_or_empty
 from fairline.operators.series import with_sums_before
 from fairline.sources.scratch import materialize
 
-# The table of sources is collected and broadcast, so its size is limited.
-MAX_SOURCES = 100_000
 # Expected copies are summed as whole multiples of 1 / UNIT, so no order of summing rounds them.
 UNIT = 1 << 26
 
@@ -33,21 +30,46 @@ class Mixture:
     budget: float = 1.0
     max_epochs: float = 1.0
 
-    def targets(self, sizes: Mapping[Source, int]) -> dict[Source, float]:
-        """The size to take from each source. They fall short of the budget if all reach the cap."""
-        sources = sorted(sizes, key=lambda source: (source is None, source))
-        weights = self.weights
-        if not isinstance(weights, Mapping):
-            weights = dict(zip(sources, cycle(weights)))
-        wanted = [source for source in sources if weights.get(source, 0) > 0]
-        size_left = self.budget * sum(sizes.values())
-        weight_left = sum(weights[source] for source in wanted)
-        targets = dict.fromkeys(sources, 0.0)
-        for source in sorted(wanted, key=lambda source: sizes[source] / weights[source]):
-            share = size_left * weights[source] / weight_left
-            targets[source] = float(min(share, self.max_epochs * sizes[source]))
-            size_left, weight_left = size_left - targets[source], weight_left - weights[source]
-        return targets
+    def targets(self, sources: DataFrame) -> DataFrame:
+        """Add the size to take, ``target``, to a stored table of ``source`` and ``source_size``.
+
+        Each pass shares out again what the capped sources cannot supply, until it caps no more.
+        The targets fall short of the budget if all reach the cap. Only totals are collected, and
+        they are summed exactly, so there may be any number of sources in any order.
+        """
+        weighted = materialize(self._weighted(sources))
+        size, weight = F.col("source_size"), F.col("weight")
+        cap, per_weight = size * float(self.max_epochs), 0.0
+        while True:
+            is_capped = cap <= weight * per_weight
+            total, capped, open_weight = weighted.agg(
+                F.sum(size),
+                F.sum(F.when(is_capped, size).otherwise(0)),
+                F.sum(F.when(~is_capped, weight).cast("decimal(38, 18)")).cast("double"),
+            ).first()
+            if not open_weight:
+                break
+            reshared = (self.budget * total - self.max_epochs * capped) / open_weight
+            if reshared <= per_weight:
+                break
+            per_weight = reshared
+        return weighted.select("source", size, F.least(cap, weight * per_weight).alias("target"))
+
+    def _weighted(self, sources: DataFrame) -> DataFrame:
+        if isinstance(self.weights, Mapping):
+            given = {
+                "named": pa.array(self.weights.keys(), pa.string()),
+                "given": pa.array(self.weights.values(), pa.float64()),
+            }
+            lookup = sources.sparkSession.createDataFrame(pa.table(given))
+            rows = sources.join(lookup, F.col("source").eqNullSafe(F.col("named")), "left")
+            weight = F.col("given")
+        else:
+            marked = sources.withColumn("unnamed", F.col("source").isNull())
+            rows = with_sums_before(marked, [], ["unnamed", "source"], {"place": F.lit(1)})
+            turn = (F.col("place") % len(self.weights)).cast("int")
+            weight = F.get(F.lit([float(each) for each in self.weights]), turn)
+        return rows.select("source", "source_size", F.greatest(weight, F.lit(0.0)).alias("weight"))
 
 
 def word_count(text: str = "text") -> Column:
@@ -72,7 +94,8 @@ def plan_mix(
     Equal sizes are ordered by a seeded hash of ``keys``, so reruns agree under any partitioning.
     A null source is a source, and a null text or size counts 0. A source of size 0 gives nothing.
     Repeated rows are sampled as separate documents. Other columns pass through, and an empty table
-    gives an empty one. A large source is summed in segments, never in one task.
+    gives an empty one. A large source is summed in segments, never in one task. The table of
+    sources is broadcast only if Spark measures it small, and is otherwise joined by a shuffle.
     """
     carried = Carried(
         docs,
@@ -81,7 +104,7 @@ def plan_mix(
         draw=F.xxhash64(F.lit(seed), *keys),
     )
     sized = materialize(carried.rows)
-    quotas = F.broadcast(_quotas(sized, mixture))
+    quotas = _quotas(sized, mixture)
     quoted = sized.join(quotas, F.col("source").eqNullSafe(F.col("quoted_source")))
     summed = with_sums_before(
         quoted, ["source"], ["size", "draw"], {"before": F.col("expected")}, SEGMENT_ROWS
@@ -102,14 +125,7 @@ def mix_sources(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
 
 
 def _quotas(sized: DataFrame, mixture: Mixture) -> DataFrame:
-    totals = sized.groupBy("source").agg(F.sum("size"))
-    sizes = dict(collect_at_most(totals, MAX_SOURCES, "sources"))
-    targets = mixture.targets(sizes)
-    expected = [round(UNIT * targets[source] / max(size, 1)) for source, size in sizes.items()]
-    table = {
-        "quoted_source": pa.array(sizes.keys(), pa.string()),
-        "source_size": pa.array(sizes.values(), pa.int64()),
-        "target": pa.array([targets[source] for source in sizes], pa.float64()),
-        "expected": pa.array(expected, pa.int64()),
-    }
-    return sized.sparkSession.createDataFrame(pa.table(table))
+    sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
+    expected = F.rint(F.col("target") * UNIT / F.greatest("source_size", F.lit(1))).cast("long")
+    quotas = mixture.targets(sources).withColumn("expected", expected)
+    return quotas.withColumnRenamed("source", "quoted_source")

@@ -65,3 +65,14 @@ def classes_and_links(docs: list[tuple], threshold: float = 0.8) -> list[tuple]:
                     members[place] = merged
     named = [{docs[place][0] for place in group} - {None} for group in members]
     return [(min(ids, default=None), n_links[place]) for place, ids in enumerate(named)]
+
+
+def source_targets(sizes: dict, pattern: tuple, budget: float, max_epochs: float) -> dict:
+    """Serve the sources one by one, starting with the first to run out."""
+    names = sorted(sizes, key=lambda source: (source is None, source))
+    weights = {source: pattern[place % len(pattern)] for place, source in enumerate(names)}
+    size_left, weight_left, targets = budget * sum(sizes.values()), sum(weights.values()), {}
+    for source in sorted(names, key=lambda source: sizes[source] / weights[source]):
+        targets[source] = min(size_left * weights[source] / weight_left, max_epochs * sizes[source])
+        size_left, weight_left = size_left - targets[source], weight_left - weights[source]
+    return targets
