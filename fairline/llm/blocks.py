@@ -4,7 +4,7 @@ A corpus has a word every few bytes, and a shuffled row costs several times that
 grouped into blocks, and each block sends only its distinct items, packed into one row per hash
 bucket. A bucket sees equal items from all blocks and answers each row, and the answers are
 cogrouped with their blocks again. An item that fills a third of the corpus is thus shuffled once
-per block. Blocks depend only on their rows' contents, so a lost task is redone to the same result.
+per block. A row's block follows from its contents or is stored, so a lost task is redone alike.
 """
 
 import math
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fairline.llm.frames import ROW_BYTES, Carried, columns, text_udf
+from fairline.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
 # A parcel sent to this bucket is not answered, but returned to its block as it is.
@@ -41,21 +42,29 @@ class Blocks:
 
     There are as many buckets as blocks, so a bucket receives about as much as a block sends. The
     texts are shuffled once, compressed, and Spark reuses that shuffle for every pass over them.
+
+    No hash of contents can part rows that are equal in id and text. If the repeats of one row would
+    fill a block, the rows are dealt by position instead, and stored so that this is done only once.
     """
 
     def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-        total = docs.agg(F.sum(size)).first()[0] or 0
+        identity = F.xxhash64("doc_id", "text")
+        alike = docs.groupBy(identity).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
+        total, most_repeated = alike.agg(F.sum("all"), F.max(F.col("all") - F.col("one"))).first()
+        by_position = (most_repeated or 0) > block_bytes
+        draw = F.xxhash64(F.monotonically_increasing_id()) if by_position else identity
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil(total / block_bytes), cores)
+        self.count = max(math.ceil((total or 0) / block_bytes), cores)
         self._carried = Carried(
             docs,
-            block=F.pmod(F.xxhash64("doc_id", "text"), F.lit(self.count)),
+            block=F.pmod(draw, F.lit(self.count)),
             doc_id=F.col("doc_id").cast("long"),
             packed=text_udf(_compress, "binary")("text"),
         )
         self._text = self._carried.column_of("text")
-        self._rows = self._carried.rows.drop(self._text)
+        rows = self._carried.rows.drop(self._text)
+        self._rows = materialize(rows) if by_position else rows
 
     def ask(
         self,
