@@ -43,8 +43,12 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of ``assign_shards`` to a new folder: a file per shard, in slot order."""
-    in_order = assigned.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write the result of ``assign_shards`` to a new folder, which gets a subfolder per shard.
+
+    A large shard is written by many tasks, each a range of its slots. Its files, taken in the
+    order of their numbers, hold its rows in slot order. An empty table gives no subfolder.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 

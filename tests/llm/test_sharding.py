@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fairline.llm.sharding import assign_shards, write_shards
-from tests.helpers import records, tuples
+from tests.helpers import records, settings, tuples
 from tests.llm.corpus import DOCS, assert_passed_through, odd_rows, with_clashes
 
 SOURCES = ["web"] * 1900 + ["books"] * 700 + ["code"] * 70 + [None] * 140
@@ -44,7 +44,16 @@ def test_fewer_rows_than_shards(frame):
     assert records(assign_shards(frame(DOCS, []), 5)) == []
 
 
-def test_each_shard_is_written_as_one_file_in_slot_order(frame, tmp_path):
+def test_a_small_shard_is_written_as_one_file_in_slot_order(frame, tmp_path):
     write_shards(assign_shards(frame(DOCS, ROWS[:30]), 3), f"{tmp_path}/shards")
     files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
     assert [pq.read_table(file)["slot"].to_pylist() for file in files] == [list(range(10))] * 3
+
+
+def test_a_large_shard_is_written_by_several_tasks_in_slot_order(frame, spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_shards(assign_shards(frame(DOCS, ROWS[:400]), 2), f"{tmp_path}/shards")
+    for shard in range(2):
+        files = sorted(tmp_path.glob(f"shards/shard={shard}/*.parquet"))
+        slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
+        assert len(files) > 2 and slots == list(range(200))
