@@ -1,8 +1,9 @@
 """Ready-made jobs over a folder of corpus tables, each with its production settings.
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality),
-``pages`` (page_id, url) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Where
-SQL can state a job's result, that statement stands beside it, in DuckDB's dialect.
+``pages`` (page_id, url), ``embeddings`` (vec_id, embedding) and ``benchmark`` (item_id, text), each
+as ``<name>.parquet``. Where SQL can state a job's result, that statement stands beside it, in
+DuckDB's dialect.
 """
 
 import os
@@ -10,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairline.llm import infilling
 from fairline.llm.bpe import Ranks, decode, encode, read_ranks
+from fairline.llm.decontamination import find_contamination
 from fairline.llm.frames import text_or_empty
 from fairline.llm.language import fit_language_model, identify_languages
+from fairline.llm.manifest import build_manifest, proof_siblings, verify_rows
 from fairline.llm.mixing import Mixture, plan_mix, word_count
 from fairline.llm.near_duplicates import near_duplicate_classes
 from fairline.llm.quality import QualityModel, fit_quality_model, score_quality
@@ -193,3 +197,104 @@ def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "source",
     )
+
+
+def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many of each document's words lie in ten-word windows of the benchmark, and whose."""
+    docs, benchmark = (read_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+BENCHMARK_OVERLAP_SQL = r"""
+WITH texts AS (
+    SELECT is_item, id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM (
+        SELECT false AS is_item, doc_id AS id, text FROM documents
+        UNION ALL SELECT true, item_id, text FROM benchmark
+    )
+), windows AS (
+    SELECT id::VARCHAR AS item_id, least(len(words), 10) AS size, unnest(list_transform(
+        range(greatest(len(words) - 9, 1)), lambda i: array_to_string(words[i + 1:i + 10], ' ')
+    )) AS phrase
+    FROM texts WHERE is_item AND len(words) > 0
+), stretches AS (
+    SELECT id, unnest(range(len(words) - size + 1)) AS start, unnest(list_transform(
+        range(len(words) - size + 1), lambda i: array_to_string(words[i + 1:i + size], ' ')
+    )) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM windows) WHERE NOT is_item
+), hits AS (
+    SELECT id, count(DISTINCT place) AS n_hit, count(DISTINCT item_id) AS n_items,
+           string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
+    FROM (
+        SELECT id, item_id, unnest(range(start, start + size)) AS place
+        FROM stretches JOIN windows USING (phrase)
+    ) GROUP BY id
+)
+SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit,
+       coalesce(n_items, 0) AS n_items, sha256(coalesce(items, '')) AS items_sha256,
+       hits.n_hit IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (id) WHERE NOT is_item
+"""
+
+
+def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
+    """Whether each row of a copy is what the manifest of the documents recorded, with its proof."""
+    siblings = F.array_join(proof_siblings(F.col("proof")), "")
+    return verify_rows(copy, build_manifest(docs)).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
+def infilling_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the output and its undoing."""
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    return infilling.restore(infilling.rearrange(docs)).select(
+        "doc_id",
+        F.length(text_or_empty()).cast("long").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        infilling.digest(F.col("text"), F.col("pieces")).alias("output_sha256"),
+        infilling.digest(F.col("output"), F.col("restored_pieces")).alias("restored_sha256"),
+    )
+
+
+INFILLING_ROUND_TRIP_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, length(whole) AS n, list_transform(
+        [1, 9, 17, 25], lambda i: ('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT
+    ) AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           '<P>' || substr(whole, 1, low) AS prefix,
+           '<M>' || substr(whole, low + 1, high - low) AS middle,
+           '<S>' || substr(whole, high + 1) AS suffix,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+)
+SELECT doc_id, n, form, if(form = 'plain', NULL, low) AS prefix_chars,
+       if(form = 'plain', NULL, high - low) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""

@@ -76,3 +76,84 @@ def source_targets(sizes: dict, pattern: tuple, budget: float, max_epochs: float
         targets[source] = min(size_left * weights[source] / weight_left, max_epochs * sizes[source])
         size_left, weight_left = size_left - targets[source], weight_left - weights[source]
     return targets
+
+
+def plain_words(text: str | None) -> list[str]:
+    lowered = re.sub("[A-Z]+", lambda run: run[0].lower(), text or "")
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+
+
+def contamination(text: str | None, items: list[tuple], size=10, shingle=5, share=1.0) -> tuple:
+    """A text's words, the places of those that are hit and the items, by trying every stretch."""
+    own, hit, named = plain_words(text), set(), set()
+    for item_id, item_text in items:
+        item = plain_words(item_text)
+        length = min(size, len(item))
+        width = min(shingle, length)
+        offsets = range(length - width + 1)
+        for first in range(len(item) - length + 1 if item else 0):
+            window = item[first : first + length]
+            for start in range(len(own) - length + 1):
+                stretch = own[start : start + length]
+                same = (stretch[at : at + width] == window[at : at + width] for at in offsets)
+                if stretch == window or (share < 1 and sum(same) >= share * len(offsets)):
+                    hit.update(range(start, start + length))
+                    named.add(item_id)
+    return len(own), sorted(hit), sorted(map(str, named - {None}))
+
+
+def leaf_of(*values) -> str:
+    framed = ["-" if value is None else f"{len(str(value).encode())}:{value}" for value in values]
+    return sha256("".join(framed).encode())
+
+
+def tree_levels(leaves: list[str], arity: int) -> list[list[str]]:
+    levels = [leaves]
+    while len(below := levels[-1]) > 1:
+        runs = [below[first : first + arity] for first in range(0, len(below), arity)]
+        levels.append([sha256("".join(run).encode()) for run in runs])
+    return levels
+
+
+def tree_proof(levels: list[list[str]], index: int, arity: int) -> list[dict]:
+    steps = []
+    for nodes in levels[:-1]:
+        first = index - index % arity
+        steps.append({"left": nodes[first:index], "right": nodes[index + 1 : first + arity]})
+        index //= arity
+    return steps
+
+
+def merkle_forest(docs: list[dict], arity: int = 8) -> tuple[list, dict]:
+    """The levels of each language's tree and then of the top one; each leaf's subroot and proof."""
+    groups = defaultdict(list)
+    for doc in docs:
+        leaf = leaf_of(*[doc.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text")])
+        groups[doc["lang"]].append((doc["doc_id"] is not None, doc["doc_id"] or 0, leaf))
+    langs = sorted(groups, key=lambda lang: (lang is not None, (lang or "").encode()))
+    trees = [tree_levels([leaf for *_, leaf in sorted(groups[lang])], arity) for lang in langs]
+    top, proofs = tree_levels([tree[-1][0] for tree in trees], arity), {}
+    for number, tree in enumerate(trees):
+        for index, leaf in enumerate(tree[0]):
+            steps = tree_proof(tree, index, arity) + tree_proof(top, number, arity)
+            proofs.setdefault(leaf, (tree[-1][0], steps))
+    return [*trees, top], proofs
+
+
+def fold(leaf: str, proof: list[dict]) -> str:
+    for step in proof:
+        leaf = sha256("".join([*step["left"], leaf, *step["right"]]).encode())
+    return leaf
+
+
+def infilled(doc_id: int | None, text: str | None) -> tuple:
+    """The form, the lengths of prefix and middle, and the output, at the standard settings."""
+    text, seeded = text or "", sha256(f"1:{'' if doc_id is None else doc_id}".encode())
+    draws = [int(seeded[at : at + 8], 16) for at in range(0, 32, 8)]
+    if not text or re.search("<[PSM]>", text) or draws[2] % 100 >= 90:
+        return "plain", None, None, text
+    low, high = sorted(draw % (len(text) + 1) for draw in draws[:2])
+    prefix, middle, suffix = f"<P>{text[:low]}", f"<M>{text[low:high]}", f"<S>{text[high:]}"
+    if draws[3] % 100 < 20:
+        return "spm", low, high - low, suffix + prefix + middle
+    return "psm", low, high - low, prefix + suffix + middle

@@ -22,6 +22,8 @@ JOBS = (
     queries.document_shards,
     queries.nearest_embeddings,
     queries.url_verdicts,
+    queries.benchmark_overlap,
+    queries.infilling_round_trip,
 )
 
 
@@ -110,3 +112,14 @@ def test_document_shards(per_document):
     for row in rows:
         data = row["text"].encode()
         assert (row["size"], row["text_crc32"]) == (len(data) + 16, zlib.crc32(data))
+
+
+def test_benchmark_overlap(result):
+    found = result(queries.benchmark_overlap)
+    assert_same_rows(found, run_sql(queries.BENCHMARK_OVERLAP_SQL, data_dir("sf0.01")))
+    assert set(found["contaminated"].to_pylist()) == {True, False}
+
+
+def test_infilling_round_trip(result):
+    expected = run_sql(queries.INFILLING_ROUND_TRIP_SQL, data_dir("sf0.01"))
+    assert_same_rows(result(queries.infilling_round_trip), expected)
