@@ -1,15 +1,23 @@
 """Gradient-boosted trees, and deciding when to stop adding them."""
 
-import math
 from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline import defaults
-from fairline.models.examples import Task, complete_rows, on_own_columns, training_examples
+from fairline.models.examples import (
+    FEATURES,
+    LABEL,
+    WEIGHT,
+    Task,
+    complete_rows,
+    on_own_columns,
+    training_examples,
+)
 from fairline.sources.scratch import shared_folder
 
 MAX_BINS = 255
@@ -17,6 +25,9 @@ MAX_BINS = 255
 VALIDATION_ONE_IN = 5
 # A record gives the training loss after this many rounds too, to show what the later ones add.
 EARLY_ROUND = 30
+# A continued fit caches its rows' margins this often, and adds the trees since then as it reads.
+CACHE_ROUNDS = 10
+MARGIN = "_margin"
 
 
 @dataclass(frozen=True)
@@ -54,6 +65,7 @@ class Stopped(NamedTuple):
 
     model: GBTClassificationModel
     best_round: int
+    n_grown: int
     train_losses: list[float]
     valid_losses: list[float]
 
@@ -64,17 +76,80 @@ def fit_rounds(examples: DataFrame, boosting: Boosting, rounds: int) -> GBTClass
     folder, context = shared_folder(examples.sparkSession), examples.sparkSession.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    estimator = GBTClassifier(
-        maxIter=rounds,
-        stepSize=boosting.learning_rate,
-        maxDepth=boosting.max_depth,
-        minInstancesPerNode=boosting.min_leaf_rows,
-        featureSubsetStrategy=str(float(boosting.input_share)),
-        subsamplingRate=boosting.row_share,
-        maxBins=MAX_BINS,
-        seed=boosting.seed,
+    steps = {"maxIter": rounds, "stepSize": boosting.learning_rate, "seed": boosting.seed}
+    return on_own_columns(GBTClassifier(**steps, **_tree_settings(boosting))).fit(examples)
+
+
+def fit_tree(scored: DataFrame, boosting: Boosting, n_earlier: int):
+    """The tree that MLlib's boosting would add next: one fitted to the gradient of the deviance.
+
+    A forest of one tree is the public learner that samples rows and inputs as boosting does.
+    """
+    sign = 2 * F.col(LABEL) - 1
+    residuals = scored.withColumn(LABEL, 4 * sign / (1 + F.exp(2 * sign * F.col(MARGIN))))
+    forest = RandomForestRegressor(
+        featuresCol=FEATURES,
+        labelCol=LABEL,
+        weightCol=WEIGHT,
+        numTrees=1,
+        bootstrap=False,
+        seed=boosting.seed + n_earlier,
+        **_tree_settings(boosting),
     )
-    return on_own_columns(estimator).fit(examples)
+    return forest.fit(residuals)._java_obj.trees()[0]
+
+
+class Booster:
+    """A boosted fit that can be looked at after any round, and then go on from there.
+
+    MLlib's own loop cannot be resumed. It grows the first stretch of trees, and the later ones are
+    added one by one, with its rule and its seeds. No tree is ever grown twice.
+    """
+
+    def __init__(self, examples: DataFrame, boosting: Boosting):
+        self._examples, self._boosting, self._trees = examples, boosting, []
+
+    @property
+    def n_grown(self) -> int:
+        return len(self._trees)
+
+    def grow_to(self, rounds: int) -> None:
+        if not self._trees:
+            self._trees += fit_rounds(self._examples, self._boosting, rounds)._java_obj.trees()
+        while (n_cached := self.n_grown) < rounds:
+            cached = self._add_trees(self._examples.withColumn(MARGIN, F.lit(0.0)), 0).persist()
+            try:
+                for n_earlier in range(n_cached, min(n_cached + CACHE_ROUNDS, rounds)):
+                    scored = self._add_trees(cached, n_cached)
+                    self._trees.append(fit_tree(scored, self._boosting, n_earlier))
+            finally:
+                cached.unpersist()
+
+    def model(self, rounds: int) -> GBTClassificationModel:
+        """The model cut after that many rounds."""
+        trees = self._ensemble("classification.GBTClassificationModel", range(rounds))
+        trees.set(trees.labelCol(), LABEL).set(trees.weightCol(), WEIGHT).setFeaturesCol(FEATURES)
+        return on_own_columns(GBTClassificationModel(trees))
+
+    def _add_trees(self, rows: DataFrame, first: int) -> DataFrame:
+        """Add the trees from number ``first`` on to the rows' margins."""
+        if first == self.n_grown:
+            return rows
+        trees = self._ensemble("regression.GBTRegressionModel", range(first, self.n_grown))
+        steps = GBTRegressionModel(trees).setFeaturesCol(FEATURES).setPredictionCol("_step")
+        stepped = steps.transform(rows)
+        return stepped.withColumn(MARGIN, F.col(MARGIN) + F.col("_step")).drop("_step")
+
+    def _ensemble(self, kind: str, numbers: range):
+        """Some of the trees as a JVM model, by a constructor that PySpark does not wrap."""
+        gateway = self._examples.sparkSession.sparkContext._gateway
+        tree_type = getattr(gateway.jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+        trees = gateway.new_array(tree_type, len(numbers))
+        weights = gateway.new_array(gateway.jvm.double, len(numbers))
+        for place, number in enumerate(numbers):
+            trees[place] = self._trees[number]
+            weights[place] = float(self._boosting.learning_rate) if number else 1.0
+        return getattr(gateway.jvm, f"org.apache.spark.ml.{kind}")("boosted", trees, weights)
 
 
 def fit_boosted(
@@ -97,42 +172,37 @@ def fit_boosted(
 def helpful_rounds(rows: DataFrame, task: Task, boosting: Boosting) -> int:
     """The best round, by patience, of a trial fit that is validated on some of the rows' groups.
 
-    If the groups are too few to fall on both sides, nothing speaks for stopping: all rounds help.
+    However few the groups are, at least one validates and one trains. A single group cannot do
+    both, so then nothing speaks for stopping: all rounds help.
     """
     draw = F.xxhash64(task.keys[0], F.lit(boosting.seed))
-    is_validation = F.pmod(draw, F.lit(VALIDATION_ONE_IN)) == 0
+    lot = F.struct(F.pmod(draw, F.lit(VALIDATION_ONE_IN)), draw)
     complete = complete_rows(rows, task)
-    train, valid = complete.where(~is_validation), complete.where(is_validation)
-    if train.isEmpty() or valid.isEmpty():
+    first, last = complete.agg(F.min_by(draw, lot), F.max_by(draw, lot)).first()
+    if first == last:
         return boosting.max_rounds
+    is_drawn = F.pmod(draw, F.lit(VALIDATION_ONE_IN)) == 0
+    is_validation = (is_drawn | (draw == first)) & (draw != last)
+    train, valid = complete.where(~is_validation), complete.where(is_validation)
     return fit_with_patience(train, valid, task, boosting).best_round
 
 
 def fit_with_patience(
     train: DataFrame, valid: DataFrame, task: Task, boosting: Boosting
 ) -> Stopped:
-    """Boost until ``patience`` rounds have passed without a lower validation log loss.
+    """Boost, in one fit, until ``patience`` rounds have passed without a lower validation loss.
 
-    MLlib cannot resume a fit, so one that ends too early is repeated at twice the length.
+    That many rounds after the best so far are needed whatever they bring. So the validation rows
+    are scored only once those have been grown, and still no tree is grown in vain.
     """
-    rounds = min(boosting.max_rounds, likely_best_round(boosting.learning_rate) + boosting.patience)
     with training_examples(train, task) as fitted, training_examples(valid, task) as held_out:
-        while True:
-            model = fit_rounds(fitted, boosting, rounds)
-            valid_losses = log_loss_by_round(model, held_out)
+        booster, best = Booster(fitted, boosting), 1
+        while booster.n_grown < (end := min(best + boosting.patience, boosting.max_rounds)):
+            booster.grow_to(end)
+            valid_losses = log_loss_by_round(booster.model(end), held_out)
             best = best_round(valid_losses, boosting.patience)
-            end = min(best + boosting.patience, boosting.max_rounds)
-            if end <= rounds:
-                break
-            rounds = min(boosting.max_rounds, 2 * rounds)
-        train_losses = log_loss_by_round(model, fitted)
-    best_model = first_trees(train.sparkSession, model, best)
-    return Stopped(best_model, best, train_losses[:end], valid_losses[:end])
-
-
-def likely_best_round(learning_rate: float) -> int:
-    """A guess at when 98% of the first error is gone. It affects a fit's cost, not its result."""
-    return math.ceil(4 / learning_rate)
+        train_losses = log_loss_by_round(booster.model(end), fitted)
+    return Stopped(booster.model(best), best, booster.n_grown, train_losses, valid_losses)
 
 
 def best_round(losses: list[float], patience: int) -> int:
@@ -151,12 +221,11 @@ def log_loss_by_round(model: GBTClassificationModel, examples: DataFrame) -> lis
     return [deviance / 2 for deviance in model.evaluateEachIteration(examples)]
 
 
-def first_trees(
-    spark: SparkSession, model: GBTClassificationModel, count: int
-) -> GBTClassificationModel:
-    """The model cut after ``count`` rounds, built with a constructor that PySpark does not wrap."""
-    construct = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    trees, weights = model._java_obj.trees(), model._java_obj.treeWeights()
-    return on_own_columns(
-        GBTClassificationModel(construct(model.uid, trees[:count], weights[:count]))
-    )
+def _tree_settings(boosting: Boosting) -> dict:
+    return {
+        "maxDepth": boosting.max_depth,
+        "minInstancesPerNode": boosting.min_leaf_rows,
+        "featureSubsetStrategy": str(float(boosting.input_share)),
+        "subsamplingRate": boosting.row_share,
+        "maxBins": MAX_BINS,
+    }

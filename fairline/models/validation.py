@@ -76,7 +76,8 @@ def validate_on_fold(folded: DataFrame, fold: int, task: Task, boosting: Boostin
 
 def stopped_model(fit: Stopped, task: Task, boosting: Boosting) -> WinModel:
     """The trees up to the best round, with a record of their settings and number."""
-    record = {"parts": {FINAL: asdict(boosting) | {"n_trees": fit.best_round}}}
+    counts = {"n_trees": fit.best_round, "n_grown": fit.n_grown}
+    record = {"parts": {FINAL: asdict(boosting) | counts}}
     return WinModel(task.inputs, fit.model, record=record)
 
 
