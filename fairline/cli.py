@@ -24,14 +24,18 @@ from fairline.plans import (
     features,
     full_run,
     ingest,
+    inplay_run,
+    intake,
     live_run,
+    promotion,
+    refresh,
     scoring,
     training,
 )
 from fairline.session import build_session
 from fairline.sources import landing, tables, vendor
 from fairline.sources.reports import INPLAY_BACKTEST, read_reports
-from fairline.sources.warehouse import PERIODS, Warehouse
+from fairline.sources.warehouse import Warehouse
 from fairline.streaming import inplay, labels, odds, ticks
 
 TRAINERS = {
@@ -104,6 +108,26 @@ def _ingest(desk: Desk, args: Args) -> None:
     ingest.ingest_league(desk, args.league)
 
 
+@command("archive", "league")
+def _archive(desk: Desk, args: Args) -> None:
+    """Store every record of a league's CSV files as delivered, and quarantine damaged lines."""
+    intake.archive_files(desk, args.league)
+
+
+@command("quarantine", "league", "out")
+def _quarantine(desk: Desk, args: Args) -> DataFrame:
+    """List the damaged lines of a league's CSV files."""
+    lines = intake.quarantined_lines(desk).where(F.col("league") == args.league)
+    return lines.orderBy("file_path", "line_no")
+
+
+@command("refresh", "league", "offset-min", *STAKING)
+def _refresh(desk: Desk, args: Args) -> DataFrame:
+    """Apply a league's new odds, schedule and results files, through to the backtest report."""
+    refresh.refresh_league(desk, args.league, args.offset_min, args.books, _staking(args))
+    return read_reports(desk.spark, desk.reports).where(F.col("league") == args.league)
+
+
 @command("merge", "landed")
 def _merge(desk: Desk, args: Args) -> None:
     """Merge a delivery of vendor lines into the stored ticks and consensus."""
@@ -182,6 +206,13 @@ def _train(desk: Desk, args: Args) -> None:
     TRAINERS[args.model](desk, args.league)
 
 
+@command("retrain", "league")
+def _retrain(desk: Desk, args: Args) -> DataFrame:
+    """Retrain the market model, and make it the live one if it does better on the newest games."""
+    promotion.retrain_and_promote(desk, args.league)
+    return desk.warehouse.read_or_empty(tables.PROMOTIONS, args.league).orderBy(F.desc("trial_no"))
+
+
 @command("backtest", "league", *STAKING, "price-mode", "consensus")
 def _backtest(desk: Desk, args: Args) -> DataFrame:
     """Backtest fractional-Kelly stakes, and write the signals and the report."""
@@ -226,6 +257,12 @@ def _run_live(desk: Desk, args: Args) -> DataFrame:
     return desk.warehouse.read(tables.CURRENT_BOARD, args.league).orderBy("edge_rank")
 
 
+@command("run-inplay", "league", "landed", "ev-threshold", "retrain")
+def _run_inplay(desk: Desk, args: Args) -> None:
+    """Go all the way from newly landed in-play files to features, a model and signals."""
+    inplay_run.run_inplay(desk, args.league, args.landed, args.ev_threshold, args.retrain)
+
+
 @command("run", "league", "run-id", "offset-min", *STAKING)
 def _run(desk: Desk, args: Args) -> DataFrame:
     """Go all the way from vendor files to the backtest report."""
@@ -242,10 +279,9 @@ def _score(desk: Desk, args: Args) -> DataFrame:
 @command("edges", "league", "top", "stake", "out")
 def _edges(desk: Desk, args: Args) -> DataFrame:
     """Rank the market model's edges over the American odds in the vendor files."""
-    lines = vendor.ODDS.read(desk.spark, desk.vendor_folder(args.league))
+    lines = intake.receive_all(desk, args.league, vendor.ODDS)
     if lines is None:
         raise FileNotFoundError(f"No odds files in {desk.vendor_folder(args.league)}.")
-    lines = lines.withColumn("league", F.lit(args.league))
     ranked = scoring.rank_historical_edges(desk, args.league, lines, args.top, args.stake)
     return ranked.dropna(subset=["edge_rank"]).orderBy("edge_rank")
 
@@ -367,8 +403,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("--root", required=True, help="the desk's folder")
         for folder in FOLDERS:
             sub.add_argument(f"--{folder}", help=f"default: ROOT/{folder}")
-        sub.add_argument("--period", choices=PERIODS, default=Warehouse.period)
-        sub.add_argument("--buckets", type=int, default=Warehouse.buckets)
+        sub.add_argument("--range-size", type=int, default=Warehouse.range_size)
         for option in options:
             sub.add_argument(f"--{option}", **OPTIONS[option])
     return parser
@@ -378,7 +413,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("fairline").setLevel(logging.INFO)
-    layout = {name: getattr(args, name) for name in (*FOLDERS, "period", "buckets")}
+    layout = {name: getattr(args, name) for name in (*FOLDERS, "range_size")}
     desk = Desk.at(spark or build_session(), args.root, **layout)
     result = args.handler(desk, args)
     if isinstance(result, StreamingQuery):

@@ -30,24 +30,20 @@ class Desk:
         warehouse: str | None = None,
         models: str | None = None,
         reports: str | None = None,
-        period: str = Warehouse.period,
-        buckets: int = Warehouse.buckets,
+        range_size: int = Warehouse.range_size,
     ) -> "Desk":
         """A desk whose folders lie under ``root``, except for those given."""
         return cls(
             vendors or f"{root}/vendors",
-            Warehouse(spark, warehouse or f"{root}/warehouse", period, buckets),
+            Warehouse(spark, warehouse or f"{root}/warehouse", range_size),
             ModelStore(spark, models or f"{root}/models"),
             reports or f"{root}/reports",
         )
 
     @classmethod
     def temporary(cls, spark: SparkSession, keep: bool = False) -> "Desk":
-        """An empty desk in the shared scratch folder. Unless kept, it goes with the application.
-
-        It takes years of history in a few large batches, so its partitions are coarse.
-        """
-        return cls.at(spark, scratch_folder(spark, "desk", keep), period="quarter", buckets=4)
+        """An empty desk in the shared scratch folder. Unless kept, it goes with the application."""
+        return cls.at(spark, scratch_folder(spark, "desk", keep))
 
     @property
     def spark(self) -> SparkSession:

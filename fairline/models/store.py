@@ -10,6 +10,7 @@ from fairline.sources import files
 MARKET = "market"
 MARKET_TRIALS = "market_trials"
 MARKET_STOPPED = "market_stopped"
+MARKET_CHALLENGER = "market_challenger"
 TEAM = "team"
 MATCHUP = "matchup"
 INPLAY = "inplay"
@@ -33,13 +34,13 @@ class ModelStore:
         return folder
 
     def load(self, league: str, name: str) -> WinModel:
-        folder = self._current(league, name)
+        folder = self.current_folder(league, name)
         if folder is None:
             raise MissingModelError(f"League {league} has no {name} model in {self.root}.")
         return WinModel.load(self.spark, folder)
 
     def has(self, league: str, name: str) -> bool:
-        return self._current(league, name) is not None
+        return self.current_folder(league, name) is not None
 
     def leagues_with(self, name: str) -> list[str]:
         leagues = [entry.name for entry in files.list_folder(self.spark, self.root)]
@@ -49,7 +50,7 @@ class ModelStore:
         newest = max((int(version.name) for version in self._versions(league, name)), default=0)
         return f"{self.root}/{league}/{name}/{newest + 1:06d}"
 
-    def _current(self, league: str, name: str) -> str | None:
+    def current_folder(self, league: str, name: str) -> str | None:
         folders = (version.path for version in reversed(self._versions(league, name)))
         return next((one for one in folders if files.exists(self.spark, f"{one}/{MANIFEST}")), None)
 

@@ -65,7 +65,7 @@ def cut_series(
         with_cuts = _join_small(rows, lookup, keys)
     else:
         with_cuts = rows.withColumn("_cuts", lookup.scalar())
-    numbered = _count_below(with_cuts, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
+    numbered = count_below(with_cuts, F.struct(*order), F.col("_cuts"), most_cuts, SEGMENT)
     numbered = numbered.withColumn(SEGMENT, first_number + F.col(SEGMENT))
     is_long = F.col("_cuts").isNotNull()
     for key in keys:
@@ -184,7 +184,7 @@ def _sample_cuts(
     return points.groupBy(*keys).agg(positions).where(F.size("_cuts") > 0).toArrow()
 
 
-def _count_below(
+def count_below(
     rows: DataFrame, value: Column, ascending: Column, length: int, name: str
 ) -> DataFrame:
     """Add how many elements of a sorted array, at most ``length`` long, are less than the value.

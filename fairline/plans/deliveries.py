@@ -4,20 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.desk import Desk
-from fairline.operators.keyed import RUNNER, stack
+from fairline.operators.keyed import RUNNER
 from fairline.operators.market import consensus_figures
 from fairline.operators.ticks import QUOTE_KEY, clean_ticks, dedupe_ticks
 from fairline.sources import tables
 from fairline.sources.scratch import materialize, scratch_scope
 
 
-def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
-    """Merge vendor lines of any leagues into the ticks table, and return their clean ticks.
+def upsert_ticks(desk: Desk, lines: DataFrame, league: str | None = None) -> DataFrame:
+    """Merge vendor lines of one or any leagues into the ticks table, and return their clean ticks.
 
     A tick that is already stored keeps the higher price, so merging lines again changes nothing.
     """
     delivered = materialize(clean_ticks(lines))
-    desk.warehouse.upsert(tables.TICKS, delivered, QUOTE_KEY, merge=dedupe_ticks)
+    desk.warehouse.upsert(tables.TICKS, delivered, QUOTE_KEY, merge=dedupe_ticks, league=league)
     return delivered
 
 
@@ -25,27 +25,22 @@ def upsert_ticks(desk: Desk, lines: DataFrame) -> DataFrame:
 def merge_delivery(desk: Desk, lines: DataFrame) -> None:
     """Merge a delivery into the ticks, and refresh the consensus of the runners it touches.
 
-    Each consensus row records which periods hold its ticks, so only those are read again. A runner
-    without a positive price keeps a row of no ticks, to remember when its lines last landed.
-    After a stop, merge the same delivery again.
+    Only the ranges of ticks that hold those games are read again. A runner without a positive
+    price keeps a row of no ticks, to remember when its lines last landed. After a stop, merge the
+    same delivery again.
     """
-    warehouse = desk.warehouse
-    periods = F.collect_set(warehouse.partition_of(tables.TICKS)).alias("tick_periods")
     delivered = upsert_ticks(desk, lines).where(F.col("game_id").isNotNull())
-    touched = materialize(delivered.groupBy(*RUNNER).agg(periods))
-    warehouse.recover(tables.CONSENSUS)
-    outdated = warehouse.read_keys(tables.CONSENSUS, touched.select(*RUNNER))
-    wanted = stack([touched, outdated]).select("league", F.explode("tick_periods"))
+    touched = materialize(delivered.select(*RUNNER).distinct())
     refreshed = (
-        warehouse.read_partitions(tables.TICKS, wanted)
+        desk.warehouse.read_near(tables.TICKS, touched)
         .groupBy(*RUNNER)
-        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"), periods)
+        .agg(*consensus_figures(), F.max("landed_at").alias("last_landed_at"))
         .join(touched, list(RUNNER), "left_semi")
     )
-    warehouse.upsert(tables.CONSENSUS, materialize(refreshed), RUNNER)
+    desk.warehouse.upsert(tables.CONSENSUS, materialize(refreshed), RUNNER)
 
 
 def stored_consensus(desk: Desk, league: str | None = None) -> DataFrame:
     """The consensus that ``merge_delivery`` maintains, for the runners that have a price."""
     consensus = desk.warehouse.read(tables.CONSENSUS, league)
-    return consensus.where(F.col("n_ticks") > 0).drop("tick_periods")
+    return consensus.where(F.col("n_ticks") > 0)

@@ -100,8 +100,7 @@ def run_live(
         sport.train(desk, league)
         after_stage("train")
 
-    this_batch = spark.range(1).select(F.lit(league), F.lit(batch))
-    quotes = preferred_quotes(warehouse.read_partitions(tables.FETCHED_QUOTES, this_batch))
+    quotes = preferred_quotes(warehouse.read_batches(tables.FETCHED_QUOTES, league, [batch]))
     matchups = with_differentials(quotes, warehouse.read(sport.teams, league), sport.stats)
     ranked = rank_home_bets(sport.scorer(desk, league)(matchups), stake=stake, decimals=None)
     warehouse.append(tables.SCORED_MATCHUPS, ranked, batch)

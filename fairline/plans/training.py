@@ -109,11 +109,14 @@ def train_matchup_model(desk: Desk, league: str) -> DataFrame:
 
 
 def train_inplay_model(
-    desk: Desk, league: str, boosting: Boosting = recipes.INPLAY_BOOSTING
+    desk: Desk,
+    league: str,
+    boosting: Boosting = recipes.INPLAY_BOOSTING,
+    features: tables.Table = tables.INPLAY_FEATURES,
 ) -> DataFrame:
     """Fit and save the league's in-play model. Returns its rows, each with its ``split``."""
     trained = recipes.fit_inplay_model(
-        desk.warehouse.read(tables.INPLAY_FEATURES, league),
+        desk.warehouse.read(features, league),
         desk.warehouse.read(tables.RESULTS, league),
         boosting,
     )

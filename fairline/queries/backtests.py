@@ -71,7 +71,8 @@ FROM ({PRICED_LABELS_SQL})
 def kelly_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled runner settled in time order, with quarter-Kelly stakes on one bankroll."""
     priced = Inputs(spark, data_dir).priced_labels()
-    return store_signals(Desk.temporary(spark), None, priced, CONSENSUS_PROBABILITY).drop("is_bet")
+    signals = store_signals(Desk.temporary(spark), None, priced, CONSENSUS_PROBABILITY)
+    return signals.drop("is_bet", "log_growth")
 
 
 SIGNALS_SQL = f"""

@@ -100,7 +100,7 @@ class Inputs:
     def desk_with(self, stored: dict[Table, DataFrame], keep: bool = False) -> Desk:
         """A temporary desk whose warehouse holds the given tables.
 
-        They will be read whole and never updated, so they are neither sorted nor cut into periods.
+        They will be read whole and never updated, so they are neither sorted nor cut into ranges.
         """
         desk = Desk.temporary(self.spark, keep)
 

@@ -21,7 +21,7 @@ from fairline.operators.backtest import compare_forecasts
 from fairline.operators.inplay import inplay_features
 from fairline.operators.keyed import RUNNER, stack
 from fairline.operators.quotes import QUOTED_MATCHUP
-from fairline.plans import backtest, scoring, training
+from fairline.plans import backtest, promotion, scoring, training
 from fairline.plans.features import build_pregame_features
 from fairline.queries.inputs import Inputs
 from fairline.sources import landing, tables
@@ -92,6 +92,14 @@ def model_release_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(run_together(spark, [release_market, release_team]))
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest basketball games, scored by the live market model and by a retrained one."""
+    inputs = Inputs(spark, data_dir, BASKETBALL)
+    features, history = inputs.pregame_features(), inputs.unambiguous_history()
+    desk = inputs.desk_with({tables.PREGAME_FEATURES: features, tables.HISTORY: history})
+    return promotion.retrain_and_promote(desk, BASKETBALL)
+
+
 def score_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every basketball market snapshot, scored by the saved market model."""
     inputs = Inputs(spark, data_dir, BASKETBALL)

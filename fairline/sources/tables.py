@@ -1,37 +1,46 @@
 """The warehouse's tables. Their schemas are what one job promises to the next."""
 
+import re
 from dataclasses import dataclass
 
 from fairline.sources.landing import GAME_SCHEDULE
 
+RANGE = "from_key"
+BATCH = "batch"
+
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet table, partitioned by league.
 
-    ``order`` sorts the rows inside each partition. A table that takes upserts is also partitioned
-    by one of its keys: by the period of ``time_column``, or by a hash of ``bucket_column``. A
-    change then tells its partitions by itself. A ``batched`` table has one per appended batch.
+    ``order`` sorts a league's rows. A table that takes upserts is also partitioned by ranges of
+    the first ``ranged_by`` columns of that order, so a change tells its partitions by itself.
+    A ``batched`` table has a partition for each appended batch.
     """
 
     name: str
     schema: str
     order: tuple[str, ...] = ()
-    time_column: str | None = None
-    bucket_column: str | None = None
+    ranged_by: int = 0
     batched: bool = False
 
+    @property
+    def types(self) -> dict[str, str]:
+        return dict(re.findall(r"(\w+) (\w+(?:<[^>]*>)?)", self.schema))
+
     @property
     def columns(self) -> list[str]:
-        return [field.split()[0] for field in self.schema.split(",")]
+        return list(self.types)
+
+    @property
+    def range_columns(self) -> tuple[str, ...]:
+        return self.order[: self.ranged_by]
 
     @property
     def partitions(self) -> list[str]:
-        if self.time_column:
-            return ["league", "period"]
-        if self.bucket_column:
-            return ["league", "bucket"]
-        return ["league", "batch"] if self.batched else ["league"]
+        if self.ranged_by:
+            return ["league", RANGE]
+        return ["league", BATCH] if self.batched else ["league"]
 
     @property
     def sort_key(self) -> list[str]:
@@ -59,17 +68,20 @@ _INPLAY_FEATURES = (
     "odds_ma_20 double, odds_vol_10 double"
 )
 
-SCHEDULE = Table("schedule", GAME_SCHEDULE.schema)
+SCHEDULE = Table("schedule", GAME_SCHEDULE.schema, order=("game_id",), ranged_by=1)
 RESULTS = Table(
     "results",
     "league string, game_id string, final_home_score int, final_away_score int, winner string, "
     "result_id bigint",
+    order=("game_id",),
+    ranged_by=1,
 )
+# Ticks and snapshots are ranged by time too, so that a showcase game spans many ranges.
 TICKS = Table(
     "ticks",
     f"{_TICK}, landed_at timestamp",
     order=("game_id", "ts_utc", "book", "runner"),
-    time_column="ts_utc",
+    ranged_by=2,
 )
 MARGIN_TICKS = Table(
     "margin_ticks",
@@ -79,9 +91,9 @@ MARGIN_TICKS = Table(
 CONSENSUS = Table(
     "consensus",
     "league string, game_id string, runner string, n_ticks bigint, imp_prob_mean double, "
-    "price_best double, last_landed_at timestamp, tick_periods array<string>",
+    "price_best double, last_landed_at timestamp",
     order=("game_id", "runner"),
-    bucket_column="game_id",
+    ranged_by=1,
 )
 HISTORY = Table(
     "history",
@@ -108,20 +120,24 @@ PREGAME_FEATURES = Table(
 SNAPSHOT_FEATURES = Table(
     "snapshot_features",
     f"league string, game_id string, ts_utc timestamp, runner string, {_MARKET_FEATURES}",
-    bucket_column="game_id",
+    order=("game_id", "ts_utc", "runner"),
+    ranged_by=2,
 )
 LABELS = Table(
     "labels",
     f"league string, game_id string, runner string, decision_ts timestamp, {_MARKET_FEATURES}, "
     "y int, source string, result_id bigint",
     order=("game_id", "runner"),
-    bucket_column="game_id",
+    ranged_by=1,
+)
+PRICED_LABELS = Table(
+    "priced_labels", f"{LABELS.schema}, price_best double", order=LABELS.order, ranged_by=1
 )
 SIGNALS = Table(
     "signals",
     "league string, game_id string, runner string, row_no bigint, decision_ts timestamp, y int, "
     "p double, price_best double, ev double, stake double, pnl double, bankroll double, "
-    "is_bet boolean",
+    "is_bet boolean, log_growth double",
 )
 TRAINING_RUNS = Table(
     "training_runs",
@@ -130,6 +146,14 @@ TRAINING_RUNS = Table(
     "auc_mean double, artifact_path string",
     batched=True,
 )
+PROMOTIONS = Table(
+    "promotions",
+    "league string, trial_no int, max_rounds int, learning_rate double, max_leaves int, "
+    "min_leaf_rows int, input_share double, row_share double, patience int, seed int, "
+    "incumbent_loss double, challenger_loss double, incumbent_path string, "
+    "challenger_path string, promoted boolean",
+    batched=True,
+)
 QUOTES = Table("quotes", _QUOTE)
 QUOTE_HISTORY = Table("quote_history", _QUOTE)
 CURRENT_QUOTES = Table("current_quotes", _QUOTE)
@@ -156,6 +180,8 @@ INPLAY_SIGNALS = Table(
     "p_hat double, ev double, edge double, is_signal boolean",
     batched=True,
 )
+UNSEEN_GAME_SIGNALS = Table("unseen_game_signals", INPLAY_SIGNALS.schema, batched=True)
+INPLAY_HISTORY = Table("inplay_history", "league string, game_id string")
 INPLAY_BETS = Table(
     "inplay_bets",
     "league string, tick_seq bigint, ts timestamp, game_id string, runner string, odds double, "
@@ -167,14 +193,37 @@ INPLAY_SESSIONS = Table(
     "n_ticks bigint, open_odds double, close_odds double, low_odds double, high_odds double, "
     "open_ts timestamp, open_seq bigint, close_ts timestamp, close_seq bigint",
     order=("game_id", "runner", "first_ts"),
-    bucket_column="game_id",
+    ranged_by=1,
 )
 
 
+def records_of(kind: str, cells: str) -> Table:
+    """The records of one kind of CSV file, as they were delivered."""
+    league = "" if "league" in Table(kind, cells).columns else "league string, "
+    origin = "other_cells map<string, string>, file_path string, file_header string"
+    return Table(f"{kind}_records", f"{league}{cells}, {origin}")
+
+
+def damaged_lines_of(kind: str) -> Table:
+    """The lines of one kind of CSV file on which no record starts."""
+    schema = "league string, file_path string, line_no bigint, reason string, line string"
+    return Table(f"{kind}_quarantine", schema, batched=True)
+
+
 def recent_ticks_of(output: Table) -> Table:
-    """The state behind a streamed in-play table: the last few ticks of every series."""
-    series = ("game_id", "runner")
-    return Table(f"{output.name}_state", _INPLAY_TICK, order=series, bucket_column="game_id")
+    """The compacted state behind a streamed in-play table: the last few ticks of every series."""
+    order = ("game_id", "runner", "tick_seq")
+    return Table(f"{output.name}_state", _INPLAY_TICK, order, ranged_by=2)
+
+
+def logged_ticks_of(output: Table) -> Table:
+    """What the latest batches of that stream have added to its state."""
+    return Table(f"{output.name}_state_log", f"{_INPLAY_TICK}, written_by string", batched=True)
+
+
+def set_aside_from(output: Table) -> Table:
+    """The ticks that a stream did not accept for that table, each with the reason."""
+    return Table(f"{output.name}_quarantine", f"{_INPLAY_TICK}, reason string", batched=True)
 
 
 def shown_payloads_of(output: Table) -> Table:

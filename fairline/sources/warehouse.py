@@ -2,27 +2,27 @@
 
 Every write goes through Spark's dynamic partition overwrite, which swaps partitions in only after
 all tasks have succeeded. A job that fails therefore leaves the stored table as it was. A table
-may have one writer per league at a time, and one writer in all while it takes upserts.
+may have one writer per league at a time.
 """
 
 import json
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fairline.functions.times import utc_date
 from fairline.sources import files
+from fairline.sources.ranges import FIRST, Range, Ranges
 from fairline.sources.scratch import PARQUET_OPTIONS
-from fairline.sources.tables import Table
+from fairline.sources.tables import BATCH, RANGE, Table
 
-PERIODS = ("day", "week", "month", "quarter", "year")
-UNDATED = "undated"
+# The batch that takes the place of all others when a batched table is replaced.
+WHOLE = "whole"
 # The characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
@@ -35,27 +35,22 @@ class MissingTableError(FileNotFoundError):
 class Warehouse:
     """The tables under ``root``.
 
-    An upsert rewrites the partitions that it touches. Where those go by time, each covers one
-    ``period``: match it to how often data arrives. Where they go by hash, a league has ``buckets``
-    of them: have many more than a batch has games. A table keeps the layout it was made with.
+    An upsert rewrites the ranges that it touches, which hold ``range_size`` keys on average. Small
+    ranges make corrections cheap, and large ones keep the folders few. The size may be changed at
+    any time: it only decides which new keys start a range.
     """
 
     spark: SparkSession
     root: str
-    period: str = "day"
-    buckets: int = 64
+    range_size: int = 100_000
 
     def __post_init__(self):
-        if self.period not in PERIODS:
-            raise ValueError(f"The period must be one of {', '.join(PERIODS)}, not {self.period}.")
-        if self.buckets < 1:
-            raise ValueError(f"There must be at least one bucket, not {self.buckets}.")
+        if self.range_size < 1:
+            raise ValueError(f"A range must hold at least one key, not {self.range_size}.")
 
     def path(self, table: Table, league: str | None = None) -> str:
         folder = f"{self.root}/{table.name}"
-        if league is None:
-            return folder
-        return f"{folder}/league=" + _ESCAPED.sub(lambda char: f"%{ord(char[0]):02X}", league)
+        return folder if league is None else f"{folder}/{_league_folder(league)}"
 
     def has(self, table: Table, league: str | None = None) -> bool:
         needed = (self.path(table, league), f"{self.path(table)}/_CREATED")
@@ -68,51 +63,68 @@ class Warehouse:
                 f"The {table.name} table{owner} is not in {self.root}; run the job that writes it."
             )
 
-    def create(self, table: Table) -> None:
-        """Declare that the table exists, even if it has no rows yet."""
-        self._check_layout(table)
-        files.make_folder(self.spark, f"{self.path(table)}/_CREATED/{self._layout(table)}")
+    def create(self, table: Table, league: str | None = None) -> None:
+        """Declare that the table exists, for the league too if given, even without rows."""
+        files.make_folder(self.spark, self.path(table, league))
+        files.make_folder(self.spark, f"{self.path(table)}/_CREATED")
 
     def read(self, table: Table, league: str | None = None) -> DataFrame:
         """One league's rows, or every league's. Only that league's folder is listed."""
         return self._scan_stored(table, league).select(*table.columns)
 
-    def partition_of(self, table: Table) -> Column:
-        """The name of a row's period or bucket in the table."""
-        if table.bucket_column:
-            return F.pmod(F.xxhash64(table.bucket_column), F.lit(self.buckets)).cast("string")
-        day = utc_date(F.col(table.time_column))
-        start = day if self.period == "day" else F.trunc(day, self.period)
-        return F.coalesce(start.cast("string"), F.lit(UNDATED))
-
-    def read_partitions(self, table: Table, wanted: DataFrame) -> DataFrame:
-        """The partitions that ``wanted`` names by league and name. No other is even listed."""
-        return self._scan(table, self._folders(table, wanted)).select(*table.columns)
-
-    def read_keys(self, table: Table, keys: DataFrame) -> DataFrame:
-        """The stored rows that match a row of ``keys``, from the partitions that can hold them."""
-        near = self.read_partitions(table, keys.select("league", self.partition_of(table)))
+    def read_or_empty(self, table: Table, league: str | None = None) -> DataFrame:
+        """Like ``read``, for a table that is made only once it has something to hold."""
+        if self.has(table, league):
+            return self.read(table, league)
+        return self._scan(table, []).select(*table.columns)
+
+    def batches(self, table: Table, league: str) -> list[str]:
+        """The names of the batches that a league has in a batched table."""
+        return self._values(self.path(table, league), BATCH)
+
+    def read_batches(self, table: Table, league: str, names: Iterable[str]) -> DataFrame:
+        """Those of the named batches that exist. No other is even listed."""
+        folders = [self._partition(table, league, name) for name in names]
+        return self._scan(table, folders).select(*table.columns)
+
+    def read_near(self, table: Table, keys: DataFrame, league: str | None = None) -> DataFrame:
+        """All rows of the ranges that can hold these keys, once interrupted upserts are finished."""
+        self.recover(table, league)
+        folders = self._folders_holding(table, keys, self._ranges(table, league), league)
+        return self._scan(table, folders).select(*table.columns)
+
+    def read_keys(self, table: Table, keys: DataFrame, league: str | None = None) -> DataFrame:
+        """The stored rows that match a row of ``keys``, from the ranges that can hold them."""
+        near = self.read_near(table, keys, league)
         return near.join(keys, keys.columns, "left_semi").select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, league: str | None = None) -> DataFrame:
         """Store ``rows`` in place of one league's rows, or of all rows, and read them back."""
-        self.recover(table)
-        if league is not None:
-            rows = rows.withColumn("league", F.lit(league))
-        rows = self._as_stored(table, rows)
-        if table.order:
+        self.recover(table, league)
+        rows = _of_league(rows, league).select(*table.columns)
+        if table.ranged_by:
+            ranges = self._ranges(table, league).split_by(rows, self.range_size)
+            rows = _a_file_per_range(table, ranges.assign(rows))
+        elif table.batched:
+            rows = rows.withColumn(BATCH, F.lit(WHOLE))
+        elif table.order:
             rows = rows.orderBy(*table.sort_key)
-        elif table.bucket_column:
-            rows = rows.hint("rebalance", *table.partitions)
         self._overwrite(table, rows, [self.path(table, league)])
         if not self.has(table, league):
-            inner = "".join(f"/{name}=none" for name in table.partitions[1:])
+            name = WHOLE if table.batched else FIRST
+            inner = "".join(f"/{column}={name}" for column in table.partitions[1:])
             self._write_empty(table, self.path(table, league) + inner)
         return self.read(table, league)
 
-    def append(self, table: Table, rows: DataFrame, batch: str) -> None:
-        """Add the rows as the named batch. Adding a batch again does not double it."""
-        self._overwrite(table, rows.select(*table.columns, F.lit(batch).alias("batch")), [])
+    def append(self, table: Table, rows: DataFrame, batch: str, league: str | None = None) -> None:
+        """Add the rows as the named batch. Adding a batch again does not double it.
+
+        A given league has the batch afterwards even if there are no rows.
+        """
+        rows = _of_league(rows, league).select(*table.columns, F.lit(batch).alias(BATCH))
+        self._overwrite(table, rows, [])
+        if league is not None:
+            files.make_folder(self.spark, self._partition(table, league, batch))
 
     def upsert(
         self,
@@ -121,81 +133,91 @@ class Warehouse:
         keys: Sequence[str],
         merge: Callable[[DataFrame], DataFrame] | None = None,
         change_id: str | None = None,
+        league: str | None = None,
+        outdated: DataFrame | None = None,
     ) -> None:
-        """Fold ``changes`` into the table, rewriting only the partitions that hold their keys.
+        """Fold ``changes`` into the table, rewriting only the ranges that hold their keys.
 
-        ``keys`` must include the league and the column that the table is partitioned by.
+        ``keys`` must include the league and the first of the table's range columns. If all changes
+        are of one ``league``, naming it lets other leagues be written meanwhile.
 
-        By default the changes take the place of the stored rows with the same keys. ``merge``
-        instead gets the changes stacked on the rows of those partitions, and returns what is to
-        be stored; it must not change a key. A change with an id is applied at most once.
-        ``changes`` is read several times.
+        By default the changes take the place of the stored rows with the same keys, or with the
+        keys in ``outdated``, which must include theirs. ``merge`` instead gets the changes stacked
+        on the rows of those ranges, and returns what is to be stored; it must not change a key.
+        A change with an id is applied at most once. ``changes`` is read several times.
 
-        The new partitions are staged in full before any stored file is touched. If the job stops
+        The new ranges are staged in full before any stored file is touched. If the job stops
         while they are swapped in, the table's next writer finishes the swap.
         """
-        if not {"league", table.time_column or table.bucket_column} <= set(keys):
+        if not table.ranged_by or not {"league", table.order[0]} <= set(keys):
             raise ValueError(f"The keys {keys} do not tell a row's partition of {table.name}.")
         change_id = change_id or uuid.uuid4().hex
-        if self.has_applied(table, change_id):
+        self.recover(table, league)
+        if files.exists(self.spark, self._receipt(table, change_id)):
             return
-        changes = changes.select(*table.columns)
-        folders = self._folders(table, changes.select("league", self.partition_of(table)))
+        changes, ranges = changes.select(*table.columns), self._ranges(table, league)
+        outdated = (changes if outdated is None else outdated).select(*keys)
+        folders = self._folders_holding(table, outdated, ranges, league)
         stored = self._scan(table, folders).select(*table.columns)
         if merge is None:
-            stored = stored.join(changes, list(keys), "left_anti")
-        # One shuffle by key range serves the merge, and leaves each file a narrow range of keys.
-        rows = stored.unionByName(changes).repartitionByRange(*keys)
-        merged = merge(rows) if merge else rows
+            merged = stored.join(outdated, list(keys), "left_anti").unionByName(changes)
+        else:
+            merged = merge(stored.unionByName(changes))
+        placed = ranges.split_by(changes, self.range_size).assign(merged.select(*table.columns))
 
-        stage = files.OwnFolder(self.spark, f"{self.path(table)}/_staged", "change")
-        merged.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
+        stage = files.OwnFolder(self.spark, self._staging(table, league), "change")
+        placed.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
         plan = {"change_id": change_id, "folders": folders}
         files.write_line(self.spark, f"{stage.path}/plan.json", json.dumps(plan))
         files.write_line(self.spark, f"{stage.path}/_READY")
         self._publish(table, stage.path)
+        self.create(table, league)
         stage.remove()
 
-    def has_applied(self, table: Table, change_id: str) -> bool:
-        """Whether the upsert with this id has taken effect, once interrupted ones are finished."""
-        self.recover(table)
-        return files.exists(self.spark, self._receipt(table, change_id))
-
-    def recover(self, table: Table) -> None:
+    def recover(self, table: Table, league: str | None = None) -> None:
         """Finish any upsert that was staged in full but stopped before it had taken effect."""
-        self._check_layout(table)
-        for stage in files.list_folder(self.spark, f"{self.path(table)}/_staged"):
-            if files.exists(self.spark, f"{stage.path}/_READY"):
-                self._publish(table, stage.path)
-
-    def _layout(self, table: Table) -> str:
-        return f"{self.buckets} buckets" if table.bucket_column else self.period
-
-    def _check_layout(self, table: Table) -> None:
-        """By another layout, a job would look in the wrong partitions, and miss or double rows."""
-        if table.time_column or table.bucket_column:
-            for marker in files.list_folder(self.spark, f"{self.path(table)}/_CREATED"):
-                if marker.name != self._layout(table):
-                    raise ValueError(f"The {table.name} table is partitioned by {marker.name}.")
+        areas = [self._staging(table, None), self._staging(table, league)]
+        if league is None:
+            areas = [area.path for area in files.list_folder(self.spark, posixpath.dirname(areas[0]))]
+        for area in areas:
+            for stage in files.list_folder(self.spark, area):
+                if files.exists(self.spark, f"{stage.path}/_READY"):
+                    self._publish(table, stage.path)
 
     def _publish(self, table: Table, stage: str) -> None:
         plan = json.loads(files.first_line(self.spark, f"{stage}/plan.json"))
         receipt = self._receipt(table, plan["change_id"])
         if not files.exists(self.spark, receipt):
-            rows = self.spark.read.schema(table.schema).parquet(f"{stage}/rows")
-            rows = self._as_stored(table, rows).sortWithinPartitions(*table.sort_key)
+            staged = self.spark.read.schema(f"{table.schema}, {RANGE} string")
+            rows = _a_file_per_range(table, staged.parquet(f"{stage}/rows"))
             self._overwrite(table, rows, plan["folders"])
             files.write_line(self.spark, receipt)
 
+    def _staging(self, table: Table, league: str | None) -> str:
+        area = "all" if league is None else f"of-{league.encode().hex()}"
+        return f"{self.path(table)}/_staged/{area}"
+
     def _receipt(self, table: Table, change_id: str) -> str:
         return f"{self.path(table)}/_applied/{change_id}"
 
-    def _folders(self, table: Table, partitions: DataFrame) -> list[str]:
-        self._check_layout(table)
-        return [
-            f"{self.path(table, league)}/{table.partitions[-1]}={name}"
-            for league, name in partitions.distinct().collect()
-        ]
+    def _partition(self, table: Table, league: str, name: str) -> str:
+        return f"{self.path(table, league)}/{table.partitions[-1]}={name}"
+
+    def _values(self, folder: str, column: str) -> list[str]:
+        names = (entry.name.partition("=") for entry in files.list_folder(self.spark, folder))
+        return [unquote(value) for name, _, value in names if name == column]
+
+    def _ranges(self, table: Table, league: str | None) -> Ranges:
+        leagues = self._values(self.path(table), "league") if league is None else [league]
+        starts = {each: self._values(self.path(table, each), RANGE) for each in leagues}
+        return Ranges(table, [Range(each, start) for each in leagues for start in starts[each]])
+
+    def _folders_holding(
+        self, table: Table, keys: DataFrame, ranges: Ranges, league: str | None
+    ) -> list[str]:
+        no_choice = len(ranges.all) <= (0 if league is None else 1)
+        near = ranges.all if no_choice else ranges.holding(keys)
+        return [self._partition(table, *each) for each in near]
 
     def _overwrite(self, table: Table, rows: DataFrame, folders: list[str]) -> None:
         """Write the rows' partitions, and empty those under ``folders`` that got no new rows."""
@@ -214,12 +236,6 @@ class Warehouse:
     def _write_empty(self, table: Table, partition: str) -> None:
         self._scan(table, []).drop(*table.partitions).write.parquet(partition, mode="overwrite")
 
-    def _as_stored(self, table: Table, rows: DataFrame) -> DataFrame:
-        rows = rows.select(*table.columns)
-        if table.time_column or table.bucket_column:
-            rows = rows.withColumn(table.partitions[-1], self.partition_of(table))
-        return rows
-
     def _scan_stored(self, table: Table, league: str | None = None) -> DataFrame:
         self.require(table, league)
         if league and files.exists(self.spark, f"{self.path(table)}/_spark_metadata"):
@@ -235,3 +251,15 @@ class Warehouse:
             return self.spark.range(1).limit(0).select(no_row).select("row.*")
         reader = self.spark.read.schema(schema).option("basePath", self.path(table))
         return reader.parquet(*present)
+
+
+def _league_folder(league: str) -> str:
+    return "league=" + _ESCAPED.sub(lambda char: f"%{ord(char[0]):02X}", league)
+
+
+def _of_league(rows: DataFrame, league: str | None) -> DataFrame:
+    return rows if league is None else rows.withColumn("league", F.lit(league))
+
+
+def _a_file_per_range(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.repartition(*table.partitions).sortWithinPartitions(*table.sort_key)

@@ -8,43 +8,30 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fairline.desk import Desk
 from fairline.plans.deliveries import upsert_ticks
+from fairline.plans.intake import receive_files
 from fairline.sources import tables, vendor
-from fairline.sources.csv_files import read_csv
-from fairline.sources.files import literal
-from fairline.sources.landing import file_stream
 from fairline.streaming.runner import for_each_batch
 
-# A batch's file names are collected. Ticks merge in any order, so this changes no result.
-MAX_FILES_PER_BATCH = 1000
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # The league is the folder that holds the odds file, or that holds the folder of its parts.
 _LEAGUE_OF_PATH = r"([^/]+)/odds[^/]*\.csv(?:/[^/]+)?\z"
 
 
 def stream_ticks(
-    desk: Desk, every: str | None = None, max_files: int = MAX_FILES_PER_BATCH
+    desk: Desk, every: str | None = None, max_files: int = vendor.MAX_FILES_PER_BATCH
 ) -> StreamingQuery:
-    """Upsert the ticks of each odds file that lands in any league's folder, however late.
-
-    A CSV stream would bind all files to one header. So the stream only reports which files are
-    new, without opening them, and each batch reads its files by their own headers.
-    """
+    """Upsert the ticks of each odds file that lands in any league's folder, however late."""
     desk.warehouse.create(tables.TICKS)
-    new_files = file_stream(desk.spark).load(
-        f"{desk.vendors}/*/{vendor.ODDS.pattern}",
-        format="binaryFile",
-        schema=_FILE_SCHEMA,
-        maxFilesPerTrigger=max_files,
-    ).select(F.regexp_extract("path", _LEAGUE_OF_PATH, 1).alias("league"), "path")
+    landed = vendor.landing_files(desk.spark, f"{desk.vendors}/*", [vendor.ODDS], max_files)
+    new_files = landed.select(F.regexp_extract("path", _LEAGUE_OF_PATH, 1).alias("league"), "path")
 
     def process(batch: DataFrame, batch_id: str) -> None:
         by_league: dict[str, list[str]] = {}
         for league, path in batch.collect():
             by_league.setdefault(league, []).append(path)
         deliveries = [
-            lines.withColumn("league", F.lit(league))
+            lines
             for league, paths in by_league.items()
-            if (lines := read_csv(desk.spark, literal(paths), vendor.ODDS.schema)) is not None
+            if (lines := receive_files(desk, league, vendor.ODDS, paths, batch_id)) is not None
         ]
         if deliveries:
             upsert_ticks(desk, reduce(DataFrame.unionByName, deliveries))

@@ -8,7 +8,7 @@ from fairline.operators.series import MIN_SEGMENT_ROWS_SETTING
 from fairline.session import build_session
 from tests.helpers import settings
 
-pytest.register_assert_rewrite("tests.comparison")
+pytest.register_assert_rewrite("tests.comparison", "tests.inplay_feed")
 
 
 @pytest.fixture(scope="session")

@@ -59,6 +59,7 @@ def files_holding(rows: DataFrame) -> list[Path]:
 def unreadable(files: list[Path]):
     """Deliberately corrupt the files for a while, to prove that nothing reads or replaces them."""
     contents = {file: file.read_bytes() for file in files}
+    stamps = {file: file.stat().st_mtime_ns for file in files}
     assert contents
     for file, content in contents.items():
         file.write_bytes(bytes(len(content)))
@@ -66,6 +67,7 @@ def unreadable(files: list[Path]):
     for file, content in contents.items():
         assert file.exists()
         file.write_bytes(content)
+        os.utime(file, ns=(stamps[file], stamps[file]))
 
 
 def final_plan(rows: DataFrame) -> str:

@@ -5,6 +5,8 @@ import random
 from collections import defaultdict
 from statistics import mean, stdev
 
+from pytest import approx
+
 from tests.helpers import NAN, at
 
 
@@ -34,14 +36,37 @@ def spells(ticks: list[tuple], idle_seconds: float = math.inf) -> list[list[tupl
 
 
 def on_time(ticks: list[tuple]) -> list[tuple]:
+    """The ticks that, as they arrive, go back neither in time nor in number within their series."""
     kept, newest = [], {}
     for tick in ticks:
-        if tick[1] >= newest.get((tick[2], tick[4]), tick[1]):
-            newest[tick[2], tick[4]] = tick[1]
+        last = newest.get((tick[2], tick[4]), tick)
+        if tick[0] >= last[0] and tick[1] >= last[1]:
+            newest[tick[2], tick[4]] = tick
             kept.append(tick)
     return kept
 
 
+def assert_accounted_for(found: list[dict], ticks: list, accepted: list, history: set) -> None:
+    """Every tick is there once, with the status, features and signal that it should have."""
+    features = expected_features(accepted, idle_seconds=120)
+    assert sorted(row["tick_seq"] for row in found) == sorted(tick[0] for tick in ticks)
+    for row in found:
+        own = features.get(row["tick_seq"], [None] * 7)
+        if row["tick_seq"] not in features:
+            assert row["status"] == "quarantined"
+        elif row["game_id"] in history:
+            assert row["status"] == "history"
+        else:
+            assert row["status"] == ("unscorable" if None in own or own[0] <= 1 else "scored")
+        shown = [row["odds"], row["odds_ma_20"], row["odds_vol_10"]]
+        assert shown == approx([own[0], *own[5:]], abs=1e-9)
+        if row["status"] == "scored":
+            assert row["ev"] == approx(row["p_hat"] * row["odds"] - 1)
+            assert row["is_signal"] == (row["ev"] >= 0.01)
+        else:
+            assert row["p_hat"] is row["ev"] is row["is_signal"] is None
+
+
 def expected_features(ticks: list[tuple], idle_seconds: float = math.inf) -> dict[int, list]:
     """The seven numeric features of each tick, by its number."""
     features = {}

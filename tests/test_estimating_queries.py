@@ -99,6 +99,26 @@ def test_the_curve_ends_thirty_after_the_best_and_agrees_with_cross_validation(r
     assert best.valid_log_loss <= brute_force.log_loss(market.imp_prob_mean, market.label) + 0.07
 
 
+def test_the_better_of_two_stopped_models_on_the_newest_fifth_is_live(result):
+    rows = result(models.retrain_and_promote)
+    newest = sql(
+        f"""FROM ({history.PREGAME_FEATURES_SQL}) JOIN (
+            SELECT DISTINCT game_id, game_date FROM ({history.GAME_HISTORY_SQL}) WHERE era = 'modern'
+        ) USING (game_id)
+        QUALIFY 5 * dense_rank() OVER (ORDER BY game_date NULLS FIRST, game_id)
+              > 4 * count(DISTINCT game_id) OVER ()"""
+    )
+    market, losses = brute_force.brier(newest.imp_prob_mean, newest.label), {}
+    for name, own in rows.groupby("model"):
+        assert keys(own, [*RUNNER, "label"]) == keys(newest, [*RUNNER, "label"])
+        assert (own.n_grown == np.minimum(own.best_round + 30, 300)).all()
+        assert brute_force.brier(own.p_raw, own.label) <= market + 0.04
+        losses[name] = brute_force.log_loss(own.p_raw, own.label)
+        assert list(own.log_loss.unique()) == approx([losses[name]])
+    live = "challenger" if losses["challenger"] < losses["incumbent"] else "incumbent"
+    assert list(rows.is_live) == list(rows.model == live)
+
+
 def test_each_trial_is_logged_with_its_own_artifacts(result, spark):
     runs = result(models.training_run_log).sort_values("run_no")
     assert keys(runs, ["run_no", "max_leaves", "min_leaf_rows"]) == [(1, 64, 50), (2, 31, 10)]

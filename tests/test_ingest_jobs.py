@@ -4,10 +4,11 @@ from datetime import date
 import pytest
 from pytest import approx
 
+from fairline.desk import Desk
 from fairline.operators.market import market_consensus
 from fairline.operators.ticks import clean_ticks
-from fairline.plans import backtest, deliveries, features, ingest, training
-from fairline.sources import landing, tables
+from fairline.plans import backtest, deliveries, features, ingest, intake, training
+from fairline.sources import landing, tables, vendor
 from fairline.sources.warehouse import Warehouse
 from tests.helpers import START, at, files_holding, tuples, unreadable, write_file
 
@@ -69,6 +70,53 @@ def test_a_league_is_loaded_once_however_often_it_is_started(desk):
     assert [desk.warehouse.read(table, "M").count() for table in LEAGUE_TABLES] == [1, 1, 2]
 
 
+def test_a_quoted_line_break_loses_no_tick_and_invents_no_game(desk):
+    header = "result_id,game_id,note,final_home_score,final_away_score,winner"
+    results = f'{header}\n2,g1,"score\ncorrected",1,3,AWAY\n3,g2,,7,7,"DRAW\nOT"\n'
+    odds = 'game_id,note,ts_utc,book,runner,price_decimal\ng1,"a\nb",2024-03-01 23:00:00,b,HOME,2\n'
+    write_file(desk.vendor_folder("L"), "results.csv", results)
+    write_file(desk.vendor_folder("L"), "odds.csv", odds)
+    assert tuples(ingest.ingest_results(desk, "L")) == [
+        ("L", "g1", 1, 3, "AWAY", 2), ("L", "g2", 7, 7, "DRAW\nOT", 3)
+    ]
+    assert tuples(ingest.ingest_ticks(desk, "L"), "ts_utc", "price_decimal") == [(START, 2)]
+    assert intake.quarantined_lines(desk).isEmpty()
+
+
+def test_damaged_lines_stay_in_quarantine_until_their_file_is_mended(desk, caplog):
+    # Two lines damaged on purpose.
+    write_file(desk.vendor_folder("L"), "odds.csv", f'{DECIMAL_ODDS}"cut,G1\nG1,HOME\n')
+    assert ingest.ingest_ticks(desk, "L").count() == 2 and "2 damaged lines" in caplog.text
+    lines = intake.quarantined_lines(desk).where("file_path LIKE '%/L/odds.csv'")
+    assert tuples(lines, "source", "league", "line_no", "reason", "line") == [
+        ("vendor_odds", "L", 5, "bad_quote", '"cut,G1'),
+        ("vendor_odds", "L", 6, "wrong_width", "G1,HOME"),
+    ]
+    write_file(desk.vendor_folder("L"), "odds.csv", DECIMAL_ODDS)
+    assert ingest.ingest_ticks(desk, "L").count() == 2
+    assert intake.quarantined_lines(desk).isEmpty()
+
+
+def test_the_archive_keeps_every_cell_once_however_often_it_is_loaded(desk):
+    lines = 'note,team,point_diff,win\n"a\nb",A,3,yes\n,B,NaN,1\n,B,NaN,1\nshort\n'
+    write_file(desk.vendor_folder("L"), "team_stats.csv", lines)
+    for _ in range(2):
+        intake.archive_files(desk, "L")
+    assert tuples(intake.delivery_ledger(desk).drop("source")) == [
+        ("stored", "A", 3.0, "a\nb"),
+        *[("stored", "B", None, None)] * 2,
+        ("wrong_width", None, None, "short"),
+    ]
+    archive = desk.warehouse.read(tables.records_of(*vendor.TEAM_STATS[1:3])).where("team = 'A'")
+    assert tuples(archive, "win", "other_cells") == [(None, [("note", "a\nb"), ("win", "yes")])]
+
+
+def test_a_line_break_in_a_team_name_survives_the_export_of_the_logs(desk, frame):
+    log = ("2024-03-01", "22023", "g", 1, "AAA", 'The "Kiln"\r\nKeepers', "AAA vs. BBB", "W", 99)
+    exported = ingest.export_game_logs(desk, "L", frame(landing.TEAM_GAME_LOGS.schema, [log]))
+    assert [row[: len(log)] for row in tuples(exported)] == [log]
+
+
 def test_without_files_there_is_a_warning_and_no_table(desk, caplog):
     ingest.ingest_league(desk, "L")
     assert caplog.text.count("is left alone") == 3
@@ -130,7 +178,9 @@ def test_team_lines_are_numbered_by_file_name_however_large_the_files(desk):
     assert stored == [(number, f"T{number}") for number in range(310)]
 
 
-def test_a_new_and_a_very_late_tick_touch_only_their_games_partitions(desk, frame):
+def test_a_new_and_a_very_late_tick_touch_only_their_games_partitions(spark, tmp_path, frame):
+    desk = Desk.at(spark, str(tmp_path), range_size=1)
+
     def merge(*ticks):
         origin = ("L", "odds.csv", "ts_utc,game_id,book,runner,price_decimal", START)
         lines = [
@@ -139,13 +189,14 @@ def test_a_new_and_a_very_late_tick_touch_only_their_games_partitions(desk, fram
         ]
         deliveries.merge_delivery(desk, frame(landing.VENDOR_ODDS.schema, lines))
 
-    merge(("old", "2020-01-01", 4.0), ("between", "2022-05-05", 2.0), ("between", "never", 2.0))
+    between = [("between", "2022-05-05", 2.0), ("between", "never", 2.0)]
+    merge(("old", "2020-01-01", 4.0), *between, ("near", "2021-01-01", 2.0))
     stored = [desk.warehouse.read(table) for table in (tables.TICKS, tables.CONSENSUS)]
     others = [file for rows in stored for file in files_holding(rows.where("game_id = 'between'"))]
     with unreadable(others):
         merge(("old", "2020-01-02", 2.0), ("new", "2024-03-01", 5.0))
     consensus = tuples(deliveries.stored_consensus(desk), "game_id", "n_ticks", "imp_prob_mean")
-    assert consensus == [("between", 2, 0.5), ("new", 1, 0.2), ("old", 2, 0.375)]
+    assert consensus == [("between", 2, 0.5), ("near", 1, 0.5), ("new", 1, 0.2), ("old", 2, 0.375)]
 
 
 def test_deliveries_add_up_to_one_load_despite_a_stop_and_a_repeat(desk, frame, monkeypatch):
@@ -166,7 +217,7 @@ def test_deliveries_add_up_to_one_load_despite_a_stop_and_a_repeat(desk, frame,
     third = delivery(3, ["early", "unpriced"], [], [None, 0.0])
     deliveries.merge_delivery(desk, first)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(Warehouse, "read_partitions", lambda *_: 1 / 0)
+        patch.setattr(Warehouse, "read_near", lambda *_: 1 / 0)
         deliveries.merge_delivery(desk, second)
     for lines in (second, third, first):
         deliveries.merge_delivery(desk, lines)

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pytest import approx
 
+from fairline.desk import Desk
 from fairline.models import recipes, store
 from fairline.models.boosting import Boosting, fit_boosted
 from fairline.models.win_model import WinModel
 from fairline.operators.inplay import INPLAY_INPUTS
+from fairline.plans.intake import quarantined_lines
 from fairline.sources import landing, tables, vendor
-from fairline.sources.warehouse import Warehouse
-from fairline.streaming import inplay, labels, odds, ticks
+from fairline.streaming import inplay, labels, odds, recent_ticks, ticks
 from tests import inplay_feed
 from tests.helpers import START, at, files_holding, tuples, unreadable, write_file
 from tests.odds_service import payload, quoted_game
@@ -134,7 +135,7 @@ def test_the_board_is_replaced_whole_and_can_use_a_model(desk, deliver, naming,
 
 def test_odds_files_of_any_layout_are_upserted_as_they_land(desk):
     decimal = "ts_utc,game_id,book,runner,price_decimal\n2024-03-01 23:00:00,g,b,HOME,2\n"
-    write_file(desk.vendor_folder("L"), "odds 1.csv", f"{decimal},g,b,HOME,3\n")
+    write_file(desk.vendor_folder("L"), "odds 1.csv", f"{decimal}cut short\n,g,b,HOME,3\n")
     write_file(desk.vendor_folder("L"), "schedule.csv", "game_id,runner\ng,HOME\n")
     ticks.stream_ticks(desk).awaitTermination()
     forget_last_commit(desk)
@@ -144,6 +145,7 @@ def test_odds_files_of_any_layout_are_upserted_as_they_land(desk):
     ticks.stream_ticks(desk).awaitTermination()
     stored = tuples(desk.warehouse.read(tables.TICKS), "league", "ts_utc", "price_decimal")
     assert stored == [("L", None, 3.0), ("L", START, 2.5), ("M", START, 2.5)]
+    assert tuples(quarantined_lines(desk), "league", "line_no", "line") == [("L", 3, "cut short")]
 
 
 def test_a_correction_relabels_its_game_and_a_stale_report_does_not(desk, deliver, frame):
@@ -188,10 +190,11 @@ def assert_features_of_the_whole_feed(desk):
 
 
 def test_rolling_features_carry_over_batches_stops_and_repeats(desk, deliver, monkeypatch):
+    monkeypatch.setattr(recent_ticks, "LOG_SLOTS", 2)
     land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_features, desk, "L"))
     land(FEED[:300])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Warehouse, "upsert", lambda *_, **__: 1 / 0)
+        patch.setattr(recent_ticks.RecentTicks, "remember", lambda *_: 1 / 0)
         land(FEED[300:310])
     land(FEED[310:320])
     forget_last_commit(desk)
@@ -205,18 +208,38 @@ def test_a_backlog_with_reversed_stamps_is_one_batch_in_tick_order(desk, land_fi
     start = partial(inplay.stream_inplay_features, desk, "L")
     deliver(landing.INPLAY_TICKS, start, FEED[600:], days_old=30)
     assert_features_of_the_whole_feed(desk)
-    with pytest.raises(StreamingQueryException, match="Tick 1 of game hot landed after"):
-        deliver(landing.INPLAY_TICKS, start, [(1, START, "hot", "ML", "H", 2.0)])
 
 
-def test_a_batch_with_one_live_series_touches_only_its_part_of_the_state(desk, deliver):
+def test_a_misplaced_file_is_set_aside_and_the_stream_goes_on(desk, deliver):
     land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_features, desk, "L"))
-    land([(number, START, game, "ML", "H", 2.0) for number, game in enumerate(["live", "a", "b"])])
-    state = desk.warehouse.read(tables.recent_ticks_of(tables.LIVE_INPLAY_FEATURES))
-    with unreadable(files_holding(state.where("game_id <> 'live'"))):
-        land([(9, at(seconds=5), "live", "ML", "H", 2.5)])
-    features = desk.warehouse.read(tables.LIVE_INPLAY_FEATURES)
-    assert tuples(features, "tick_seq", "odds_diff")[-1] == (9, 0.5)
+
+    def tick(number, second, price, game="g"):
+        return number, at(seconds=second), game, "ML", "H", price
+
+    land([tick(5, 10, 2.0), tick(6, 9, 9.0)])
+    forget_last_commit(desk)
+    land([tick(1, 99, 9.0), tick(2, 0, 3.0, "other"), tick(7, 11, 2.5)])
+    output = tables.LIVE_INPLAY_FEATURES
+    assert tuples(desk.warehouse.read(output), "tick_seq", "odds_diff") == [(2, 0), (5, 0), (7, 0.5)]
+    set_aside = desk.warehouse.read(tables.set_aside_from(output))
+    assert tuples(set_aside, "tick_seq", "reason") == [(1, "out_of_order"), (6, "late")]
+
+
+def test_a_batch_with_one_live_series_touches_only_its_part_of_the_state(
+    spark, tmp_path, deliver, monkeypatch
+):
+    monkeypatch.setattr(recent_ticks, "LOG_SLOTS", 1)
+    desk, output = Desk.at(spark, str(tmp_path), range_size=100), tables.LIVE_INPLAY_FEATURES
+    land = partial(deliver, landing.INPLAY_TICKS, partial(inplay.stream_inplay_features, desk, "L"))
+    games = [*[f"finished {number:03d}" for number in range(900)], "live"]
+    land([(number, START, game, "ML", "H", 2.0) for number, game in enumerate(games)])
+    land([(1000, at(seconds=5), "live", "ML", "H", 2.5)])
+    state = desk.warehouse.read(tables.recent_ticks_of(output))
+    with unreadable(files_holding(state.where("game_id < 'finished 500'"))):
+        land([(1001, at(seconds=6), "live", "ML", "H", 3.5)])
+    assert tuples(desk.warehouse.read(tables.logged_ticks_of(output)), "tick_seq") == [(1001,)]
+    features = desk.warehouse.read(output)
+    assert tuples(features, "tick_seq", "odds_diff")[-2:] == [(1000, 0.5), (1001, 1.0)]
 
 
 def test_signals_are_those_of_the_whole_feed_after_stops_and_repeats(desk, deliver, frame):

@@ -5,6 +5,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from tests.helpers import at, files_holding, tuples, unreadable
 
 SCHEMA = "league string, key string, ts timestamp, n bigint"
 PLAIN = Table("plain", SCHEMA)
-TIMED = Table("timed", SCHEMA, order=("key",), time_column="ts")
-BUCKETED = Table("bucketed", SCHEMA, order=("key",), bucket_column="key")
+TIMED = Table("timed", SCHEMA, order=("key", "ts"), ranged_by=2)
+KEYED = Table("keyed", SCHEMA, order=("key", "ts"), ranged_by=1)
 BATCHED = Table("batched", SCHEMA, batched=True)
 KEY = ["league", "key"]
 SPRING, AUTUMN = at(), at(days=240)
@@ -28,13 +29,21 @@ def add_up(rows):
     return rows.groupBy(*KEY).agg(F.min("ts").alias("ts"), F.sum("n").alias("n"))
 
 
-def keys_of(file):
-    return pq.ParquetFile(file).read()["key"].to_pylist()
+def stored_files(warehouse, table):
+    """The keys in each of league A's files, with the files in the order of their names."""
+    found = sorted(Path(warehouse.path(table, "A")).glob("*=*/*.parquet"))
+    schema = pa.schema({"key": pa.string(), "ts": pa.timestamp("us", "UTC")})
+    keys = {file: pq.ParquetFile(file).read(schema.names).cast(schema) for file in found}
+    return {file: [tuple(row.values()) for row in own.to_pylist()] for file, own in keys.items()}
+
+
+def nulls_first(key):
+    return [(value is not None, value) for value in key]
 
 
 @pytest.fixture
 def warehouse(desk):
-    return desk.warehouse
+    return replace(desk.warehouse, range_size=1)
 
 
 @pytest.fixture
@@ -50,7 +59,7 @@ def test_a_missing_table_or_league_is_named_in_the_error(warehouse, rows):
         warehouse.read(PLAIN, "B")
 
 
-@pytest.mark.parametrize("table", [PLAIN, TIMED, BUCKETED], ids=lambda table: table.name)
+@pytest.mark.parametrize("table", [PLAIN, TIMED, KEYED, BATCHED], ids=lambda table: table.name)
 def test_replacing_a_league_leaves_none_of_its_rows_and_all_of_the_others(warehouse, rows, table):
     league = "007 a/b=c%"
     before = [(league, "x", SPRING, 1), (league, "y", AUTUMN, 2), (league, "z", None, 3)]
@@ -72,24 +81,60 @@ def test_a_failed_job_leaves_the_table_as_it_was(warehouse, rows, spark):
     assert tuples(warehouse.read(PLAIN)) == [("A", "x", None, 1)]
 
 
-@pytest.mark.parametrize("table", [TIMED, BUCKETED], ids=lambda table: table.name)
-def test_every_partition_is_stored_in_the_tables_order(spark, tmp_path, rows, table):
-    warehouse = Warehouse(spark, str(tmp_path), buckets=3)
-    numbers = random.Random(0).sample(range(400), 400)
-    shuffled = [("A", f"{number:03d}", at(days=number % 3), 0) for number in numbers]
+@pytest.mark.parametrize("table", [TIMED, KEYED], ids=lambda table: table.name)
+def test_files_read_in_order_are_sorted_across_ranges_also_after_an_upsert(warehouse, rows, table):
+    warehouse, draw = replace(warehouse, range_size=8), random.Random(0)
+    names = [None, "", " ", "é", "🙂", "￮", "a/b=c", "x" * 300, "x" * 301, *map(str, range(40))]
+    keys = [(name, moment) for name in names for moment in (None, at(days=-30_000), SPRING)]
+    shuffled = [("A", *key, 0) for key in draw.sample(keys, len(keys))]
+
+    def assert_in_order(expected):
+        found = stored_files(warehouse, table)
+        assert len(found) > 2
+        assert sum(found.values(), []) == sorted([row[1:3] for row in expected], key=nulls_first)
+
+    warehouse.replace(table, rows(*shuffled[:90], ("B", "1", None, 0)).repartition(4))
+    assert_in_order(shuffled[:90])
+    warehouse.upsert(table, rows(*shuffled[60:]), KEY, merge=lambda both: both.distinct())
+    assert_in_order(shuffled)
+
+
+def test_ranges_split_as_they_fill_even_within_one_key(warehouse, rows, frame):
+    warehouse = replace(warehouse, range_size=100)
+    ticks = [("A", "hot" if n % 2 else f"k{n}", at(seconds=n), n) for n in range(1500)]
+    for first in range(0, 1500, 500):
+        warehouse.upsert(TIMED, rows(*ticks[first : first + 500]), [*KEY, "ts"], league="A")
+    grown = stored_files(warehouse, TIMED)
+    assert len(grown) > 8 and max(map(len, grown.values())) < 500
+
+    at_once = replace(warehouse, root=f"{warehouse.root}-at-once")
+    at_once.replace(TIMED, rows(*ticks), "A")
+    assert list(stored_files(at_once, TIMED).values()) == list(grown.values())
+    with unreadable([file for file, keys in grown.items() if keys and keys[0][0] > "hot"]):
+        wanted = frame("league string, key string", [("A", "hot")])
+        assert warehouse.read_keys(TIMED, wanted).count() == 750
+
+
+def test_a_batch_rewrites_about_as_much_after_ten_times_the_history(warehouse, spark):
+    def games(first, stop):
+        key = "format_string('g%06d', id + 500000) key"
+        return spark.range(first, stop).selectExpr("'A' league", key, "now() ts", "id n")
+
+    def rewritten(history):
+        own = replace(warehouse, root=f"{warehouse.root}/{history}", range_size=500)
+        own.replace(KEYED, games(-history, 0), "A")
+        before = stored_files(own, KEYED)
+        own.upsert(KEYED, games(0, 300).union(games(-1500, -1499)), KEY, league="A")
+        return sum(len(keys) for file, keys in stored_files(own, KEYED).items() if file not in before)
+
+    assert 300 < rewritten(30_000) == rewritten(3000) < 3000
 
-    def stored_keys():
-        by_partition = [
-            [key for part in sorted(folder.glob("*.parquet")) for key in keys_of(part)]
-            for folder in Path(warehouse.path(table, "A")).glob("*=*")
-        ]
-        assert len(by_partition) == 3 and all(keys == sorted(keys) for keys in by_partition)
-        return sum(map(len, by_partition))
 
-    warehouse.replace(table, rows(*shuffled[:300]).repartition(4), "A")
-    assert stored_keys() == 300
-    warehouse.upsert(table, rows(*shuffled[200:]), [*KEY, "ts"])
-    assert stored_keys() == 400
+def test_outdated_keys_go_even_if_no_change_has_them(warehouse, rows):
+    stored = rows(("A", "gone", SPRING, 1), ("A", "redone", SPRING, 2), ("A", "stays", SPRING, 3))
+    warehouse.replace(TIMED, stored)
+    warehouse.upsert(TIMED, rows(("A", "redone", AUTUMN, 9)), KEY, outdated=stored.where("n < 3"))
+    assert tuples(warehouse.read(TIMED), "key", "n") == [("redone", 9), ("stays", 3)]
 
 
 def test_appending_a_batch_again_does_not_double_it(warehouse, rows):
@@ -100,19 +145,19 @@ def test_appending_a_batch_again_does_not_double_it(warehouse, rows):
 
 def test_an_upsert_reads_and_rewrites_only_the_partitions_of_its_keys(warehouse, rows):
     stored = rows(("A", "moves", SPRING, 1), ("A", "stays", None, 2), ("B", "moves", SPRING, 3))
-    others = files_holding(warehouse.replace(BUCKETED, stored).where("n > 1"))
+    others = files_holding(warehouse.replace(KEYED, stored).where("n > 1"))
     with unreadable(others):
-        warehouse.upsert(BUCKETED, rows(("A", "moves", AUTUMN, 9)), KEY)
-    after = warehouse.read(BUCKETED)
+        warehouse.upsert(KEYED, rows(("A", "moves", AUTUMN, 9)), KEY)
+    after = warehouse.read(KEYED)
     assert tuples(after, *KEY, "n") == [("A", "moves", 9), ("A", "stays", 2), ("B", "moves", 3)]
     with pytest.raises(ValueError, match="do not tell a row's partition"):
-        warehouse.upsert(TIMED, stored, KEY)
+        warehouse.upsert(TIMED, stored, ["league", "ts"])
 
 
 def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, rows, monkeypatch):
-    warehouse = replace(warehouse, buckets=1)
+    warehouse = replace(warehouse, range_size=1000)
     warehouse.upsert(
-        BUCKETED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first"
+        KEYED, rows(("A", "x", SPRING, 1), ("A", "y", SPRING, 5)), KEY, add_up, "first"
     )
 
     def die_after_removing_the_old_partition(self, table, *_):
@@ -122,18 +167,18 @@ def test_an_upsert_killed_while_swapping_loses_and_doubles_nothing(warehouse, ro
     change = rows(("A", "x", SPRING, 10))
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "_overwrite", die_after_removing_the_old_partition)
-        warehouse.upsert(BUCKETED, change, KEY, add_up, "second")
-    warehouse.upsert(BUCKETED, change, KEY, add_up, "second")
-    warehouse.upsert(BUCKETED, rows(("A", "x", SPRING, 100)), KEY, add_up, "third")
-    warehouse.upsert(BUCKETED, rows(), KEY, add_up, "empty")
-    assert tuples(warehouse.read(BUCKETED), "key", "n") == [("x", 111), ("y", 5)]
-
-
-@pytest.mark.parametrize(("table", "layout"), [(TIMED, "day"), (BUCKETED, "64 buckets")])
-def test_a_table_refuses_a_writer_with_another_layout(warehouse, rows, table, layout):
-    warehouse.replace(table, rows(("A", "x", SPRING, 1)))
-    with pytest.raises(ValueError, match=f"partitioned by {layout}"):
-        Warehouse(warehouse.spark, warehouse.root, "week", 8).upsert(table, rows(), [*KEY, "ts"])
+        warehouse.upsert(KEYED, change, KEY, add_up, "second")
+    warehouse.upsert(KEYED, change, KEY, add_up, "second")
+    warehouse.upsert(KEYED, rows(("A", "x", SPRING, 100)), KEY, add_up, "third")
+    warehouse.upsert(KEYED, rows(), KEY, add_up, "empty")
+    assert tuples(warehouse.read(KEYED), "key", "n") == [("x", 111), ("y", 5)]
+
+
+def test_a_writer_with_another_range_size_finds_the_stored_rows(warehouse, rows):
+    warehouse.replace(KEYED, rows(*[("A", key, SPRING, 1) for key in "bdf"]))
+    changes = rows(*[("A", key, SPRING, 10) for key in "adg"])
+    replace(warehouse, range_size=1000).upsert(KEYED, changes, KEY, add_up)
+    assert dict(tuples(warehouse.read(KEYED), "key", "n")) == dict(a=10, b=1, d=11, f=1, g=10)
 
 
 def test_a_scratch_scope_removes_its_own_tables_only(spark):
