@@ -4,7 +4,7 @@ from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.regression import GBTRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -136,8 +136,8 @@ class Booster:
         if first == self.n_grown:
             return rows
         trees = self._ensemble("regression.GBTRegressionModel", range(first, self.n_grown))
-        steps = GBTRegressionModel(trees).setFeaturesCol(FEATURES).setPredictionCol("_step")
-        stepped = steps.transform(rows)
+        trees.setFeaturesCol(FEATURES).setPredictionCol("_step")
+        stepped = DataFrame(trees.transform(rows._jdf), rows.sparkSession)
         return stepped.withColumn(MARGIN, F.col(MARGIN) + F.col("_step")).drop("_step")
 
     def _ensemble(self, kind: str, numbers: range):
