@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fairline.llm.frames import ROW_BYTES, Carried, columns, text_udf
+from fairline.llm.frames import ROW_BYTES, Carried, columns, release_memory, text_udf
 from fairline.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
@@ -82,12 +82,13 @@ class Blocks:
             number = rows["block"][0].as_py()
             requests = dict(request(_open(_in_order(rows), answers)))
             buckets = [~number if bucket == RETURN_TO_SENDER else bucket for bucket in requests]
-            return _parcel_rows([number] * len(buckets), buckets, requests.values())
+            return _released(_parcel_rows([number] * len(buckets), buckets, requests.values()))
 
         def reply(requests: pa.Table) -> pa.Table:
             if requests["bucket"][0].as_py() < 0:
                 return requests
-            return _parcel_rows(requests["block"], requests["bucket"], answer(_parcels(requests)))
+            answers = answer(_parcels(requests))
+            return _released(_parcel_rows(requests["block"], requests["bucket"], answers))
 
         blocks = self._rows.groupBy("block")
         if earlier is None:
@@ -107,7 +108,7 @@ class Blocks:
             rows = _in_order(rows)
             block = _open(rows, answered)
             given = {name: rows[name] for name in others} | {text: block.texts}
-            return pa.table(given | compute(block))
+            return _released(pa.table(given | compute(block)))
 
         results = StructType.fromDDL(schema)
         carried = self._carried.rows.select(*others, text).schema
@@ -121,6 +122,11 @@ def joined(parcels: list[Parcel]) -> Parcel:
     return tuple(np.concatenate(arrays) for arrays in zip(*parcels))
 
 
+def _released(result: pa.Table) -> pa.Table:
+    release_memory()
+    return result
+
+
 def _compress(texts: pa.Array) -> pa.Array:
     compress = zstandard.ZstdCompressor(level=1).compress
     raw = texts.cast(pa.large_binary()).to_pylist()

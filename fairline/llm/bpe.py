@@ -24,10 +24,11 @@ from fairline.llm.arrays import (
     flat_values,
     list_array,
     offsets_of,
+    portions,
     run_offsets,
 )
 from fairline.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcel, joined
-from fairline.llm.frames import Carried, text_portions
+from fairline.llm.frames import PORTION_BYTES, Carried, text_portions
 from fairline.llm.pretokens import Splitter, standard_splitter
 
 # A vocabulary is sent to every executor, so its size is limited.
@@ -124,26 +125,33 @@ def _token_table(ranks: Ranks) -> Column:
 
 
 class Words(NamedTuple):
-    """A block's distinct words in bucket order, which one stands at each position, and by text."""
+    """A block's distinct words in bucket order.
+
+    ``portions`` has, for each few texts, which word stands at each position and where texts start.
+    """
 
     distinct: pa.Array
     buckets: np.ndarray
-    at_position: np.ndarray
-    text_offsets: np.ndarray
+    portions: Iterator[tuple[np.ndarray, np.ndarray]]
 
 
 def _words(block: Block, split: Splitter, n_buckets: int) -> Words:
-    words, text_offsets = zip(*[split(block.texts[part]) for part in text_portions(block.texts)])
-    encoded = pa.concat_arrays(words).dictionary_encode()
-    data, offsets = flat_bytes(encoded.dictionary)
-    buckets = _narrow(SpanHasher(data).hashes(offsets[:-1], offsets[1:]) % n_buckets)
+    splits = (split(block.texts[part]) for part in text_portions(block.texts))
+    numbered, text_offsets = zip(*[(words.dictionary_encode(), own) for words, own in splits])
+    numbered = pa.chunked_array(numbered).unify_dictionaries().chunks
+    distinct = numbered[0].dictionary
+    parts = portions(np.diff(flat_bytes(distinct)[1]), PORTION_BYTES)
+    hashes = [np.empty(0, np.uint64), *[_hashes(distinct[part]) for part in parts]]
+    buckets = _narrow(np.concatenate(hashes) % n_buckets)
     order = np.argsort(buckets, kind="stable")
-    return Words(
-        encoded.dictionary.take(order),
-        buckets[order],
-        np.argsort(order)[encoded.indices.to_numpy()],
-        offsets_of(np.concatenate([np.diff(own) for own in text_offsets])),
-    )
+    places = np.argsort(order)
+    at_position = (places[portion.indices.to_numpy()] for portion in numbered)
+    return Words(distinct.take(order), buckets[order], zip(at_position, text_offsets))
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    return SpanHasher(data).hashes(offsets[:-1], offsets[1:])
 
 
 def _send_words(block: Block, split: Splitter, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
@@ -168,8 +176,11 @@ def _reassemble(block: Block, split: Splitter, n_buckets: int) -> dict[str, pa.A
     words = _words(block, split, n_buckets)
     ids, lengths = joined(block.answers) or ([], [])
     by_word = list_array(pa.array(ids, pa.int32()), offsets_of(lengths))
-    in_order, offsets = flat_values(by_word.take(words.at_position))
-    return {"ids": list_array(in_order, offsets[words.text_offsets])}
+    by_text = []
+    for at_position, text_offsets in words.portions:
+        in_order, offsets = flat_values(by_word.take(at_position))
+        by_text.append(list_array(in_order, offsets[text_offsets]))
+    return {"ids": pa.chunked_array(by_text)}
 
 
 def _narrow(counts: np.ndarray) -> np.ndarray:

@@ -1,11 +1,12 @@
 """DataFrame steps that several corpus operators share."""
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from fairline.llm.arrays import portions
@@ -17,6 +18,7 @@ PORTION_BYTES = 1 << 18
 ROW_BYTES = 64
 # Documents are large rows, so ordered steps cut them into shorter segments than the default.
 SEGMENT_ROWS = 500
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 CELLS = "cell long, value double"
 
 
@@ -83,6 +85,22 @@ def text_udf(compute: Callable[..., pa.Array], result_type: str) -> Callable[...
     return F.arrow_udf(in_portions, result_type)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python workers little text at a time, unless it has its own limit.
+
+    By default a batch is 10,000 rows of any size up to 64 MB, and each side holds several copies.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. Workers are reused, and would keep their peak."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list:
     """Collect a table that should be small. Raises, rather than cut it short, if it is not."""
     found = rows.limit(limit + 1).collect()

@@ -27,6 +27,7 @@ from fairline.llm.frames import (
     PORTION_BYTES,
     Carried,
     columns,
+    release_memory,
     text_or_empty,
     text_udf,
     with_group_totals,
@@ -200,6 +201,7 @@ def _compare_sketches(
             in_doubt[part], cluster[part] = close.any(axis=1), clusters(close, tiles.ids[part])
         found = tiles.members.drop_columns("sketch").append_column("cluster", pa.array(cluster))
         yield found.filter(in_doubt)
+    release_memory()
 
 
 def _compare_sets(
@@ -213,6 +215,7 @@ def _compare_sets(
             n_links[part], roots[part] = linked @ copies[part], clusters(linked, tiles.ids[part])
         found = pa.record_batch({"id": tiles.ids, "root": roots, "n_links": n_links})
         yield found.filter(n_links > 0)
+    release_memory()
 
 
 def _similarities(texts: pa.Array, n_words: int) -> np.ndarray:

@@ -46,6 +46,7 @@ from fairline.llm.bwt import (
     terminated,
     transform,
 )
+from fairline.llm.frames import text_portions
 
 # Sizes of the arrays that a task works on at one time, chosen to stay within a core's cache.
 STRIP_WINDOWS = 1 << 15
@@ -129,17 +130,19 @@ def _anchored_runs(block: Block, min_bytes: int, n_buckets: int) -> Runs:
     is_border = np.zeros(len(data) + 1, bool)
     is_border[offsets] = is_border[past_last_window] = True
     n_windows = max(len(data) - min_bytes + 1, 0)
-    strips = [(np.empty(0, np.uint64), np.empty(0, np.int64))]
+    strips = [(np.empty(0, np.uint64), np.empty(0, np.int32))]
     for first in range(0, n_windows, STRIP_WINDOWS):
         anchors = _anchors(data[first : first + STRIP_WINDOWS + min_bytes - 1], min_bytes)
         starts = np.flatnonzero(changes(anchors) | is_border[first : first + len(anchors)])
-        strips.append((anchors[starts], first + starts))
-    anchors, starts = joined(strips)
+        strips.append((_routes(anchors[starts], n_buckets), (first + starts).astype(np.int32)))
+    routes, starts = joined(strips)
+    del strips, is_border
     rows = owners(np.searchsorted(starts, offsets))
-    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()[rows]
-    runs = Runs(_routes(anchors, n_buckets), starts, np.diff(starts, append=n_windows), doc_ids)
-    runs = runs.take(starts < past_last_window[rows])
-    return runs.take(np.argsort(runs.routes, kind="stable"))
+    order = np.argsort(routes, kind="stable")
+    order = order[(starts < past_last_window[rows])[order]]
+    lengths = np.diff(starts, append=np.int32(n_windows))
+    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()
+    return Runs(routes[order], starts[order], lengths[order], doc_ids[rows[order]])
 
 
 def _send_anchors(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
@@ -168,15 +171,9 @@ def _send_passages(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tup
     """
     if not any(kinds.any() for (kinds,) in block.answers):
         return
-    runs = _anchored_runs(block, min_bytes, n_buckets)
-    kinds = joined(block.answers)[0][owners(run_offsets(runs.routes))]
     data, _ = flat_bytes(block.texts)
-    whole = _split_runs(runs.take(kinds == SHARED), min_bytes)
-    single = _split_runs(runs.take(kinds == CROWDED), 1)
-    single = single._replace(routes=_routes(_window_hashes(data, single, min_bytes), n_buckets))
-    runs = Runs(*joined([whole, single]))
+    runs = _shared_runs(block, data, min_bytes, n_buckets)
     by_route = np.argsort(runs.routes)
-
     is_copy = np.zeros(len(by_route), bool)
     for bucket, part in _by_bucket(runs.routes[by_route]):
         own = runs.take(by_route[part])
@@ -191,6 +188,15 @@ def _send_passages(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tup
     yield RETURN_TO_SENDER, _union(copies.starts, copies.starts + copies.n_windows + min_bytes - 1)
 
 
+def _shared_runs(block: Block, data: np.ndarray, min_bytes: int, n_buckets: int) -> Runs:
+    runs = _anchored_runs(block, min_bytes, n_buckets)
+    kinds = joined(block.answers)[0][owners(run_offsets(runs.routes))]
+    whole = _split_runs(runs.take(kinds == SHARED), min_bytes)
+    single = _split_runs(runs.take(kinds == CROWDED), 1)
+    single = single._replace(routes=_routes(_window_hashes(data, single, min_bytes), n_buckets))
+    return Runs(*joined([whole, single]))
+
+
 def _split_runs(runs: Runs, most_windows: int) -> Runs:
     n_parts = -(-runs.n_windows // most_windows)
     parts = runs.take(owners(offsets_of(n_parts)))
@@ -293,7 +299,17 @@ def _cut_spans(block: Block) -> dict[str, pa.Array]:
     data, offsets = flat_bytes(block.texts)
     is_removed = np.zeros(len(data), bool)
     for starts, lengths in block.answers:
-        is_removed[ranges(starts, lengths)] = True
+        for part in portions(lengths, MERGE_BYTES):
+            is_removed[ranges(starts[part], lengths[part])] = True
+    parts = [
+        _cut_texts(block.texts[part], is_removed[offsets[part.start] : offsets[part.stop]])
+        for part in text_portions(block.texts)
+    ]
+    return {name: pa.chunked_array([part[name] for part in parts]) for name in parts[0]}
+
+
+def _cut_texts(originals: pa.Array, is_removed: np.ndarray) -> dict[str, pa.Array]:
+    data, offsets = flat_bytes(originals)
     removed = split_fields(~is_removed, offsets)
     text_starts = offsets[owners(removed.offsets)]
     spans = struct_array(start=removed.starts - text_starts, end=removed.ends - text_starts)
@@ -305,5 +321,5 @@ def _cut_spans(block: Block) -> dict[str, pa.Array]:
     return {
         "removed": list_array(spans, removed.offsets),
         "kept_bytes": pa.array([b"".join(own) for own in by_text], pa.binary()),
-        "kept_text": pa.array(texts, pa.string(), mask=block.texts.is_null()),
+        "kept_text": pa.array(texts, pa.string(), mask=originals.is_null()),
     }
