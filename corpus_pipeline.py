@@ -1,14 +1,15 @@
 """From raw documents to token ids: filter, deduplicate, cut repeats, mix and encode.
 
 Every stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but the
-last return the columns they were given, extra ones included. An empty table stays empty.
+last return the columns they were given, extra ones included. An empty table stays empty, and texts
+of any length are taken whole. Each stage has its session send Python workers small batches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fairline.llm.bpe import decode, encode
-from fairline.llm.frames import Carried, columns
+from fairline.llm.frames import Carried, columns, use_small_batches
 from fairline.llm.mixing import mix_sources
 from fairline.llm.near_duplicates import drop_near_duplicates
 from fairline.llm.quality import keep_quality
@@ -25,12 +26,20 @@ from fairline.sources.scratch import scratch_folder, scratch_scope
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects, and texts without words."""
+    """Drop what a model of the folder's labelled documents rejects, and texts without words.
+
+    Only the text counts, so repeated rows all stay or all go.
+    """
+    use_small_batches(spark)
     return keep_quality(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of exact or near copies: that with the least id, null last."""
+    """Keep one row of each group of exact or near copies: that with the least id, null last.
+
+    Repeated rows are copies. So are null, empty and blank texts, of which one row stays.
+    """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -38,7 +47,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut from each text what an earlier document holds too, and count ``n_chars`` anew.
 
     A document that loses its whole text goes. Null and empty texts lose nothing, so they stay.
+    Rows with one id take nothing from each other, and a null id comes after all others.
     """
+    use_small_batches(spark)
     carried = Carried(docs, **columns("doc_id", "text"))
     cut = remove_repeats(carried.rows.drop(carried.column_of("text")))
     left = cut.where((F.col("kept_text") != "") | (F.size("removed") == 0))
@@ -47,12 +58,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each row up to twice, so that the sources, null included, reach their weights."""
+    """Take each row up to twice, so that the sources, null included, reach their weights.
+
+    A repeated row counts each time. Texts without words add nothing to their source's size.
+    """
     return mix_sources(docs, MIXTURE)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids``, with a digest of what they decode to. A null text has none."""
+    """Each row's token ``ids``, with a digest of what they decode to. A null text has none.
+
+    Repeated rows are each encoded.
+    """
+    use_small_batches(spark)
     ranks = multilingual_ranks()
     encoded = encode(docs.select("doc_id", "text", "lang", "source"), ranks).drop("text")
     return decode(encoded, ranks).select("doc_id", *token_digests(), "lang", "source", "ids")
