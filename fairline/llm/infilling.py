@@ -3,7 +3,7 @@
 A document is a list of *pieces*, each a range of code points in one of two buffers that never
 change: its own text, and the sentinels. Cutting splits a piece, a form permutes the pieces, and
 the inverse permutation gives the document back. All of that is arithmetic on a few numbers per
-row, without a shuffle. Text is copied only to ``render`` a list, and ``digest`` needs not even that.
+row, without a shuffle. Pieces are joined only to ``render`` a list, not to ``digest`` it.
 """
 
 import hashlib
@@ -123,7 +123,7 @@ def render(text: Column, pieces: Column, infilling: Infilling = Infilling()) ->
 
 
 def digest(text: Column, pieces: Column, infilling: Infilling = Infilling()) -> Column:
-    """The SHA-256 of what ``render`` would give, fed to the hash from the buffers piece by piece."""
+    """The SHA-256 of what ``render`` would give, read from the buffers piece by piece."""
     sentinels = "".join(infilling.sentinels)
 
     def of_row(own_text: str | None, own_pieces: list[dict] | None) -> str | None:

@@ -262,7 +262,7 @@ def audit_copy(docs: DataFrame, copy: DataFrame) -> DataFrame:
 
 
 def infilling_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How each document is cut for fill-in-the-middle, with digests of the output and its undoing."""
+    """How each document is cut for fill-in-the-middle, with digests of the round trip."""
     docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     return infilling.restore(infilling.rearrange(docs)).select(
         "doc_id",

@@ -60,7 +60,7 @@ def test_an_empty_table_stays_empty(frame):
     assert records(restore(rearrange(frame(DOCS, [])))) == []
 
 
-@pytest.mark.parametrize("sentinels", [("<P>", "<P>", "<S>"), ("|p|", "|m|", "|s|"), ("", "m", "s")])
+@pytest.mark.parametrize("sentinels", [("p", "p", "s"), ("|p|", "|m|", "|s|"), ("", "m", "s")])
 def test_sentinels_that_could_be_confused_are_refused(sentinels):
     with pytest.raises(ValueError, match="overlap"):
         Infilling(sentinels=sentinels)

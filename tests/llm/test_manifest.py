@@ -15,7 +15,7 @@ ROWS = [
 
 
 def postorder(levels, arity, level, index=0):
-    children = range(index * arity, min((index + 1) * arity, len(levels[level - 1])) if level else 0)
+    children = range(len(levels[level - 1]) if level else 0)[index * arity : (index + 1) * arity]
     below = [node for child in children for node in postorder(levels, arity, level - 1, child)]
     return [*below, levels[level][index]]
 
