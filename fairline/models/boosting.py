@@ -28,6 +28,7 @@ EARLY_ROUND = 30
 # A continued fit caches its rows' margins this often, and adds the trees since then as it reads.
 CACHE_ROUNDS = 10
 MARGIN = "_margin"
+_MLLIB = "org.apache.spark.ml"
 
 
 @dataclass(frozen=True)
@@ -143,13 +144,13 @@ class Booster:
     def _ensemble(self, kind: str, numbers: range):
         """Some of the trees as a JVM model, by a constructor that PySpark does not wrap."""
         gateway = self._examples.sparkSession.sparkContext._gateway
-        tree_type = getattr(gateway.jvm, "org.apache.spark.ml.regression.DecisionTreeRegressionModel")
+        tree_type = getattr(gateway.jvm, f"{_MLLIB}.regression.DecisionTreeRegressionModel")
         trees = gateway.new_array(tree_type, len(numbers))
         weights = gateway.new_array(gateway.jvm.double, len(numbers))
         for place, number in enumerate(numbers):
             trees[place] = self._trees[number]
             weights[place] = float(self._boosting.learning_rate) if number else 1.0
-        return getattr(gateway.jvm, f"org.apache.spark.ml.{kind}")("boosted", trees, weights)
+        return getattr(gateway.jvm, f"{_MLLIB}.{kind}")("boosted", trees, weights)
 
 
 def fit_boosted(

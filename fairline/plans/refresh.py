@@ -80,7 +80,7 @@ def refresh_league(
 
 
 class _Progress:
-    """The settings by which a league's labels and signals are up to date; None where they aren't."""
+    """The settings by which a league's labels and signals are up to date; None if stale."""
 
     def __init__(self, desk: Desk, league: str):
         self._spark, self._path = desk.spark, f"{desk.warehouse.root}/_refresh/{league}.json"
@@ -130,7 +130,7 @@ def _merge_files(
 def _rebuild_games(
     desk: Desk, league: str, offset_min: float, books: Sequence[str] | None, named: DataFrame
 ) -> None:
-    """Work out these games' snapshots, labels and prices. A game that now has none loses its old."""
+    """Work out these games' snapshots, labels and prices. A game may lose them all."""
     warehouse, games = desk.warehouse, materialize(named.select(*GAME).dropna().distinct())
     inputs = (tables.TICKS, tables.SCHEDULE, tables.RESULTS)
     ticks, schedule, results = (warehouse.read_keys(table, games, league) for table in inputs)

@@ -63,21 +63,23 @@ class Ranges:
         if all(each.start == FIRST for each in self.all):
             return rows.withColumn(RANGE, F.lit(FIRST))
         placed = self._with_counts(rows, self._table.range_columns, _reached=_JUST_AFTER)
-        bound = F.get("_bounds", F.col("_reached") - 1)
+        bound = F.get(self._bounds(rows), F.col("_reached") - 1)
         start = F.when(bound.startswith(_league_prefix()), F.substring_index(bound, "/", -1))
         return placed.select(*rows.columns, start.otherwise(FIRST).alias(RANGE))
 
     def _with_counts(self, rows: DataFrame, columns: Sequence[str], **endings: str) -> DataFrame:
         """For each ending, add how many bounds sort before a row's key with that ending."""
-        bounds = pa.array([[each.bound for each in self.all]], pa.list_(pa.string()))
-        lookup = rows.sparkSession.createDataFrame(pa.table({"bounds": bounds})).scalar()
-        key = F.concat(_league_prefix(), _spelt(rows, columns))
-        rows = rows.withColumn("_bounds", lookup)
+        key, bounds = F.concat(_league_prefix(), _spelt(rows, columns)), self._bounds(rows)
         for name, ending in endings.items():
             rows = rows.withColumn("_sought", F.concat(key, F.lit(ending)))
-            rows = count_below(rows, F.col("_sought"), F.col("_bounds"), len(self.all), name)
+            rows = count_below(rows, F.col("_sought"), bounds, len(self.all), name)
         return rows
 
+    def _bounds(self, rows: DataFrame) -> Column:
+        """One array that is part of the plan. As a column, it could be copied for every row."""
+        bounds = pa.array([[each.bound for each in self.all]], pa.list_(pa.string()))
+        return rows.sparkSession.createDataFrame(pa.table({"bounds": bounds})).scalar()
+
 
 def _league_prefix() -> Column:
     return F.concat(F.hex("league"), F.lit("/"))

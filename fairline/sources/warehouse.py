@@ -42,7 +42,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
-    range_size: int = 100_000
+    range_size: int = 25_000
 
     def __post_init__(self):
         if self.range_size < 1:
@@ -88,7 +88,7 @@ class Warehouse:
         return self._scan(table, folders).select(*table.columns)
 
     def read_near(self, table: Table, keys: DataFrame, league: str | None = None) -> DataFrame:
-        """All rows of the ranges that can hold these keys, once interrupted upserts are finished."""
+        """All rows of the ranges that can hold these keys, once stopped upserts are finished."""
         self.recover(table, league)
         folders = self._folders_holding(table, keys, self._ranges(table, league), league)
         return self._scan(table, folders).select(*table.columns)
@@ -176,9 +176,11 @@ class Warehouse:
 
     def recover(self, table: Table, league: str | None = None) -> None:
         """Finish any upsert that was staged in full but stopped before it had taken effect."""
-        areas = [self._staging(table, None), self._staging(table, league)]
         if league is None:
-            areas = [area.path for area in files.list_folder(self.spark, posixpath.dirname(areas[0]))]
+            listed = files.list_folder(self.spark, f"{self.path(table)}/_staged")
+            areas = [area.path for area in listed]
+        else:
+            areas = [self._staging(table, None), self._staging(table, league)]
         for area in areas:
             for stage in files.list_folder(self.spark, area):
                 if files.exists(self.spark, f"{stage.path}/_READY"):

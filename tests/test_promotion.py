@@ -36,7 +36,7 @@ def test_periods_are_fifths_of_the_games_by_date_with_nulls_first(store_games):
 def test_a_better_challenger_goes_live_and_one_that_only_ties_does_not(desk, store_games):
     # Prices mean nothing in the first two fifths of these games, and everything afterwards.
     days = [date(2020, 1, 1) + timedelta(n) for n in range(100)]
-    store_games([(day, 0.3 + n % 2 * 0.4, (n if n >= 40 else n // 2) % 2) for n, day in enumerate(days)])
+    store_games(zip(days, [0.3, 0.7] * 50, [0, 0, 1, 1] * 10 + [0, 1] * 30))
     for live in ("challenger", "incumbent"):
         trial = retrain_and_promote(desk, "L", STUMPS)
         assert tuples(trial.where("is_live"), "model") == [(live,)] * 20

@@ -32,11 +32,11 @@ def deliver(desk, number, odds=(), schedule=(), results=()):
             write_file(desk.vendor_folder("L"), f"{kind}_{number}.csv", "\n".join(lines))
 
 
-def assert_like_one_load(desk, root, offset_min=30):
+def assert_like_one_load(desk, root):
     whole = Desk.at(desk.spark, root, vendors=desk.vendors)
     ingest.ingest_league(whole, "L")
     features.build_snapshot_features(whole, "L")
-    features.build_labels(whole, "L", offset_min)
+    features.build_labels(whole, "L")
     backtest.backtest_consensus(whole, "L")
     for table in COMPARED:
         assert tuples(desk.warehouse.read(table)) == tuples(whole.warehouse.read(table)), table.name
@@ -63,7 +63,7 @@ def desk(spark, tmp_path_factory):
     # A better price, a late quote, a price that spoils a whole market, and a line cut on purpose.
     spoilt = [f"2024-03-01 {hour}:00:00,g23,odd,HOME,0.1" for hour in (20, 23)]
     odds = [*quotes("g19", 20, home=2.5), *quotes("g20", 22), *spoilt, '"2024-03-01']
-    deliver(desk, 2, odds, schedule=["g21,2024-03-02T01:00:00Z"], results=["99,g22,9,1", "0,g20,0,5"])
+    deliver(desk, 2, odds, ["g21,2024-03-02T01:00:00Z"], results=["99,g22,9,1", "0,g20,0,5"])
     with unreadable(untouched):
         with pytest.raises(StreamingQueryException):
             refresh_league(desk, "L", after_stage=lambda name: 1 / 0)

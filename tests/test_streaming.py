@@ -220,7 +220,8 @@ def test_a_misplaced_file_is_set_aside_and_the_stream_goes_on(desk, deliver):
     forget_last_commit(desk)
     land([tick(1, 99, 9.0), tick(2, 0, 3.0, "other"), tick(7, 11, 2.5)])
     output = tables.LIVE_INPLAY_FEATURES
-    assert tuples(desk.warehouse.read(output), "tick_seq", "odds_diff") == [(2, 0), (5, 0), (7, 0.5)]
+    features = desk.warehouse.read(output)
+    assert tuples(features, "tick_seq", "odds_diff") == [(2, 0), (5, 0), (7, 0.5)]
     set_aside = desk.warehouse.read(tables.set_aside_from(output))
     assert tuples(set_aside, "tick_seq", "reason") == [(1, "out_of_order"), (6, "late")]
 

@@ -125,7 +125,8 @@ def test_a_batch_rewrites_about_as_much_after_ten_times_the_history(warehouse, s
         own.replace(KEYED, games(-history, 0), "A")
         before = stored_files(own, KEYED)
         own.upsert(KEYED, games(0, 300).union(games(-1500, -1499)), KEY, league="A")
-        return sum(len(keys) for file, keys in stored_files(own, KEYED).items() if file not in before)
+        after = stored_files(own, KEYED)
+        return sum(len(after[file]) for file in after.keys() - before.keys())
 
     assert 300 < rewritten(30_000) == rewritten(3000) < 3000
 
