@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from fairline.models import boosting
+from fairline.models import boosting, validation
+from fairline.models.examples import content_key
 from fairline.queries import backtests, features, history, live, models, ticks
 from fairline.sources import files
 from tests import brute_force
@@ -50,10 +51,25 @@ def once_per_input(fit_rounds):
     return fit
 
 
+def once_per_past(helpful_rounds):
+    """Both walk-forward queries make the same trial for each year."""
+    locks, found = {}, {}
+
+    def rounds(rows, task, settings):
+        key = content_key(rows, task), settings
+        with locks.setdefault(key, Lock()):
+            if key not in found:
+                found[key] = helpful_rounds(rows, task, settings)
+            return found[key]
+
+    return rounds
+
+
 @pytest.fixture(scope="module")
 def result(spark):
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(boosting, "fit_rounds", once_per_input(boosting.fit_rounds))
+        patch.setattr(validation, "helpful_rounds", once_per_past(boosting.helpful_rounds))
         outcomes = run_queries(spark, QUERIES, data_dir("sf0.01"), at_once=len(QUERIES))
     return lambda query: as_pandas(outcomes[query].result())
 
