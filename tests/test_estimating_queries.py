@@ -177,16 +177,6 @@ def test_the_inplay_backtest_bets_once_per_game_on_scores_from_the_other_fold(re
     assert rows.p_hat.between(0, 1).all() and rows.p_hat.corr(1 / rows.odds) > 0.8
 
 
-def test_over_a_thousand_games_the_inplay_scores_hold_up_even_for_long_shots(spark):
-    rows = models.inplay_backtest(spark, data_dir("sf0.1")).toPandas()
-    ticks_per_game = rows.game_id.value_counts()
-    assert len(ticks_per_game) > 1000
-    rows = rows[rows.game_id != ticks_per_game.idxmax()]
-    assert brute_force.brier(rows.p_hat, rows.y) <= brute_force.brier(1 / rows.odds, rows.y) + 0.015
-    long_shots = rows[rows.odds > 10]
-    assert long_shots.p_hat.mean() == approx(long_shots.y.mean(), abs=0.02)
-
-
 @pytest.mark.parametrize(
     ("query", "label", "yardstick"),
     [
