@@ -7,23 +7,27 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fairline.llm.arrays import flat_values, list_array, offsets_of
 from fairline.llm.bit_slices import read_values, slice_columns, to_bitmap, top_rows, weighted_sums
 from fairline.llm.frames import shuffle_partitions
-from fairline.sources.scratch import materialize
+from fairline.operators.series import with_sums_before
+from fairline.sources.scratch import materialize, scratch_folder
 
-INDEX_BLOCKS = "block long, vec_ids array<long>, n_slices long, slices binary"
-MATCHES = "query_id long, query_key long, vec_id long, score long"
+INDEX_BLOCKS = "vec_ids array<long>, n_slices long, slices binary"
+MATCHES = "query_id long, query_no long, vec_id long, score long"
+RANKED = "query_id long, rank int, vec_id long, score long"
+# The queries of one pass over the index, with their best rows so far, take this much in a task.
+PASS_BYTES = 16 << 20
 
 
 class SlicedIndex(NamedTuple):
-    """Stored ``blocks`` of bit slices, numbered below ``n_blocks``, of vectors times ``scale``."""
+    """Stored ``blocks`` of the bit slices of vectors times ``scale``."""
 
     blocks: DataFrame
-    n_blocks: int
     scale: float
 
 
@@ -31,14 +35,22 @@ def build_index(vectors: DataFrame, scale: float = 256, block_rows: int = 4096)
     """Index every ``embedding`` under its ``vec_id``, with each component x as floor(scale * x).
 
     Rows take no part if the id or vector is null, or a component is null or not finite. Vectors
-    may differ in length: missing components are 0. Other columns are ignored.
+    may differ in length: missing components are 0. Other columns are ignored. Rows are dealt out
+    in turn and not by key, so no block exceeds ``block_rows`` however often a row repeats.
     """
-    rows, n_blocks = _in_blocks(_quantised(vectors, scale), block_rows)
-    blocks = rows.groupBy("block").applyInArrow(_index_block, INDEX_BLOCKS)
-    return SlicedIndex(materialize(blocks), n_blocks, scale)
-
-
-def search(index: SlicedIndex, queries: DataFrame, k: int, block_rows: int = 1024) -> DataFrame:
+    n_tasks = min(max(math.ceil(vectors.count() / block_rows), 1), shuffle_partitions(vectors))
+    dealt = _quantised(vectors, scale).repartition(n_tasks)
+    blocks = dealt.mapInArrow(partial(_index_blocks, block_rows=block_rows), INDEX_BLOCKS)
+    return SlicedIndex(materialize(blocks), scale)
+
+
+def search(
+    index: SlicedIndex,
+    queries: DataFrame,
+    k: int,
+    block_rows: int = 1024,
+    pass_bytes: int = PASS_BYTES,
+) -> DataFrame:
     """Each query's k best rows, or all if fewer: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Queries have the columns, and obey the rules, of ``build_index``. Ties go to the smaller
@@ -46,23 +58,27 @@ def search(index: SlicedIndex, queries: DataFrame, k: int, block_rows: int = 102
     each, while a repeated query is answered once. An id with several vectors gets a ranking for
     each. Without queries or rows, the result is empty. Scores beyond 64 bits raise an error.
 
-    Every block of queries meets every block of the index in a tile of its own, which gives up only
-    k rows per query. So nothing is broadcast, and no task grows with either side.
+    The index is scanned where it lies, once for each *pass* of queries. A pass is measured to be
+    within ``pass_bytes`` and one query, is broadcast, and is scored ``block_rows`` at a time. Each
+    task gives up only k rows per query for all its blocks, and nothing else is shuffled.
     """
-    asked, n_batches = _in_blocks(_quantised(queries, index.scale).distinct(), block_rows)
-    query = F.struct("vec_id", "vector", F.xxhash64("vector").alias("key"))
-    by_batch = asked.groupBy(F.col("block").alias("batch"))
-    batches = by_batch.agg(F.collect_list(query).alias("queries"))
-    tile, n_tasks = ["block", "batch"], shuffle_partitions(queries)
-    left = index.blocks.withColumn("batch", _each_below(n_batches)).repartition(n_tasks, *tile)
-    right = batches.withColumn("block", _each_below(index.n_blocks)).repartition(n_tasks, *tile)
-    tiles = left.join(right.hint("merge"), tile)
-    matches = tiles.mapInArrow(partial(_search_tiles, k=k), MATCHES)
-    best_first = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "vec_id")
-    ranked = matches.select(
-        "query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score"
-    )
-    return ranked.where(F.col("rank") <= k)
+    spark = queries.sparkSession
+    asked = _in_passes(_quantised(queries, index.scale), k, pass_bytes)
+    blocks, answers = index.blocks.coalesce(shuffle_partitions(asked)), scratch_folder(spark, "top")
+    best_first = Window.partitionBy("query_no").orderBy(F.desc("score"), "vec_id")
+    rank = F.row_number().over(best_first).alias("rank")
+    for number in range(asked.agg(F.max("pass") + 1).first()[0] or 0):
+        own = asked.where(F.col("pass") == number).select("vec_id", "vector").toArrow()
+        if not len(own):
+            continue
+        shared = spark.sparkContext.broadcast(own.combine_chunks())
+        try:
+            scan = partial(_scan_blocks, queries=shared, k=k, block_rows=block_rows)
+            ranked = blocks.mapInArrow(scan, MATCHES).select("query_id", rank, "vec_id", "score")
+            ranked.where(F.col("rank") <= k).write.parquet(answers, mode="append")
+        finally:
+            shared.destroy()
+    return spark.read.schema(RANKED).parquet(answers)
 
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
@@ -72,14 +88,13 @@ def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
-def _in_blocks(rows: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
-    n_blocks = max(math.ceil(rows.count() / block_rows), 1)
-    block = F.pmod(F.xxhash64("vec_id", "vector"), F.lit(n_blocks))
-    return rows.withColumn("block", block), n_blocks
-
-
-def _each_below(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
+def _in_passes(queries: DataFrame, k: int, pass_bytes: int) -> DataFrame:
+    """Give each distinct query its ``pass``, by the running size of the queries and answers."""
+    size = 8 * (F.size("vector").cast("long") + 1 + 3 * k)
+    distinct = materialize(queries.distinct().withColumn("tie", F.xxhash64("vector")))
+    placed = with_sums_before(distinct, [], ["vec_id", "tie"], {"before": size})
+    number = F.floor(F.col("before") / pass_bytes).alias("pass")
+    return materialize(placed.select("vec_id", "vector", number))
 
 
 def _matrix(vectors: pa.Array) -> np.ndarray:
@@ -90,36 +105,62 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return matrix
 
 
-def _index_block(rows: pa.Table) -> pa.Table:
-    """Rows are indexed in id order, which is how ties between them are broken."""
-    rows = rows.sort_by("vec_id")
-    slices = slice_columns(_matrix(rows["vector"].combine_chunks()))
-    return pa.table(
-        {
-            "block": rows["block"][:1],
-            "vec_ids": list_array(rows["vec_id"].combine_chunks(), offsets_of([len(rows)])),
-            "n_slices": [len(slices)],
-            "slices": [slices.tobytes()],
-        }
-    )
+def _even_parts(rows: pa.RecordBatch, most_rows: int) -> list[pa.RecordBatch]:
+    """As few parts as the limit allows, of about one size, since each has a fixed cost too."""
+    n_parts = math.ceil(len(rows) / most_rows)
+    return [rows[len(rows) * n // n_parts : len(rows) * (n + 1) // n_parts] for n in range(n_parts)]
 
 
-def _search_tiles(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+def _index_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.RecordBatch]:
+    """A block's rows are indexed in id order, which is how ties between them are broken."""
     for batch in batches:
-        for tile in batch.to_struct_array():
-            vec_ids, queries = tile["vec_ids"].values.to_numpy(), tile["queries"].values
-            query_ids = queries.field("vec_id").to_numpy()
-            eligible = to_bitmap(query_ids[:, None] != vec_ids)
-            slices = np.frombuffer(tile["slices"].as_py(), "<u8")
-            slices = slices.reshape(tile["n_slices"].as_py(), -1, eligible.shape[-1])
-
-            scores = weighted_sums(slices, _matrix(queries.field("vector")))
-            which, rows = top_rows(scores, eligible, k)
+        for rows in _even_parts(batch.sort_by("vec_id"), block_rows):
+            slices = slice_columns(_matrix(rows["vector"]))
             yield pa.record_batch(
                 {
-                    "query_id": query_ids[which],
-                    "query_key": queries.field("key").take(which),
-                    "vec_id": vec_ids[rows],
-                    "score": read_values(scores, which, rows),
+                    "vec_ids": list_array(rows["vec_id"], offsets_of([len(rows)])),
+                    "n_slices": [len(slices)],
+                    "slices": [slices.tobytes()],
                 }
             )
+
+
+class Leaders:
+    """Some queries, and the k best rows that each has met so far."""
+
+    def __init__(self, queries: pa.RecordBatch, k: int):
+        self._queries, self._k = queries, k
+        self._best = np.empty((3, 0), np.int64)
+
+    def meet(self, vec_ids: np.ndarray, slices: np.ndarray) -> None:
+        eligible = to_bitmap(self._queries["vec_id"].to_numpy()[:, None] != vec_ids)
+        sums = weighted_sums(slices, _matrix(self._queries["vector"]))
+        which, rows = top_rows(sums, eligible, self._k)
+        met = np.hstack([self._best, [which, vec_ids[rows], read_values(sums, which, rows)]])
+        query, vec_id, score = met
+        met = met[:, np.lexsort([vec_id, -score, query])]
+        place = np.arange(len(query)) - np.searchsorted(met[0], met[0])
+        self._best = met[:, place < self._k]
+
+    def matches(self) -> pa.RecordBatch:
+        query, vec_id, score = self._best
+        named = self._queries.select(["vec_id", "query_no"]).take(query)
+        return pa.record_batch(
+            {"query_id": named[0], "query_no": named[1], "vec_id": vec_id, "score": score}
+        )
+
+
+def _scan_blocks(
+    batches: Iterator[pa.RecordBatch], queries: Broadcast, k: int, block_rows: int
+) -> Iterator[pa.RecordBatch]:
+    (asked,) = queries.value.to_batches()
+    numbered = asked.append_column("query_no", pa.array(np.arange(len(asked))))
+    leaders = [Leaders(part, k) for part in _even_parts(numbered, block_rows)]
+    for batch in batches:
+        for block in batch.to_struct_array():
+            vec_ids = block["vec_ids"].values.to_numpy()
+            slices = np.frombuffer(block["slices"].as_py(), "<u8")
+            slices = slices.reshape(block["n_slices"].as_py(), -1, math.ceil(len(vec_ids) / 64))
+            for each in leaders:
+                each.meet(vec_ids, slices)
+    yield from (each.matches() for each in leaders)

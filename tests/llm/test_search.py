@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fairline.llm.bit_slices import read_values, slice_columns, to_bitmap, top_rows, weighted_sums
-from fairline.llm.search import build_index, search
+from fairline.llm.search import PASS_BYTES, build_index, search
 from tests.helpers import INF, NAN, records, tuples
 from tests.llm.corpus import with_clashes
 
@@ -34,15 +34,18 @@ def test_scores_beyond_64_bits_are_refused():
         weighted_sums(slice_columns(huge), huge)
 
 
-def test_search_over_many_tiles_equals_brute_force(frame):
+@pytest.mark.parametrize(("block_rows", "pass_bytes"), [(70, PASS_BYTES), (15, 1500)])
+def test_search_over_many_blocks_equals_brute_force(frame, block_rows, pass_bytes):
+    """The small limit takes several passes, and one query alone exceeds it."""
     draw = random.Random(1)
     usable = [(n, [draw.uniform(-1, 1) for _ in range(6)]) for n in range(200)]
     usable += [(n, [0.9] * 6) for n in range(200, 300)]
     usable += [usable[10], (20, [1.0, -1.0]), (300, []), (310, [-40.5] * 300)]
     unusable = [(None, [9.0]), (400, None), (410, [9.0, None]), (420, [NAN]), (430, [-INF])]
     vectors = with_clashes(frame(VECTORS, usable + unusable), "score", "query_id")
-    index = build_index(vectors, block_rows=70)
-    found = search(index, vectors.where("vec_id % 10 = 0 OR vec_id IS NULL"), 4, block_rows=12)
+    index = build_index(vectors, block_rows=block_rows)
+    queries = vectors.where("vec_id % 10 = 0 OR vec_id IS NULL")
+    found = search(index, queries, 4, block_rows=12, pass_bytes=pass_bytes)
 
     whole = [(vec_id, tuple(math.floor(256 * x) for x in vector)) for vec_id, vector in usable]
     expected = []
@@ -53,6 +56,14 @@ def test_search_over_many_tiles_equals_brute_force(frame):
     assert tuples(found) == sorted(expected)
 
 
+def test_the_repeats_of_one_row_do_not_swell_a_block(frame):
+    index = build_index(frame(VECTORS, [(1, [1.0])] * 900 + [(2, [2.0])]), block_rows=100)
+    sizes = [len(block["vec_ids"]) for block in records(index.blocks)]
+    assert sum(sizes) == 901 and max(sizes) <= 100
+    found = tuples(search(index, frame(VECTORS, [(0, [1 / 256])]), 3))
+    assert found == [(0, 1, 2, 512), (0, 2, 1, 256), (0, 3, 1, 256)]
+
+
 def test_fewer_rows_than_asked_for(frame):
     two, none = frame(VECTORS, [(1, [1.0]), (2, [-0.001])]), frame(VECTORS, [])
     index = build_index(two)
