@@ -6,7 +6,8 @@ points from 0. Hashes are taken modulo three 32-bit primes: equal spans always m
 ones that nobody built for the purpose match about once in 2**96 comparisons.
 
 These are column functions, so they shuffle nothing and are untroubled by other columns, repeated
-rows and empty tables. A null text counts as empty, and texts of any length are hashed whole.
+rows and empty tables. A null text counts as empty. Texts of any length are hashed whole, a slice at
+a time, so that a long one costs little more than its prefix arrays: 12 bytes for each code point.
 """
 
 import math
@@ -17,11 +18,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 
-from fairline.llm.arrays import code_points, struct_array
-from fairline.llm.frames import PORTION_BYTES, text_udf
+from fairline.llm.arrays import code_points, offsets_of, owners, ranges, struct_array
+from fairline.llm.frames import text_udf
 
 # The three largest primes below 2**32, each with an arbitrary base above every code point.
 PRIMES_AND_BASES = ((4294967291, 2654435761), (4294967279, 2246822519), (4294967231, 3266489917))
+# Temporary arrays and tables of powers cover this many code points.
+SLICE = 1 << 18
+# After a mismatch, texts are matched again from equal spans of this many code points.
+SEED = 16
 COMPARISON = (
     "fingerprint string, other_fingerprint string, common_prefix long, common_suffix long, "
     "likeness double"
@@ -38,8 +43,12 @@ def fingerprint(text: Name) -> Column:
 def compare(text: Name, other: Name) -> Column:
     """A struct of both fingerprints, and of what the two prefix arrays show to be shared.
 
-    ``common_prefix`` and ``common_suffix`` never overlap. ``likeness`` is the share of the longer
-    text that they cover: 1 only for equal texts, and high after an edit in one place.
+    ``common_prefix`` and ``common_suffix`` never overlap. What lies between them in ``text`` is cut
+    into *seeds* of ``SEED`` code points. Each is matched to its first occurrence in that part of
+    ``other``, and extended both ways. ``likeness`` is what all these spans cover, in whichever text
+    that is less, as a share of the longer text. So it stays high after scattered edits, an added
+    header or moved passages. Unequal texts lose at least one code point: only equal ones reach 1.
+    Later occurrences are not tried, so texts that consist of repeats may score too low.
     """
     return text_udf(partial(_compare, Hasher()), COMPARISON)(text, other)
 
@@ -55,25 +64,58 @@ def common_extension(text: Name, start: Name, other: Name, other_start: Name) ->
     return text_udf(partial(_common_extension, Hasher()), "long")(text, start, other, other_start)
 
 
-class PrefixHashes(NamedTuple):
-    """The prefix arrays of a batch of texts, laid end to end.
+class Modulus:
+    """Hashing modulo one prime, with tables whose size does not depend on the texts."""
 
-    ``tables`` has, for each prime: itself, the running sums, and the inverse powers of its base.
-    """
+    def __init__(self, prime: int, base: int):
+        self._prime, self._base = prime, base
+        self._powers = _powers(base, prime, SLICE)
+        self._inverses = _powers(pow(base, -1, prime), prime, SLICE)
+        self._slice_inverses = _powers(pow(base, -SLICE, prime), prime, 2**32 // SLICE)
+
+    def running_sums(self, codes: np.ndarray) -> np.ndarray:
+        prime, sums = self._prime, np.zeros(len(codes) + 1, np.uint32)
+        for start in range(0, len(codes), SLICE):
+            digits = codes[start : start + SLICE] + np.uint64(1)
+            own = _modulo(np.cumsum(_modulo(digits * self._powers[: len(digits)], prime)), prime)
+            if start:
+                own = _modulo(own * pow(self._base, start, prime) + sums[start], prime)
+            sums[start + 1 : start + 1 + SLICE] = own
+        return sums
+
+    def hashes(self, sums: np.ndarray, first: np.ndarray, lengths) -> np.ndarray:
+        """The hashes of spans, each shifted back to the start so that its place does not count."""
+        prime = self._prime
+        in_place = _modulo(sums[first + lengths] + np.uint64(prime) - sums[first], prime)
+        hashes = _modulo(in_place * self._inverses[first & (SLICE - 1)], prime)
+        if len(sums) > SLICE:
+            hashes = _modulo(hashes * self._slice_inverses[first // SLICE], prime)
+        return hashes
+
+
+class PrefixHashes(NamedTuple):
+    """The prefix arrays of a batch of texts, laid end to end: the running sums for each prime."""
 
     origins: np.ndarray
     lengths: np.ndarray
-    tables: list[tuple[int, np.ndarray, np.ndarray]]
+    tables: list[tuple[Modulus, np.ndarray]]
+
+    def take(self, rows: np.ndarray) -> "PrefixHashes":
+        return PrefixHashes(self.origins[rows], self.lengths[rows], self.tables)
+
+    def cut(self, starts, lengths: np.ndarray) -> "PrefixHashes":
+        """One span of each text, as a text of its own. Nothing is hashed again."""
+        return PrefixHashes(self.origins + starts, lengths, self.tables)
 
     def spans(self, starts, lengths) -> np.ndarray:
         """The hashes of one span in each text, with a column for each prime."""
         first = self.origins + starts
-        stop = first + lengths
-        hashes = [
-            (sums[stop] + np.uint64(prime) - sums[first]) % prime * inverses[first] % prime
-            for prime, sums, inverses in self.tables
-        ]
-        return np.stack(hashes, axis=1)
+        return np.stack([each.hashes(sums, first, lengths) for each, sums in self.tables], axis=1)
+
+    def seed_keys(self, places: np.ndarray) -> np.ndarray:
+        """The first prime's hashes of the seeds at these places of the whole batch."""
+        modulus, sums = self.tables[0]
+        return modulus.hashes(sums, places, SEED).view(np.int64)
 
     def suffixes(self, lengths: np.ndarray) -> np.ndarray:
         return self.spans(self.lengths - lengths, lengths)
@@ -93,21 +135,12 @@ class Hasher:
     """Makes prefix arrays, and keeps its tables of powers from one batch to the next."""
 
     def __init__(self):
-        self._capacity, self._powers = 0, []
+        self._moduli = []
 
     def __call__(self, texts: pa.Array) -> PrefixHashes:
+        self._moduli = self._moduli or [Modulus(*pair) for pair in PRIMES_AND_BASES]
         codes, offsets = code_points(texts)
-        if len(codes) >= self._capacity:
-            self._capacity = size = max(len(codes) + 1, PORTION_BYTES)
-            self._powers = [
-                (prime, _powers(base, prime, size), _powers(pow(base, -1, prime), prime, size))
-                for prime, base in PRIMES_AND_BASES
-            ]
-        digits, tables = codes + np.uint64(1), []
-        for prime, powers, inverses in self._powers:
-            sums = np.zeros(len(codes) + 1, np.uint32)
-            sums[1:] = _modulo(np.cumsum(_modulo(digits * powers[: len(codes)], prime)), prime)
-            tables.append((prime, sums, inverses))
+        tables = [(modulus, modulus.running_sums(codes)) for modulus in self._moduli]
         return PrefixHashes(offsets[:-1], np.diff(offsets), tables)
 
 
@@ -138,6 +171,59 @@ def _longest_match(hash_one, hash_other, limits: np.ndarray) -> np.ndarray:
     return low
 
 
+def _first_occurrences(rows: np.ndarray, keys: np.ndarray, texts: PrefixHashes) -> np.ndarray:
+    """Where the text of each row first has a seed with that key; -1 if nowhere.
+
+    A sieve on the keys' low bits spares most places the search among the keys.
+    """
+    wanted, which = np.unique(rows << 32 | keys, return_inverse=True)
+    low_bits = (1 << (16 * len(wanted)).bit_length()) - 1
+    sieve = np.zeros(low_bits + 1, bool)
+    sieve[keys & low_bits] = True
+    n_places = max((texts.origins + texts.lengths).max() - SEED + 1, 0) if len(wanted) else 0
+    first = np.full(len(wanted), n_places)
+    for start in range(0, n_places, SLICE):
+        found = texts.seed_keys(np.arange(start, min(start + SLICE, n_places)))
+        sifted = np.flatnonzero(sieve[found & low_bits])
+        holders = np.maximum(np.searchsorted(texts.origins, start + sifted, "right") - 1, 0)
+        starts, sought = start + sifted - texts.origins[holders], holders << 32 | found[sifted]
+        at = np.minimum(np.searchsorted(wanted, sought), len(wanted) - 1)
+        hit = (wanted[at] == sought) & (starts >= 0) & (starts + SEED <= texts.lengths[holders])
+        np.minimum.at(first, at[hit], starts[hit])
+    return np.where(first < n_places, first, -1)[which]
+
+
+def _equal_seeds(one: PrefixHashes, other: PrefixHashes) -> np.ndarray:
+    """The row and both starts of each matched seed, but for those that just continue another."""
+    counts = one.lengths // SEED
+    rows, starts = owners(offsets_of(counts)), ranges(np.zeros_like(counts), counts) * SEED
+    other_starts = _first_occurrences(rows, one.seed_keys(one.origins[rows] + starts), other)
+    seeds = np.stack([rows, starts, other_starts])[:, other_starts >= 0]
+    rows, starts, other_starts = seeds
+    same = one.take(rows).spans(starts, SEED) == other.take(rows).spans(other_starts, SEED)
+    seeds = seeds[:, same.all(axis=1)]
+    return seeds[:, (np.diff(seeds, prepend=-1) != [[0], [SEED], [SEED]]).any(axis=0)]
+
+
+def _covered_by_seeds(one: PrefixHashes, other: PrefixHashes) -> np.ndarray:
+    """How many code points the extended seeds cover, in the text where they cover fewer."""
+    n_texts = len(one.lengths)
+    rows, starts, other_starts = _equal_seeds(one, other)
+    one, other = one.take(rows), other.take(rows)
+    room = np.minimum(one.lengths - starts, other.lengths - other_starts)
+    ahead = _longest_match(partial(one.spans, starts), partial(other.spans, other_starts), room)
+    before = one.cut(0, starts).suffixes, other.cut(0, other_starts).suffixes
+    behind = _longest_match(*before, np.minimum(starts, other_starts))
+
+    def covered(places: np.ndarray) -> np.ndarray:
+        order = np.argsort(places - behind)
+        reached = np.maximum.accumulate((places + ahead)[order])
+        added = np.minimum(np.diff(reached, prepend=0), (behind + ahead)[order])
+        return np.bincount(rows[order], added, n_texts)
+
+    return np.minimum(covered(one.origins + starts), covered(other.origins + other_starts))
+
+
 def _fingerprint(hasher: Hasher, texts: pa.Array) -> pa.Array:
     return hasher(texts).fingerprints()
 
@@ -147,12 +233,15 @@ def _compare(hasher: Hasher, texts: pa.Array, others: pa.Array) -> pa.Array:
     shorter, longer = np.sort([one.lengths, other.lengths], axis=0)
     prefix = _longest_match(partial(one.spans, 0), partial(other.spans, 0), shorter)
     suffix = _longest_match(one.suffixes, other.suffixes, shorter - prefix)
+    ends = prefix + suffix
+    inside = _covered_by_seeds(*[each.cut(prefix, each.lengths - ends) for each in (one, other)])
+    shared = np.minimum(ends + inside, longer - (prefix < longer))
     return struct_array(
         fingerprint=one.fingerprints(),
         other_fingerprint=other.fingerprints(),
         common_prefix=prefix,
         common_suffix=suffix,
-        likeness=np.divide(prefix + suffix, longer, out=np.ones(len(longer)), where=longer > 0),
+        likeness=np.divide(shared, longer, out=np.ones(len(longer)), where=longer > 0),
     )
 
 
