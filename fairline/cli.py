@@ -30,6 +30,7 @@ from fairline.plans import (
     promotion,
     refresh,
     scoring,
+    stored_order,
     training,
 )
 from fairline.session import build_session
@@ -52,6 +53,7 @@ INPLAY_STREAMS = {
     "signals": inplay.stream_inplay_signals,
     "sessions": inplay.stream_inplay_sessions,
 }
+RANGED = {table.name: table for table in tables.RANGED}
 FOLDERS = ("vendors", "warehouse", "models", "reports")
 
 OPTIONS = {
@@ -82,6 +84,8 @@ OPTIONS = {
     "teams": {"nargs": 2, "metavar": ("HOME", "AWAY"), "help": "answer just this one, as of now"},
     "prices": {"nargs": 2, "type": float, "required": True, "metavar": ("HOME", "AWAY")},
     "table": {"required": True, "help": "name of a warehouse table"},
+    "ranged": {"choices": RANGED, "default": tables.TICKS.name},
+    "mend": {"action": "store_true", "help": "first store the rows anew if any is out of place"},
     "keep": {"choices": QUOTE_STREAMS, "default": "history"},
     "output": {"choices": INPLAY_STREAMS, "default": "features"},
     "every": {"default": defaults.BOARD_REFRESH, "help": "interval between batches"},
@@ -121,6 +125,15 @@ def _quarantine(desk: Desk, args: Args) -> DataFrame:
     return lines.orderBy("file_path", "line_no")
 
 
+@command("audit-order", "league", "ranged", "mend", "out")
+def _audit_order(desk: Desk, args: Args) -> DataFrame:
+    """List a table's ranges with their sizes, and count the rows that are out of place."""
+    table = RANGED[args.ranged]
+    if args.mend:
+        stored_order.restore_order(desk.warehouse, table, args.league)
+    return stored_order.audit_ranges(desk.warehouse, table, args.league).orderBy(tables.RANGE)
+
+
 @command("refresh", "league", "offset-min", *STAKING)
 def _refresh(desk: Desk, args: Args) -> DataFrame:
     """Apply a league's new odds, schedule and results files, through to the backtest report."""

@@ -133,6 +133,8 @@ LABELS = Table(
 PRICED_LABELS = Table(
     "priced_labels", f"{LABELS.schema}, price_best double", order=LABELS.order, ranged_by=1
 )
+# The pregame tables that deliveries update in place.
+RANGED = (SCHEDULE, RESULTS, TICKS, CONSENSUS, SNAPSHOT_FEATURES, LABELS, PRICED_LABELS)
 SIGNALS = Table(
     "signals",
     "league string, game_id string, runner string, row_no bigint, decision_ts timestamp, y int, "

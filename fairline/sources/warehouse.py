@@ -11,14 +11,16 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fairline.concurrency import run_together
 from fairline.sources import files
 from fairline.sources.ranges import FIRST, Range, Ranges
-from fairline.sources.scratch import PARQUET_OPTIONS
+from fairline.sources.scratch import PARQUET_OPTIONS, materialize, scratch_scope
 from fairline.sources.tables import BATCH, RANGE, Table
 
 # The batch that takes the place of all others when a batched table is replaced.
@@ -87,10 +89,23 @@ class Warehouse:
         folders = [self._partition(table, league, name) for name in names]
         return self._scan(table, folders).select(*table.columns)
 
+    def ranges(self, table: Table, league: str | None = None) -> Ranges:
+        """The stored ranges of one league, or of every league."""
+        leagues = self._values(self.path(table), "league") if league is None else [league]
+        starts = {each: self._values(self.path(table, each), RANGE) for each in leagues}
+        return Ranges(table, [Range(each, start) for each in leagues for start in starts[each]])
+
+    def read_placed(self, table: Table, league: str | None = None) -> DataFrame:
+        """Like ``read``, with where each row lies: its range, ``file`` and ``row_in_file``."""
+        if not table.ranged_by:
+            raise ValueError(f"The {table.name} table is not stored in ranges.")
+        place = "_metadata.file_path AS file", "_metadata.row_index AS row_in_file"
+        return self._scan_stored(table, league).selectExpr(*table.columns, RANGE, *place)
+
     def read_near(self, table: Table, keys: DataFrame, league: str | None = None) -> DataFrame:
         """All rows of the ranges that can hold these keys, once stopped upserts are finished."""
         self.recover(table, league)
-        folders = self._folders_holding(table, keys, self._ranges(table, league), league)
+        folders = self._folders_holding(table, keys, self.ranges(table, league), league)
         return self._scan(table, folders).select(*table.columns)
 
     def read_keys(self, table: Table, keys: DataFrame, league: str | None = None) -> DataFrame:
@@ -98,12 +113,18 @@ class Warehouse:
         near = self.read_near(table, keys, league)
         return near.join(keys, keys.columns, "left_semi").select(*table.columns)
 
+    @scratch_scope()
     def replace(self, table: Table, rows: DataFrame, league: str | None = None) -> DataFrame:
-        """Store ``rows`` in place of one league's rows, or of all rows, and read them back."""
+        """Store ``rows`` in place of one league's rows, or of all rows, and read them back.
+
+        Ranges are found from the rows' keys before any row is placed. So the rows of a ranged table
+        are set aside first, and the job behind them runs only once.
+        """
         self.recover(table, league)
         rows = _of_league(rows, league).select(*table.columns)
         if table.ranged_by:
-            ranges = self._ranges(table, league).split_by(rows, self.range_size)
+            rows = materialize(rows)
+            ranges = self.ranges(table, league).split_by(rows, self.range_size)
             rows = _a_file_per_range(table, ranges.assign(rows))
         elif table.batched:
             rows = rows.withColumn(BATCH, F.lit(WHOLE))
@@ -155,24 +176,25 @@ class Warehouse:
         self.recover(table, league)
         if files.exists(self.spark, self._receipt(table, change_id)):
             return
-        changes, ranges = changes.select(*table.columns), self._ranges(table, league)
+        changes, ranges = changes.select(*table.columns), self.ranges(table, league)
         outdated = (changes if outdated is None else outdated).select(*keys)
-        folders = self._folders_holding(table, outdated, ranges, league)
+        find_folders = partial(self._folders_holding, table, outdated, ranges, league)
+        split_ranges = partial(ranges.split_by, changes, self.range_size)
+        folders, ranges = run_together(self.spark, [find_folders, split_ranges])
         stored = self._scan(table, folders).select(*table.columns)
         if merge is None:
             merged = stored.join(outdated, list(keys), "left_anti").unionByName(changes)
         else:
             merged = merge(stored.unionByName(changes))
-        placed = ranges.split_by(changes, self.range_size).assign(merged.select(*table.columns))
+        self._swap(table, ranges.assign(merged.select(*table.columns)), folders, change_id, league)
 
-        stage = files.OwnFolder(self.spark, self._staging(table, league), "change")
-        placed.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
-        plan = {"change_id": change_id, "folders": folders}
-        files.write_line(self.spark, f"{stage.path}/plan.json", json.dumps(plan))
-        files.write_line(self.spark, f"{stage.path}/_READY")
-        self._publish(table, stage.path)
-        self.create(table, league)
-        stage.remove()
+    def rewrite(self, table: Table, league: str) -> None:
+        """Put every row of a league into its range and in order. It is staged like an upsert."""
+        self.recover(table, league)
+        rows, ranges = self.read(table, league), self.ranges(table, league)
+        folders = [self._partition(table, *each) for each in ranges.all]
+        placed = ranges.split_by(rows, self.range_size).assign(rows)
+        self._swap(table, placed, folders, uuid.uuid4().hex, league)
 
     def recover(self, table: Table, league: str | None = None) -> None:
         """Finish any upsert that was staged in full but stopped before it had taken effect."""
@@ -186,6 +208,19 @@ class Warehouse:
                 if files.exists(self.spark, f"{stage.path}/_READY"):
                     self._publish(table, stage.path)
 
+    def _swap(
+        self, table: Table, rows: DataFrame, folders: list[str], change_id: str, league: str | None
+    ) -> None:
+        """Stage rows that have their ranges, and then publish them in place of the folders."""
+        stage = files.OwnFolder(self.spark, self._staging(table, league), "change")
+        rows.write.options(**PARQUET_OPTIONS).parquet(f"{stage.path}/rows")
+        plan = {"change_id": change_id, "folders": folders}
+        files.write_line(self.spark, f"{stage.path}/plan.json", json.dumps(plan))
+        files.write_line(self.spark, f"{stage.path}/_READY")
+        self._publish(table, stage.path)
+        self.create(table, league)
+        stage.remove()
+
     def _publish(self, table: Table, stage: str) -> None:
         plan = json.loads(files.first_line(self.spark, f"{stage}/plan.json"))
         receipt = self._receipt(table, plan["change_id"])
@@ -209,11 +244,6 @@ class Warehouse:
         names = (entry.name.partition("=") for entry in files.list_folder(self.spark, folder))
         return [unquote(value) for name, _, value in names if name == column]
 
-    def _ranges(self, table: Table, league: str | None) -> Ranges:
-        leagues = self._values(self.path(table), "league") if league is None else [league]
-        starts = {each: self._values(self.path(table, each), RANGE) for each in leagues}
-        return Ranges(table, [Range(each, start) for each in leagues for start in starts[each]])
-
     def _folders_holding(
         self, table: Table, keys: DataFrame, ranges: Ranges, league: str | None
     ) -> list[str]:

@@ -131,6 +131,19 @@ def test_a_batch_rewrites_about_as_much_after_ten_times_the_history(warehouse, s
     assert 300 < rewritten(30_000) == rewritten(3000) < 3000
 
 
+def test_the_rows_of_a_ranged_table_are_computed_once(warehouse, rows, spark):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    given = rows(*[("A", key, SPRING, 1) for key in "abc"])
+    assert warehouse.replace(KEYED, given.mapInArrow(counted, given.schema), "A").count() == 3
+    assert n_computed.value == 3
+
+
 def test_outdated_keys_go_even_if_no_change_has_them(warehouse, rows):
     stored = rows(("A", "gone", SPRING, 1), ("A", "redone", SPRING, 2), ("A", "stays", SPRING, 3))
     warehouse.replace(TIMED, stored)
