@@ -1,6 +1,8 @@
+from collections import Counter
+
 import pytest
 
-from fairline.llm.chosen_path import ChosenPath
+from fairline.llm.chosen_path import ChosenPath, leaf_buckets
 from fairline.llm.components import connected_components
 from fairline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.helpers import records, tuples
@@ -51,6 +53,14 @@ def test_deeper_paths_and_higher_recall_take_more_runs():
     assert ChosenPath(threshold=1).runs_needed(5) == 1
 
 
+@pytest.mark.parametrize("n_sets", [4, 5, 9])
+def test_sets_that_no_split_can_part_stay_together_beyond_the_bucket_limit(frame, n_sets):
+    settings = ChosenPath(threshold=1, small_bucket=4)
+    alike = [(n, [7] * settings.sketch_size, 1) for n in range(n_sets)]
+    leaves = leaf_buckets(frame("id long, sketch array<int>, n_shingles long", alike), settings)
+    assert list(Counter(row["bucket"] for row in records(leaves)).values()) == [n_sets]
+
+
 def test_components_of_a_shuffled_chain_and_a_star(frame):
     chain = [number * 7 % 20 for number in range(20)]
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]

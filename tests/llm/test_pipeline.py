@@ -1,17 +1,30 @@
+import math
 from collections import Counter
 
 import pytest
 
 import corpus_pipeline
+from fairline.llm.quality import score_quality
+from fairline.llm.queries import QUALITY_THRESHOLD, quality_model
 from fairline.sources.scratch import materialize
 from tests.helpers import data_dir, records
-from tests.llm.brute_force import sha256
+from tests.llm.brute_force import removed_spans, sha256, source_targets, without_spans, words
 from tests.llm.corpus import CLASHING_NAMES, DOCS, odd_rows, prose, sample_table, with_clashes
 
 STAGES = dict(corpus_pipeline.STAGES)
 SCHEMA = f"{DOCS}, n_chars long"
 
 
+def counted(found: list[dict]) -> Counter:
+    return Counter((row["doc_id"], row["text"], row["lang"], row["source"]) for row in found)
+
+
+@pytest.fixture(scope="module")
+def odd_rows_after(spark, frame):
+    docs = frame(SCHEMA, odd_rows())
+    return lambda name: counted(records(STAGES[name](spark, docs, data_dir("sf0.001"))))
+
+
 def test_every_stage_s_decisions_reach_the_next(spark):
     folder, kept = data_dir("sf0.001"), {}
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -54,6 +67,38 @@ def test_each_stage_takes_odd_rows_and_an_empty_table(spark, frame, name):
     assert records(STAGES[name](spark, frame(SCHEMA, []), data_dir("sf0.001"))) == []
 
 
+def test_odd_rows_pass_by_their_score_and_never_without_words(spark, frame, odd_rows_after):
+    model = quality_model(spark, data_dir("sf0.001"))
+    scored = records(score_quality(frame(SCHEMA, odd_rows()), model))
+    good = [row for row in scored if row["score"] >= QUALITY_THRESHOLD and words(row["text"])]
+    assert odd_rows_after("quality") == counted(good)
+
+
+def test_one_of_the_blank_rows_and_one_of_the_repeated_stay(odd_rows_after):
+    odd = odd_rows()
+    assert odd_rows_after("near_duplicates") == Counter(odd[n] for n in (0, 3, 4, 5, 6, 8, 9))
+
+
+def test_odd_rows_lose_exactly_the_passages_of_smaller_ids(odd_rows_after):
+    odd, expected = odd_rows(), Counter()
+    for (doc_id, text, *rest), spans in zip(odd, removed_spans([row[:2] for row in odd], 50)):
+        left = without_spans(text, spans).decode() if spans else text
+        if left or not spans:
+            expected[doc_id, left, *rest] += 1
+    assert odd_rows_after("repeated_passages") == expected and expected.total() == len(odd) - 1
+
+
+def test_odd_rows_are_taken_as_often_as_their_source_expects(odd_rows_after):
+    given, sizes, taken = Counter(odd_rows()), Counter(), odd_rows_after("source_mix")
+    for _, text, _, source in given.elements():
+        sizes[source] += len(words(text))
+    targets = source_targets(sizes, (5, 2, 1), 1.5, 2)
+    assert taken.keys() <= given.keys()
+    for row, n_given in given.items():
+        copies = targets[row[3]] / sizes[row[3]]
+        assert n_given * math.floor(copies) <= taken[row] <= n_given * math.ceil(copies)
+
+
 def test_a_document_that_loses_its_whole_text_goes(spark, frame):
     passage = prose(1, 60)
     rows = [(1, passage), (2, passage[20:200]), (3, f"«{passage}»"), (4, ""), (5, None)]
