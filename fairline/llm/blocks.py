@@ -1,14 +1,21 @@
-"""Shuffling the words or passages of documents without spending a row on each.
+"""Grouping the words or passages of a corpus, and joining a result for each back to its documents.
 
 A corpus has a word every few bytes, and a shuffled row costs several times that. So documents are
-grouped into blocks, and each block sends only its distinct items, packed into one row per hash
-bucket. A bucket sees equal items from all blocks and answers each row, and the answers are
-cogrouped with their blocks again. An item that fills a third of the corpus is thus shuffled once
-per block. A row's block follows from its contents or is stored, so a lost task is redone alike.
+grouped into blocks, and each block sends only its distinct items, packed into parcels. Equal items
+meet in one hash bucket, which answers each once, and the answers are cogrouped with the blocks.
+
+There are as many buckets as blocks, so a parcel from every block to every bucket would not scale.
+Items are instead aggregated in levels, by one digit of their bucket number at a time. A group on
+any level takes at most ``fan_out`` parcels, folds equal items and sends on at most as many. By
+default one level serves 2 GB of text, two serve 500 GB and three 140 TB. An item that fills a third
+of the corpus thus reaches no group more than ``fan_out`` times.
+
+A row's block follows from its contents or is stored, so a lost task is redone alike.
 """
 
+import itertools
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,36 +25,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fairline.llm.arrays import run_offsets
 from fairline.llm.frames import ROW_BYTES, Carried, columns, release_memory, text_udf
+from fairline.llm.parcels import PARCEL, PARCEL_TYPE, pack, unpack
 from fairline.sources.scratch import materialize
 
 BLOCK_BYTES = 8 << 20
-# A parcel sent to this bucket is not answered, but returned to its block as it is.
-RETURN_TO_SENDER = -1
-PARCELS = "block long, bucket long, arrays array<binary>"
+FAN_OUT = 256
+# An answer has the sender and receiver of its request. A block's notes have a negative receiver.
+PARCELS = f"sender long, receiver long, parcel {PARCEL}"
+
+Items = pa.RecordBatch
+# Gives the distinct items, and which of them each item is.
+Fold = Callable[[Items], tuple[Items, np.ndarray]]
+
 
-Parcel = tuple[np.ndarray, ...]
+class Request(NamedTuple):
+    """A block's items, sorted by their ``bucket`` column, and notes that it gets back unchanged."""
+
+    items: Items | None = None
+    notes: Items | None = None
 
 
 class Block(NamedTuple):
-    """A block's documents, always in the same order, and the answers it got, in bucket order."""
+    """A block's documents, always in the same order, and what came of its last request.
+
+    ``answers`` has a row for each item, in the order asked. It is None if there were no items.
+    """
 
     doc_ids: pa.Array
     texts: pa.Array
-    answers: list[Parcel]
+    answers: Items | None
+    notes: Items | None
 
 
 class Blocks:
     """Documents dealt by hash into ``count`` blocks of about ``block_bytes`` of text.
 
-    There are as many buckets as blocks, so a bucket receives about as much as a block sends. The
+    There are as many buckets as blocks, so a group receives about as much as a block sends. The
     texts are shuffled once, compressed, and Spark reuses that shuffle for every pass over them.
 
     No hash of contents can part rows that are equal in id and text. If the repeats of one row would
     fill a block, the rows are dealt by position instead, and stored so that this is done only once.
     """
 
-    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES):
+    def __init__(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, fan_out: int = FAN_OUT):
         size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
         identity = F.xxhash64("doc_id", "text")
         alike = docs.groupBy(identity).agg(F.sum(size).alias("all"), F.max(size).alias("one"))
@@ -55,7 +77,9 @@ class Blocks:
         by_position = (most_repeated or 0) > block_bytes
         draw = F.xxhash64(F.monotonically_increasing_id()) if by_position else identity
         cores = docs.sparkSession.sparkContext.defaultParallelism
-        self.count = max(math.ceil((total or 0) / block_bytes), cores)
+        base, n_levels = digits(max(math.ceil((total or 0) / block_bytes), cores), fan_out)
+        self.count = base**n_levels
+        self._strides = [base**level for level in reversed(range(n_levels))]
         self._carried = Carried(
             docs,
             block=F.pmod(draw, F.lit(self.count)),
@@ -68,34 +92,33 @@ class Blocks:
 
     def ask(
         self,
-        request: Callable[[Block], Iterable[tuple[int, Parcel]]],
-        answer: Callable[[list[Parcel]], Iterable[Parcel]],
+        request: Callable[[Block], Request],
+        fold: Fold,
+        answer: Callable[[Items], Items],
         earlier: DataFrame | None = None,
     ) -> DataFrame:
-        """Send each block's (bucket, parcel) requests, and return the buckets' answers.
+        """Bring equal items of all blocks together, and return the answers to each block's own.
 
-        ``answer`` takes a bucket's parcels and gives one for each. With ``earlier``, the result of
-        an earlier call, the blocks see those answers as they make their requests.
+        ``answer`` takes a bucket's distinct items and gives a row for each. With ``earlier``, the
+        result of an earlier call, the blocks see those answers as they make their requests.
         """
+        stride, *later_strides = self._strides
 
-        def send(rows: pa.Table, answers: pa.Table | None) -> pa.Table:
-            number = rows["block"][0].as_py()
-            requests = dict(request(_open(_in_order(rows), answers)))
-            buckets = [~number if bucket == RETURN_TO_SENDER else bucket for bucket in requests]
-            return _released(_parcel_rows([number] * len(buckets), buckets, requests.values()))
-
-        def reply(requests: pa.Table) -> pa.Table:
-            if requests["bucket"][0].as_py() < 0:
-                return requests
-            answers = answer(_parcels(requests))
-            return _released(_parcel_rows(requests["block"], requests["bucket"], answers))
+        def send(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            block = rows["block"][0].as_py()
+            items, notes = request(_open(_in_order(rows), answers))
+            sent = [_by_digit(items, block, stride) if items else _parcel_rows()]
+            if notes:
+                sent.append(_parcel_rows([block], [~block], pack(notes, np.array([0, len(notes)]))))
+            return pa.concat_tables(sent)
 
         blocks = self._rows.groupBy("block")
         if earlier is None:
-            sent = blocks.applyInArrow(lambda rows: send(rows, None), PARCELS)
+            sent = blocks.applyInArrow(lambda rows: _released(send(rows, _parcel_rows())), PARCELS)
         else:
-            sent = blocks.cogroup(earlier.groupBy("block")).applyInArrow(send, PARCELS)
-        return sent.groupBy("bucket").applyInArrow(reply, PARCELS)
+            paired = blocks.cogroup(earlier.groupBy("sender"))
+            sent = paired.applyInArrow(lambda rows, got: _released(send(rows, got)), PARCELS)
+        return _answers(sent, later_strides, fold, answer)
 
     def finish(
         self, answers: DataFrame, compute: Callable[[Block], dict[str, pa.Array]], schema: str
@@ -112,14 +135,80 @@ class Blocks:
 
         results = StructType.fromDDL(schema)
         carried = self._carried.rows.select(*others, text).schema
-        paired = self._rows.groupBy("block").cogroup(answers.groupBy("block"))
+        paired = self._rows.groupBy("block").cogroup(answers.groupBy("sender"))
         finished = paired.applyInArrow(add_results, StructType(carried.fields + results.fields))
         return self._carried.restore(finished, **columns(*results.names))
 
 
-def joined(parcels: list[Parcel]) -> Parcel:
-    """Parcels of one kind as a single one."""
-    return tuple(np.concatenate(arrays) for arrays in zip(*parcels))
+def digits(n_buckets: int, fan_out: int) -> tuple[int, int]:
+    """The base and the fewest digits that number this many buckets, in a base up to ``fan_out``."""
+    if fan_out < 2:
+        raise ValueError("fan_out must be at least 2.")
+    n_digits = next(n for n in itertools.count(1) if fan_out**n >= n_buckets)
+    return next(base for base in itertools.count(1) if base**n_digits >= n_buckets), n_digits
+
+
+def distinct_items(items: Items, key: str) -> tuple[Items, np.ndarray]:
+    """One item for each value of a column, in order of appearance, and which each item equals."""
+    encoded = items[key].dictionary_encode()
+    which = encoded.indices.to_numpy()
+    samples = np.empty(len(encoded.dictionary), np.int64)
+    samples[which] = np.arange(len(which))
+    return items.drop_columns(key).take(samples).append_column(key, encoded.dictionary), which
+
+
+def _answers(
+    sent: DataFrame, strides: list[int], fold: Fold, answer: Callable[[Items], Items]
+) -> DataFrame:
+    """The answer to each parcel of one level. ``strides`` has an entry for each later level."""
+
+    def pass_on(requests: pa.Table) -> pa.Table:
+        group = requests["receiver"][0].as_py()
+        if group < 0:
+            return _parcel_rows()
+        items, _, _ = _folded(requests.sort_by("sender"), fold)
+        return _by_digit(items, group, strides[0])
+
+    def reply(requests: pa.Table, later_answers: pa.Table | None = None) -> pa.Table:
+        if requests["receiver"][0].as_py() < 0:
+            return requests
+        requests = requests.sort_by("sender")
+        items, which, cuts = _folded(requests, fold)
+        answers = _contents(later_answers) if strides else answer(items)
+        parcels = pack(answers.take(which), cuts)
+        return _parcel_rows(requests["sender"], requests["receiver"], parcels)
+
+    groups = sent.groupBy("receiver")
+    if not strides:
+        return groups.applyInArrow(lambda requests: _released(reply(requests)), PARCELS)
+    onward = groups.applyInArrow(lambda requests: _released(pass_on(requests)), PARCELS)
+    paired = groups.cogroup(_answers(onward, strides[1:], fold, answer).groupBy("sender"))
+    return paired.applyInArrow(lambda requests, got: _released(reply(requests, got)), PARCELS)
+
+
+def _folded(requests: pa.Table, fold: Fold) -> tuple[Items, np.ndarray, np.ndarray]:
+    """A group's distinct items by bucket, which of them each item is, and the parcels' cuts."""
+    items, cuts = unpack(requests["parcel"])
+    items, which = fold(items)
+    order = np.argsort(items["bucket"].to_numpy(), kind="stable")
+    return items.take(order), np.argsort(order, kind="stable")[which], cuts
+
+
+def _by_digit(items: Items, sender: int, stride: int) -> pa.Table:
+    """Parcels for the groups named by the buckets' upper digits and the sender's lower ones."""
+    upper = items["bucket"].to_numpy() // stride
+    cuts = run_offsets(upper)
+    receivers = upper[cuts[:-1]].astype(np.int64) * stride + sender % stride
+    return _parcel_rows([sender] * len(receivers), receivers, pack(items, cuts))
+
+
+def _parcel_rows(senders=(), receivers=(), parcels=()) -> pa.Table:
+    fields = {"sender": pa.int64(), "receiver": pa.int64(), "parcel": PARCEL_TYPE}
+    return pa.table([senders, receivers, parcels], schema=pa.schema(fields))
+
+
+def _contents(rows: pa.Table) -> Items | None:
+    return unpack(rows.sort_by("receiver")["parcel"])[0] if rows else None
 
 
 def _released(result: pa.Table) -> pa.Table:
@@ -137,27 +226,9 @@ def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("packed", "ascending")])
 
 
-def _open(rows: pa.Table, answers: pa.Table | None) -> Block:
+def _open(rows: pa.Table, answered: pa.Table) -> Block:
     expand = zstandard.ZstdDecompressor().decompress
     raw = pa.array([text and expand(text) for text in rows["packed"].to_pylist()], pa.binary())
-    parcels = _parcels(answers.sort_by("bucket")) if answers else []
-    return Block(rows["doc_id"].combine_chunks(), raw.view(pa.string()), parcels)
-
-
-def _parcel_rows(blocks, buckets, parcels: Iterable[Parcel]) -> pa.Table:
-    """Each array is stored as NumPy's letter for its type, then its compressed bytes."""
-    compress = zstandard.ZstdCompressor(level=1).compress
-    packed = [
-        [array.dtype.char.encode() + compress(array.tobytes()) for array in parcel]
-        for parcel in parcels
-    ]
-    fields = {"block": pa.int64(), "bucket": pa.int64(), "arrays": pa.list_(pa.binary())}
-    return pa.table([blocks, buckets, packed], schema=pa.schema(fields))
-
-
-def _parcels(rows: pa.Table) -> list[Parcel]:
-    expand = zstandard.ZstdDecompressor().decompress
-    return [
-        tuple(np.frombuffer(expand(packed[1:]), chr(packed[0])) for packed in arrays)
-        for arrays in rows["arrays"].to_pylist()
-    ]
+    is_note = answered["receiver"].to_numpy() < 0
+    answers, notes = _contents(answered.filter(~is_note)), _contents(answered.filter(is_note))
+    return Block(rows["doc_id"].combine_chunks(), raw.view(pa.string()), answers, notes)

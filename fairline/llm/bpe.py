@@ -9,7 +9,6 @@ import base64
 import heapq
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,17 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.llm.arrays import (
-    SpanHasher,
-    binary_array,
-    flat_bytes,
-    flat_values,
-    list_array,
-    offsets_of,
-    portions,
-    run_offsets,
-)
-from fairline.llm.blocks import BLOCK_BYTES, Block, Blocks, Parcel, joined
+from fairline.llm.arrays import SpanHasher, flat_bytes, flat_values, list_array, portions
+from fairline.llm.blocks import BLOCK_BYTES, FAN_OUT, Block, Blocks, Items, Request, distinct_items
 from fairline.llm.frames import PORTION_BYTES, Carried, text_portions
 from fairline.llm.pretokens import Splitter, standard_splitter
 
@@ -47,7 +37,11 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def encode(
-    docs: DataFrame, ranks: Ranks, split: Splitter | None = None, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    ranks: Ranks,
+    split: Splitter | None = None,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Add ``ids``, the token ids of the whole text. A token's id is its rank.
 
@@ -55,12 +49,16 @@ def encode(
     no special tokens. A null or empty text has no ids, and texts and words of any length are
     encoded whole. Every row gets its own result, also where rows repeat or ``doc_id`` is null.
     Other columns pass through, and an empty table gives an empty one. ``block_bytes`` bounds the
-    memory of tasks and does not change the result.
+    memory of tasks, and ``fan_out`` the rows of a group. Neither changes the result.
     """
     _check(ranks)
-    blocks = Blocks(docs, block_bytes)
+    blocks = Blocks(docs, block_bytes, fan_out)
     splitting = {"split": split or standard_splitter(), "n_buckets": blocks.count}
-    encoded = blocks.ask(partial(_send_words, **splitting), partial(_encode_words, ranks=ranks))
+    encoded = blocks.ask(
+        partial(_send_words, **splitting),
+        partial(distinct_items, key="word"),
+        partial(_encode_words, ranks=ranks),
+    )
     return blocks.finish(encoded, partial(_reassemble, **splitting), "ids array<int>")
 
 
@@ -142,7 +140,7 @@ def _words(block: Block, split: Splitter, n_buckets: int) -> Words:
     distinct = numbered[0].dictionary
     parts = portions(np.diff(flat_bytes(distinct)[1]), PORTION_BYTES)
     hashes = [np.empty(0, np.uint64), *[_hashes(distinct[part]) for part in parts]]
-    buckets = _narrow(np.concatenate(hashes) % n_buckets)
+    buckets = (np.concatenate(hashes) % n_buckets).astype(np.min_scalar_type(n_buckets))
     order = np.argsort(buckets, kind="stable")
     places = np.argsort(order)
     at_position = (places[portion.indices.to_numpy()] for portion in numbered)
@@ -154,35 +152,20 @@ def _hashes(words: pa.Array) -> np.ndarray:
     return SpanHasher(data).hashes(offsets[:-1], offsets[1:])
 
 
-def _send_words(block: Block, split: Splitter, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
+def _send_words(block: Block, split: Splitter, n_buckets: int) -> Request:
     words = _words(block, split, n_buckets)
-    for start, stop in pairwise(run_offsets(words.buckets)):
-        data, offsets = flat_bytes(words.distinct[start:stop])
-        yield int(words.buckets[start]), (data, _narrow(np.diff(offsets)))
+    return Request(pa.record_batch({"bucket": words.buckets, "word": words.distinct}))
 
 
-def _encode_words(parcels: list[Parcel], ranks: Ranks) -> Iterator[Parcel]:
-    """Encode each of a bucket's distinct words once, and give every block the ids of its own."""
-    data, lengths = joined(parcels)
-    words = binary_array(data, offsets_of(lengths)).dictionary_encode()
-    ids = [merge_pairs(word, ranks) for word in words.dictionary.to_pylist()]
-    asked = pa.array(ids, pa.large_list(pa.int32())).take(words.indices)
-    for start, stop in pairwise(offsets_of([len(sizes) for _, sizes in parcels])):
-        values, offsets = flat_values(asked[start:stop])
-        yield _narrow(values.to_numpy()), _narrow(np.diff(offsets))
+def _encode_words(words: Items, ranks: Ranks) -> Items:
+    ids = [merge_pairs(word, ranks) for word in words["word"].to_pylist()]
+    return pa.record_batch({"ids": pa.array(ids, pa.list_(pa.int32()))})
 
 
 def _reassemble(block: Block, split: Splitter, n_buckets: int) -> dict[str, pa.Array]:
-    words = _words(block, split, n_buckets)
-    ids, lengths = joined(block.answers) or ([], [])
-    by_word = list_array(pa.array(ids, pa.int32()), offsets_of(lengths))
+    by_word = block.answers["ids"] if block.answers else pa.array([], pa.list_(pa.int32()))
     by_text = []
-    for at_position, text_offsets in words.portions:
+    for at_position, text_offsets in _words(block, split, n_buckets).portions:
         in_order, offsets = flat_values(by_word.take(at_position))
         by_text.append(list_array(in_order, offsets[text_offsets]))
     return {"ids": pa.chunked_array(by_text)}
-
-
-def _narrow(counts: np.ndarray) -> np.ndarray:
-    """Non-negative integers in the smallest type that holds them."""
-    return counts.astype(np.min_scalar_type(counts.max(initial=0)))

@@ -9,12 +9,15 @@ in a way that never separates equal windows:
 2. Consecutive windows with one shared anchor form a *passage*, which goes to the anchor's bucket.
    The windows of an anchor that very many documents hold go one by one, each by its own hash.
 3. A bucket builds the Burrows-Wheeler transforms of small shards of its distinct passages and
-   merges them. Intervals of suffixes with ``min_bytes`` in common are the repeated windows.
+   merges them. Suffixes with ``min_bytes`` in common form an interval, which stands for one window
+   and names the earliest document to hold it.
+4. Every document gets those names for its own passages, and loses the windows that name an earlier
+   document than itself.
 
-Hashes only decide where a window goes. Whether it repeats is decided on its bytes, exactly.
+Hashes only decide where a window goes, and equal passages are folded only to be merged once. Every
+removed byte comes from an interval of the merge.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -28,6 +31,7 @@ from fairline.llm.arrays import (
     binary_array,
     changes,
     flat_bytes,
+    flat_values,
     list_array,
     offsets_of,
     owners,
@@ -38,7 +42,7 @@ from fairline.llm.arrays import (
     split_fields,
     struct_array,
 )
-from fairline.llm.blocks import BLOCK_BYTES, RETURN_TO_SENDER, Block, Blocks, Parcel, joined
+from fairline.llm.blocks import BLOCK_BYTES, FAN_OUT, Block, Blocks, Items, Request, distinct_items
 from fairline.llm.bwt import (
     MAX_SHARD_SYMBOLS,
     merge_transforms,
@@ -46,7 +50,7 @@ from fairline.llm.bwt import (
     terminated,
     transform,
 )
-from fairline.llm.frames import text_portions
+from fairline.llm.frames import PORTION_BYTES, text_portions
 
 # Sizes of the arrays that a task works on at one time, chosen to stay within a core's cache.
 STRIP_WINDOWS = 1 << 15
@@ -59,7 +63,11 @@ RESULTS = "removed array<struct<start long, end long>>, kept_bytes binary, kept_
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 50, crowd: int = 10_000, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    min_bytes: int = 50,
+    crowd: int = 10_000,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Find every byte under a window that a document with a smaller ``doc_id`` also holds.
 
@@ -74,18 +82,17 @@ def remove_repeats(
     the same ``doc_id`` never take from each other, so repeated rows get the same result. Other
     columns pass through, and an empty table gives an empty one.
 
-    ``crowd``, the most documents whose passages one anchor may bring together, and
-    ``block_bytes`` bound the memory of tasks. Neither changes the result.
+    ``crowd``, the most documents whose passages one anchor may bring together, ``block_bytes`` and
+    ``fan_out`` bound the memory of tasks. None of them changes the result.
     """
     if not 1 <= min_bytes <= MAX_SHARD_SYMBOLS // 2:
         raise ValueError(f"min_bytes must be from 1 to {MAX_SHARD_SYMBOLS // 2}.")
-    blocks = Blocks(docs, block_bytes)
+    blocks = Blocks(docs, block_bytes, fan_out)
     layout = {"min_bytes": min_bytes, "n_buckets": blocks.count}
-    anchors = blocks.ask(partial(_send_anchors, **layout), partial(_judge_anchors, crowd=crowd))
-    spans = blocks.ask(
-        partial(_send_passages, **layout), partial(_find_repeats, min_bytes=min_bytes), anchors
-    )
-    return blocks.finish(spans, _cut_spans, RESULTS)
+    judge, merge = partial(_judge_anchors, crowd=crowd), partial(_stretches, min_bytes=min_bytes)
+    anchors = blocks.ask(partial(_send_anchors, **layout), _fold_anchors, judge)
+    stretches = blocks.ask(partial(_send_passages, **layout), _fold_passages, merge, anchors)
+    return blocks.finish(stretches, partial(_cut_spans, min_bytes=min_bytes), RESULTS)
 
 
 class Runs(NamedTuple):
@@ -105,10 +112,13 @@ def _routes(hashes: np.ndarray, n_buckets: int) -> np.ndarray:
     return ((mixed >> 32) % n_buckets << 32) | (mixed & 0xFFFFFFFF)
 
 
-def _by_bucket(sorted_routes: np.ndarray) -> Iterator[tuple[int, slice]]:
-    buckets = sorted_routes >> 32
-    for start, stop in pairwise(run_offsets(buckets)):
-        yield int(buckets[start]), slice(start, stop)
+def _routed(routes: np.ndarray, **others) -> Items:
+    halves = {"bucket": (routes >> 32).astype(np.uint32), "hash": routes.astype(np.uint32)}
+    return pa.record_batch(halves | others)
+
+
+def _joined(parts: list[tuple]) -> list[np.ndarray]:
+    return [np.concatenate(arrays) for arrays in zip(*parts)]
 
 
 def _anchors(data: np.ndarray, min_bytes: int) -> np.ndarray:
@@ -135,7 +145,7 @@ def _anchored_runs(block: Block, min_bytes: int, n_buckets: int) -> Runs:
         anchors = _anchors(data[first : first + STRIP_WINDOWS + min_bytes - 1], min_bytes)
         starts = np.flatnonzero(changes(anchors) | is_border[first : first + len(anchors)])
         strips.append((_routes(anchors[starts], n_buckets), (first + starts).astype(np.int32)))
-    routes, starts = joined(strips)
+    routes, starts = _joined(strips)
     del strips, is_border
     rows = owners(np.searchsorted(starts, offsets))
     order = np.argsort(routes, kind="stable")
@@ -145,56 +155,53 @@ def _anchored_runs(block: Block, min_bytes: int, n_buckets: int) -> Runs:
     return Runs(routes[order], starts[order], lengths[order], doc_ids[rows[order]])
 
 
-def _send_anchors(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
+def _send_anchors(block: Block, min_bytes: int, n_buckets: int) -> Request:
     """Each distinct anchor, with the number of the block's documents that hold it."""
     runs = _anchored_runs(block, min_bytes, n_buckets)
     held = runs.routes[changes(runs.routes) | changes(runs.doc_ids)]
     offsets = run_offsets(held)
-    routes, n_docs = held[offsets[:-1]], np.diff(offsets)
-    for bucket, part in _by_bucket(routes):
-        yield bucket, (routes[part].astype(np.uint32), n_docs[part].astype(np.uint32))
+    return Request(_routed(held[offsets[:-1]], n_docs=np.diff(offsets)))
 
 
-def _judge_anchors(parcels: list[Parcel], crowd: int) -> Iterator[Parcel]:
-    anchors, n_docs = joined(parcels)
-    _, which = np.unique(anchors, return_inverse=True)
-    holders = np.bincount(which, n_docs)[which]
-    kinds = np.select([holders == 1, holders <= crowd], [UNIQUE, SHARED], CROWDED).astype(np.uint8)
-    for start, stop in pairwise(offsets_of([len(sent) for sent, _ in parcels])):
-        yield (kinds[start:stop],)
+def _fold_anchors(anchors: Items) -> tuple[Items, np.ndarray]:
+    routes = anchors["bucket"].to_numpy().astype(np.uint64) << 32 | anchors["hash"].to_numpy()
+    routes, which = np.unique(routes, return_inverse=True)
+    n_docs = np.bincount(which, anchors["n_docs"].to_numpy()).astype(np.int64)
+    return _routed(routes, n_docs=n_docs), which
 
 
-def _send_passages(block: Block, min_bytes: int, n_buckets: int) -> Iterator[tuple[int, Parcel]]:
-    """The passages under shared anchors, each from the first of the block's documents to hold it.
+def _judge_anchors(anchors: Items, crowd: int) -> Items:
+    n_docs = anchors["n_docs"].to_numpy()
+    kinds = np.select([n_docs == 1, n_docs <= crowd], [UNIQUE, SHARED], CROWDED)
+    return pa.record_batch({"kind": kinds.astype(np.uint8)})
 
-    Their copies in the block's later documents would add nothing to the merge, so stay behind.
-    """
-    if not any(kinds.any() for (kinds,) in block.answers):
-        return
+
+def _send_passages(block: Block, min_bytes: int, n_buckets: int) -> Request:
+    """The distinct passages under shared anchors, and notes of where in the block each stands."""
+    if not (block.answers and block.answers["kind"].to_numpy().any()):
+        return Request()
     data, _ = flat_bytes(block.texts)
     runs = _shared_runs(block, data, min_bytes, n_buckets)
     by_route = np.argsort(runs.routes)
-    is_copy = np.zeros(len(by_route), bool)
-    for bucket, part in _by_bucket(runs.routes[by_route]):
+    batches, numbers = [], np.empty(len(by_route), np.int32)
+    for part in portions(runs.n_windows[by_route] + min_bytes - 1, PORTION_BYTES):
         own = runs.take(by_route[part])
-        passages = _passages(data, own, min_bytes)
-        _, which, first_holders = _distinct(passages, own.doc_ids)
-        is_first = own.doc_ids == first_holders[which]
-        is_copy[by_route[part]] = ~is_first
-        own, (sent, offsets) = own.take(is_first), flat_bytes(passages.filter(is_first))
-        lengths = np.diff(offsets).astype(np.int32)
-        yield bucket, (sent, lengths, own.routes.astype(np.uint32), own.doc_ids, own.starts)
-    copies = runs.take(is_copy)
-    yield RETURN_TO_SENDER, _union(copies.starts, copies.starts + copies.n_windows + min_bytes - 1)
+        held = _routed(own.routes, doc_id=own.doc_ids, passage=_passages(data, own, min_bytes))
+        distinct, which = _fold_passages(held)
+        numbers[by_route[part]] = sum(map(len, batches)) + which
+        batches.append(distinct)
+    in_order = np.argsort(runs.starts)
+    notes = {"step": np.diff(runs.starts[in_order], prepend=0), "passage": numbers[in_order]}
+    return Request(pa.concat_batches(batches), pa.record_batch(notes))
 
 
 def _shared_runs(block: Block, data: np.ndarray, min_bytes: int, n_buckets: int) -> Runs:
     runs = _anchored_runs(block, min_bytes, n_buckets)
-    kinds = joined(block.answers)[0][owners(run_offsets(runs.routes))]
+    kinds = block.answers["kind"].to_numpy()[owners(run_offsets(runs.routes))]
     whole = _split_runs(runs.take(kinds == SHARED), min_bytes)
     single = _split_runs(runs.take(kinds == CROWDED), 1)
     single = single._replace(routes=_routes(_window_hashes(data, single, min_bytes), n_buckets))
-    return Runs(*joined([whole, single]))
+    return Runs(*_joined([whole, single]))
 
 
 def _split_runs(runs: Runs, most_windows: int) -> Runs:
@@ -221,52 +228,39 @@ def _window_hashes(data: np.ndarray, runs: Runs, min_bytes: int) -> np.ndarray:
     return hashes
 
 
-def _distinct(passages: pa.Array, doc_ids: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct passages, which of them each passage is, and the first document of each."""
-    encoded = passages.dictionary_encode()
-    which = encoded.indices.to_numpy()
-    first_holders = np.full(len(encoded.dictionary), LAST_ID)
-    np.minimum.at(first_holders, which, doc_ids)
-    return encoded.dictionary, which, first_holders
+def _fold_passages(passages: Items) -> tuple[Items, np.ndarray]:
+    """The distinct passages, each with its first document, and which of them each passage is."""
+    distinct, which = distinct_items(passages.drop_columns("doc_id"), "passage")
+    first_holders = np.full(len(distinct), LAST_ID)
+    np.minimum.at(first_holders, which, passages["doc_id"].to_numpy())
+    return distinct.append_column("doc_id", pa.array(first_holders)), which
 
 
-def _find_repeats(parcels: list[Parcel], min_bytes: int) -> Iterator[Parcel]:
-    """For each block, the spans of its passages that an earlier document holds.
+def _stretches(passages: Items, min_bytes: int) -> Items:
+    """Cut each of a bucket's passages into stretches of windows with one ``earliest`` document.
 
-    Only passages with one route can share a window. So routes are merged a few at a time, and one
-    with a single distinct passage has nothing to be merged with.
+    Only passages with one route can share a window, so routes are merged a few at a time.
     """
-    data, lengths, routes, doc_ids, starts = joined(parcels)
-    distinct, which, first_holders = _distinct(binary_array(data, offsets_of(lengths)), doc_ids)
-    samples = np.empty(len(distinct), np.int64)
-    samples[which] = np.arange(len(which))
-    routes, lengths = routes[samples], lengths[samples]
-    n_windows = lengths - min_bytes + 1
-    window_offsets = offsets_of(n_windows)
-
+    routes, doc_ids = passages["hash"].to_numpy(), passages["doc_id"].to_numpy()
+    lengths = np.diff(flat_bytes(passages["passage"])[1])
     by_route = np.argsort(routes)
-    opens_route = changes(routes[by_route])
-    by_route = by_route[~(opens_route & np.roll(opens_route, -1))]
     route_offsets = run_offsets(routes[by_route])
-    held_earlier = np.zeros(window_offsets[-1], bool)
+    batches = []
     for part in portions(np.diff(offsets_of(lengths[by_route])[route_offsets]), MERGE_BYTES):
         members = by_route[route_offsets[part.start] : route_offsets[part.stop]]
-        passages, counts = distinct.take(members), n_windows[members]
-        repeats, places = _repeated_windows(passages, first_holders[members], min_bytes)
-        held_earlier[ranges(window_offsets[members], counts)] = repeats[ranges(places[:-1], counts)]
-
-    for first, stop in pairwise(offsets_of([len(parcel[1]) for parcel in parcels])):
-        own, counts = which[first:stop], n_windows[which[first:stop]]
-        is_copy = np.repeat(doc_ids[first:stop] > first_holders[own], counts)
-        is_repeat = is_copy | held_earlier[ranges(window_offsets[own], counts)]
-        repeats = ranges(starts[first:stop], counts)[is_repeat]
-        yield _union(repeats, repeats + min_bytes)
-
-
-def _repeated_windows(
-    passages: pa.Array, doc_ids: np.ndarray, min_bytes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Whether an earlier document holds the window at each position; and the passages' offsets."""
+        earliest = _earliest_holders(passages["passage"].take(members), doc_ids[members], min_bytes)
+        window_offsets = offsets_of(lengths[members] - min_bytes + 1)
+        is_border = np.append(changes(earliest), True)
+        is_border[window_offsets] = True
+        borders = np.flatnonzero(is_border)
+        offsets = np.searchsorted(borders, window_offsets)
+        lists = [list_array(each, offsets) for each in (np.diff(borders), earliest[borders[:-1]])]
+        batches.append(pa.record_batch(lists, ["n_windows", "earliest"]))
+    return pa.concat_batches(batches).take(np.argsort(by_route))
+
+
+def _earliest_holders(passages: pa.Array, doc_ids: np.ndarray, min_bytes: int) -> np.ndarray:
+    """For every window of every passage, the least document in its interval of the merged order."""
     data, offsets = flat_bytes(passages)
     text, places = terminated(data, offsets), offsets + np.arange(len(offsets))
     transforms, suffixes = [], []
@@ -281,12 +275,12 @@ def _repeated_windows(
     intervals = np.flatnonzero(merged.common_prefixes < min_bytes)
     holders = np.repeat(doc_ids, np.diff(places))[positions]
     least = np.minimum.reduceat(holders, intervals)
-    repeats = np.empty(len(text), bool)
-    repeats[positions] = np.repeat(least, np.diff(intervals, append=len(text))) < holders
-    return repeats, places
+    earliest = np.empty(len(text), np.int64)
+    earliest[positions] = np.repeat(least, np.diff(intervals, append=len(text)))
+    return earliest[ranges(places[:-1], np.diff(offsets) - min_bytes + 1)]
 
 
-def _union(starts: np.ndarray, ends: np.ndarray) -> Parcel:
+def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and lengths of the maximal runs that the spans cover, in order."""
     starts, ends = np.sort(starts), np.sort(ends)
     follows_gap = np.ones(len(starts), bool)
@@ -295,12 +289,29 @@ def _union(starts: np.ndarray, ends: np.ndarray) -> Parcel:
     return firsts, ends[np.roll(follows_gap, -1)] - firsts
 
 
-def _cut_spans(block: Block) -> dict[str, pa.Array]:
-    data, offsets = flat_bytes(block.texts)
-    is_removed = np.zeros(len(data), bool)
-    for starts, lengths in block.answers:
-        for part in portions(lengths, MERGE_BYTES):
-            is_removed[ranges(starts[part], lengths[part])] = True
+def _removed_bytes(block: Block, text_offsets: np.ndarray, min_bytes: int) -> np.ndarray:
+    """Whether each byte of the block lies under a window that names an earlier document."""
+    is_removed = np.zeros(text_offsets[-1], bool)
+    if not block.notes:
+        return is_removed
+    doc_ids = block.doc_ids.fill_null(LAST_ID).to_numpy()
+    run_starts = np.cumsum(block.notes["step"].to_numpy())
+    for first in range(0, len(run_starts), STRIP_WINDOWS):
+        part = slice(first, first + STRIP_WINDOWS)
+        stretches = block.answers.take(block.notes["passage"][part])
+        n_windows, offsets = flat_values(stretches["n_windows"])
+        run, borders = owners(offsets), offsets_of(n_windows.to_numpy())
+        starts = (run_starts[part] - borders[offsets[:-1]])[run] + borders[:-1]
+        ends = starts + np.diff(borders) + min_bytes - 1
+        holders = doc_ids[np.searchsorted(text_offsets, starts, "right") - 1]
+        is_repeat = stretches["earliest"].flatten().to_numpy() < holders
+        is_removed[ranges(*_union(starts[is_repeat], ends[is_repeat]))] = True
+    return is_removed
+
+
+def _cut_spans(block: Block, min_bytes: int) -> dict[str, pa.Array]:
+    _, offsets = flat_bytes(block.texts)
+    is_removed = _removed_bytes(block, offsets, min_bytes)
     parts = [
         _cut_texts(block.texts[part], is_removed[offsets[part.start] : offsets[part.stop]])
         for part in text_portions(block.texts)

@@ -1,8 +1,10 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from fairline.llm.blocks import PARCELS, Blocks
+from fairline.llm.blocks import FAN_OUT, PARCELS, Blocks, Request, digits, distinct_items
 from fairline.llm.bpe import encode
+from fairline.llm.parcels import pack, unpack
 from fairline.llm.repeats import remove_repeats
 from tests.helpers import records
 from tests.llm.brute_force import library_encoder, removed_spans, without_spans
@@ -39,9 +41,64 @@ def test_repeats_in_different_blocks_take_no_passage_from_each_other(docs):
         assert row["kept_bytes"] == without_spans(row["text"], spans)
 
 
-def test_repeats_in_different_blocks_are_each_encoded(docs):
+@pytest.mark.parametrize("fan_out", [FAN_OUT, 3])
+def test_repeats_in_different_blocks_are_each_encoded(docs, fan_out):
     ranks = {bytes([value]): value for value in range(256)} | {b"ka": 256, b" ka": 257}
-    found = records(encode(docs, ranks, block_bytes=BLOCK_BYTES))
+    found = records(encode(docs, ranks, block_bytes=BLOCK_BYTES, fan_out=fan_out))
     assert_passed_through(found, ROWS)
     expected = library_encoder(ranks)
     assert all(row["ids"] == expected(row["text"]) for row in found)
+
+
+def test_parcels_give_back_their_items_and_cuts():
+    items = pa.record_batch(
+        {
+            "small": np.array([0, 1, 2, 255], np.int64),
+            "signed": np.array([-(2**63), -1, 0, 2**63 - 1]),
+            "word": pa.array([b"", b"\x00\xff", b"a" * 70_000, b"b"], pa.large_binary()),
+            "ids": pa.array([[], [70_000, 1], [], [2]], pa.list_(pa.int32())),
+        }
+    )
+    found, cuts = unpack(pack(items, np.array([0, 1, 1, 4])))
+    assert found.equals(items)
+    assert list(cuts) == [0, 1, 1, 4]
+    apart = [pack(items[part], np.array([0, 2])) for part in (slice(2), slice(2, 4))]
+    assert unpack(pa.concat_arrays(apart))[0].equals(items)
+
+
+def test_levels_grow_with_the_logarithm_of_the_corpus():
+    found = [digits(n_blocks, FAN_OUT) for n_blocks in (1, 256, 257, 65_536, 12_500_000)]
+    assert found == [(1, 1), (256, 1), (17, 2), (256, 2), (233, 3)]
+    with pytest.raises(ValueError):
+        digits(5, 1)
+
+
+def test_an_item_of_every_block_reaches_no_group_more_often_than_the_fan_out(frame):
+    docs = frame("doc_id long, text string", [(n, "") for n in range(500)])
+    blocks = Blocks(docs, block_bytes=1200, fan_out=3)
+    n_buckets = blocks.count
+
+    def request(block):
+        own = block.doc_ids.to_numpy()
+        keys = np.append(-1, own[np.argsort(own % n_buckets, kind="stable")])
+        counts = {"n_rows": np.where(keys < 0, len(own), 1), "most_met": np.ones_like(keys)}
+        buckets = np.maximum(keys, 0) % n_buckets
+        return Request(pa.record_batch({"bucket": buckets, "key": keys, **counts}))
+
+    def fold(items):
+        distinct, which = distinct_items(items.select(["bucket", "key"]), "key")
+        n_rows = np.bincount(which, items["n_rows"].to_numpy()).astype(np.int64)
+        most_met = np.bincount(which)
+        np.maximum.at(most_met, which, items["most_met"].to_numpy())
+        counted = distinct.append_column("n_rows", pa.array(n_rows))
+        return counted.append_column("most_met", pa.array(most_met)), which
+
+    def report(block):
+        assert block.answers["key"].equals(request(block).items["key"])
+        first = np.zeros(len(block.texts), int)
+        return {name: block.answers[name].take(first) for name in ("n_rows", "most_met")}
+
+    answers = blocks.ask(request, fold, lambda items: items)
+    found = records(blocks.finish(answers, report, "n_rows long, most_met long"))
+    assert n_buckets >= 27
+    assert [(row["n_rows"], row["most_met"]) for row in found] == [(500, 3)] * 500

@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 
 from fairline.llm.arrays import flat_bytes
-from fairline.llm.bwt import END, merge_transforms, suffix_array, terminated, transform
+from fairline.llm.bwt import END, Merged, merge_transforms, suffix_array, terminated, transform
 from fairline.llm.repeats import remove_repeats
 from tests.helpers import by_key, final_plan, records
 from tests.llm.brute_force import removed_spans, without_spans
@@ -34,7 +35,13 @@ def test_merged_transforms_give_the_sorted_suffixes_and_common_prefixes(shards,
 
 
 @pytest.mark.parametrize(
-    "options", [{}, {"crowd": 3, "block_bytes": 20_000}, {"min_bytes": 21, "crowd": 50}]
+    "options",
+    [
+        {},
+        {"crowd": 3, "block_bytes": 20_000},
+        {"min_bytes": 21, "crowd": 50},
+        {"crowd": 50, "fan_out": 3},
+    ],
 )
 def test_removal_equals_brute_force(frame, options):
     footer, passage, odd = prose(1, 14, "жи"), prose(2, 80), odd_rows()
@@ -63,5 +70,15 @@ def test_the_edges_of_a_match(frame):
     assert final_plan(cut).count("ReusedExchange") >= 2
 
 
+def test_even_exact_copies_are_judged_by_the_merge(frame, monkeypatch):
+    def refuse(transforms, depth) -> Merged:
+        raise RuntimeError("The merge was reached.")
+
+    monkeypatch.setattr("fairline.llm.repeats.merge_transforms", refuse)
+    copies = frame("doc_id int, text string", [(n, prose(1, 40)) for n in range(3)])
+    with pytest.raises(PythonException, match="The merge was reached"):
+        records(remove_repeats(copies))
+
+
 def test_an_empty_table(frame):
     assert records(remove_repeats(frame(DOCS, []))) == []
