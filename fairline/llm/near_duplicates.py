@@ -8,6 +8,10 @@
 
 Pairs never leave a task. Each is judged only in the first bucket that both sets are in, so a tile
 can report just a count of links for each member, and a tree that spans them.
+
+Counting the links of a group takes all its pairs, but classing it does not. Where only classes are
+wanted, the slices of large buckets are first searched each by itself, which connects a group of
+near copies at a cost in line with its size. Then only the sets that are still apart are compared.
 """
 
 from collections.abc import Iterator
@@ -33,9 +37,12 @@ from fairline.llm.frames import (
     with_group_totals,
 )
 from fairline.llm.shingles import clusters, min_hashes, overlaps, shingle_sets
+from fairline.operators.keyed import join_lookup
 from fairline.sources.scratch import materialize
 
 TILE = ("bucket", "low_slice", "high_slice")
+# In how many of its heavy buckets a set first meets only its own slice. This affects only the cost.
+FIRST_SLICES = 3
 
 
 def near_duplicate_classes(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
@@ -52,14 +59,20 @@ def near_duplicate_classes(docs: DataFrame, settings: ChosenPath = ChosenPath())
     an empty table gives an empty one.
     """
     carried = Carried(docs, digest=_digest())
-    classes = _classify(docs, settings).withColumn("class_id", F.col("leader.doc_id"))
+    search = LinkSearch(docs, settings)
+    classes = search.classes(search.all_links()).withColumn("class_id", F.col("leader.doc_id"))
     return carried.restore(carried.rows.join(classes, "digest"), **columns("class_id", "n_links"))
 
 
 def drop_near_duplicates(docs: DataFrame, settings: ChosenPath = ChosenPath()) -> DataFrame:
-    """Keep exactly one row of each class of ``near_duplicate_classes``: one with its least id."""
+    """Keep exactly one row of each class of ``near_duplicate_classes``: one with its least id.
+
+    The classes are the same, but sets that are already known to share one are not compared.
+    """
     carried = Carried(docs, leader=_identity())
-    leaders = _classify(docs, settings).where(F.col("leader.digest") == F.col("digest"))
+    search = LinkSearch(docs, settings)
+    classes = search.classes(search.spanning_links())
+    leaders = classes.where(F.col("leader.digest") == F.col("digest"))
     kept = carried.rows.join(leaders, "leader", "left_semi")
     details = [
         column for column, name in zip(carried.columns, docs.columns) if name.lower() != "text"
@@ -79,25 +92,97 @@ def _identity() -> Column:
     return F.struct(doc_id.isNull().alias("unnamed"), doc_id, _digest().alias("digest"))
 
 
-def _classify(docs: DataFrame, settings: ChosenPath) -> DataFrame:
-    """For each distinct text's ``digest``: ``n_links``, and the identity of its class's leader."""
-    texts = docs.select(_identity().alias("holder"), text_or_empty().alias("text"))
-    sets = _distinct_sets(texts, settings)
-    doubtful = _screen(sets, leaf_buckets(sets, settings), settings)
-    links = materialize(_verify(doubtful, sets, texts, settings))
-    roots = connected_components(links.where(F.col("root") < F.col("id")))
-    counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
-    linked = (
-        sets.join(counts, "id", "left")
-        .join(roots, "id", "left")
-        .select(
-            "holder",
-            F.coalesce("root", "id").alias("root"),
-            (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+class LinkSearch:
+    """A table's distinct texts in their chosen-path buckets, ready to be compared.
+
+    Links come as rows of a set's ``id``, the least id that it reaches in one tile, ``root``, and
+    its ``n_links`` there.
+    """
+
+    def __init__(self, docs: DataFrame, settings: ChosenPath):
+        self._settings = settings
+        self._texts = docs.select(_identity().alias("holder"), text_or_empty().alias("text"))
+        self._sets = _distinct_sets(self._texts, settings)
+        self._leaves = leaf_buckets(self._sets, settings)
+
+    def all_links(self) -> DataFrame:
+        """Every link, once. A heavy bucket has a tile for each slice and for each two of them."""
+        n_slices = self._n_slices(F.col("load"))
+        return self._links(_seats(self._leaves, _slice_among(n_slices), n_slices))
+
+    def spanning_links(self) -> DataFrame:
+        """Some of ``all_links``, which connect the same classes."""
+        n_slices = self._n_slices(F.col("load"))
+        light, heavy = self._leaves.where(n_slices == 1), self._leaves.where(n_slices > 1)
+        if not heavy.count():
+            return self.all_links()
+        turn = F.row_number().over(Window.partitionBy("id").orderBy("bucket"))
+        first = heavy.withColumn("turn", turn).where(F.col("turn") <= FIRST_SLICES).drop("turn")
+        sliced = first.withColumn("bucket", F.xxhash64("bucket", _slice_among(n_slices)))
+        links = self._links(_seats(light.union(sliced), F.lit(0), F.lit(1)))
+        roots = _roots(links)
+        known = roots.withColumn("n_links", F.lit(0)).union(links.withColumn("root", F.col("id")))
+        return known.union(self._links(self._seats_apart(heavy, roots)))
+
+    def classes(self, links: DataFrame) -> DataFrame:
+        """For each distinct text's ``digest``: ``n_links``, and the identity of its ``leader``."""
+        counts = links.groupBy("id").agg(F.sum("n_links").alias("n_links"))
+        linked = (
+            self._sets.join(counts, "id", "left")
+            .join(_roots(links), "id", "left")
+            .select(
+                "holder",
+                F.coalesce("root", "id").alias("root"),
+                (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+            )
+        )
+        led = with_group_totals(materialize(linked), "root", leader=F.min("holder"))
+        return materialize(led.select("holder.digest", "leader", "n_links"))
+
+    def _n_slices(self, load: Column) -> Column:
+        return F.ceil(load / (self._settings.small_bucket * LEAST_LOAD))
+
+    def _links(self, seats: DataFrame) -> DataFrame:
+        doubtful = _screen(self._sets, seats, self._settings)
+        return materialize(_verify(doubtful, self._sets, self._texts, self._settings))
+
+    def _seats_apart(self, heavy: DataFrame, roots: DataFrame) -> DataFrame:
+        """Seats at which each bucket's largest known class faces the other sets, but not itself."""
+        weight = F.greatest("n_shingles", F.lit(LEAST_LOAD)).alias("weight")
+        rooted = heavy.join(self._sets.select("id", weight), "id").join(roots, "id", "left")
+        members = materialize(rooted.withColumn("root", F.coalesce("root", "id")))
+        by_class = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+        largest = by_class.groupBy("bucket").agg(F.max(F.struct("weight", "root")).alias("largest"))
+        n_inside = self._n_slices(F.col("largest.weight"))
+        n_outside = self._n_slices(F.col("load") - F.col("largest.weight"))
+        is_inside = F.col("root") == F.col("largest.root")
+        own = F.when(is_inside, n_outside + _slice_among(n_inside))
+        return _seats(
+            join_lookup(members, largest, ["bucket"]).where(n_outside > 0),
+            own.otherwise(_slice_among(n_outside)),
+            F.when(is_inside, n_outside).otherwise(n_outside + n_inside),
+            known_class="root",
         )
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return connected_components(links.where(F.col("root") < F.col("id")))
+
+
+def _slice_among(n_slices: Column) -> Column:
+    """Each bucket is sliced in its own way, so the slices of two buckets connect each other."""
+    return F.pmod(F.xxhash64("id", "bucket"), n_slices)
+
+
+def _seats(leaves: DataFrame, own: Column, n_faced: Column, known_class: str = "id") -> DataFrame:
+    """Seat each set in its ``own`` slice of a bucket, facing the bucket's first ``n_faced``."""
+    return leaves.select(
+        "id",
+        "bucket",
+        own.alias("slice"),
+        n_faced.alias("n_faced"),
+        F.xxhash64(known_class).alias("known_class"),
     )
-    led = with_group_totals(materialize(linked), "root", leader=F.min("holder"))
-    return materialize(led.select("holder.digest", "leader", "n_links"))
 
 
 def _distinct_sets(texts: DataFrame, settings: ChosenPath) -> DataFrame:
@@ -123,19 +208,18 @@ def _distinct_sets(texts: DataFrame, settings: ChosenPath) -> DataFrame:
     return materialize(numbered.select("id", "holder", "copies", "summary.*"))
 
 
-def _screen(sets: DataFrame, leaves: DataFrame, settings: ChosenPath) -> DataFrame:
+def _screen(sets: DataFrame, seats: DataFrame, settings: ChosenPath) -> DataFrame:
     """The members of tiles whose sketch is close to another's, each with its ``cluster`` there.
 
-    A heavy bucket is cut into slices, and has a tile for each slice and for each two of them.
+    A tile is two slices that face each other. Sets of one known class count as having met earlier.
     """
-    n_slices = F.ceil(F.col("load") / (settings.small_bucket * LEAST_LOAD)).alias("n_slices")
-    by_set = leaves.groupBy("id").agg(F.collect_list(F.struct("bucket", n_slices)).alias("leaves"))
+    seated = F.collect_list(F.struct("bucket", "slice", "n_faced")).alias("seats")
+    before = F.filter("buckets", lambda other: other < F.col("bucket"))
     members = (
-        sets.join(by_set, "id")
-        .select("id", "sketch", F.col("leaves.bucket").alias("buckets"), F.inline("leaves"))
-        .withColumn("earlier", F.filter("buckets", lambda other: other < F.col("bucket")))
-        .withColumn("slice", F.pmod(F.xxhash64("id"), "n_slices"))
-        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+        sets.join(seats.groupBy("id").agg(seated, F.min("known_class").alias("known")), "id")
+        .select("id", "sketch", "known", F.col("seats.bucket").alias("buckets"), F.inline("seats"))
+        .withColumn("earlier", F.array_append(before, F.col("known")))
+        .withColumn("other_slice", F.explode(F.sequence(F.lit(0), F.col("n_faced") - 1)))
         .withColumn("low_slice", F.least("slice", "other_slice"))
         .withColumn("high_slice", F.greatest("slice", "other_slice"))
         .select("id", F.struct(*TILE).alias("tile"), "slice", "other_slice", "earlier", "sketch")

@@ -4,7 +4,7 @@ import pytest
 
 from fairline.llm.chosen_path import ChosenPath, leaf_buckets
 from fairline.llm.components import connected_components
-from fairline.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+from fairline.llm.near_duplicates import LinkSearch, drop_near_duplicates, near_duplicate_classes
 from tests.helpers import records, tuples
 from tests.llm.brute_force import classes_and_links
 from tests.llm.corpus import DOCS, assert_passed_through, odd_rows, prose, with_clashes
@@ -42,6 +42,21 @@ def test_one_row_of_each_class_stays(frame):
     assert_passed_through(found, [first, *[odd[place] for place in (0, 3, 4, 5, 6, 8, 9)]])
 
 
+def test_large_groups_are_classed_exactly_from_few_of_their_pairs(frame):
+    """Two groups lie just too far apart to be linked, and single links hang texts on the first."""
+    first, second = numbered_words("w", 0, 104), numbered_words("w", 12, 116)
+    texts = [f"{first} {numbered_words(f'a{n}-', 0, 4)}" for n in range(300)]
+    texts += [f"{numbered_words(f'b{n}-', 0, 25)} {texts[n]}" for n in range(0, 300, 20)]
+    texts += [f"{second} c{n}" for n in range(60)]
+    rows = list(enumerate(texts))
+    search = LinkSearch(frame("doc_id long, text string", rows), ChosenPath(small_bucket=25))
+    found = records(search.classes(search.spanning_links()))
+    class_ids, n_links = zip(*classes_and_links(rows))
+    assert Counter(class_ids) == {0: 315, 315: 60}
+    assert Counter(row["leader"]["doc_id"] for row in found) == Counter(class_ids)
+    assert sum(row["n_links"] for row in found) < sum(n_links) / 3
+
+
 def test_an_empty_table(frame):
     assert records(near_duplicate_classes(frame(DOCS, []))) == []
 
