@@ -1,16 +1,21 @@
 """How much of a backtest's result is luck, by resampling its games."""
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from fairline import defaults
 from fairline.operators.keyed import GAME
+from fairline.operators.resampling import PATHS, walk_replicates
 from fairline.operators.series import with_sums_before
 from fairline.sources.scratch import materialize
 
 REPLICATES = 1000
-# A path is walked in stretches of this many games, each by itself, which are then put end to end.
+# A path is walked in stretches of this many games, so that its draws are never held all at once.
 STRETCH_GAMES = 50_000
+# The games' growth is sent to the tasks in pages of this many numbers.
+PAGE_GAMES = 10_000
 REPLICATE = ("league", "replicate_no")
 
 
@@ -25,6 +30,9 @@ def bankroll_risk(
     A replicate draws as many games as had a bet, with replacement, and sums their log growth into
     a path from 0. ``log_growth`` is its end, and ``log_drawdown`` its largest fall from any earlier
     point. Draws are hashes of their place, so order and partitioning change nothing.
+
+    The draws far outnumber the games, so they are never joined or shuffled. The replicates are
+    dealt into lots, and each lot's task gets the growth of the league's games: 8 bytes for each.
     """
     if replicates < 1:
         raise ValueError(f"There must be at least one replicate, not {replicates}.")
@@ -35,54 +43,33 @@ def bankroll_risk(
     leagues = games.groupBy("league").agg(
         F.count("*").alias("n_games"), F.sum("growth").cast("double").alias("observed_growth")
     )
-    numbered = with_sums_before(games, ["league"], ["game_id"], {"game_no": F.lit(1)})
-    steps = _draws(leagues, replicates, seed, stretch_games).join(
-        numbered.select("league", "game_no", F.col("growth").cast("double")), ["league", "game_no"]
+    n_lots = min(replicates, signals.sparkSession.sparkContext.defaultParallelism)
+    wanted = (
+        leagues.select("league", _numbers(1, replicates).alias("replicate_no"))
+        .withColumn("seed", F.xxhash64(F.lit(seed), *REPLICATE))
+        .withColumn("lot", F.col("replicate_no") % n_lots)
     )
-    paths = _end_to_end(_walk(steps)).join(leagues, "league")
-    return paths.select(*REPLICATE, "n_games", "observed_growth", "log_growth", "log_drawdown")
+    pages = materialize(_pages(games)).withColumn("lot", _numbers(0, n_lots - 1))
 
+    def by_lot(rows: DataFrame):
+        return rows.repartition(4 * n_lots, "league", "lot").groupBy("league", "lot")
 
-def _draws(leagues: DataFrame, replicates: int, seed: int, stretch_games: int) -> DataFrame:
-    """The ``game_no`` at every ``step``. A ``stretch`` is named by its first step."""
-    last, stretch = F.col("n_games") - 1, F.col("stretch")
-    steps = F.sequence(stretch, F.least(stretch + stretch_games - 1, last))
-    n_tasks = int(leagues.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        leagues.withColumn("replicate_no", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-        .withColumn("stretch", F.explode(F.sequence(F.lit(0), last, F.lit(stretch_games))))
-        .repartition(n_tasks, *REPLICATE, "stretch")
-        .withColumn("step", F.explode(steps))
-        .withColumn("game_no", F.pmod(F.xxhash64(F.lit(seed), *REPLICATE, "step"), "n_games"))
-    )
+    def walk(lot: pa.Table, its_pages: pa.Table) -> pa.Table:
+        return walk_replicates(lot, its_pages, stretch_games)
 
+    paths = by_lot(wanted).cogroup(by_lot(pages)).applyInArrow(walk, from_arrow_schema(PATHS))
+    figures = "n_games", "observed_growth", "log_growth", "log_drawdown"
+    return paths.join(leagues, "league").select(*REPLICATE, *figures)
 
-def _walk(steps: DataFrame) -> DataFrame:
-    """Each stretch's end, highest and lowest point, and largest fall, measured from its start."""
-    so_far = Window.partitionBy(*REPLICATE, "stretch").orderBy("step")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, 0)
-    walked = steps.withColumn("level", F.sum("growth").over(so_far))
-    return (
-        walked.withColumn("fall", F.max("level").over(so_far) - F.col("level"))
-        .groupBy(*REPLICATE, "stretch")
-        .agg(
-            F.max_by("level", "step").alias("end"),
-            F.max("level").alias("high"),
-            F.min("level").alias("low"),
-            F.max("fall").alias("fall"),
-        )
-    )
 
+def _pages(games: DataFrame) -> DataFrame:
+    """Each league's growth in the order of its games, as numbered arrays."""
+    numbered = with_sums_before(games, ["league"], ["game_id"], {"game_no": F.lit(1)})
+    game = F.struct("game_no", F.col("growth").cast("double").alias("growth"))
+    page = F.floor(F.col("game_no") / PAGE_GAMES).alias("page")
+    in_order = F.sort_array(F.collect_list(game))
+    return numbered.groupBy("league", page).agg(in_order["growth"].alias("growth"))
 
-def _end_to_end(stretches: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy(*REPLICATE).orderBy("stretch")
-    earlier, start = in_order.rowsBetween(Window.unboundedPreceding, -1), F.col("start")
-    return (
-        stretches.withColumn("start", F.coalesce(F.sum("end").over(earlier), F.lit(0.0)))
-        .withColumn("peak", F.greatest(F.max(start + F.col("high")).over(earlier), F.lit(0.0)))
-        .groupBy(*REPLICATE)
-        .agg(
-            F.max_by(start + F.col("end"), "stretch").alias("log_growth"),
-            F.max(F.greatest("fall", F.col("peak") - (start + F.col("low")))).alias("log_drawdown"),
-        )
-    )
+
+def _numbers(first: int, last: int):
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))

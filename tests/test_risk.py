@@ -4,8 +4,9 @@ from itertools import accumulate, product
 
 from pytest import approx
 
+from fairline.operators import risk
 from fairline.operators.risk import bankroll_risk
-from tests.helpers import tuples
+from tests.helpers import settings, tuples
 
 SIGNALS = "league string, game_id string, pnl double, bankroll double, is_bet boolean"
 LEDGER = [
@@ -43,3 +44,16 @@ def test_the_seed_decides_and_neither_stretches_nor_partitions_do(frame):
         found = tuples(bankroll_risk(shuffled, 200, stretch_games=stretch_games))
         assert found == [approx(row) for row in whole]
     assert tuples(bankroll_risk(shuffled, 200, seed=1)) != whole
+
+
+def test_draws_are_sparks_hashes_of_their_place_and_are_never_joined(frame, spark, monkeypatch):
+    monkeypatch.setattr(risk, "PAGE_GAMES", 2)
+    drawn = "transform(sequence(0L, 2L), step -> pmod(xxhash64(42, 'L', int(id), step), 3))"
+    games = tuples(spark.range(1, 51).selectExpr("id", f"{drawn} AS games"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1g"}):
+        paths = bankroll_risk(frame(SIGNALS, LEDGER), 50)
+        plan = paths._jdf.queryExecution().sparkPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "game_no" in line]
+    assert [row[4:] for row in tuples(paths)] == [
+        approx(end_and_drawdown([GROWTHS[game] for game in own])) for _, own in games
+    ]
