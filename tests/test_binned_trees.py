@@ -63,3 +63,16 @@ def test_a_large_stopped_fit_has_the_losses_of_an_unbroken_one_and_frees_its_row
 def test_more_cuts_than_a_byte_can_count_keep_their_bins_apart():
     bins = binned_rows.to_bins(pa.array([[0.0], [255.5], [999.0]]), [np.arange(258.0)])
     assert bins.tolist() == [[0, 256, 258]]
+
+
+def test_all_parts_of_a_large_market_model_are_scored_in_one_step(rows, desk, monkeypatch):
+    monkeypatch.setattr(boosting, "BIN_ONCE_ROWS", 100)
+    names = (*recipes.MARKET_TASK.keys, *recipes.MARKET_TASK.inputs, "label")
+    features = rows.where("id < 3000").selectExpr("id", "'HOME'", "a", "b", "c", "y").toDF(*names)
+    fitted = recipes.fit_market_model(features, replace(SHORT, max_rounds=2, max_leaves=4))
+    desk.models.save(fitted, "L", "market")
+    scored = desk.models.load("L", "market").score(features)
+    assert scored._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
+    found = scored.toPandas()
+    assert found.p_hat.mean() == approx(found.label.mean(), abs=0.01)
+    assert found.p_hat.corr(found.imp_prob_mean) > 0.7
