@@ -76,3 +76,20 @@ def test_all_parts_of_a_large_market_model_are_scored_in_one_step(rows, desk, mo
     found = scored.toPandas()
     assert found.p_hat.mean() == approx(found.label.mean(), abs=0.01)
     assert found.p_hat.corr(found.imp_prob_mean) > 0.7
+
+
+def test_the_final_fit_follows_its_trial_and_ends_at_the_best_round(rows, monkeypatch):
+    asked, grow_to = [], binned_trees.BinnedBooster.grow_to
+
+    def trial(*_, on_best):
+        on_best(1)
+        return 3
+
+    def recorded(booster, rounds):
+        asked.append(rounds)
+        grow_to(booster, rounds)
+
+    monkeypatch.setattr(boosting, "helpful_rounds", trial)
+    monkeypatch.setattr(binned_trees.BinnedBooster, "grow_to", recorded)
+    trees, record = boosting.fit_while_helpful(rows, TASK, replace(SHORT, max_leaves=2))
+    assert asked[0] == 1 and max(asked) == trees.getNumTrees == record["n_trees"] == 3
