@@ -9,6 +9,31 @@ from pyspark.sql import functions as F
 GAME = ("league", "game_id")
 RUNNER = (*GAME, "runner")
 
+# Session setting: how many stored bytes go into one partition of ``spread_by``.
+PARTITION_BYTES_SETTING = "spark.fairline.storedBytesPerPartition"
+# A tick takes about 5 bytes in Parquet, and some 200 in the hash table of an aggregate.
+PARTITION_BYTES = 2 << 20
+
+
+def spread_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Deal rows by a nearly unique key, into partitions whose number grows with the stored input.
+
+    Grouping by such a key keeps a task's whole input in memory, before the shuffle as well as after
+    it. Once the rows are dealt, it needs no shuffle, and a task's share does not grow with the
+    table. Small inputs, and those of unknown size, are left to the session's settings.
+    """
+    if rows.isStreaming:
+        return rows
+    spark = rows.sparkSession
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    scans = [sources.apply(place) for place in range(sources.size())]
+    stored = [scan for scan in scans if scan.nodeName() == "LogicalRelation"]
+    n_bytes = sum(scan.relation().sizeInBytes() for scan in stored if _reads_files(scan))
+    n_partitions = n_bytes // int(spark.conf.get(PARTITION_BYTES_SETTING, str(PARTITION_BYTES)))
+    if n_partitions < 2:
+        return rows
+    return rows.repartition(max(n_partitions, spark.sparkContext.defaultParallelism), *keys)
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -58,6 +83,10 @@ def top_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
+def _reads_files(scan) -> bool:
+    return scan.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 def _other_columns(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])
 

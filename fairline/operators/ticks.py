@@ -14,10 +14,11 @@ from fairline.functions.odds import (
     margin_probability,
 )
 from fairline.functions.times import parse_timestamp, utc_midnight
-from fairline.operators.keyed import RUNNER
+from fairline.operators.keyed import RUNNER, spread_by
 
 MONEYLINE = "moneyline"
-QUOTE_KEY = ("league", "game_id", "ts_utc", "book")
+MOMENT = ("league", "game_id", "ts_utc")
+QUOTE_KEY = (*MOMENT, "book")
 TICK_KEY = (*QUOTE_KEY, "runner")
 LOW_MARGIN_BOOK = "pelvane"
 
@@ -56,14 +57,15 @@ def filter_moneyline(ticks: DataFrame) -> DataFrame:
 def dedupe_ticks(ticks: DataFrame) -> DataFrame:
     """One row per moneyline tick, with the highest price reported and its latest arrival.
 
-    Books quote both sides at once, so the two travel as one row, which halves the shuffle.
+    Books quote both sides at once, so the two are merged as one row, which halves the groups.
+    Later steps that group by quote or by moment need no shuffle of their own.
     """
     sides = []
     for runner in (HOME, AWAY):
         own = F.col("runner") == runner
         figures = [F.max(F.when(own, F.col(name))).alias(name) for name in _MERGED_BY_MAX]
         sides.append(F.struct(F.lit(runner).alias("runner"), F.max(own).alias("quoted"), *figures))
-    quotes = ticks.groupBy(*QUOTE_KEY).agg(F.array(*sides).alias("sides"))
+    quotes = spread_by(ticks, MOMENT).groupBy(*QUOTE_KEY).agg(F.array(*sides).alias("sides"))
     unfolded = quotes.select(*QUOTE_KEY, F.lit(MONEYLINE).alias("market"), F.inline("sides"))
     return unfolded.where("quoted").drop("quoted")
 
