@@ -21,9 +21,11 @@ SEGMENT = "_segment"
 # Session setting: series shorter than this are never cut.
 MIN_SEGMENT_ROWS_SETTING = "spark.fairline.minSegmentRows"
 MIN_SEGMENT_ROWS = 20_000
-# Several segments per shuffle partition even out the tasks. This also bounds the number of cuts,
-# and with it all that is collected or broadcast here, however large the input.
+# Several segments per shuffle partition even out the tasks. All that is collected or broadcast here
+# is one cut for each segment.
 SEGMENTS_PER_PARTITION = 4
+# A task sorts a whole segment, so large inputs get more segments instead of longer ones.
+MAX_SEGMENT_ROWS = 100_000
 SAMPLES_PER_SEGMENT = 64
 
 
@@ -173,7 +175,7 @@ def _sample_cuts(
     most_segments = SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions"))
     shortest = shortest or int(settings.get(MIN_SEGMENT_ROWS_SETTING, str(MIN_SEGMENT_ROWS)))
     n_rows = rows.count()
-    segment_rows = max(shortest, min_rows, n_rows // most_segments + 1)
+    segment_rows = max(shortest, min_rows, min(n_rows // most_segments + 1, MAX_SEGMENT_ROWS))
     if n_rows <= segment_rows:
         return None
     stride = max(min_rows, min(SAMPLES_PER_SEGMENT, segment_rows))
