@@ -9,7 +9,7 @@ from fairline.functions.odds import implied_probability, no_vig_probability, vig
 from fairline.functions.thresholds import DECIMALS, above, at_least, below
 from fairline.functions.times import seconds_between, utc_date, utc_year
 from fairline.operators.games import with_minutes_to_start
-from fairline.operators.keyed import GAME
+from fairline.operators.keyed import GAME, spread_by
 from fairline.operators.series import SEGMENT, cut_series, with_lookback, with_sums_before
 from fairline.operators.ticks import QUOTE_KEY, TICK_KEY, usable_ticks
 
@@ -88,7 +88,8 @@ def best_price_timeline(ticks: DataFrame) -> DataFrame:
     latest_first = Window.partitionBy(*segment).orderBy(F.desc("ts_utc"))
     replaced_at = F.lag(moment, default=0).over(Window.partitionBy(SEGMENT, *LINE).orderBy(moment))
     standing = (
-        prices.withColumn("moment", F.dense_rank().over(latest_first))
+        spread_by(prices, segment)
+        .withColumn("moment", F.dense_rank().over(latest_first))
         .withColumn("until", replaced_at + 1)
         .withColumn("at", F.explode(F.sequence("until", moment)))
     )
