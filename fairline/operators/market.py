@@ -11,7 +11,7 @@ from fairline.functions.betting import AWAY, HOME, margin_label
 from fairline.functions.thresholds import at_most, below
 from fairline.operators.games import with_minutes_to_start
 from fairline.operators.history import TEAM_PAIR, played_games
-from fairline.operators.keyed import GAME, RUNNER
+from fairline.operators.keyed import GAME, RUNNER, spread_by
 from fairline.operators.ticks import usable_ticks
 
 SNAPSHOT = (*GAME, "ts_utc")
@@ -128,7 +128,8 @@ def snapshot_features(
 
     A snapshot sees the ticks of its own moment only; no price is carried forward.
     """
-    markets = with_minutes_to_start(pivot_market(usable_ticks(ticks), SNAPSHOT), schedule)
+    moments = pivot_market(spread_by(usable_ticks(ticks), SNAPSHOT), SNAPSHOT)
+    markets = with_minutes_to_start(moments, schedule)
     return filter_sane_features(runner_perspective(markets), max_vig).select(
         *SNAPSHOT, "runner", *SNAPSHOT_VALUES
     )
