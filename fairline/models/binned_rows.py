@@ -21,6 +21,8 @@ MAX_BOXES = 64
 BATCHES_PER_BLOCK = 8
 # Rows are scored in slices of this many rows times trees, which fit the processor's cache.
 SLICE_CELLS = 50_000
+# For each of a ``byte``'s rounds, numbers of type ``kind`` for the slots from the ``first`` on.
+COUNTS = "byte long, first long, kind string, counts binary"
 
 # A tree is the boxes of its leaves, and what each leaf adds to a row's margin.
 Tree = tuple[np.ndarray, np.ndarray]
@@ -49,16 +51,85 @@ def pack(batches: Iterator[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Itera
         yield pa.record_batch({"block": [pickle.dumps(block)]})
 
 
+def grid(cuts: Sequence[np.ndarray]) -> list[int]:
+    """The number of bins of each input."""
+    return [len(own) + 1 for own in cuts]
+
+
+def to_cells(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
+    """All bins of each row as one number."""
+    return np.ravel_multi_index(to_bins(inputs, cuts), grid(cuts))
+
+
+def cells(batches: Iterator[pa.RecordBatch], cuts: Sequence[np.ndarray]) -> Iterator:
+    for batch in batches:
+        yield pa.record_batch({"cell": to_cells(batch[0], cuts)})
+
+
+def deal(
+    batches: Iterator[pa.RecordBatch],
+    cuts: Sequence[np.ndarray],
+    filled: np.ndarray,
+    sizes: np.ndarray,
+    part_rows: int,
+) -> Iterator[pa.RecordBatch]:
+    """The rows that ``pack`` takes, in equal parts of neighbouring cells.
+
+    Each of the ``filled`` cells has a *slot* for its losses, and the next one for its wins. Where a
+    cell lies across parts, chance divides its rows, which changes no count.
+    """
+    starts, chance = np.cumsum(sizes) - sizes, np.random.default_rng(0)
+    for batch in filter(len, batches):
+        inputs, label, _, *drawn = batch.columns
+        number = np.searchsorted(filled, to_cells(inputs, cuts))
+        packed = np.stack([byte.to_numpy().astype(np.uint8) for byte in drawn], axis=1)
+        buffers = [None, pa.py_buffer(packed)]
+        fixed = pa.Array.from_buffers(pa.binary(len(drawn)), len(batch), buffers)
+        yield pa.record_batch(
+            {
+                "part": (starts[number] + chance.integers(sizes[number])) // part_rows,
+                "slot": 2 * number + label.to_numpy().astype(np.int64),
+                "drawn": fixed.cast(pa.binary()),
+            }
+        )
+
+
+def count_draws(part: pa.Table) -> pa.Table:
+    """The ``COUNTS`` of a part's rows that each round samples."""
+    slot = part["slot"].to_numpy()
+    first, width = int(slot.min()), len(part["drawn"][0].as_py())
+    fixed = part["drawn"].cast(pa.binary(width)).combine_chunks()
+    drawn = np.frombuffer(fixed.buffers()[1], np.uint8, len(slot) * width, fixed.offset * width)
+    slot, found = slot - first, []
+    for byte, bits in enumerate(drawn.reshape(-1, width).T.copy()):
+        counts = np.array([np.bincount(slot, bits >> bit & 1) for bit in range(8)])
+        kind = np.min_scalar_type(int(counts.max()))
+        packed = counts.astype(kind).tobytes()
+        found.append({"byte": byte, "first": first, "kind": kind.str, "counts": packed})
+    return pa.Table.from_pylist(found)
+
+
 def advance(blocks: Iterable[dict], trees: Sequence[Tree]) -> Iterator[dict]:
     """The blocks after the rounds that grew these trees."""
     tables = [lookup_tables([tree]) for tree in trees]
     for block in blocks:
         bins, margin = block["bins"].astype(np.intp), block["margin"].copy()
-        for masks, values in tables:
-            margin += values.take(_bit_length(_bits(bins, masks[..., 0])))
+        for table in tables:
+            margin += step(bins, table)
         yield block | {"margin": margin, "drawn": block["drawn"][len(trees) :]}
 
 
+def step(bins: np.ndarray, tables: tuple) -> np.ndarray:
+    """What the one tree of these lookup tables adds to each row's margin."""
+    masks, values = tables
+    return values.take(_bit_length(_bits(bins, masks[..., 0])))
+
+
+def gradient(sign: np.ndarray | int, margin: np.ndarray) -> np.ndarray:
+    """The residual of a win, whose sign is 1, or of a loss, whose sign is -1."""
+    return 4 * sign / (1 + np.exp(2 * sign * margin))
+
+
 def next_sample(blocks: Iterable[dict], is_first: bool) -> Iterator[list[tuple]]:
     """A task's rows for the next round, as one record."""
     yield [_residuals(block, is_first) for block in blocks]
@@ -69,27 +140,35 @@ def _residuals(block: dict, is_first: bool) -> tuple:
     rows = np.flatnonzero(np.unpackbits(block["drawn"][0]).view(bool))
     target = block["sign"].take(rows).astype(float)
     if not is_first:
-        target = 4 * target / (1 + np.exp(2 * target * block["margin"].take(rows)))
+        target = gradient(target, block["margin"].take(rows))
     weight = None if block["weight"] is None else block["weight"].take(rows)
     return block["bins"].take(rows, axis=1), weight, target if weight is None else weight * target
 
 
-def histograms(samples: Iterable[tuple], boxes: np.ndarray, n_bins: int) -> np.ndarray:
-    """The number of rows, their weight and their residual, each by box, input and bin."""
+def task_histograms(samples: Iterable[tuple], boxes: np.ndarray, n_bins: int) -> np.ndarray:
     _shorten_garbage_collection()
+    return histograms(samples, boxes, n_bins)
+
+
+def histograms(
+    samples: Iterable[tuple], boxes: np.ndarray, n_bins: int, weight_is_count: bool = False
+) -> np.ndarray:
+    """The number of rows, their weight and their residual, each by box, input and bin."""
     masks = _masks(boxes, n_bins).astype(np.min_scalar_type(2 ** len(boxes) - 1))
-    size = len(boxes) * n_bins
+    size, is_root = len(boxes) * n_bins, (masks == 1).all()
     sums = np.zeros((3, len(masks), size))
     for bins, weight, target in samples:
-        bit = _bits(bins, masks)
-        rows = np.flatnonzero(bit != 0)
-        offset = (_bit_length(bit.take(rows)).astype(np.intp) - 1) * n_bins
-        weight, target = None if weight is None else weight.take(rows), target.take(rows)
+        if not is_root:
+            bit = _bits(bins, masks)
+            rows = np.flatnonzero(bit != 0)
+            offset = (_bit_length(bit.take(rows)).astype(np.intp) - 1) * n_bins
+            weight, target = None if weight is None else weight.take(rows), target.take(rows)
         for number, own in enumerate(bins):
-            cell = offset + own.take(rows)
-            count = np.bincount(cell, minlength=size)
-            sums[0, number] += count
-            sums[1, number] += count if weight is None else np.bincount(cell, weight, size)
+            cell = own.astype(np.intp, copy=False) if is_root else offset + own.take(rows)
+            total = np.bincount(cell, weight, size)
+            is_count = weight is None or weight_is_count
+            sums[0, number] += total if is_count else np.bincount(cell, minlength=size)
+            sums[1, number] += total
             sums[2, number] += np.bincount(cell, target, size)
     return sums.reshape(3, len(masks), len(boxes), n_bins).swapaxes(1, 2)
 

@@ -2,6 +2,7 @@
 
 The rows stay on the executors, in cached blocks of their bins. Each level of a tree is one
 Spark job, which adds up their residuals by node, input and bin. Only those sums reach the driver.
+Where many rows share all their bins, the same sums come from ``cell_counts`` without those jobs.
 
 The bins, the samples of rows and inputs, and the rule for splitting are those of MLlib's
 ``GBTClassifier``, and so are the trees. Only where two inputs split a node equally well, MLlib lets
@@ -11,7 +12,8 @@ rounding errors choose, and here the first one wins.
 import json
 import math
 import pickle
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from itertools import repeat
@@ -25,6 +27,7 @@ from pyspark.sql import functions as F
 
 from fairline.models import binned_rows
 from fairline.models.binned_rows import Tree
+from fairline.models.cell_counts import CellCounts, filled_cells
 from fairline.models.examples import FEATURES, LABEL, WEIGHT
 from fairline.sources import files
 from fairline.sources.scratch import scratch_folder
@@ -72,18 +75,50 @@ class BinnedTrees:
         return cls([np.array(cuts) for cuts in saved["cuts"]], trees)
 
 
+class RowBlocks:
+    """Adds up residuals over cached blocks of rows, in one job for each level of a tree."""
+
+    def __init__(self, drawn: DataFrame, cuts: Sequence[np.ndarray], n_rows: int):
+        self._n_bins = max(binned_rows.grid(cuts))
+        packed = drawn.mapInArrow(partial(binned_rows.pack, cuts=cuts), "block binary")
+        # Stored blocks have a short lineage, which every one of the many small tasks has to load.
+        path = f"{scratch_folder(drawn.sparkSession, 'blocks')}/rows"
+        packed.rdd.map(lambda row: pickle.loads(row.block)).saveAsPickleFile(path, batchSize=1)
+        blocks = drawn.sparkSession.sparkContext.pickleFile(*files.literal([path]), 1)
+        self._cached, self._n_cached = [_cache(blocks.coalesce(n_rows // TASK_ROWS + 2))], 0
+
+    @contextmanager
+    def round_after(self, trees: Sequence[Tree]) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+        """A function from boxes to their ``histograms``. Rounds must be taken in turn."""
+        recent = trees[self._n_cached :]
+        blocks = self._cached[-1].mapPartitions(partial(binned_rows.advance, trees=recent))
+        if len(recent) == MARGIN_ROUNDS:
+            self._cached.append(_cache(blocks))
+            self._n_cached = len(trees)
+        sample = _cache(blocks.mapPartitions(partial(binned_rows.next_sample, is_first=not trees)))
+        try:
+            yield partial(_add_up, sample, self._n_bins)
+        finally:
+            sample.unpersist()
+        if self._cached[1:]:
+            self._cached.pop(0).unpersist()
+
+    def close(self) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()
+
+
 class BinnedBooster:
     """The fit that ``learner`` describes. It can be looked at after any round, and then go on."""
 
     def __init__(self, examples: DataFrame, n_rows: int, learner: GBTClassifier):
         self._learner, self._cuts, self._trees = learner, _find_cuts(examples, learner), []
-        pack = partial(binned_rows.pack, cuts=self._cuts)
-        packed = _with_draws(_as_arrays(examples), learner).mapInArrow(pack, "block binary")
-        # Stored blocks have a short lineage, which every one of the many small tasks has to load.
-        path = f"{scratch_folder(examples.sparkSession, 'blocks')}/rows"
-        packed.rdd.map(lambda row: pickle.loads(row.block)).saveAsPickleFile(path, batchSize=1)
-        blocks = examples.sparkSession.sparkContext.pickleFile(*files.literal([path]), 1)
-        self._cached, self._n_cached = [_cache(blocks.coalesce(n_rows // TASK_ROWS + 2))], 0
+        self._context, rows = examples.sparkSession.sparkContext, _as_arrays(examples)
+        drawn = _with_draws(rows, learner)
+        if filled := filled_cells(rows, n_rows, self._cuts):
+            self._residuals = CellCounts(drawn, self._cuts, *filled)
+        else:
+            self._residuals = RowBlocks(drawn, self._cuts, n_rows)
 
     @property
     def n_grown(self) -> int:
@@ -91,36 +126,27 @@ class BinnedBooster:
 
     def grow_to(self, rounds: int) -> None:
         while self.n_grown < rounds:
-            recent = self._trees[self._n_cached :]
-            blocks = self._cached[-1].mapPartitions(partial(binned_rows.advance, trees=recent))
-            if len(recent) == MARGIN_ROUNDS:
-                self._cached.append(_cache(blocks))
-                self._n_cached = self.n_grown
-            draw = partial(binned_rows.next_sample, is_first=not self._trees)
-            sample = _cache(blocks.mapPartitions(draw))
-            try:
-                boxes, means = self._fit_tree(sample)
-            finally:
-                sample.unpersist()
+            with self._residuals.round_after(self._trees) as histograms:
+                boxes, means = self._fit_tree(histograms)
             self._trees.append((boxes, means * (self._learner.getStepSize() if self._trees else 1)))
-            if self._cached[1:]:
-                self._cached.pop(0).unpersist()
 
     def model(self, rounds: int) -> BinnedTrees:
         """The model cut after that many rounds."""
         return BinnedTrees(self._cuts, self._trees[:rounds])
 
     def close(self) -> None:
-        for blocks in self._cached:
-            blocks.unpersist()
+        self._residuals.close()
 
-    def _fit_tree(self, sample: RDD) -> Tree:
+    def _fit_tree(self, histograms: Callable[[np.ndarray], np.ndarray]) -> Tree:
         """Of two siblings only the smaller is added up. The other has the rest of their parent."""
         learner, leaves = self._learner, []
         share, seed = float(learner.getFeatureSubsetStrategy()), learner.getSeed() + self.n_grown
-        offered = _input_samples(sample.context, len(self._cuts), share, seed)
+        offered = _input_samples(self._context, len(self._cuts), share, seed)
         last_bin = max(map(len, self._cuts))
-        add_up = partial(_add_up, sample, last_bin + 1)
+
+        def add_up(boxes: list[np.ndarray]) -> np.ndarray:
+            return histograms(np.array(boxes)).swapaxes(0, 1)
+
         root = np.array([[0, last_bin]] * len(self._cuts), np.uint16)
         level = [(root, *add_up([root]))]
         for depth in range(1, learner.getMaxDepth() + 1):
@@ -145,10 +171,9 @@ class BinnedBooster:
         return np.array(boxes), residual / np.where(weight > 0, weight, 1)
 
 
-def _add_up(sample: RDD, n_bins: int, boxes: list[np.ndarray]) -> np.ndarray:
-    """For each box, its rows' number, weight and residual by input and bin."""
-    add_up = partial(binned_rows.histograms, boxes=np.array(boxes), n_bins=n_bins)
-    return sum(sample.map(add_up).collect()).swapaxes(0, 1)
+def _add_up(sample: RDD, n_bins: int, boxes: np.ndarray) -> np.ndarray:
+    add_up = partial(binned_rows.task_histograms, boxes=boxes, n_bins=n_bins)
+    return sum(sample.map(add_up).collect())
 
 
 def _best_split(sums: np.ndarray, inputs: list[int], min_rows: int) -> tuple[int, int] | None:

@@ -5,10 +5,10 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from fairline.models import binned_rows, binned_trees, boosting, recipes
+from fairline.models import binned_rows, binned_trees, boosting, cell_counts, recipes
 from fairline.models.binned_trees import BinnedTrees
 from fairline.models.boosting import Boosting, fit_boosted, fit_rounds, fit_with_patience
-from fairline.models.examples import Task, training_examples
+from fairline.models.examples import FEATURES, WEIGHT, Task, training_examples
 from fairline.models.win_model import WinModel
 from fairline.sources.scratch import materialize
 
@@ -93,3 +93,39 @@ def test_the_final_fit_follows_its_trial_and_ends_at_the_best_round(rows, monkey
     monkeypatch.setattr(binned_trees.BinnedBooster, "grow_to", recorded)
     trees, record = boosting.fit_while_helpful(rows, TASK, replace(SHORT, max_leaves=2))
     assert asked[0] == 1 and max(asked) == trees.getNumTrees == record["n_trees"] == 3
+
+
+def coarse(rows):
+    """The same rows in a few hundred cells, of which one holds a third of them."""
+    inputs = [f"if(id % 3 = 0, 0, round({name}, 1)) AS {name}" for name in "abc"]
+    return rows.selectExpr("id", "y", "w", *inputs, "1.0 AS d")
+
+
+def test_rows_that_share_their_bins_get_the_trees_of_mllib_without_a_job_per_level(
+    rows, spark, monkeypatch
+):
+    monkeypatch.setattr(cell_counts, "PART_ROWS", 15_000)
+    settings = replace(SHORT, max_rounds=10, max_leaves=16, input_share=0.5)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    with training_examples(coarse(rows), TASK) as examples:
+        with boosting.open_booster(examples, settings) as booster:
+            n_before = scheduler.numTotalJobs()
+            booster.grow_to(settings.max_rounds)
+            assert scheduler.numTotalJobs() - n_before < settings.max_rounds
+        plain = fit_rounds(examples, settings, settings.max_rounds)
+    found = scores(WinModel(TASK.inputs, booster.model(settings.max_rounds)), rows)
+    np.testing.assert_allclose(found, scores(WinModel(TASK.inputs, plain), rows), atol=1e-12)
+
+
+def test_only_a_small_summary_of_unweighted_rows_is_collected(spark, monkeypatch):
+    def sizes(n_cells, weight="1D"):
+        inputs = f"array(double(id % {n_cells})) AS {FEATURES}"
+        rows = spark.range(0, 100, 1, 1).selectExpr(inputs, f"{weight} AS {WEIGHT}")
+        filled = cell_counts.filled_cells(rows, 100, [np.arange(100.0)])
+        return filled and filled[1].tolist()
+
+    assert sizes(50) == [2] * 50
+    assert sizes(51) is None
+    assert sizes(50, weight="id / 7") is None
+    monkeypatch.setattr(cell_counts, "MAX_CELLS", 49)
+    assert sizes(50) is None
