@@ -129,3 +129,20 @@ def test_only_a_small_summary_of_unweighted_rows_is_collected(spark, monkeypatch
     assert sizes(50, weight="id / 7") is None
     monkeypatch.setattr(cell_counts, "MAX_CELLS", 49)
     assert sizes(50) is None
+
+
+def test_a_long_fit_keeps_its_cached_rows_and_their_lineage_small(rows, monkeypatch):
+    monkeypatch.setattr(binned_trees, "STRETCH_ROUNDS", 3)
+    monkeypatch.setattr(binned_trees, "MARGIN_ROUNDS", 2)
+    settings, lineages = replace(SHORT, max_rounds=9, max_leaves=2), []
+    with training_examples(rows, TASK) as examples:
+        with boosting.open_booster(examples, settings) as booster:
+            for rounds in (2, 5, 8):
+                booster.grow_to(rounds)
+                [cached] = booster._residuals._cached
+                assert set(cached.map(lambda block: len(block["drawn"])).collect()) == {3}
+                lineages.append(cached.toDebugString().count(b"PythonRDD["))
+        plain = fit_rounds(examples, settings, rounds)
+    assert len(set(lineages)) == 1
+    found = scores(WinModel(TASK.inputs, booster.model(rounds)), rows)
+    np.testing.assert_allclose(found, scores(WinModel(TASK.inputs, plain), rows), atol=1e-12)
