@@ -5,6 +5,7 @@ a row's box is found by one lookup per input, however deep the tree is.
 """
 
 import gc
+import math
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -21,6 +22,8 @@ MAX_BOXES = 64
 BATCHES_PER_BLOCK = 8
 # Rows are scored in slices of this many rows times trees, which fit the processor's cache.
 SLICE_CELLS = 50_000
+# A task remembers the scores of about this many cells, and works out any others each time.
+REMEMBERED_CELLS = 300_000
 # For each of a ``byte``'s rounds, numbers of type ``kind`` for the slots from the ``first`` on.
 COUNTS = "byte long, first long, kind string, counts binary"
 
@@ -55,6 +58,11 @@ def grid(cuts: Sequence[np.ndarray]) -> list[int]:
     return [len(own) + 1 for own in cuts]
 
 
+def has_cells(cuts: Sequence[np.ndarray]) -> bool:
+    """Whether numpy can number all combinations of bins."""
+    return math.prod(grid(cuts)) < 2**63 and len(cuts) < 32
+
+
 def to_cells(inputs: pa.ListArray, cuts: Sequence[np.ndarray]) -> np.ndarray:
     """All bins of each row as one number."""
     return np.ravel_multi_index(to_bins(inputs, cuts), grid(cuts))
@@ -197,13 +205,31 @@ def margins(bins: np.ndarray, tables: tuple) -> np.ndarray:
 
 
 def scorer(cuts: Sequence[np.ndarray], trees: Sequence[Tree]) -> Callable[[pa.Array], pa.Array]:
-    """A function from inputs to probabilities. Each task builds its own large lookup tables."""
-    tables = []
+    """A function from inputs to probabilities. Each task builds its own large lookup tables.
+
+    Rows with the same bins have the same score, so only the first of them goes through the trees.
+    """
+    tables, seen, seen_margins = None, np.array([-1]), np.zeros(1)
+
+    def remembered_margins(inputs: pa.Array, tables: tuple) -> np.ndarray:
+        nonlocal seen, seen_margins
+        wanted, of_row = np.unique(to_cells(inputs, cuts), return_inverse=True)
+        after = np.searchsorted(seen, wanted, side="right")
+        is_new, found = seen[after - 1] != wanted, seen_margins[after - 1]
+        found[is_new] = margins(np.array(np.unravel_index(wanted[is_new], grid(cuts))), tables)
+        if len(seen) < REMEMBERED_CELLS:
+            seen = np.insert(seen, after[is_new], wanted[is_new])
+            seen_margins = np.insert(seen_margins, after[is_new], found[is_new])
+        return found[of_row]
 
     def win_probability(inputs: pa.Array) -> pa.Array:
-        if not tables:
-            tables.extend(lookup_tables(trees))
-        return pa.array(1 / (1 + np.exp(-2 * margins(to_bins(inputs, cuts), tables))))
+        nonlocal tables
+        tables = tables or lookup_tables(trees)
+        if has_cells(cuts):
+            margin = remembered_margins(inputs, tables)
+        else:
+            margin = margins(to_bins(inputs, cuts), tables)
+        return pa.array(1 / (1 + np.exp(-2 * margin)))
 
     return win_probability
 

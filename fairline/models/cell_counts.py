@@ -6,7 +6,6 @@ and one shuffle counts it for every round. Few inputs, or related ones, fill onl
 however long the table gets.
 """
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -34,8 +33,7 @@ def filled_cells(
     rows: DataFrame, n_rows: int, cuts: Sequence[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray] | None:
     """The cells that hold rows, and how many each. None for too many cells, or weighted rows."""
-    fits_a_long = math.prod(binned_rows.grid(cuts)) < 2**63
-    if not fits_a_long or not rows.where(F.col(WEIGHT) != 1).select().isEmpty():
+    if not binned_rows.has_cells(cuts) or not rows.where(F.col(WEIGHT) != 1).select().isEmpty():
         return None
     most = min(MAX_CELLS, n_rows // MIN_ROWS_PER_CELL)
     cells = rows.select(FEATURES).mapInArrow(partial(binned_rows.cells, cuts=cuts), "cell long")

@@ -146,3 +146,22 @@ def test_a_long_fit_keeps_its_cached_rows_and_their_lineage_small(rows, monkeypa
     assert len(set(lineages)) == 1
     found = scores(WinModel(TASK.inputs, booster.model(rounds)), rows)
     np.testing.assert_allclose(found, scores(WinModel(TASK.inputs, plain), rows), atol=1e-12)
+
+
+@pytest.mark.parametrize(("n_inputs", "room", "n_walked"), [(1, 10, 3), (1, 0, 5), (40, 10, 8)])
+def test_rows_with_the_same_bins_go_through_the_trees_once(n_inputs, room, n_walked, monkeypatch):
+    walked, margins = [], binned_rows.margins
+
+    def counted(bins, tables):
+        walked.append(bins.shape[1])
+        return margins(bins, tables)
+
+    monkeypatch.setattr(binned_rows, "margins", counted)
+    monkeypatch.setattr(binned_rows, "REMEMBERED_CELLS", room)
+    boxes = np.array([[[own, own]] + [[0, 2]] * (n_inputs - 1) for own in range(3)], np.uint16)
+    steps = np.array([-1.0, 0.25, 2.0])
+    score = binned_rows.scorer([np.array([0.5, 1.5])] * n_inputs, [(boxes, steps)])
+    for values in ([2, 0, 2, 2], [], [0, 1, 2, 1]):
+        found = score(pa.array([[value] * n_inputs for value in values], pa.list_(pa.float64())))
+        assert found.to_pylist() == approx((1 / (1 + np.exp(-2 * steps[values]))).tolist())
+    assert sum(walked) == n_walked
