@@ -37,16 +37,32 @@ def closing_forecasts(ticks: DataFrame, schedule: DataFrame) -> DataFrame:
 
 
 def book_margins(ticks: DataFrame, max_vig: float = defaults.MAX_VIG) -> DataFrame:
-    """Each book's vig by month, from the moments at which it quoted both sides."""
-    quotes = two_way_quotes(ticks).withColumn("vig", _vig_of_prices(F.col("home"), F.col("away")))
-    vig = F.col("vig")
+    """Each book's vig by month, from the moments at which it quoted both sides.
+
+    Books may quote each game just once, so counting games can take as much memory as the quotes.
+    They are therefore summed by game first, in partitions whose number grows with the input.
+    """
     month = F.trunc(utc_date(F.col("ts_utc")), "month").alias("month_start")
-    return quotes.groupBy("league", "book", month).agg(
-        F.count("*").alias("n_quotes"),
-        F.count_distinct("game_id").alias("n_games"),
-        F.avg(vig).alias("mean_vig"),
-        F.count_if(below(vig, 0.0)).alias("n_negative"),
-        F.count_if(at_least(vig, max_vig)).alias("n_excessive"),
+    quotes = two_way_quotes(ticks).select(
+        *GAME, "book", month, _vig_of_prices(F.col("home"), F.col("away")).alias("vig")
+    )
+    vig, keys = F.col("vig"), ("league", "book", "month_start")
+    games = (
+        spread_by(quotes, [*keys, "game_id"])
+        .groupBy(*keys, "game_id")
+        .agg(
+            F.count("*").alias("n_quotes"),
+            F.sum(vig).alias("total_vig"),
+            F.count_if(below(vig, 0.0)).alias("n_negative"),
+            F.count_if(at_least(vig, max_vig)).alias("n_excessive"),
+        )
+    )
+    return games.groupBy(*keys).agg(
+        F.sum("n_quotes").alias("n_quotes"),
+        F.count("*").alias("n_games"),
+        (F.sum("total_vig") / F.sum("n_quotes")).alias("mean_vig"),
+        F.sum("n_negative").alias("n_negative"),
+        F.sum("n_excessive").alias("n_excessive"),
     )
 
 
