@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from fairline.concurrency import run_together
 from fairline.functions.times import utc_year
-from fairline.models.boosting import Boosting, Stopped, fit_while_helpful, fit_with_patience
+from fairline.models.boosting import (
+    Boosting,
+    Stopped,
+    fit_boosted,
+    fit_with_patience,
+    helpful_rounds,
+)
 from fairline.models.examples import Task
 from fairline.models.metrics import probability_metrics
 from fairline.models.splits import stratified_folds
@@ -112,7 +118,8 @@ def walk_forward_scores(
     def score_year(league: str, year: int, n_train: int) -> DataFrame:
         own = dated.where(F.col("league") == league)
         earlier = own.where(F.col("test_year") < year)
-        classifier = fit_while_helpful(earlier, task, boosting).model
+        rounds = helpful_rounds(earlier, task, boosting)
+        classifier = fit_boosted(earlier, task, boosting, rounds).model
         scored = WinModel(task.inputs, classifier).score(own.where(F.col("test_year") == year))
         return scored.select(*dated.columns, F.lit(n_train).cast("long").alias("n_train"), "p_hat")
 
