@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 from pyspark import RDD, SparkContext, StorageLevel
@@ -29,6 +29,7 @@ from fairline.models import binned_rows
 from fairline.models.binned_rows import Tree
 from fairline.models.cell_counts import CellCounts, filled_cells
 from fairline.models.examples import FEATURES, LABEL, WEIGHT
+from fairline.models.tree_growth import Round, grow_tree
 from fairline.sources import files
 from fairline.sources.scratch import scratch_folder
 
@@ -38,8 +39,6 @@ TASK_ROWS = 400_000
 MARGIN_ROUNDS = 10
 # Cached rows carry their draws for this many rounds, and are then loaded afresh.
 STRETCH_ROUNDS = 64
-# Gains that are closer than this share, or smaller than the least, differ by rounding alone.
-GAIN_TOLERANCE, LEAST_GAIN = 1e-11, 1e-18
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,8 +88,14 @@ class RowBlocks:
         stored = drawn.sparkSession.sparkContext.pickleFile(*files.literal([path]), 1)
         self._stored, self._cached, self._n_cached = stored.coalesce(n_rows // TASK_ROWS + 2), [], 0
 
+    def extend(self, trees: list[Tree], rounds: Sequence[Round]) -> None:
+        """Add the trees of the next rounds."""
+        for this in rounds:
+            with self._round_after(trees) as histograms:
+                trees.append(grow_tree(histograms, this))
+
     @contextmanager
-    def round_after(self, trees: Sequence[Tree]) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
+    def _round_after(self, trees: Sequence[Tree]) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
         """A function from boxes to their ``histograms``. Rounds must be taken in turn."""
         blocks = self._blocks_after(trees)
         sample = _cache(blocks.mapPartitions(partial(binned_rows.next_sample, is_first=not trees)))
@@ -138,10 +143,8 @@ class BinnedBooster:
         return len(self._trees)
 
     def grow_to(self, rounds: int) -> None:
-        while self.n_grown < rounds:
-            with self._residuals.round_after(self._trees) as histograms:
-                boxes, means = self._fit_tree(histograms)
-            self._trees.append((boxes, means * (self._learner.getStepSize() if self._trees else 1)))
+        missing = [self._round(number) for number in range(self.n_grown, rounds)]
+        self._residuals.extend(self._trees, missing)
 
     def model(self, rounds: int) -> BinnedTrees:
         """The model cut after that many rounds."""
@@ -150,38 +153,18 @@ class BinnedBooster:
     def close(self) -> None:
         self._residuals.close()
 
-    def _fit_tree(self, histograms: Callable[[np.ndarray], np.ndarray]) -> Tree:
-        """Of two siblings only the smaller is added up. The other has the rest of their parent."""
-        learner, leaves = self._learner, []
-        share, seed = float(learner.getFeatureSubsetStrategy()), learner.getSeed() + self.n_grown
-        offered = _input_samples(self._context, len(self._cuts), share, seed)
-        last_bin = max(map(len, self._cuts))
-
-        def add_up(boxes: list[np.ndarray]) -> np.ndarray:
-            return histograms(np.array(boxes)).swapaxes(0, 1)
-
-        root = np.array([[0, last_bin]] * len(self._cuts), np.uint16)
-        level = [(root, *add_up([root]))]
-        for depth in range(1, learner.getMaxDepth() + 1):
-            parents = []
-            for box, sums in reversed(level):
-                split = _best_split(sums, next(offered), learner.getMinInstancesPerNode())
-                if split is None:
-                    leaves.append((box, sums))
-                else:
-                    parents.append((sums, _halves(box, sums, *split)))
-            level = [half for _, halves in parents for half in halves]
-            if not level or depth == learner.getMaxDepth():
-                break
-            smaller = [min(halves, key=lambda half: half[1][0].sum())[0] for _, halves in parents]
-            level = [
-                (box, part if box is counted else (whole - part) * (whole[0] > part[0]))
-                for (whole, halves), counted, part in zip(parents, smaller, add_up(smaller))
-                for box, _ in halves
-            ]
-        boxes, sums = zip(*leaves, *level)
-        _, weight, residual = np.array([each[:, 0].sum(axis=1) for each in sums]).T
-        return np.array(boxes), residual / np.where(weight > 0, weight, 1)
+    def _round(self, number: int) -> Round:
+        learner, n_inputs = self._learner, len(self._cuts)
+        share, seed = float(learner.getFeatureSubsetStrategy()), learner.getSeed() + number
+        samples = _input_samples(self._context, n_inputs, share, seed)
+        return Round(
+            number=number,
+            root=np.array([[0, max(map(len, self._cuts))]] * n_inputs, np.uint16),
+            max_depth=learner.getMaxDepth(),
+            min_rows=learner.getMinInstancesPerNode(),
+            rate=learner.getStepSize() if number else 1.0,
+            offered=islice(samples, 2 ** learner.getMaxDepth() - 1),
+        )
 
 
 def _add_up(sample: RDD, n_bins: int, boxes: np.ndarray) -> np.ndarray:
@@ -189,28 +172,6 @@ def _add_up(sample: RDD, n_bins: int, boxes: np.ndarray) -> np.ndarray:
     return sum(sample.map(add_up).collect())
 
 
-def _best_split(sums: np.ndarray, inputs: list[int], min_rows: int) -> tuple[int, int] | None:
-    """The input, and the last bin on the left, that most reduce the variance of the residuals."""
-    left = sums[:, inputs].cumsum(axis=2)
-    whole = left[..., -1:]
-    right = whole - left
-    allowed = (np.minimum(left[0], right[0]) >= min_rows) & (np.minimum(left[1], right[1]) > 0)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = left[1] * right[1] * ((left[2] / left[1] - right[2] / right[1]) / whole[1]) ** 2
-    gain = np.where(allowed, gain, 0)
-    if gain.max() <= LEAST_GAIN:
-        return None
-    place, last = np.argwhere(gain >= gain.max() * (1 - GAIN_TOLERANCE))[0]
-    return inputs[place], last
-
-
-def _halves(box: np.ndarray, sums: np.ndarray, number: int, last: int) -> list[tuple]:
-    """The boxes on both sides of a split, each with its sums along the input that was split."""
-    left, right = box.copy(), box.copy()
-    left[number, 1], right[number, 0] = last, last + 1
-    return list(zip((left, right), np.split(sums[:, [number]], [last + 1], axis=2)))
-
-
 def _input_samples(context: SparkContext, n_inputs: int, share: float, seed: int) -> Iterator[list]:
     """The inputs that each node may split on, by reservoir sampling with Spark's generator."""
     size = math.ceil(share * n_inputs)

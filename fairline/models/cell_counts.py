@@ -6,10 +6,9 @@ and one shuffle counts it for every round. Few inputs, or related ones, fill onl
 however long the table gets.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+import pickle
+from collections.abc import Sequence
 from functools import partial
-from threading import Lock
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -18,15 +17,15 @@ from pyspark.sql import functions as F
 from fairline.models import binned_rows
 from fairline.models.binned_rows import Tree
 from fairline.models.examples import FEATURES, WEIGHT
+from fairline.models.tree_growth import Round, grow_from_counts
 from fairline.sources.scratch import scratch_folder
 
 # Splits are chosen from a histogram only if it is this small, and a true summary of the rows.
 MAX_CELLS, MIN_ROWS_PER_CELL = 500_000, 2
 # A task counts about this many rows, also of a cell that has more.
 PART_ROWS = 200_000
-
-# Fits that run side by side would spend most of their time handing over the interpreter.
-_one_tree_at_a_time = Lock()
+# A task holds the counts of this many rounds, and grows their trees.
+TASK_ROUNDS = 48
 
 
 def filled_cells(
@@ -42,46 +41,36 @@ def filled_cells(
 
 
 class CellCounts:
-    """Adds up residuals by cell. The counts are stored, and read for eight rounds at a time."""
+    """Grows trees from stored counts. Tasks do that, so fits side by side each get a core."""
 
     def __init__(
         self, drawn: DataFrame, cuts: Sequence[np.ndarray], cells: np.ndarray, sizes: np.ndarray
     ):
-        self._spark, self._n_bins = drawn.sparkSession, max(binned_rows.grid(cuts))
+        self._spark, grid = drawn.sparkSession, binned_rows.grid(cuts)
         self._path = f"{scratch_folder(self._spark, 'counts')}/rows"
         deal = partial(binned_rows.deal, cuts=cuts, filled=cells, sizes=sizes, part_rows=PART_ROWS)
         dealt = drawn.mapInArrow(deal, "part long, slot long, drawn binary")
         parts = dealt.repartition(int(sizes.sum()) // PART_ROWS + 1, "part").groupBy("part")
         counts = parts.applyInArrow(binned_rows.count_draws, binned_rows.COUNTS)
         counts.write.partitionBy("byte").parquet(self._path)
-        self._bins = np.array(np.unravel_index(cells, binned_rows.grid(cuts)))
-        self._margin, self._counts = np.zeros(len(cells)), None
-        self._kind = np.min_scalar_type(sizes.max())
+        self._bins = np.array(np.unravel_index(cells, grid), np.min_scalar_type(max(grid)))
+        self._margin = np.zeros(len(cells))
 
-    @contextmanager
-    def round_after(self, trees: Sequence[Tree]) -> Iterator[Callable[[np.ndarray], np.ndarray]]:
-        """A function from boxes to their ``histograms``. Rounds must be taken in turn."""
-        byte, bit = divmod(len(trees), 8)
-        if bit == 0:
-            self._counts = self._read(byte)
-        with _one_tree_at_a_time:
-            lost, won = self._counts[bit].reshape(-1, 2).T.astype(float, order="C")
-            residual = won - lost
-            if trees:
-                self._margin += binned_rows.step(self._bins, binned_rows.lookup_tables(trees[-1:]))
-                residual = won * binned_rows.gradient(1, self._margin)
-                residual += lost * binned_rows.gradient(-1, self._margin)
-            sample = [(self._bins, won + lost, residual)]
-            yield partial(binned_rows.histograms, sample, n_bins=self._n_bins, weight_is_count=True)
+    def extend(self, trees: list[Tree], rounds: Sequence[Round]) -> None:
+        """Add the trees of the next rounds."""
+        for start in range(0, len(rounds), TASK_ROUNDS):
+            stretch = rounds[start : start + TASK_ROUNDS]
+            listed = [this._replace(offered=list(this.offered)) for this in stretch]
+            grow = partial(grow_from_counts, bins=self._bins, margin=self._margin, rounds=listed)
+            [(packed,)] = self._counts(stretch).mapInArrow(grow, "grown binary").collect()
+            grown, self._margin = pickle.loads(packed)
+            trees.extend(grown)
 
     def close(self) -> None:
-        self._counts = None
+        self._bins = self._margin = None
 
-    def _read(self, byte: int) -> np.ndarray:
-        """The counts by round of that byte, and by slot."""
-        stored = self._spark.read.schema(binned_rows.COUNTS).parquet(f"{self._path}/byte={byte}")
-        counts = np.zeros((8, 2 * len(self._margin)), self._kind)
-        for first, kind, packed in stored.select("first", "kind", "counts").collect():
-            part = np.frombuffer(packed, kind).reshape(8, -1)
-            counts[:, first : first + part.shape[1]] += part
-        return counts
+    def _counts(self, rounds: Sequence[Round]) -> DataFrame:
+        """The histogram of these rounds, whose size is bound by the cells and not by the rows."""
+        folders = sorted({f"{self._path}/byte={this.number // 8}" for this in rounds})
+        reader = self._spark.read.schema(binned_rows.COUNTS).option("basePath", self._path)
+        return reader.parquet(*folders).coalesce(1)
