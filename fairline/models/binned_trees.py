@@ -25,10 +25,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from fairline.models import binned_rows
 from fairline.models.binned_rows import Tree
-from fairline.models.cell_counts import CellCounts, filled_cells
+from fairline.models.cell_counts import CellCounts, filled_cells, merge_cells
 from fairline.models.examples import FEATURES, LABEL, WEIGHT
 from fairline.models.tree_growth import Round, grow_tree
 from fairline.sources import files
@@ -153,6 +154,19 @@ class BinnedBooster:
         """The model cut after that many rounds."""
         return BinnedTrees(self._cuts, self._trees[:rounds])
 
+    @contextmanager
+    def condensed(self, examples: DataFrame) -> Iterator[DataFrame]:
+        """As few rows as have the same losses, for examples that are scored again and again."""
+        if not isinstance(self._residuals, CellCounts):
+            yield examples
+            return
+        n_partitions = examples.rdd.getNumPartitions()
+        merged = merge_cells(_as_arrays(examples), self._cuts, n_partitions).persist()
+        try:
+            yield merged
+        finally:
+            merged.unpersist()
+
     def close(self) -> None:
         self._residuals.close()
 
@@ -226,6 +240,8 @@ def _with_draws(rows: DataFrame, learner: GBTClassifier) -> DataFrame:
 
 
 def _as_arrays(examples: DataFrame) -> DataFrame:
+    if isinstance(examples.schema[FEATURES].dataType, ArrayType):
+        return examples
     return examples.select(vector_to_array(F.col(FEATURES)).alias(FEATURES), LABEL, WEIGHT)
 
 

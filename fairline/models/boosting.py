@@ -1,7 +1,7 @@
 """Gradient-boosted trees, and deciding when to stop adding them."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import asdict, dataclass
 from functools import partial
 from queue import SimpleQueue
@@ -143,6 +143,10 @@ class Booster:
         trees.set(trees.labelCol(), LABEL).set(trees.weightCol(), WEIGHT).setFeaturesCol(FEATURES)
         return on_own_columns(GBTClassificationModel(trees))
 
+    def condensed(self, examples: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The examples as they are: MLlib keeps its bins to itself."""
+        return nullcontext(examples)
+
     def _add_trees(self, rows: DataFrame, first: int) -> DataFrame:
         """Add the trees from number ``first`` on to the rows' margins."""
         if first == self.n_grown:
@@ -262,8 +266,9 @@ def fit_with_patience(
     """
     with (
         training_examples(train, task) as fitted,
-        training_examples(valid, task) as held_out,
+        training_examples(valid, task) as unseen,
         open_booster(fitted, boosting) as booster,
+        booster.condensed(unseen) as held_out,
     ):
         best, valid_losses = 1, []
         while booster.n_grown < (end := min(best + boosting.patience, boosting.max_rounds)):

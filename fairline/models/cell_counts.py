@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fairline.models import binned_rows
 from fairline.models.binned_rows import Tree
-from fairline.models.examples import FEATURES, WEIGHT
+from fairline.models.examples import FEATURES, LABEL, WEIGHT
 from fairline.models.tree_growth import Round, grow_from_counts
 from fairline.sources.scratch import scratch_folder
 
@@ -40,6 +41,20 @@ def filled_cells(
     return None if len(sizes) > most else (sizes["cell"].to_numpy(), sizes["count"].to_numpy())
 
 
+def merge_cells(rows: DataFrame, cuts: Sequence[np.ndarray], n_partitions: int) -> DataFrame:
+    """One row for each cell and label, with the weight of all. Any trees' loss stays the same."""
+    cell = F.arrow_udf(lambda inputs: pa.array(binned_rows.to_cells(inputs, cuts)), "long")
+    least = F.array(*[F.min(F.col(FEATURES)[number]) for number in range(len(cuts))])
+    return (
+        rows.withColumn("cell", cell(FEATURES))
+        .groupBy("cell", LABEL)
+        .agg(least.alias(FEATURES), F.sum(WEIGHT).alias(WEIGHT))
+        .repartition(n_partitions, "cell")
+        .sortWithinPartitions("cell", LABEL)
+        .select(FEATURES, LABEL, WEIGHT)
+    )
+
+
 class CellCounts:
     """Grows trees from stored counts. Tasks do that, so fits side by side each get a core."""
 

@@ -43,7 +43,8 @@ def cross_validate(
     folded = materialize(stratified_folds(rows, [task.label], task.keys, folds, boosting.seed))
 
     def fit_without(fold: int) -> WinModel:
-        return stopped_model(validate_on_fold(folded, fold, task, boosting), task, boosting)
+        fit = validate_on_fold(folded, fold, task, boosting, trace=False)
+        return stopped_model(fit, task, boosting)
 
     jobs = [partial(fit_without, fold + 1) for fold in range(folds)]
     models = dict(enumerate(run_together(rows.sparkSession, jobs), start=1))
@@ -68,10 +69,13 @@ def cross_validate(
     return CrossValidation(materialize(metrics), models)
 
 
-def validate_on_fold(folded: DataFrame, fold: int, task: Task, boosting: Boosting) -> Stopped:
+def validate_on_fold(
+    folded: DataFrame, fold: int, task: Task, boosting: Boosting, trace: bool = True
+) -> Stopped:
     """Fit on the rows of all other folds, stopping early by the loss on this one."""
     held_out = F.col("fold") == fold
-    return fit_with_patience(folded.where(~held_out), folded.where(held_out), task, boosting)
+    train, valid = folded.where(~held_out), folded.where(held_out)
+    return fit_with_patience(train, valid, task, boosting, trace=trace)
 
 
 def stopped_model(fit: Stopped, task: Task, boosting: Boosting) -> WinModel:
