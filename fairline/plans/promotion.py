@@ -86,7 +86,7 @@ def with_periods(features: DataFrame, history: DataFrame) -> DataFrame | None:
 def _fit_before(rows: DataFrame, stopping_period: int, boosting: Boosting) -> WinModel:
     period = F.col("period")
     train, valid = rows.where(period < stopping_period), rows.where(period == stopping_period)
-    fit = fit_with_patience(train, valid, MARKET_TASK, boosting)
+    fit = fit_with_patience(train, valid, MARKET_TASK, boosting, trace=False)
     return stopped_model(fit, MARKET_TASK, boosting)
 
 

@@ -2,7 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from fairline.models import store
+from fairline.models import boosting, store
 from fairline.models.boosting import Boosting
 from fairline.plans.promotion import retrain_and_promote, with_periods
 from fairline.sources import tables
@@ -53,3 +53,16 @@ def test_missing_tables_fail_and_four_games_change_nothing(desk, store_games):
         retrain_and_promote(desk, "L")
     store_games([(None, 0.5, 1)] * 4)
     assert retrain_and_promote(desk, "L").isEmpty() and not desk.models.has("L", store.MARKET)
+
+
+def test_retraining_takes_losses_of_the_stopping_periods_only(desk, store_games, monkeypatch):
+    scored, log_loss_by_round = [], boosting.log_loss_by_round
+
+    def recorded(model, examples, *known):
+        scored.append(examples.count())
+        return log_loss_by_round(model, examples, *known)
+
+    monkeypatch.setattr(boosting, "log_loss_by_round", recorded)
+    store_games([(None, 0.3, 0), (None, 0.7, 1)] * 10)
+    retrain_and_promote(desk, "L", STUMPS)
+    assert scored == [4, 4]
