@@ -5,6 +5,7 @@ that sits on a threshold would fall on either side of it from one run to the nex
 """
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 DECIMALS = 9
 _HALF_UNIT = 0.5 * 10**-DECIMALS
@@ -24,3 +25,15 @@ def above(value: Column, threshold: Column | float) -> Column:
 
 def below(value: Column, threshold: Column | float) -> Column:
     return ~at_least(value, threshold)
+
+
+def rounded(value: Column, decimals: int = DECIMALS) -> Column:
+    """What ``round`` gives for a double, bit for bit.
+
+    Spark rounds by way of decimal text, which is slow. Plain arithmetic has the same result unless
+    the value is huge or nearly halfway, so only those take that way. Adding 0 turns -0 into 0.
+    """
+    scale = 10.0**decimals
+    units = F.rint(value * scale)
+    is_clear = (F.abs(units) < 2.0**40) & (F.abs(value * scale - units) < 0.499)
+    return F.when(is_clear, units / scale + 0.0).otherwise(F.round(value, decimals))

@@ -10,7 +10,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fairline.functions.thresholds import DECIMALS
+from fairline.functions.thresholds import DECIMALS, rounded
 
 FEATURES = "_features"
 LABEL = "_label"
@@ -46,7 +46,7 @@ def complete_rows(rows: DataFrame, task: Task) -> DataFrame:
 
 def content_key(rows: DataFrame, task: Task) -> str:
     """A name for all that a fit sees of the rows, whatever their order."""
-    seen = [*task.keys, task.label, *[F.round(name, DECIMALS) for name in task.inputs]]
+    seen = [*task.keys, task.label, *_rounded_inputs(rows, task)]
     row_hash = F.xxhash64(*seen, task.weight or F.lit(1.0)).cast("decimal(38, 0)")
     return "{}_{}".format(*rows.agg(F.count("*"), F.sum(row_hash)).first())
 
@@ -64,7 +64,7 @@ def training_examples(rows: DataFrame, task: Task) -> Iterator[DataFrame]:
         raise ValueError(f"No row has all of {', '.join([*task.inputs, task.label])} to train on.")
     n_partitions = math.isqrt(n_rows // PARTITION_COST_ROWS) + 1
     columns = {
-        FEATURES: assemble_features([F.round(name, DECIMALS) for name in task.inputs]),
+        FEATURES: assemble_features(_rounded_inputs(rows, task)),
         LABEL: F.col(task.label).cast("double"),
         WEIGHT: F.col(task.weight) if task.weight else F.lit(1.0),
     }
@@ -92,3 +92,10 @@ def with_probability(rows: DataFrame, classifier: Transformer, name: str) -> Dat
     """Add the classifier's probability of class 1 to rows that have the feature vector."""
     scored = classifier.transform(rows)
     return scored.withColumn(name, vector_to_array(F.col(PROBABILITY))[1]).drop(PROBABILITY)
+
+
+def _rounded_inputs(rows: DataFrame, task: Task) -> list[Column]:
+    doubles = {name for name, kind in rows.dtypes if kind == "double"}
+    return [
+        rounded(F.col(name)) if name in doubles else F.round(name, DECIMALS) for name in task.inputs
+    ]

@@ -110,3 +110,14 @@ def test_only_plain_numbers_are_read_from_text(apply):
     assert apply(cleaning.plain_decimal, decimals, "string") == decimals
     wholes = {"22020": 22020} | dict.fromkeys(["n/a", "1234567890", "22020\n", "٢٢٠٢٠", ""])
     assert apply(cleaning.whole_number, wholes, "string") == wholes
+
+
+@pytest.mark.parametrize("decimals", [0, 4, 9])
+def test_quick_rounding_equals_that_of_spark_bit_for_bit(spark, frame, decimals):
+    odd = [None, NAN, INF, -INF, 0.0, -0.0, -1e-12, 5e-324, 1.7e308, 2.0**53, 1.0000000005]
+    halfway = f"double(concat(id - 10000, '5e-{decimals + 1}'))"
+    any_size = "randn(1) * pow(10, id % 30 - 12)"
+    drawn = spark.range(20_000).selectExpr(f"{halfway} AS a", f"{any_size} AS b")
+    values = drawn.selectExpr("explode(array(a, b)) AS x").union(frame("x double", zip(odd)))
+    both = [way(F.col("x"), decimals).cast("string") for way in (thresholds.rounded, F.round)]
+    assert values.where(~both[0].eqNullSafe(both[1])).collect() == []
