@@ -26,6 +26,8 @@ SLICE_CELLS = 50_000
 REMEMBERED_CELLS = 300_000
 # For each of a ``byte``'s rounds, numbers of type ``kind`` for the slots from the ``first`` on.
 COUNTS = "byte long, first long, kind string, counts binary"
+# The ``byte`` that has one number for each slot: that of all its rows, sampled or not.
+ALL_ROWS = -1
 
 # A tree is the boxes of its leaves, and what each leaf adds to a row's margin.
 Tree = tuple[np.ndarray, np.ndarray]
@@ -102,20 +104,44 @@ def deal(
 
 
 def count_draws(part: pa.Table) -> pa.Table:
-    """The ``COUNTS`` of a part's rows that each round samples."""
+    """The ``COUNTS`` of all of a part's rows, and of those that each round samples."""
     slot = part["slot"].to_numpy()
     first, width = int(slot.min()), len(part["drawn"][0].as_py())
     fixed = part["drawn"].cast(pa.binary(width)).combine_chunks()
     drawn = np.frombuffer(fixed.buffers()[1], np.uint8, len(slot) * width, fixed.offset * width)
-    slot, found = slot - first, []
+    slot = slot - first
+
+    def packed(byte: int, counts: np.ndarray) -> dict:
+        small = counts.astype(np.min_scalar_type(int(counts.max())))
+        return {"byte": byte, "first": first, "kind": small.dtype.str, "counts": small.tobytes()}
+
+    found = [packed(ALL_ROWS, np.bincount(slot))]
     for byte, bits in enumerate(drawn.reshape(-1, width).T.copy()):
         counts = np.array([np.bincount(slot, bits >> bit & 1) for bit in range(8)])
-        kind = np.min_scalar_type(int(counts.max()))
-        packed = counts.astype(kind).tobytes()
-        found.append({"byte": byte, "first": first, "kind": kind.str, "counts": packed})
+        found.append(packed(byte, counts))
     return pa.Table.from_pylist(found)
 
 
+def slot_rows(
+    batches: Iterator[pa.RecordBatch], bins: np.ndarray, cuts: Sequence[np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    """For each filled slot in the ``COUNTS`` of all rows, one row of it with the weight of all."""
+    highest = [np.append(own, np.inf) for own in cuts]
+    for part in (part for batch in batches for part in batch.to_pylist()):
+        counts = np.frombuffer(part["counts"], part["kind"])
+        filled = np.flatnonzero(counts)
+        cell, label = np.divmod(part["first"] + filled, 2)
+        values = np.stack([top[own[cell]] for top, own in zip(highest, bins)], axis=1).ravel()
+        offsets = np.arange(0, len(values) + 1, len(cuts), dtype=np.int32)
+        yield pa.record_batch(
+            {
+                "inputs": pa.ListArray.from_arrays(offsets, values),
+                "label": label.astype(float),
+                "weight": counts[filled].astype(float),
+            }
+        )
+
+
 def resume(blocks: Iterable[dict], earlier: Broadcast, n_rounds: int) -> Iterator[dict]:
     """Packed blocks after all the earlier trees, with their draws for the next rounds only."""
     n_grown = len(earlier.value)

@@ -136,7 +136,7 @@ class BinnedBooster:
     def __init__(self, examples: DataFrame, n_rows: int, learner: GBTClassifier):
         self._learner, self._cuts, self._trees = learner, _find_cuts(examples, learner), []
         self._context, rows = examples.sparkSession.sparkContext, _as_arrays(examples)
-        drawn = _with_draws(rows, learner)
+        self._rows, drawn = rows, _with_draws(rows, learner)
         if filled := filled_cells(rows, n_rows, self._cuts):
             self._residuals = CellCounts(drawn, self._cuts, *filled)
         else:
@@ -167,6 +167,11 @@ class BinnedBooster:
         finally:
             merged.unpersist()
 
+    def fitted_rows(self) -> DataFrame:
+        """As few rows as have the losses of the training examples, without a pass over those."""
+        is_counted = isinstance(self._residuals, CellCounts)
+        return self._residuals.weighted_rows() if is_counted else self._rows
+
     def close(self) -> None:
         self._residuals.close()
 

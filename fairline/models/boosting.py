@@ -147,6 +147,10 @@ class Booster:
         """The examples as they are: MLlib keeps its bins to itself."""
         return nullcontext(examples)
 
+    def fitted_rows(self) -> DataFrame:
+        """The training examples as they are."""
+        return self._examples
+
     def _add_trees(self, rows: DataFrame, first: int) -> DataFrame:
         """Add the trees from number ``first`` on to the rows' margins."""
         if first == self.n_grown:
@@ -215,7 +219,8 @@ def _fit_following(
                 booster.grow_to(rounds)
         booster.grow_to(rounds)
         model = booster.model(rounds)
-        early_loss, last_loss = _log_losses(model, examples, [min(EARLY_ROUND, rounds), rounds])
+        recorded = [min(EARLY_ROUND, rounds), rounds]
+        early_loss, last_loss = _log_losses(model, booster.fitted_rows(), recorded)
         figures = {
             "n_trees": model.getNumTrees,
             "most_leaves": _most_leaves(model),
@@ -276,7 +281,7 @@ def fit_with_patience(
             valid_losses = log_loss_by_round(booster.model(end), held_out, valid_losses)
             best = best_round(valid_losses, boosting.patience)
             on_best(best)
-        train_losses = log_loss_by_round(booster.model(end), fitted) if trace else []
+        train_losses = log_loss_by_round(booster.model(end), booster.fitted_rows()) if trace else []
     return Stopped(booster.model(best), best, booster.n_grown, train_losses, valid_losses)
 
 

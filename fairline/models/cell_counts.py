@@ -27,6 +27,8 @@ MAX_CELLS, MIN_ROWS_PER_CELL = 500_000, 2
 PART_ROWS = 200_000
 # A task holds the counts of this many rounds, and grows their trees.
 TASK_ROUNDS = 48
+# A task takes about this many cells through all trees, to find the training loss.
+SCORED_CELLS = 50_000
 
 
 def filled_cells(
@@ -69,7 +71,7 @@ class CellCounts:
         counts = parts.applyInArrow(binned_rows.count_draws, binned_rows.COUNTS)
         counts.write.partitionBy("byte").parquet(self._path)
         self._bins = np.array(np.unravel_index(cells, grid), np.min_scalar_type(max(grid)))
-        self._margin = np.zeros(len(cells))
+        self._cuts, self._margin = cuts, np.zeros(len(cells))
 
     def extend(self, trees: list[Tree], rounds: Sequence[Round]) -> None:
         """Add the trees of the next rounds."""
@@ -81,11 +83,23 @@ class CellCounts:
             grown, self._margin = pickle.loads(packed)
             trees.extend(grown)
 
+    def weighted_rows(self) -> DataFrame:
+        """About one row for each cell and label. Any trees' loss is that on the counted rows."""
+        unfold = partial(binned_rows.slot_rows, bins=self._bins, cuts=self._cuts)
+        schema = "inputs array<double>, label double, weight double"
+        rows = self._read({binned_rows.ALL_ROWS}).mapInArrow(unfold, schema)
+        dealt = rows.repartition(len(self._margin) // SCORED_CELLS + 1, "inputs")
+        in_order = dealt.sortWithinPartitions(F.xxhash64(*rows.columns))
+        return in_order.toDF(FEATURES, LABEL, WEIGHT)
+
     def close(self) -> None:
         self._bins = self._margin = None
 
     def _counts(self, rounds: Sequence[Round]) -> DataFrame:
         """The histogram of these rounds, whose size is bound by the cells and not by the rows."""
-        folders = sorted({f"{self._path}/byte={this.number // 8}" for this in rounds})
+        return self._read({this.number // 8 for this in rounds}).coalesce(1)
+
+    def _read(self, wanted: set[int]) -> DataFrame:
+        folders = sorted(f"{self._path}/byte={byte}" for byte in wanted)
         reader = self._spark.read.schema(binned_rows.COUNTS).option("basePath", self._path)
-        return reader.parquet(*folders).coalesce(1)
+        return reader.parquet(*folders)
