@@ -173,13 +173,18 @@ class Booster:
 
 
 @contextmanager
-def open_booster(examples: DataFrame, boosting: Boosting) -> Iterator[Booster | BinnedBooster]:
-    """A fit without trees yet. Both kinds follow the same rule with the same samples."""
+def open_booster(
+    examples: DataFrame, boosting: Boosting, most_rounds: int | None = None
+) -> Iterator[Booster | BinnedBooster]:
+    """A fit without trees yet. Both kinds follow the same rule with the same samples.
+
+    A large table is sampled ahead, for ``most_rounds`` if that is known and else for every round.
+    """
     n_rows = examples.count()
     if n_rows <= BIN_ONCE_ROWS or 2**boosting.max_depth > MAX_BOXES:
         yield Booster(examples, boosting)
         return
-    learner = _learner(boosting, boosting.max_rounds)
+    learner = _learner(boosting, most_rounds or boosting.max_rounds)
     with scratch_scope(), closing(BinnedBooster(examples, n_rows, learner)) as booster:
         yield booster
 
@@ -188,7 +193,7 @@ def fit_boosted(
     rows: DataFrame, task: Task, boosting: Boosting, rounds: int | None = None
 ) -> Ensemble:
     """Fit on all rows: for all of ``max_rounds``, or for the given number."""
-    return _fit_following(rows, task, boosting, [rounds or boosting.max_rounds])
+    return _fit_following(rows, task, boosting, [rounds or boosting.max_rounds], rounds)
 
 
 def fit_while_helpful(rows: DataFrame, task: Task, boosting: Boosting) -> Ensemble:
@@ -209,10 +214,17 @@ def fit_while_helpful(rows: DataFrame, task: Task, boosting: Boosting) -> Ensemb
 
 
 def _fit_following(
-    rows: DataFrame, task: Task, boosting: Boosting, lengths: Iterable[int]
+    rows: DataFrame,
+    task: Task,
+    boosting: Boosting,
+    lengths: Iterable[int],
+    most_rounds: int | None = None,
 ) -> Ensemble:
     """Fit for the last of some rising lengths. MLlib's loop is fastest unbroken, so it waits."""
-    with training_examples(rows, task) as examples, open_booster(examples, boosting) as booster:
+    with (
+        training_examples(rows, task) as examples,
+        open_booster(examples, boosting, most_rounds) as booster,
+    ):
         rounds = 1
         for rounds in lengths:
             if isinstance(booster, BinnedBooster):
