@@ -136,10 +136,12 @@ def _rebuild_games(
     ticks, schedule, results = (warehouse.read_keys(table, games, league) for table in inputs)
     snapshots = materialize(snapshot_features(ticks, schedule))
     labels = materialize(decision_labels(snapshots, results, offset_min))
+    # The join with the labels picks these games' ticks by itself, which saves a shuffle of them.
+    near_ticks = warehouse.read_near(tables.TICKS, games, league)
     rebuilt = {
         tables.SNAPSHOT_FEATURES: snapshots,
         tables.LABELS: labels,
-        tables.PRICED_LABELS: materialize(with_best_price_as_of(labels, ticks, books)),
+        tables.PRICED_LABELS: materialize(with_best_price_as_of(labels, near_ticks, books)),
     }
     store = partial(warehouse.upsert, keys=GAME, league=league, outdated=games)
     run_together(desk.spark, [partial(store, table, rows) for table, rows in rebuilt.items()])
