@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fairline.concurrency import run_together
 from fairline.functions.probability import log_odds, sigmoid
 from fairline.models.examples import FEATURES, LABEL, WEIGHT, assemble_features
+from fairline.sources.scratch import materialize, scratch_scope
 
 NEWTON_TOLERANCE = 1e-9
 MAX_NEWTON_STEPS = 100
@@ -63,13 +64,15 @@ def fit_sigmoid(rows: DataFrame, p: str, y: str) -> Sigmoid:
     return Sigmoid(float(line.coefficients[0]), line.intercept)
 
 
+@scratch_scope()
 def fit_isotonic(
     rows: DataFrame, p: str, y: str, weight: str | None = None
 ) -> IsotonicRegressionModel:
     """The non-decreasing function of ``p`` that is closest to ``y`` in squared error.
 
     Tree scores take few distinct values, and MLlib sends all rows of one value to one task. The
-    rows are therefore reduced to a weighted win rate per value first.
+    rows are therefore reduced to a weighted win rate per value first. MLlib reads its input twice,
+    so those rates are set aside, and the rows are scored only once.
     """
     counts_as = F.col(weight) if weight else F.lit(1.0)
     total = F.sum(counts_as)
@@ -80,7 +83,7 @@ def fit_isotonic(
     )
     return IsotonicRegression(
         featuresCol="_score", labelCol=LABEL, weightCol=WEIGHT, predictionCol="_rate"
-    ).fit(rates)
+    ).fit(materialize(rates))
 
 
 def apply_isotonic(
