@@ -1,11 +1,12 @@
 """Watching the vendor folders for odds files."""
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fairline.concurrency import run_together
 from fairline.desk import Desk
 from fairline.plans.deliveries import upsert_ticks
 from fairline.plans.intake import receive_files
@@ -28,11 +29,11 @@ def stream_ticks(
         by_league: dict[str, list[str]] = {}
         for league, path in batch.collect():
             by_league.setdefault(league, []).append(path)
-        deliveries = [
-            lines
+        reads = [
+            partial(receive_files, desk, league, vendor.ODDS, paths, batch_id)
             for league, paths in by_league.items()
-            if (lines := receive_files(desk, league, vendor.ODDS, paths, batch_id)) is not None
         ]
+        deliveries = [lines for lines in run_together(desk.spark, reads) if lines is not None]
         if deliveries:
             upsert_ticks(desk, reduce(DataFrame.unionByName, deliveries))
 
