@@ -187,7 +187,12 @@ def _sample_cuts(
 
 
 def count_below(
-    rows: DataFrame, value: Column, ascending: Column, length: int, name: str
+    rows: DataFrame,
+    value: Column,
+    ascending: Column,
+    length: int,
+    name: str,
+    or_equal: bool = False,
 ) -> DataFrame:
     """Add how many elements of a sorted array, at most ``length`` long, are less than the value.
 
@@ -197,6 +202,7 @@ def count_below(
     count = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
     for bit in reversed(range(length.bit_length())):
-        beyond = F.get(ascending, count + (2**bit - 1)) < value
+        element = F.get(ascending, count + (2**bit - 1))
+        beyond = element <= value if or_equal else element < value
         rows = rows.withColumn(name, F.when(beyond, count + 2**bit).otherwise(count))
     return rows

@@ -9,6 +9,7 @@ The chance that a range holds more than n times that many keys is exp(-n).
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -22,8 +23,8 @@ from fairline.sources.tables import RANGE, Table
 FIRST = "0"
 # Folder names are limited in length. Keys that are spelt alike this far share a range.
 MAX_NAME_LENGTH = 200
-# These sort before and after every character of a spelt key.
-_JUST_AFTER, _AFTER_ALL_EXTENSIONS = "!", "~"
+# Flipping this bit turns signed microseconds into unsigned ones of the same order.
+_SIGN_BIT = 2**63
 
 
 class Range(NamedTuple):
@@ -53,36 +54,65 @@ class Ranges:
         """The ranges that can hold these keys, which need only the leading range columns."""
         given = [name in keys.columns for name in self._table.range_columns] + [False]
         columns = self._table.range_columns[: given.index(False)]
-        placed = self._with_counts(keys, columns, first=_JUST_AFTER, stop=_AFTER_ALL_EXTENSIONS)
-        spans = placed.select("league", "first", "stop").distinct().collect()
-        near = ((league, self.all[max(first - 1, 0) : stop]) for league, first, stop in spans)
-        return sorted({each for league, ranges in near for each in ranges if each.league == league})
+        placed, bound = self._with_reached(keys, columns)
+        places = placed.select("league", "_reached", bound == F.col("_key")).distinct()
+        least, near = self._least_keys(columns), set()
+        for league, stop, on_bound in places.collect():
+            first = stop - 1
+            # Where ranges start within a shortened key, its first rows lie in the range before.
+            if on_bound and columns != self._table.range_columns:
+                first = least.index(least[first]) - 1
+            near.update(each for each in self.all[max(first, 0) : stop] if each.league == league)
+        return sorted(near)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the name of each row's range."""
         if all(each.start == FIRST for each in self.all):
             return rows.withColumn(RANGE, F.lit(FIRST))
-        placed = self._with_counts(rows, self._table.range_columns, _reached=_JUST_AFTER)
-        bound = F.get(self._bounds(rows), F.col("_reached") - 1)
-        start = F.when(bound.startswith(_league_prefix()), F.substring_index(bound, "/", -1))
+        placed, bound = self._with_reached(rows, self._table.range_columns)
+        names = _constant(rows, pa.array([[each.start for each in self.all]]), "array<string>")
+        start = F.when(bound["league"] == F.col("league"), F.get(names, F.col("_reached") - 1))
         return placed.select(*rows.columns, start.otherwise(FIRST).alias(RANGE))
 
-    def _with_counts(self, rows: DataFrame, columns: Sequence[str], **endings: str) -> DataFrame:
-        """For each ending, add how many bounds sort before a row's key with that ending."""
-        key, bounds = F.concat(_league_prefix(), _spelt(rows, columns)), self._bounds(rows)
-        for name, ending in endings.items():
-            rows = rows.withColumn("_sought", F.concat(key, F.lit(ending)))
-            rows = count_below(rows, F.col("_sought"), bounds, len(self.all), name)
-        return rows
-
-    def _bounds(self, rows: DataFrame) -> Column:
-        """One array that is part of the plan. As a column, it could be copied for every row."""
-        bounds = pa.array([[each.bound for each in self.all]], pa.list_(pa.string()))
-        return rows.sparkSession.createDataFrame(pa.table({"bounds": bounds})).scalar()
-
-
-def _league_prefix() -> Column:
-    return F.concat(F.hex("league"), F.lit("/"))
+    def _with_reached(self, rows: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, Column]:
+        """Add each row's ``_key`` and how many ranges it has ``_reached``; also the last's bound.
+
+        The few names are read back into keys, so that no row's key has to be spelt.
+        """
+        names = ["league", *columns]
+        times = {name for name in names if self._table.types[name] == "timestamp"}
+        parts = [F.unix_micros(name).alias(name) if name in times else name for name in names]
+        fields = pa.struct([(name, pa.int64() if name in times else pa.binary()) for name in names])
+        kind = ", ".join(f"{name} {'long' if name in times else 'string'}" for name in names)
+        least = pa.array([self._least_keys(columns)], pa.list_(fields))
+        bounds, key = _constant(rows, least, f"array<struct<{kind}>>"), F.col("_key")
+        keyed = rows.withColumn("_key", F.struct(*parts))
+        placed = count_below(keyed, key, bounds, len(self.all), "_reached", or_equal=True)
+        return placed, F.get(bounds, F.col("_reached") - 1)
+
+    def _least_keys(self, columns: Sequence[str]) -> list[tuple]:
+        """For each range, its league and these columns of the least key that it may hold."""
+        kinds = [self._table.types[name] for name in columns]
+        return [
+            (league.encode(), *map(_least_value, kinds, chain(start.split("-"), repeat(""))))
+            for league, start in self.all
+        ]
+
+
+def _constant(rows: DataFrame, value: pa.Array, kind: str) -> Column:
+    """One array that is part of the plan. As a column, it could be copied for every row."""
+    table = rows.sparkSession.createDataFrame(pa.table({"value": value}))
+    return table.select(F.col("value").cast(kind)).scalar()
+
+
+def _least_value(kind: str, spelling: str) -> bytes | int | None:
+    """The least text, or time in microseconds, whose spelling starts like this."""
+    if not spelling.startswith("1"):
+        return None
+    digits = spelling[1:]
+    if kind == "timestamp":
+        return int(digits.ljust(16, "0"), 16) - _SIGN_BIT
+    return bytes.fromhex(digits + "0" * (len(digits) % 2))
 
 
 def _spelt(rows: DataFrame, columns: Sequence[str]) -> Column:
@@ -91,7 +121,7 @@ def _spelt(rows: DataFrame, columns: Sequence[str]) -> Column:
     for name in columns:
         digits = F.hex(name)
         if types[name] == "timestamp":
-            unsigned = F.unix_micros(name).bitwiseXOR(-(2**63))
+            unsigned = F.unix_micros(name).bitwiseXOR(-_SIGN_BIT)
             digits = F.lpad(F.hex(unsigned), 16, "0")
         parts.append(F.coalesce(F.concat(F.lit("1"), digits, F.lit("-")), F.lit("0-")))
     return F.left(F.concat(F.lit(""), *parts), F.lit(MAX_NAME_LENGTH))
